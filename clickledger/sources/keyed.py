@@ -1,0 +1,85 @@
+"""Upserts and deletes by key, at a cost that follows the change and not the table."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clickledger.sources.schemas import BIGINT, BOOLEAN, empty_table, extended
+from clickledger.sources.versions import Version, VersionedFolder
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, inside a versioned folder.
+
+    A version holds only the rows that changed, and reading takes the newest row of each key.
+    After ``max_changes`` such versions the next one holds the whole table again, which bounds
+    both the files that a reader opens and the rows that it sees per key.
+    """
+
+    folder: VersionedFolder
+    name: str
+    keys: tuple[str, ...]
+    schema: StructType
+    max_changes: int = 16
+
+    def read(self) -> DataFrame:
+        """The rows as of the latest committed version."""
+        paths = self._paths()
+        if not paths:
+            return empty_table(self.folder.spark, self.schema)
+        rows = self._scan(paths)
+        return rows.select(self.schema.names) if len(paths) == 1 else self._newest(rows)
+
+    def write(self, version: Version, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+        """Record changes in an open version. A key that is both deleted and upserted stays."""
+        paths = self._paths()
+        upserts = upserts.select(self.schema.names)
+        if not paths:
+            version.write(self.name, upserts)
+            return
+        changes = upserts.withColumn("_deleted", F.lit(False))
+        if deletes is not None:
+            gone = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        changes = changes.withColumn("_version", F.lit(version.number).cast("long"))
+        if len(paths) > self.max_changes:
+            version.write(self.name, self._newest(self._scan(paths).unionByName(changes)))
+        else:
+            version.write(self._changes, changes)
+
+    def upsert(self, rows: DataFrame, run_id: str) -> None:
+        """Insert or replace rows in a version of their own."""
+        with self.folder.writing(run_id) as version:
+            self.write(version, rows)
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}.changes"
+
+    def _paths(self) -> list[str]:
+        """The newest whole copy of the table and the changes since."""
+        paths = []
+        for version in self.folder.committed():
+            if version.has(self.name):
+                return [*paths, f"{version.path}/{self.name}"]
+            if version.has(self._changes):
+                paths.append(f"{version.path}/{self._changes}")
+        return paths
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        """A whole copy lacks the two added columns, so they read as null there."""
+        schema = extended(self.schema, _deleted=BOOLEAN, _version=BIGINT)
+        return self.folder.spark.read.schema(schema).parquet(*paths)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
+        return (
+            rows.withColumn("_age", F.row_number().over(newest_first))
+            .where((F.col("_age") == 1) & ~F.col("_deleted").eqNullSafe(True))
+            .select(self.schema.names)
+        )
