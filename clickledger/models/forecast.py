@@ -1,4 +1,7 @@
-"""Next week's events per company, by exponential smoothing tuned on earlier weeks."""
+"""Next week's events per company, by exponential smoothing tuned on earlier weeks.
+
+Weeks are counted backwards here: week 0 is the last seven days of the log.
+"""
 
 from __future__ import annotations
 
@@ -20,28 +23,32 @@ DISCOUNTS = (0.0, 0.25, 0.5, 1.0)
 UNTUNED = (0.5, 0.0)
 
 
-def _forecast(week: Column, decay: Column, discount: Column) -> Column:
-    """The forecast for a week, counted back from 0, from the weeks since the company began."""
-    known = F.sequence(F.lit(1), F.least(F.col("oldest_week") - week, F.lit(SMOOTHED_WEEKS)))
-    weights = F.aggregate(known, F.lit(0.0), lambda total, lag: total + decay**lag)
-    weighted = F.aggregate(
-        known, F.lit(0.0), lambda total, lag: total + decay**lag * F.col("weeks")[week + lag]
-    )
-    level = weighted / weights
-    return F.greatest(level - discount * F.sqrt(level), F.lit(0.0))
+def _level(week: Column, decay: Column) -> Column:
+    """The smoothed events of the weeks before ``week``, leaving out those before the company's."""
+    known = F.least(F.col("oldest_week") - week, F.lit(SMOOTHED_WEEKS))
+    weighted = F.lit(0.0)
+    for lag in range(SMOOTHED_WEEKS, 0, -1):
+        weighted = weighted * decay + F.get("weeks", week + lag)
+    return weighted * (1 - decay) / (1 - decay**known)
+
+
+def _forecast(discount: Column) -> Column:
+    return F.greatest(F.col("level") - discount * F.sqrt("level"), F.lit(0.0))
 
 
 def _tune(series: DataFrame) -> tuple[float, float]:
     """The decay and discount with the least absolute error on the weeks before the last."""
     week = F.col("week")
-    error = F.abs(_forecast(week, F.col("decay"), F.col("discount")) - F.col("weeks")[week])
+    error = F.abs(_forecast(F.col("discount")) - F.col("weeks")[week])
     best = (
         series.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(BACKTEST_WEEKS))))
         .where(week < F.col("oldest_week"))
         .withColumn("decay", F.explode(F.lit(list(DECAYS))))
+        .withColumn("level", _level(week, F.col("decay")))
         .withColumn("discount", F.explode(F.lit(list(DISCOUNTS))))
         .groupBy("decay", "discount")
-        .agg(F.sum(error.cast("decimal(24,6)")).alias("error"))
+        # Whole thousandths add up to the same sum in any order.
+        .agg(F.sum(F.floor(error * 1000)).alias("error"))
         .orderBy("error", "decay", "discount")
         .first()
     )
@@ -64,9 +71,9 @@ def forecast_last_week(events: DataFrame) -> DataFrame:
         .where(F.col("oldest_week") > 0)
     )
     decay, discount = _tune(series)
-    return series.select(
+    return series.withColumn("level", _level(F.lit(0), F.lit(decay))).select(
         "company",
         F.col("weeks")[1].alias("previous_events"),
         F.col("weeks")[0].alias("actual_events"),
-        _forecast(F.lit(0), F.lit(decay), F.lit(discount)).alias("forecast_events"),
+        _forecast(F.lit(discount)).alias("forecast_events"),
     )

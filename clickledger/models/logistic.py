@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.skew import hash_bucket
+from clickledger.session import side_by_side
 from clickledger.sources.scratch import materialize
 
 # Sums over partitions differ in their last digits from run to run; rounding hides that.
@@ -39,7 +41,7 @@ def cross_predict(examples: DataFrame, features: Sequence[str], folds: int = 4)
     """
     examples = materialize(examples.withColumn("fold", hash_bucket(folds, *features)))
     fold = F.col("fold")
-    held_out = [
-        F.when(fold == k, fit_probability(examples.where(fold != k), features)) for k in range(folds)
-    ]
+    fits = (partial(fit_probability, examples.where(fold != k), features) for k in range(folds))
+    models = side_by_side(examples.sparkSession, fits)
+    held_out = [F.when(fold == k, model) for k, model in enumerate(models)]
     return examples.withColumn("probability", F.coalesce(*held_out)).drop("fold")

@@ -53,7 +53,11 @@ def filter_cohort(events: DataFrame) -> DataFrame:
 
 def with_company(events: DataFrame) -> DataFrame:
     """Keep the rows of users who belong to a company."""
-    return events.where(has_company(F.col("username")))
+    attributed = events.where(has_company(F.col("username")))
+    if "company" not in events.columns:
+        return attributed
+    # Known to be never null, the company is not extracted a second time for a join's null check.
+    return attributed.fillna({"company": ""})
 
 
 def describe_users(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

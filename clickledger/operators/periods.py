@@ -1,7 +1,7 @@
 """Cutting the log to the period that a report covers.
 
 "Now" is always the newest time in the data, never the clock. Each bound is fetched first and
-then applied as a constant, because only a constant reaches the scan and lets it skip files.
+then applied as a constant, so that the scan of a log stored by day skips all other days.
 """
 
 from __future__ import annotations
@@ -20,9 +20,13 @@ from clickledger.functions.times import (
     time_slot,
     whole_periods,
 )
+from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.skew import count_below, join_lookup
+from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.tables import DAY_PARTITION
 
+RECENT_DAYS = 3
+
 
 def newest_time(raw: DataFrame) -> datetime | None:
     """The newest time in the uncleansed log. Of a log stored by day, one day's times are read."""
@@ -58,6 +62,15 @@ def trailing_window(raw: DataFrame, days: int | None, end: datetime | None = Non
     return _since(raw, "originaltimestamp", start)
 
 
+def last_clean_day(raw: DataFrame, settings: Settings = DEFAULTS) -> Column:
+    """The last day with a clean event. The whole log is searched only if its last days have none."""
+    for rows in (trailing_window(raw, RECENT_DAYS), raw):
+        day = cleanse_events(rows, settings).agg(F.max("event_time").cast("date")).first()[0]
+        if day:
+            break
+    return day_literal(day)
+
+
 def latest_day(events: DataFrame, day: Column | None = None) -> DataFrame:
     """The clean events of the last day that has any; pass that ``day`` if it is known."""
     day = last_day(events, "event_time") if day is None else day

@@ -17,14 +17,19 @@ MAX_HOT_KEYS = 10_000
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
-def size_in_bytes(df: DataFrame) -> int:
-    """Measure a table: a word per row and column, plus the length of its texts."""
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a table, as a word per row and column plus the length of its texts.
+
+    Reading stops after as many rows as would exceed ``BROADCAST_BYTES`` by their words alone.
+    """
+    words = 8 * (1 + len(df.columns))
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in df.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    return df.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(df.columns))))).first()[0] or 0
+    enough = df.coalesce(1).limit(BROADCAST_BYTES // words + 1)
+    return (enough.agg(F.sum(sum(lengths, F.lit(words)))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def join_lookup(
@@ -39,7 +44,7 @@ def join_lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     lookup = materialize(lookup)
-    if size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(facts, lookup, list(keys), how)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import COUNTS, summed_counts, three_counts, time_span
@@ -50,11 +50,34 @@ def company_calendars(spans: DataFrame) -> DataFrame:
     )
 
 
+def week_of(time: str, first_day: str = "first_day", last_week: str = "last_week") -> Column:
+    """The week in which a day or time lies, by a company's calendar."""
+    return F.least(F.floor(F.datediff(time, first_day) / 7).cast("int") + 1, F.col(last_week))
+
+
 def apply_calendars(rows: DataFrame, calendars: DataFrame, time_column: str) -> DataFrame:
     """Add the company's calendar to each row, and the ``week`` in which ``time_column`` lies."""
-    open_ended = F.floor(F.datediff(time_column, "first_day") / 7).cast("int") + 1
-    week = F.least(open_ended, F.col("last_week"))
-    return join_lookup(rows, calendars, ["company"]).withColumn("week", week)
+    return join_lookup(rows, calendars, ["company"]).withColumn("week", week_of(time_column))
+
+
+def moved_days(old_calendars: DataFrame, new_calendars: DataFrame) -> DataFrame:
+    """The days of each company that lie in ``old_week`` by one calendar, ``week`` by the other."""
+    # The open-ended last week takes at most one day beyond its seven.
+    covered = F.sequence(F.lit(0), F.col("old_last_week") * 7)
+    return (
+        old_calendars.toDF("company", "old_first_day", "old_last_week")
+        .join(new_calendars, "company")
+        .where("old_first_day != first_day OR old_last_week != last_week")
+        .withColumn("offset", F.explode(covered))
+        .withColumn("day", F.date_add("old_first_day", "offset"))
+        .select(
+            "company",
+            "day",
+            week_of("day", "old_first_day", "old_last_week").alias("old_week"),
+            week_of("day").alias("week"),
+        )
+        .where("old_week != week")
+    )
 
 
 def assign_relative_week(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from clickledger.operators.frames import union_reports
 from clickledger.plans.daily import DailyJob, read_daily_table
 from clickledger.plans.job import ReportJob, Run
 from clickledger.plans.weekly import ChampionJob, CompanyJob
+from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
 from clickledger.sources.scratch import output_folder
@@ -38,11 +39,9 @@ def all_reports_run(
         raise ValueError(f"jobs must be some of {list(JOBS)}, got {list(jobs)}")
     run = Run(spark, source, output_folder(spark, destination), settings)
     checked = [JOBS[name](run) for name in dict.fromkeys(jobs)]
-    for job in checked:
-        if job.is_done():
-            logger.info("%s has finished run %s before", job.name, run.id)
-        else:
-            job.execute()
+    open_jobs = [job for job in checked if not job.is_done()]
+    logger.info("run %s has these jobs to do: %s", run.id, [job.name for job in open_jobs])
+    side_by_side(spark, (job.execute for job in open_jobs))
     return write_replace(_manifest(checked), run.destination, "manifest", run.id)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from clickledger.operators import catalog, cleanse, counts, periods, reports
 from clickledger.operators.frames import order_by_frequency
 from clickledger.plans.job import ReportJob, Run, read_events, stack_tables
+from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
 from clickledger.sources.keyed import KeyedTable
 from clickledger.sources.partitions import read_partitions, write_append, write_days
 from clickledger.sources.schemas import APPENDED, REPLACED
 from clickledger.sources.scratch import materialize, output_folder
-from clickledger.sources.tables import read_state
+from clickledger.sources.tables import read_state, scan_events
 from clickledger.sources.versions import VersionedFolder, read_replaced, write_replace
 
 RESTATED_COUNTS = schemas.schema_of(
@@ -40,6 +42,12 @@ def _append(rows: DataFrame, destination: str, table: str) -> None:
     write_append(rows.select(APPENDED[table].names), f"{destination}/{table}", "report_date")
 
 
+def _read_latest_day(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    raw = scan_events(spark, source)
+    day = periods.last_clean_day(raw, settings)
+    return periods.latest_day(cleanse.cleanse_events(raw, settings), day)
+
+
 def _stored_catalog(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """The catalog that the last run left; before the first run, the one among the inputs."""
     version = VersionedFolder(spark, f"{destination}/modules").latest()
@@ -111,7 +119,7 @@ def daily_events(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the latest day's clean events to the detail table ``daily``, and return them."""
-    day = periods.latest_day(read_events(spark, source, settings))
+    day = _read_latest_day(spark, source, settings)
     day = cleanse.fill_defaults(day, {"properties_value": settings.missing_value})
     day = materialize(day.select("report_date", *cleanse.CLEAN_COLUMNS))
     _append(reports.daily_detail(day, settings), output_folder(spark, destination), "daily")
@@ -122,7 +130,7 @@ def daily_top_events(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the latest day's counts per company and module to ``top_event``, and rank them."""
-    day = periods.latest_day(read_events(spark, source, settings))
+    day = _read_latest_day(spark, source, settings)
     totals = materialize(counts.top_events(day))
     _append(totals, output_folder(spark, destination), "top_event")
     return order_by_frequency(totals)
@@ -132,7 +140,7 @@ def daily_property_values(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the latest day's counts per company and entered value to ``p_values``."""
-    day = periods.latest_day(read_events(spark, source, settings))
+    day = _read_latest_day(spark, source, settings)
     totals = materialize(counts.property_value_counts(day, settings))
     _append(totals, output_folder(spark, destination), "p_values")
     return totals
@@ -168,8 +176,12 @@ def daily_report_backfill(
     """Rebuild the three appended tables for every day of the log; return the two count tables."""
     destination = output_folder(spark, destination)
     days = periods.with_report_date(read_events(spark, source, settings))
-    for table, rows in reports.day_tables(days, settings).items():
+
+    def write(table: str, rows: DataFrame) -> None:
         write_days(rows.select(APPENDED[table].names), f"{destination}/{table}", "report_date")
+
+    tables = reports.day_tables(days, settings)
+    side_by_side(spark, (partial(write, *table) for table in tables.items()))
     return stack_tables(
         {
             table: read_daily_table(spark, destination, table).select(

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +86,10 @@ class ReportJob(ABC):
     def stored_rows(self) -> DataFrame:
         """The rows of all its tables, with ``table_name``, ``company`` and ``events`` at least."""
 
-    def execute(self, stop_after: str | None = None) -> None:
-        """Run to the end, or give up after the write named ``stop_after`` as a crash would."""
-        for table in self.writes():
+    def execute(self, stop_after: int | None = None) -> None:
+        """Run to the end, or give up after ``stop_after`` writes as a crash would."""
+        for table in islice(self.writes(), stop_after):
             logger.info("%s wrote %s", self.name, table)
-            if table == stop_after:
-                return
 
 
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

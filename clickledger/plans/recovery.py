@@ -6,6 +6,8 @@ them.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ from clickledger.plans.weekly import (
     CHAMPION_REPORTS,
     ChampionJob,
     CompanyJob,
+    WeeklyJob,
     summarize_weeks,
     tier_reports,
 )
+from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
 from clickledger.sources.scratch import materialize, output_folder
@@ -87,11 +91,11 @@ def daily_report_restart(
     first append and started again. Returns rows and events per appended table, day and company.
     """
     today = Run(spark, source, output_folder(spark, destination), settings)
-    latest = periods.last_day(cleanse_events(today.log, settings), "event_time")
+    latest = periods.last_clean_day(today.log, settings)
     earlier_log = today.log.where(F.col("originaltimestamp") < latest.cast("timestamp_ntz"))
 
     DailyJob(Run(spark, source, today.destination, settings, earlier_log)).execute()
-    DailyJob(today).execute(stop_after="daily")
+    DailyJob(today).execute(stop_after=1)
     restarted = DailyJob(today)
     restarted.execute()
 
@@ -108,21 +112,24 @@ def weekly_report_restart(
 ) -> DataFrame:
     """Rehearse a crash and a rerun of the weekly jobs, to show that no week is stored twice.
 
-    Last week is reported in full. This week's run is abandoned between the user table and the
-    tier tables, started again, and then started once more. Returns a summary of the tables.
+    Last week is reported in full. This week, each job is abandoned after its first write, started
+    again, and then started once more. Returns a summary of the tables.
     """
     this_week = Run(spark, source, output_folder(spark, destination), settings)
     a_week_ago = time_literal(this_week.end) - seconds(WEEK)
     earlier_log = this_week.log.where(F.col("originaltimestamp") <= a_week_ago)
     last_week = Run(spark, source, this_week.destination, settings, earlier_log)
 
+    def execute(run: Run, stop_after: int | None = None) -> list[WeeklyJob]:
+        jobs = [CompanyJob(run), ChampionJob(run)]
+        side_by_side(spark, (partial(job.execute, stop_after) for job in jobs))
+        return jobs
+
     if last_week.end is not None:
-        CompanyJob(last_week).execute()
-        ChampionJob(last_week).execute()
-    CompanyJob(this_week).execute(stop_after="user_weeks")
-    restarted = [CompanyJob(this_week), ChampionJob(this_week)]
-    for job in restarted + restarted:
-        job.execute()
-
-    summary = summarize_weeks(union_reports(job.stored_rows() for job in restarted))
+        execute(last_week)
+    execute(this_week, stop_after=1)
+    execute(this_week)
+    repeated = execute(this_week)
+
+    summary = summarize_weeks(union_reports(job.stored_rows() for job in repeated))
     return summary.select("table_name", "company", "row_count", "last_week", "all_events")

@@ -55,9 +55,13 @@ class WeeklyJob(ReportJob):
     first run; later runs continue from the destination.
     """
 
+    seed_tables: tuple[str, ...]
+
     def __init__(self, run: Run) -> None:
         super().__init__(run)
         self._folder = self.folder(run.spark, run.destination)
+        needed = () if self._folder.latest() else self.seed_tables
+        self._seeds = [read_state(run.spark, run.source, table) for table in needed]
 
     @classmethod
     def folder(cls, spark: SparkSession, destination: str) -> VersionedFolder:
@@ -93,13 +97,7 @@ class CompanyJob(WeeklyJob):
     """Adds a week to ``user_weeks`` and to the tier tables."""
 
     name = "weekly_company_report"
-
-    def __init__(self, run: Run) -> None:
-        super().__init__(run)
-        self._seeds = [
-            read_state(run.spark, run.source, "user_week_history"),
-            read_state(run.spark, run.source, "tier_week_history"),
-        ]
+    seed_tables = ("user_week_history", "tier_week_history")
 
     def _stored(self) -> list[DataFrame]:
         last = self._folder.latest()
@@ -123,15 +121,15 @@ class ChampionJob(WeeklyJob):
     """Adds a week to the champion tables."""
 
     name = "weekly_champion_report"
+    seed_tables = ("champion_week_history",)
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
         self._routes = read_table(run.spark, run.source, "champion_routes")
-        self._seed = read_state(run.spark, run.source, "champion_week_history")
 
     def _stored(self) -> list[DataFrame]:
         last = self._folder.latest()
-        return [last.read_reports(schemas.CHAMPION_WEEKS) if last else self._seed]
+        return [last.read_reports(schemas.CHAMPION_WEEKS)] if last else self._seeds
 
     def _write_tables(self, version: Version) -> Iterator[str]:
         run = self.run

@@ -1,11 +1,16 @@
-"""A Spark session configured for these jobs."""
+"""A Spark session configured for these jobs, and running independent work in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SESSION_CONFIG = {
     # Times with a zone are read as UTC wall-clock time.
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +23,8 @@ SESSION_CONFIG = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A task holds one sketch per module; at the default of 128 groups it would sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # One run of the reports compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every expression doubles the calls into the JVM while planning.
@@ -34,3 +41,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at once, so that one's small stages do not idle the cluster.
+
+    All tasks end before the first error is raised, and all keep the caller's job group.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]

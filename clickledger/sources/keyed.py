@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -35,6 +36,13 @@ class KeyedTable:
         rows = self._scan(paths)
         return rows.select(self.schema.names) if len(paths) == 1 else self._newest(rows)
 
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that agree with one of ``wanted`` in some key columns.
+
+        Spark applies this before it looks for the newest rows, so the others are only scanned.
+        """
+        return self.read().join(wanted, list(keys), "left_semi").select(self.schema.names)
+
     def write(self, version: Version, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Record changes in an open version. A key that is both deleted and upserted stays."""
         paths = self._paths()

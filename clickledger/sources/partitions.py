@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,6 +16,8 @@ from clickledger.sources.schemas import empty_table
 
 logger = logging.getLogger(__name__)
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_append(df: DataFrame, path: str, *partition_columns: str) -> None:
     """Store the partitions that occur in ``df`` and leave all others as they are.
@@ -43,3 +47,15 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataF
     if not files.exists(spark, path):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: StructType, days: Iterable[date | None]
+) -> DataFrame:
+    """Some days of a table stored by day. Unlike a filter, this does not list the other days."""
+    wanted = {str(day) if day else _NULL_PARTITION for day in days}
+    names = [name for name in files.list_names(spark, path) if name.partition("=")[2] in wanted]
+    if not names:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in names)).select(schema.names)

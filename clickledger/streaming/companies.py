@@ -52,7 +52,7 @@ class CompanySizes(IncrementalJob):
 
     def update(self, batch: DataFrame, version: Version) -> None:
         active = materialize(sizing.user_event_counts(batch).select(ROSTER.names))
-        known = self._roster.read().join(active, ROSTER.names, "left_semi")
+        known = self._roster.read_matching(active, ROSTER.names)
         newcomers = materialize(active.join(known, ROSTER.names, "left_anti"))
         grown = (
             newcomers.groupBy("company")

@@ -12,7 +12,7 @@ from clickledger.operators import landing
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.skew import join_lookup
 from clickledger.sources import schemas
-from clickledger.sources.partitions import read_partitions, write_append, write_days
+from clickledger.sources.partitions import read_days, read_partitions, write_append, write_days
 from clickledger.sources.schemas import BIGINT, DATE, INT, TEXT, TIME
 from clickledger.sources.scratch import materialize
 from clickledger.streaming.job import StreamJob
@@ -31,6 +31,8 @@ QUARANTINE = schemas.extended(schemas.LANDING_LINES, status=TEXT, batch_id=BIGIN
 # Two rows are deliveries of one message if they agree in all of these.
 MESSAGE = schemas.narrowed(schemas.USAGE_LOG, set(schemas.USAGE_LOG.names) - {"receivedat"})
 _PARTITIONS = {"event_date": DATE, "batch_id": BIGINT}
+STORED_EVENTS = schemas.extended(LANDED_EVENTS, **_PARTITIONS)
+STORED_MESSAGES = schemas.extended(MESSAGE, **_PARTITIONS)
 
 
 def _append_batch(rows: DataFrame, path: str, time_column: str, batch_id: int) -> None:
@@ -55,8 +57,7 @@ class LandingIngest(StreamJob):
         write_append(bad_lines, f"{self.path}/quarantine", "batch_id")
 
     def result(self) -> DataFrame:
-        schema = schemas.extended(LANDED_EVENTS, **_PARTITIONS)
-        return read_partitions(self.spark, f"{self.path}/events", schema).drop(*_PARTITIONS)
+        return read_partitions(self.spark, f"{self.path}/events", STORED_EVENTS).drop(*_PARTITIONS)
 
     def quarantine(self) -> DataFrame:
         """The lines that could not be loaded, each with its status."""
@@ -77,21 +78,16 @@ class DropRedeliveries(StreamJob):
         return stream.select(MESSAGE.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        path = f"{self.path}/messages"
         messages = materialize(batch.distinct())
-        days = messages.agg(F.collect_set(F.to_date("originaltimestamp"))).first()[0]
-        day = F.col("event_date")
-        earlier = self._stored().where(
-            (day.isin(days) | day.isNull()) & (F.col("batch_id") < batch_id)
-        )
+        days = [day for (day,) in messages.select(F.to_date("originaltimestamp")).distinct().collect()]
+        earlier = read_days(self.spark, path, STORED_MESSAGES, days).where(F.col("batch_id") < batch_id)
         ids = messages.select("messageid").distinct()
         seen = join_lookup(earlier.select(MESSAGE.names), ids, ["messageid"], "left_semi")
         same_message = [messages[name].eqNullSafe(seen[name]) for name in MESSAGE.names]
         fresh = messages.join(seen, same_message, "left_anti")
-        _append_batch(fresh, f"{self.path}/messages", "originaltimestamp", batch_id)
+        _append_batch(fresh, path, "originaltimestamp", batch_id)
 
     def result(self) -> DataFrame:
-        return self._stored().select(MESSAGE.names)
-
-    def _stored(self) -> DataFrame:
-        schema = schemas.extended(MESSAGE, **_PARTITIONS)
-        return read_partitions(self.spark, f"{self.path}/messages", schema)
+        stored = read_partitions(self.spark, f"{self.path}/messages", STORED_MESSAGES)
+        return stored.drop(*_PARTITIONS)

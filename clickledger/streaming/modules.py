@@ -9,6 +9,8 @@ from clickledger.operators.catalog import unused_events
 from clickledger.operators.cleanse import with_company
 from clickledger.operators.counts import DAY_KEYS
 from clickledger.operators.periods import with_report_date
+from clickledger.operators.skew import join_lookup
+from clickledger.session import side_by_side
 from clickledger.sources.keyed import KeyedTable
 from clickledger.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, schema_of
 from clickledger.sources.scratch import materialize
@@ -82,11 +84,20 @@ class UnusedModules(IncrementalJob):
         by_new = fired.join(old_companies, "company", "left_anti")
         by_old = fired.join(old_companies, "company", "left_semi")
 
-        version.write("catalog", old_names.union(new_names.withColumn("is_new", F.lit(True))))
-        version.write("companies", by_all.select("company").distinct())
-        added = unused_events(by_new, old_names).union(unused_events(by_all, new_names))
+        all_names = old_names.union(new_names.withColumn("is_new", F.lit(True)))
+        of_new_companies, of_new_names, *_ = side_by_side(
+            self.spark,
+            [
+                lambda: unused_events(by_new, old_names),
+                lambda: unused_events(by_all, new_names),
+                lambda: version.write("catalog", all_names),
+                lambda: version.write("companies", by_all.select("company").distinct()),
+            ],
+        )
+        added = of_new_companies.union(of_new_names)
         self._unused.write(version, added, deletes=by_old.toDF(*UNUSED.names))
 
     def result(self) -> DataFrame:
         names = self.catalog().withColumnRenamed("event_name", "non_click_event")
-        return self._unused.read().join(names, "non_click_event").select(*UNUSED.names, "is_new")
+        marked = join_lookup(self._unused.read(), names, ["non_click_event"])
+        return marked.select(*UNUSED.names, "is_new")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import COUNTS, summed_counts, time_span
 from clickledger.functions.times import seconds
 from clickledger.operators import sessions, weeks
+from clickledger.operators.skew import join_lookup
+from clickledger.session import side_by_side
 from clickledger.sources.keyed import KeyedTable
 from clickledger.sources.schemas import COUNT_COLUMNS, DATE, INT, TEXT, TIME, schema_of
 from clickledger.sources.scratch import materialize
@@ -22,9 +24,8 @@ SESSIONS = schema_of(username=TEXT, session_start=TIME, session_end=TIME, **COUN
 
 def _plus_stored(table: KeyedTable, changes: DataFrame) -> DataFrame:
     """The stored counts of the keys in ``changes``, with the changes added."""
-    keys = list(table.keys)
-    stored = table.read().join(changes, keys, "left_semi")
-    return stored.unionByName(changes.select(stored.columns)).groupBy(keys).agg(*summed_counts())
+    stored = table.read_matching(changes, table.keys)
+    return stored.union(changes.select(stored.columns)).groupBy(*table.keys).agg(*summed_counts())
 
 
 class UserWeekActivity(IncrementalJob):
@@ -32,7 +33,7 @@ class UserWeekActivity(IncrementalJob):
 
     An event can move its company's first day or open a further week, and so shift events that
     were counted long ago. The job therefore also stores counts per day. When a company's calendar
-    changes, its days are taken out of their old weeks and added to their new ones.
+    changes, the days that move are taken out of their old weeks and added to their new ones.
     """
 
     name = "user_week_activity"
@@ -41,30 +42,41 @@ class UserWeekActivity(IncrementalJob):
     def _weeks(self) -> KeyedTable:
         return KeyedTable(self.folder, "user_weeks", weeks.USER_WEEK, USER_WEEKS)
 
+    @property
+    def _days(self) -> KeyedTable:
+        return KeyedTable(self.folder, "user_days", ("company", "username", "day"), USER_DAYS)
+
     def update(self, batch: DataFrame, version: Version) -> None:
-        days = KeyedTable(self.folder, "user_days", ("company", "username", "day"), USER_DAYS)
         arrived = materialize(weeks.user_days(batch, self.settings))
+        side_by_side(
+            self.spark,
+            [
+                lambda: self._days.write(version, _plus_stored(self._days, arrived)),
+                lambda: self._update_weeks(arrived, version),
+            ],
+        )
+
+    def _update_weeks(self, arrived: DataFrame, version: Version) -> None:
         old_spans = self.folder.read_latest("company_spans", COMPANY_SPANS)
-        all_spans = old_spans.union(arrived.select(COMPANY_SPANS.names))
-        spans = version.write("company_spans", weeks.company_spans(all_spans))
-
-        calendars = weeks.company_calendars(spans)
-        outdated = weeks.company_calendars(old_spans).join(calendars, calendars.columns, "left_anti")
-        shifted = weeks.apply_calendars(days.read(), outdated, "day")
-        to_place = arrived.select(USER_DAYS.names).union(shifted.select(USER_DAYS.names))
-        added = weeks.apply_calendars(to_place, calendars, "day").select(USER_WEEKS.names)
-        removed = shifted.select(*weeks.USER_WEEK, *(-F.col(name) for name in COUNTS))
+        spans = weeks.company_spans(old_spans.union(arrived.select(COMPANY_SPANS.names)))
+        calendars = weeks.company_calendars(version.write("company_spans", spans))
+
+        moves = materialize(weeks.moved_days(weeks.company_calendars(old_spans), calendars))
+        company_day = ["company", "day"]
+        shifted = join_lookup(self._days.read_matching(moves, company_day), moves, company_day)
+        taken_out = shifted.select("company", "old_week", "username", *(-F.col(n) for n in COUNTS))
         changes = materialize(
-            added.union(removed)
+            weeks.apply_calendars(arrived.select(USER_DAYS.names), calendars, "day")
+            .select(USER_WEEKS.names)
+            .union(shifted.select(USER_WEEKS.names))
+            .union(taken_out)
             .groupBy(*weeks.USER_WEEK)
             .agg(*summed_counts())
-            .where(F.greatest(*(F.abs(name) for name in COUNTS)) > 0)
         )
 
         totals = materialize(_plus_stored(self._weeks, changes))
         is_empty = F.col("all_events") == 0
         self._weeks.write(version, totals.where(~is_empty), deletes=totals.where(is_empty))
-        days.write(version, _plus_stored(days, arrived))
 
     def result(self) -> DataFrame:
         return self._weeks.read()
@@ -87,8 +99,7 @@ class UserSessions(IncrementalJob):
         reach = pieces.groupBy("username").agg(*time_span("session_start", "session_end"))
         gap = seconds(self.settings.session_gap_seconds)
         touched = materialize(
-            self._sessions.read()
-            .join(reach, "username", "left_semi")
+            self._sessions.read_matching(reach, ["username"])
             .join(reach, "username")
             .where(F.col("session_end") + gap >= F.col("first_time"))
             .where(F.col("session_start") - gap <= F.col("last_time"))

@@ -60,7 +60,7 @@ def test_an_unfinished_run_is_invisible_and_a_finished_one_final(spark, source_w
     job = CompanyJob(Run(spark, source_with(usage_log=WEEK_3), destination))
     before = rows(job.stored_rows())
 
-    job.execute(stop_after="user_weeks")
+    job.execute(stop_after=1)
     assert not job.is_done() and rows(job.stored_rows()) == before
     job.execute()
     assert job.is_done() and len(rows(job.stored_rows())) == len(before) + 4
