@@ -24,6 +24,7 @@ from clickledger.plans import (
     trends,
     weekly,
 )
+from clickledger.plans.published import publish_tables
 from clickledger.session import build_session
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.streaming import replay
@@ -77,6 +78,9 @@ def _run_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     manifest = all_reports.all_reports_run(
         spark, args.source, args.destination, args.settings, args.jobs
     )
+    if args.publish:
+        tables = [name for (name,) in manifest.select("table_name").collect() if name.isidentifier()]
+        publish_tables(spark, args.destination, args.publish, tables)
     manifest.orderBy("job", "table_name").show(100, truncate=False)
 
 
@@ -111,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 
     reports = command("reports", _run_reports, "run the daily and weekly reports", writes=True)
     reports.add_argument("--jobs", nargs="+", choices=all_reports.JOBS, default=[*all_reports.JOBS])
+    reports.add_argument("--publish", metavar="DATABASE", help="register the tables in the catalog")
 
     query = command("query", _run_query, "run one query", writes=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import three_counts
 from clickledger.functions.text import matches_any
 from clickledger.models.logistic import cross_predict
 from clickledger.operators.cleanse import per_user, with_company
+from clickledger.operators.skew import hash_bucket, join_lookup
 from clickledger.settings import DEFAULTS, Settings
+from clickledger.sources.scratch import materialize
 
 _DAY_PARTS = ("hours_0_to_6", "hours_6_to_12", "hours_12_to_18", "hours_18_to_24")
 _KINDS = ("amount_of_signin", "amount_of_submitted", "page_loads", "on_weekends", *_DAY_PARTS)
+_EVIDENCE_FOLDS = 8
+# Counted as further users of every module, so that one or two listed users prove little.
+_UNLISTED_PRIOR = 2
 
 
 def account_profiles(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,7 +35,7 @@ def account_profiles(events: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return per_user(events, [], aggregates, settings)
 
 
-def _behaviour() -> Mapping[str, Column]:
+def _behaviour() -> dict[str, Column]:
     """Features of a profile, or of the sum of a company's profiles."""
     events = F.col("all_events")
     return {
@@ -69,27 +72,58 @@ def champion_candidates(events: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
+def _telltale_modules(events: DataFrame, is_listed: Column) -> DataFrame:
+    """Per account, the module it has used whose other users are most often on the list.
+
+    The shares leave out the account's own fold, so they do not give away whether it is listed.
+    """
+    fold = hash_bucket(_EVIDENCE_FOLDS, "username").alias("fold")
+    uses = materialize(events.select("username", "event_name").distinct()).select("*", fold)
+
+    def of_other_folds(count: str) -> Column:
+        return F.sum(count).over(Window.partitionBy("event_name")) - F.col(count)
+
+    share = of_other_folds("listed") / (of_other_folds("users") + _UNLISTED_PRIOR)
+    shares = (
+        uses.groupBy("event_name", "fold")
+        .agg(F.count("*").alias("users"), F.count_if(is_listed).alias("listed"))
+        .select("event_name", "fold", share.alias("telltale_share"))
+    )
+    strongest = F.max(F.struct("telltale_share", F.col("event_name").alias("telltale_module")))
+    return (
+        join_lookup(uses, shares, ["event_name", "fold"])
+        .groupBy("username")
+        .agg(strongest.alias("strongest"))
+        .select("username", "strongest.*")
+    )
+
+
 def exclusion_scores(unfiltered_events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every account, excluded ones too, with the probability that it is on the exclusion list."""
+    """Every account, excluded ones too, with the probability that it is on the exclusion list.
+
+    Staff give themselves away mostly by modules that customers never open. So beside its rhythm,
+    each account is judged by its ``telltale_module``, which also explains the score.
+    """
     username = F.col("username")
     is_listed = matches_any(username, settings.excluded_patterns) | username.isin(
         list(settings.excluded_users)
     )
-    features = _behaviour()
-    accounts = account_profiles(unfiltered_events, settings).withColumn("outcome", is_listed)
-    return cross_predict(accounts.withColumns(dict(features)), list(features)).select(
+    behaviour = _behaviour()
+    profiles = account_profiles(unfiltered_events, settings).withColumns(behaviour)
+    accounts = profiles.join(_telltale_modules(unfiltered_events, is_listed), "username")
+    scored = cross_predict(accounts.withColumn("outcome", is_listed), [*behaviour, "telltale_share"])
+    return scored.select(
         "username",
         "company",
         "all_events",
-        F.col("on_weekends_share").alias("weekend_share"),
+        "telltale_module",
+        "telltale_share",
         F.col("outcome").alias("is_excluded"),
         F.col("probability").alias("suspect_probability"),
     )
 
 
 def suspect_accounts(scores: DataFrame) -> DataFrame:
-    """The kept accounts; ``suspected`` are those that score above the average excluded one."""
-    probability = F.col("suspect_probability")
-    typical = scores.where("is_excluded").agg(F.avg(probability)).scalar()
-    suspected = F.coalesce(probability > typical, F.lit(False))
-    return scores.where(~F.col("is_excluded")).drop("is_excluded").withColumn("suspected", suspected)
+    """The kept accounts; ``suspected`` are those that more likely than not belong on the list."""
+    kept = scores.where(~F.col("is_excluded")).drop("is_excluded")
+    return kept.withColumn("suspected", F.col("suspect_probability") > 0.5)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.text import email_domain
-from clickledger.operators.cleanse import cleansing_outcomes, per_user, with_company
+from clickledger.functions.text import email_domain, extract_company
+from clickledger.operators.cleanse import cleansing_outcomes, filter_cohort, per_user, with_company
+from clickledger.operators.frames import union_reports, zero_fill_ints
 from clickledger.operators.periods import assign_weekly_runs
 from clickledger.operators.sizing import user_event_counts
 from clickledger.operators.skew import join_lookup
@@ -71,3 +72,79 @@ def missed_activity(
         (missed / (missed + F.sum("reported"))).alias("missed_share"),
         F.count_if(F.col("reported") == 0).alias("missed_users"),
     )
+
+
+def excluded_customers(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per exclusion pattern, the accounts it drops at companies that also have kept accounts."""
+    accounts = (
+        raw.dropna(subset=["userid", "originaltimestamp"])
+        .groupBy("userid")
+        .agg(F.count("*").alias("events"), F.max("originaltimestamp").alias("originaltimestamp"))
+    )
+    outcome, lost = F.col("outcome"), F.col("excluded_events")
+    company = Window.partitionBy("company")
+    return (
+        cleansing_outcomes(accounts, settings)
+        .groupBy(extract_company(F.col("userid")).alias("company"), "matched_rule", "outcome")
+        .agg(F.count("*").alias("excluded_users"), F.sum("events").alias("excluded_events"))
+        .withColumn("kept_events", F.sum(F.when(outcome == "kept", lost)).over(company))
+        .where((outcome == "excluded_pattern") & (F.col("kept_events") > 0))
+        .withColumn("lost_share", lost / (lost + F.col("kept_events")))
+        .drop("outcome")
+    )
+
+
+def route_gaps(events: DataFrame, routes: DataFrame, champion_history: DataFrame) -> DataFrame:
+    """Where routes, champion activity and stored champion tables do not fit together.
+
+    The activity of an ``unrouted`` champion is reported nowhere. An ``unused_route`` names a
+    company without champion events. A ``stranded_history`` lies in a table to which its company
+    is not routed, and so gets a row of zeros every week however active the company is.
+    """
+    active = materialize(
+        user_event_counts(filter_cohort(events))
+        .groupBy("company")
+        .agg(F.sum("all_events").alias("champion_events"))
+    )
+    route = ["company", "report"]
+    issues = {
+        "unrouted": active.join(routes, "company", "left").where(F.col("report").isNull()),
+        "unused_route": routes.join(active, "company", "left_anti"),
+        "stranded_history": champion_history.select(route).subtract(routes.select(route)),
+    }
+    found = union_reports(
+        rows.select("company", F.lit(issue).alias("issue"), "report")
+        for issue, rows in issues.items()
+    )
+    return zero_fill_ints(found.join(active, "company", "left"), ["champion_events"])
+
+
+def name_variants(events: DataFrame, stored_catalog: DataFrame) -> DataFrame:
+    """Catalog names that differ only in case, spacing or Unicode form, with the most used one."""
+    fired = events.select("event_name", F.lit(1).alias("total"))
+    letters = F.collate(F.regexp_replace("event_name", r"[\s\p{Z}]", ""), "UNICODE_CI")
+    alike = (
+        Window.partitionBy(letters)
+        .orderBy(F.desc("total"), "event_name")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return (
+        fired.unionByName(stored_catalog.withColumn("total", F.lit(0)))
+        .groupBy("event_name")
+        .agg(F.sum("total").alias("total"))
+        .withColumn("main_name", F.first("event_name").over(alike))
+        .withColumn("spellings", F.count("*").over(alike))
+        .where(F.col("spellings") > 1)
+    )
+
+
+def arrival_delays(events: DataFrame) -> DataFrame:
+    """Per event day and number of days waited: the events that came, and the share in by then."""
+    days_late = F.greatest(F.datediff("receivedat", "event_time"), F.lit(0))
+    whole_day = Window.partitionBy("report_date")
+    so_far = F.sum("events").over(whole_day.orderBy("days_late"))
+    return (
+        events.groupBy(F.to_date("event_time").alias("report_date"), days_late.alias("days_late"))
+        .agg(F.count("*").alias("events"))
+        .withColumn("complete_share", so_far / F.sum("events").over(whole_day))
+    )

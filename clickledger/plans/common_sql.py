@@ -6,6 +6,7 @@ EXCLUDED = (
     "'0f0f7e57c0de4b1d9e2c6a38', 'tester_vendor', 'aaa']"
 )
 LABEL = "CAST(regexp_matches(username, 'alder|birch|cedar|dogwood') AS INT)"
+COMPANY = r"nullif(lower(replace(regexp_extract(userid, '@.?[\p{L}\p{N}_]+'), '@', '')), '')"
 
 COUNT_NAMES = "amount_of_signin, amount_of_submitted, all_events"
 THREE_COUNTS = """
@@ -27,12 +28,11 @@ def tier_of(users: str) -> str:
 
 def cleansed(log: str) -> str:
     """``clean``, the clean events of a log, and ``attributed``, those with a company."""
-    return rf"""
+    return f"""
 clean AS (
     SELECT *, userid AS username, originaltimestamp AS event_time, originaltimestamp::DATE AS day,
            coalesce(event, 'Loading_page') AS event_name, {LABEL} AS label,
-           nullif(lower(replace(regexp_extract(userid, '@.?[\p{{L}}\p{{N}}_]+'), '@', '')), '')
-               AS company
+           {COMPANY} AS company
     FROM {log}
     WHERE userid <> 'a' AND originaltimestamp IS NOT NULL
       AND NOT regexp_matches(userid, array_to_string({EXCLUDED}, '|'))),

@@ -40,6 +40,39 @@ def window_coverage_gaps(
     return audits.missed_activity(cleanse.cleanse_events(raw, settings), newest_time(raw), settings)
 
 
+def arrival_delay_profile(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How complete each day is after each day of waiting: how long its counts need restating."""
+    return audits.arrival_delays(read_events(spark, source, settings, "receivedat"))
+
+
+def exclusion_side_effects(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Customers who lose activity because a pattern for test accounts matches their people."""
+    return audits.excluded_customers(scan_events(spark, source), settings)
+
+
+def champion_route_gaps(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Champions without a route, routes without a champion, and histories off their route."""
+    return audits.route_gaps(
+        read_events(spark, source, settings),
+        read_table(spark, source, "champion_routes"),
+        read_state(spark, source, "champion_week_history"),
+    )
+
+
+def module_name_variants(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Modules tracked under several spellings, which split counts and look like unused modules."""
+    stored_catalog = read_state(spark, source, "module_catalog")
+    return audits.name_variants(read_events(spark, source, settings), stored_catalog)
+
+
 def identity_stitching(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,18 +1,30 @@
 """The quality checks as DuckDB SQL."""
 
-from clickledger.plans.common_sql import CLEAN, COUNT_NAMES, EXCLUDED, RUNS, SUMMED_COUNTS, tier_of
+from clickledger.plans.common_sql import (
+    CATALOG,
+    CLEAN,
+    COMPANY,
+    COUNT_NAMES,
+    EXCLUDED,
+    RUNS,
+    SUMMED_COUNTS,
+    tier_of,
+)
 
-CLEANSING_AUDIT = rf"""
-WITH rules AS (
-    SELECT userid, list_filter({EXCLUDED}, lambda rule: regexp_matches(userid, rule))[1] AS rule
+_OUTCOMES = f"""
+rules AS (
+    SELECT userid, list_filter({EXCLUDED}, lambda rule: regexp_matches(userid, rule))[1] AS rule,
+           {COMPANY} AS company
     FROM (SELECT DISTINCT userid FROM usage_log)),
 outcomes AS (
     SELECT *, CASE WHEN userid IS NULL THEN 'no_user' WHEN originaltimestamp IS NULL THEN 'no_time'
                    WHEN rule IS NOT NULL THEN 'excluded_pattern'
                    WHEN userid = 'a' THEN 'excluded_value'
-                   WHEN regexp_matches(userid, '@.?[\p{{L}}\p{{N}}_]+') THEN 'kept'
-                   ELSE 'kept_no_company' END AS outcome
-    FROM usage_log LEFT JOIN rules USING (userid))
+                   WHEN company IS NULL THEN 'kept_no_company' ELSE 'kept' END AS outcome
+    FROM usage_log LEFT JOIN rules USING (userid))"""
+
+CLEANSING_AUDIT = f"""
+WITH {_OUTCOMES}
 SELECT receivedat::DATE AS received_date, outcome,
        CASE WHEN outcome = 'excluded_pattern' THEN rule ELSE '' END AS matched_rule,
        count(*) AS row_count, count(DISTINCT userid) AS users
@@ -37,6 +49,45 @@ SELECT company, count(*) FILTER (receivedat <= run_end) AS reported,
            AS missed_users
 FROM run_events GROUP BY company"""
 
+ARRIVAL_DELAY_PROFILE = f"""
+WITH {CLEAN},
+delays AS (SELECT day, greatest(receivedat::DATE - day, 0)::INT AS days_late FROM clean),
+ranked AS (SELECT *, cume_dist() OVER (PARTITION BY day ORDER BY days_late) AS share FROM delays)
+SELECT day AS report_date, days_late, count(*) AS events, share AS complete_share
+FROM ranked GROUP BY ALL"""
+
+EXCLUSION_SIDE_EFFECTS = f"""
+WITH {CLEAN}, {_OUTCOMES},
+customers AS (SELECT company, count(*) AS kept_events FROM attributed GROUP BY company)
+SELECT company, rule AS matched_rule, count(DISTINCT userid) AS excluded_users,
+       count(*) AS excluded_events, kept_events, count(*) / (count(*) + kept_events) AS lost_share
+FROM outcomes JOIN customers USING (company)
+WHERE outcome = 'excluded_pattern' GROUP BY company, rule, kept_events"""
+
+CHAMPION_ROUTE_GAPS = f"""
+WITH {CLEAN},
+active AS (SELECT company, count(*) AS events FROM attributed WHERE label = 1 GROUP BY company),
+gaps AS (
+    SELECT company, 'unrouted' AS issue, NULL AS report
+    FROM active ANTI JOIN champion_routes USING (company)
+    UNION
+    SELECT company, 'unused_route', report FROM champion_routes ANTI JOIN active USING (company)
+    UNION
+    SELECT company, 'stranded_history', report
+    FROM champion_week_history ANTI JOIN champion_routes USING (company, report))
+SELECT gaps.*, coalesce(events, 0) AS champion_events FROM gaps LEFT JOIN active USING (company)"""
+
+MODULE_NAME_VARIANTS = rf"""
+WITH {CLEAN}, {CATALOG},
+totals AS (
+    SELECT event_name, count(event_time) AS total,
+           nfc_normalize(lower(regexp_replace(event_name, '[\s\pZ]', '', 'g'))) AS letters
+    FROM catalog LEFT JOIN clean USING (event_name) GROUP BY event_name)
+SELECT event_name, total,
+       first_value(event_name) OVER (alike ORDER BY total DESC, event_name) AS main_name,
+       count(*) OVER alike AS spellings
+FROM totals WINDOW alike AS (PARTITION BY letters) QUALIFY spellings > 1"""
+
 IDENTITY_STITCHING = f"""
 WITH RECURSIVE {CLEAN},
 visits AS (SELECT DISTINCT username, anonymousid FROM clean WHERE anonymousid <> ''),

@@ -34,6 +34,10 @@ def narrowed(schema: T.StructType, names: Iterable[str]) -> T.StructType:
     return T.StructType([field for field in schema if field.name in wanted])
 
 
+def without(schema: T.StructType, name: str) -> T.StructType:
+    return narrowed(schema, set(schema.names) - {name})
+
+
 COUNT_COLUMNS = {"amount_of_signin": BIGINT, "amount_of_submitted": BIGINT, "all_events": BIGINT}
 
 USAGE_LOG = schema_of(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickledger.sources import files
-from clickledger.sources.schemas import empty_table
+from clickledger.sources.schemas import empty_table, without
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d+)_([\w.-]+)")
@@ -33,6 +33,11 @@ def run_id_at(newest: datetime | None) -> str:
     return re.sub("[-:]", "", newest.isoformat(timespec="microseconds")) if newest else "0"
 
 
+def report_table(report: str) -> str:
+    """Where in a version ``write_reports`` puts one report."""
+    return f"reports/report={report}"
+
+
 @dataclass(frozen=True)
 class Version:
     """The tables written by one attempt at one run."""
@@ -53,9 +58,6 @@ class Version:
         df.write.parquet(f"{self.path}/{table}")
         return self.read(table, df.schema)
 
-    def has_report(self, report: str) -> bool:
-        return self.has(f"reports/report={report}")
-
     def read_reports(self, schema: StructType) -> DataFrame:
         """All report tables as one, told apart by ``report``."""
         # Spark stores an empty partition value like a null one, and a report is never null.
@@ -65,9 +67,9 @@ class Version:
         """Store one table per ``report`` value in one pass. Expected ones exist even if empty."""
         df.write.partitionBy("report").parquet(f"{self.path}/reports")
         for report in expected:
-            if not self.has_report(report):
-                no_rows = empty_table(self.spark, df.drop("report").schema)
-                self.write(f"reports/report={report}", no_rows)
+            if not self.has(report_table(report)):
+                no_rows = empty_table(self.spark, without(df.schema, "report"))
+                self.write(report_table(report), no_rows)
         return self.read_reports(df.schema)
 
     def is_committed(self) -> bool:

@@ -29,7 +29,7 @@ LANDED_EVENTS = schemas.schema_of(
 )
 QUARANTINE = schemas.extended(schemas.LANDING_LINES, status=TEXT, batch_id=BIGINT)
 # Two rows are deliveries of one message if they agree in all of these.
-MESSAGE = schemas.narrowed(schemas.USAGE_LOG, set(schemas.USAGE_LOG.names) - {"receivedat"})
+MESSAGE = schemas.without(schemas.USAGE_LOG, "receivedat")
 _PARTITIONS = {"event_date": DATE, "batch_id": BIGINT}
 STORED_EVENTS = schemas.extended(LANDED_EVENTS, **_PARTITIONS)
 STORED_MESSAGES = schemas.extended(MESSAGE, **_PARTITIONS)

@@ -49,11 +49,11 @@ class StreamJob(ABC):
         """The job's main table as it is stored now."""
 
     def watch(self, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the Parquet files that appear in a folder, with the declared schema."""
+        """A stream of the Parquet files that appear below a folder, with the declared schema."""
         reader = self.spark.readStream.schema(schemas.INPUTS[self.input_table])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(inbox)
+        return reader.option("recursiveFileLookup", True).parquet(inbox)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,22 +15,19 @@ from clickledger.streaming.modules import DailyEventCounts, UnusedModules
 from clickledger.streaming.users import UserSessions, UserWeekActivity
 
 ARRIVAL_ORDER = {"usage_log": "receivedat", "landing_lines": "line_id"}
+# Small row groups let a batch of a few files spread over many tasks.
+ROW_GROUP_BYTES = 4 * 2**20
 
 
-def _instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut a table into about equal ranges of a column; nulls go with the first."""
-    shares = F.lit([i / count for i in range(count)])
-    quantiles = rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0]
-    cuts = [F.lit(cut).cast(rows.schema[order].dataType) for cut in (quantiles or [])[1:]]
-    if not cuts:
-        return [rows]
-    value = F.col(order)
-    ranges = [
-        (value < cuts[0]) | value.isNull(),
-        *((value >= low) & (value < high) for low, high in pairwise(cuts)),
-        value >= cuts[-1],
-    ]
-    return [rows.where(condition) for condition in ranges]
+def _stage(rows: DataFrame, order: str, instalments: int, path: str) -> list[str]:
+    """Write a table as about equal ranges of a column, in one pass; return the folders in order."""
+    shares = F.lit([i / instalments for i in range(instalments)])
+    starts = rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0]
+    cuts = [F.lit(start).cast(rows.schema[order].dataType) for start in (starts or [])[1:]]
+    number = sum((F.when(F.col(order) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    writer = rows.withColumn("instalment", number).write.partitionBy("instalment")
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return [f"{path}/instalment={number}" for number in range(len(cuts) + 1)]
 
 
 def replay(job: StreamJob, instalments: int = 3) -> DataFrame:
@@ -41,12 +36,15 @@ def replay(job: StreamJob, instalments: int = 3) -> DataFrame:
     The job is started for each instalment and stops after it, resuming from its saved progress as
     a scheduled job would. Live files can follow into the same folder, ``job.path/inbox``.
     """
-    inbox = f"{job.path}/inbox"
-    if files.exists(job.spark, job.path):
+    spark, inbox = job.spark, f"{job.path}/inbox"
+    if files.exists(spark, job.path):
         raise FileExistsError(f"{job.path} exists; a second replay would count every row again")
-    table = read_table(job.spark, job.source, job.input_table)
-    for rows in _instalments(table, ARRIVAL_ORDER[job.input_table], instalments):
-        rows.write.mode("append").parquet(inbox)
+    table = read_table(spark, job.source, job.input_table)
+    staged = _stage(table, ARRIVAL_ORDER[job.input_table], instalments, f"{job.path}/staged")
+    files.make_folder(spark, inbox)
+    for number, folder in enumerate(staged):
+        if files.exists(spark, folder):
+            files.move(spark, folder, f"{inbox}/replay-{number}")
         job.start(job.watch(inbox)).awaitTermination()
     return job.result()
 

@@ -50,8 +50,8 @@ NAMES = [
     "Open",
     "Open",
     "open ",
-    "café",
-    "café",
+    "caf\u00e9",
+    "cafe\u0301",
     "two\nlines",
     "～",
     "\U0001f600",

@@ -103,6 +103,10 @@ STATEMENTS = {
     replay.stream_user_sessions: replay_sql.USER_SESSIONS,
     replay.stream_idle_companies: replay_sql.IDLE_ALERTS,
     quality.identity_stitching: quality_sql.IDENTITY_STITCHING,
+    quality.arrival_delay_profile: quality_sql.ARRIVAL_DELAY_PROFILE,
+    quality.exclusion_side_effects: quality_sql.EXCLUSION_SIDE_EFFECTS,
+    quality.champion_route_gaps: quality_sql.CHAMPION_ROUTE_GAPS,
+    quality.module_name_variants: quality_sql.MODULE_NAME_VARIANTS,
 }
 WITHOUT_SQL = [query for query in QUERIES.values() if query not in STATEMENTS]
 

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from clickledger import cli
-from clickledger.plans.all_reports import read_report_table
+from clickledger.plans.published import read_report_table
 from clickledger.streaming.modules import DailyEventCounts
 from tests.helpers import click, rows, write_file
 
@@ -26,6 +26,17 @@ def test_reports_runs_the_chosen_jobs(spark, source_with, destination, capsys):
         read_report_table(spark, destination, "g1")
 
 
+def test_published_tables_follow_the_runs(spark, source_with, destination):
+    for runs, day in enumerate(["2024-01-01", "2024-01-08"], start=1):
+        source = source_with(usage_log=[click("u@oak.example", day, day)], champion_routes=[])
+        cli.main(["reports", "--source", source, "--destination", destination, "--publish", "bi"])
+        assert len(spark.catalog.listTables("bi")) == 14
+        for table in ("daily", "modules", "user_weeks"):
+            assert spark.table(f"bi.{table}").count() == runs
+    for table in ("top_event", "g1", "metric_g4"):
+        assert rows(spark.table(f"bi.{table}")) == rows(read_report_table(spark, destination, table))
+
+
 def test_query_applies_a_settings_file(spark, source_with, tmp_path):
     settings, output = tmp_path / "settings.json", str(tmp_path / "output")
     settings.write_text(json.dumps({"champion_patterns": ["oak"]}))

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from clickledger.plans import daily
-from clickledger.plans.all_reports import read_report_table
 from clickledger.plans.job import Run
+from clickledger.plans.published import read_report_table
 from clickledger.sources.schemas import SchemaError
 from tests.helpers import at, click, frame, rows, stored_files
 

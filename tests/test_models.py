@@ -6,6 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from clickledger import DEFAULTS, Settings
 from clickledger.models import logistic, segments
 from clickledger.plans import predictions
 from clickledger.plans.common_sql import CLEAN, LATEST_DAY, THREE_COUNTS
@@ -144,6 +145,15 @@ def test_an_example_is_not_scored_by_a_model_that_knows_its_outcome(spark):
     assert probability_of_first(True) == probability_of_first(False)
 
 
+def test_staff_taken_off_the_list_are_found_again(spark, large_sample):
+    on_the_list = ("^[a-m].*@vendor.example", *DEFAULTS.excluded_patterns[1:])
+    settings = Settings(excluded_patterns=on_the_list)
+    accounts = predictions.suspected_test_accounts(spark, large_sample, settings).toPandas()
+    is_staff = accounts.username.str.contains("@vendor.example")
+    assert accounts.suspected[is_staff].mean() >= 0.8
+    assert is_staff[accounts.suspected].mean() >= 0.8
+
+
 def test_an_unlisted_probe_is_suspected(spark, source_with):
     start = at("2024-01-01")
     probes = [f"probe{number}@vendor.example" for number in range(12)] + ["monitor@elm.example"]

@@ -5,8 +5,9 @@ import pytest
 
 from clickledger import Settings
 from clickledger.plans import recovery, weekly
-from clickledger.plans.all_reports import all_reports_run, read_report_table
+from clickledger.plans.all_reports import all_reports_run
 from clickledger.plans.job import Run
+from clickledger.plans.published import read_report_table
 from clickledger.plans.weekly import ChampionJob, CompanyJob
 from tests.helpers import click, rows, stored_files
 
