@@ -79,16 +79,16 @@ def _run_reports(spark: SparkSession, args: argparse.Namespace) -> None:
         spark, args.source, args.destination, args.settings, args.jobs
     )
     if args.publish:
-        tables = [name for (name,) in manifest.select("table_name").collect() if name.isidentifier()]
-        publish_tables(spark, args.destination, args.publish, tables)
+        names = [table.table_name for table in manifest.collect()]
+        publish_tables(spark, args.destination, args.publish, filter(str.isidentifier, names))
     manifest.orderBy("job", "table_name").show(100, truncate=False)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
-    options = {name: getattr(args, name) for name in ("destination", "settings") if name in accepted}
-    result = query(spark, args.source, **options)
+    options = {"destination": args.destination, "settings": args.settings}
+    result = query(spark, args.source, **{k: v for k, v in options.items() if k in accepted})
     if args.output:
         result.write.parquet(args.output)
     else:

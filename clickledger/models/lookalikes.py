@@ -110,9 +110,9 @@ def exclusion_scores(unfiltered_events: DataFrame, settings: Settings = DEFAULTS
     )
     behaviour = _behaviour()
     profiles = account_profiles(unfiltered_events, settings).withColumns(behaviour)
-    accounts = profiles.join(_telltale_modules(unfiltered_events, is_listed), "username")
-    scored = cross_predict(accounts.withColumn("outcome", is_listed), [*behaviour, "telltale_share"])
-    return scored.select(
+    evidence = _telltale_modules(unfiltered_events, is_listed)
+    accounts = profiles.join(evidence, "username").withColumn("outcome", is_listed)
+    return cross_predict(accounts, [*behaviour, "telltale_share"]).select(
         "username",
         "company",
         "all_events",

@@ -16,6 +16,10 @@ from pyspark import cloudpickle
 # Ship these functions with the tasks, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Work within a block goes in slices of these sizes, to keep the temporary arrays small.
+_NAMES_AT_ONCE = 4096
+_CANDIDATES_AT_ONCE = 256
+
 
 def _positions(values: pa.ChunkedArray, names: pa.Array) -> np.ndarray:
     """Where each value stands in ``names``; one past the end if it is null or not there."""
@@ -65,7 +69,7 @@ def count_supersets(baskets: pa.Table, candidates: pa.Table) -> pa.Table:
     members = _positions(wanted, names).reshape(len(candidates), -1 if len(candidates) else 1)
     counts = [
         np.bitwise_count(np.bitwise_and.reduce(bitmaps[some], axis=1)).sum(axis=1, dtype=np.int64)
-        for some in np.array_split(members, 1 + len(members) // 256)
+        for some in np.array_split(members, 1 + len(members) // _CANDIDATES_AT_ONCE)
     ]
     found = pa.table({"modules": candidates["modules"], "sessions": np.concatenate(counts)})
     return found.filter(pc.greater(found["sessions"], 0))
@@ -75,8 +79,9 @@ def closest_sets(seekers: pa.Table, block: pa.Table, threshold: float, top: int)
     """For each seeker, its ``top`` most similar other companies in the block, if similar enough."""
     names = pc.unique(pc.list_flatten(seekers["modules"]))
     shared = np.zeros((len(seekers), len(block)))
-    for start in range(0, len(names), 4096):
-        own, other = (_membership(t["modules"], names[start : start + 4096]) for t in (seekers, block))
+    for start in range(0, len(names), _NAMES_AT_ONCE):
+        some = names.slice(start, _NAMES_AT_ONCE)
+        own, other = _membership(seekers["modules"], some), _membership(block["modules"], some)
         shared += own.astype(np.float32) @ other.astype(np.float32).T
     own_size, other_size = (pc.list_value_length(t["modules"]).to_numpy() for t in (seekers, block))
     jaccard = shared / (own_size[:, None] + other_size - shared)

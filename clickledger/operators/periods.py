@@ -63,7 +63,7 @@ def trailing_window(raw: DataFrame, days: int | None, end: datetime | None = Non
 
 
 def last_clean_day(raw: DataFrame, settings: Settings = DEFAULTS) -> Column:
-    """The last day with a clean event. The whole log is searched only if its last days have none."""
+    """The last day with a clean event. Older days are searched only if the last few have none."""
     for rows in (trailing_window(raw, RECENT_DAYS), raw):
         day = cleanse_events(rows, settings).agg(F.max("event_time").cast("date")).first()[0]
         if day:

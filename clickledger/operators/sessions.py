@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import COUNTS, summed_counts, three_counts, time_span
@@ -68,13 +68,14 @@ def session_baskets(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def session_steps(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each event as a step ``from_event`` to the next of its session, null after the last."""
 
-    def looking_ahead(order: Window) -> dict[str, Column]:
+    def looking_ahead(order: WindowSpec) -> dict[str, Column]:
         return {
             "next_name": F.lead("event_name").over(order),
             "next_time": F.lead("event_time").over(order),
         }
 
-    in_hour = Window.partitionBy("username", "hour").orderBy("event_time", "messageid", "event_name")
+    event_order = ("event_time", "messageid", "event_name")
+    in_hour = Window.partitionBy("username", "hour").orderBy(*event_order)
     ordered = events.withColumn("hour", time_slot(F.col("event_time"), HOUR)).withColumns(
         {**looking_ahead(in_hour), "opens_hour": F.lag("event_time").over(in_hour).isNull()}
     )

@@ -48,7 +48,10 @@ def users_per_period(sketches: DataFrame) -> DataFrame:
         "month": month_of(F.col("day")),
         "all": F.lit(None).cast("date"),
     }
-    periods = [F.struct(F.lit(p).alias("period"), s.alias("period_start")) for p, s in starts.items()]
+    periods = [
+        F.struct(F.lit(name).alias("period"), start.alias("period_start"))
+        for name, start in starts.items()
+    ]
     period = ["period", "period_start"]
     users = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users")
     return (

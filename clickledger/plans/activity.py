@@ -24,8 +24,8 @@ def trailing_window_events(
 ) -> DataFrame:
     """The clean events that this week's reports are made of, with date parts and in time order."""
     events = window_events(scan_events(spark, source, "messageid"), settings)
-    events = materialize(events.select("messageid", *cleanse.CLEAN_COLUMNS).drop("properties_value"))
-    dated = periods.add_date_parts(events)
+    events = events.select("messageid", *cleanse.CLEAN_COLUMNS).drop("properties_value")
+    dated = periods.add_date_parts(materialize(events))
     return sort_events(periods.add_time_rank(dated).select(*dated.columns, "time_rank"))
 
 
@@ -34,7 +34,8 @@ def relative_week_events(
 ) -> DataFrame:
     """Every event of a company with its week, counted from that company's first event."""
     events = read_events(spark, source, settings, "messageid")
-    return weeks.assign_relative_week(events.select("messageid", "company", "username", "event_time"))
+    events = events.select("messageid", "company", "username", "event_time")
+    return weeks.assign_relative_week(events)
 
 
 def user_week_activity(

@@ -17,13 +17,16 @@ SUMMED_COUNTS = """
     sum(amount_of_signin)::BIGINT AS amount_of_signin,
     sum(amount_of_submitted)::BIGINT AS amount_of_submitted,
     sum(all_events)::BIGINT AS all_events"""
-P_VALUE = r"regexp_replace(coalesce(properties_value, 'None'), '[^a-zA-Z\x{0E00}-\x{0E7F}]', '', 'g')"
+P_VALUE = (
+    r"regexp_replace(coalesce(properties_value, 'None'), '[^\x{0E00}-\x{0E7F}a-zA-Z]', '', 'g')"
+)
 NEWEST = "(SELECT max(originaltimestamp) FROM usage_log)"
 LATEST_DAY = "(SELECT max(day) FROM clean)"
 
 
 def tier_of(users: str) -> str:
-    return f"CASE WHEN {users} <= 2 THEN 1 WHEN {users} <= 6 THEN 2 WHEN {users} <= 12 THEN 3 ELSE 4 END"
+    return f"""CASE WHEN {users} <= 2 THEN 1 WHEN {users} <= 6 THEN 2
+                    WHEN {users} <= 12 THEN 3 ELSE 4 END"""
 
 
 def cleansed(log: str) -> str:
@@ -120,7 +123,8 @@ all_weeks AS (
 user_weeks AS (
     SELECT * FROM active_weeks
     UNION ALL
-    SELECT company, week, '0', 0, 0, 0 FROM all_weeks ANTI JOIN active_weeks USING (company, week))"""
+    SELECT company, week, '0', 0, 0, 0
+    FROM all_weeks ANTI JOIN active_weeks USING (company, week))"""
 
 RUNS = f"""{CLEAN},
 runs AS (
@@ -133,7 +137,8 @@ run_events AS (
 
 SESSIONS = f"""{CLEAN},
 session_starts AS (
-    SELECT username, event_time AS session_start FROM (SELECT DISTINCT username, event_time FROM clean)
+    SELECT username, event_time AS session_start
+    FROM (SELECT DISTINCT username, event_time FROM clean)
     QUALIFY coalesce(event_time > lag(event_time) OVER (PARTITION BY username ORDER BY event_time)
                                   + INTERVAL 30 MINUTE, true)),
 session_events AS (

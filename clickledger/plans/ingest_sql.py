@@ -1,6 +1,8 @@
 """The loading queries as DuckDB SQL."""
 
-LOG_COLUMNS = "messageid, userid, originaltimestamp, event, properties_value, anonymousid, receivedat"
+LOG_COLUMNS = (
+    "messageid, userid, originaltimestamp, event, properties_value, anonymousid, receivedat"
+)
 
 
 def _time(member: str) -> str:

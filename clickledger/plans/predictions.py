@@ -48,5 +48,6 @@ def suspected_test_accounts(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The kept accounts, scored by how much they behave like the staff and test accounts."""
-    everyone = read_events(spark, source, replace(settings, excluded_patterns=(), excluded_users=()))
+    keep_everyone = replace(settings, excluded_patterns=(), excluded_users=())
+    everyone = read_events(spark, source, keep_everyone)
     return lookalikes.suspect_accounts(lookalikes.exclusion_scores(everyone, settings))

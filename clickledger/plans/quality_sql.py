@@ -146,6 +146,6 @@ copies AS (
     JOIN weeks p ON p.company = w.company AND p.week = w.week - 1
     WHERE w.members = p.members AND w.has_user)
 SELECT company, username, {COUNT_NAMES}, number_of_user, group_size, h.week AS old_week,
-       (h.week - (SELECT count(*) FROM copies c WHERE c.company = h.company AND c.week < h.week))::INT
-           AS week
+       (h.week - (SELECT count(*) FROM copies c
+                  WHERE c.company = h.company AND c.week < h.week))::INT AS week
 FROM user_week_history h ANTI JOIN copies USING (company, week)"""

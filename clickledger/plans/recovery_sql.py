@@ -26,8 +26,9 @@ WITH {RUNS},
 totals AS (
     SELECT run_end, company, {THREE_COUNTS} FROM run_events WHERE run_end IS NOT NULL GROUP BY ALL),
 counted AS (
-    SELECT *, (SELECT count(*) FROM totals e WHERE e.company = t.company AND e.run_end < t.run_end)::INT
-                  AS user_table_week,
+    SELECT *,
+           (SELECT count(*)::INT FROM totals e
+            WHERE e.company = t.company AND e.run_end < t.run_end) AS user_table_week,
            (SELECT count(DISTINCT username) FROM run_events e
             WHERE e.company = t.company AND e.run_end <= t.run_end) AS number_of_user
     FROM totals t)
@@ -67,7 +68,8 @@ _LAST_WEEK = f"WITH usage_log AS (SELECT * FROM earlier_log), {WEEKLY_TABLES}"
 _FIRST_RUN = "EXISTS (SELECT * FROM earlier_log)"
 
 WEEKLY_REPORT_RESTART = f"""
-WITH earlier_log AS (SELECT * FROM usage_log WHERE originaltimestamp <= {NEWEST} - INTERVAL 168 HOUR),
+WITH earlier_log AS (
+    SELECT * FROM usage_log WHERE originaltimestamp <= {NEWEST} - INTERVAL 168 HOUR),
 earlier_users AS ({_LAST_WEEK} SELECT * FROM user_table),
 earlier_tiers AS ({_LAST_WEEK} SELECT * FROM tier_tables),
 earlier_champions AS (

@@ -101,8 +101,8 @@ USER_LIFECYCLE_WEEKS = f"""
 WITH {USER_WEEKS},
 users AS (SELECT company, username, list(week) AS weeks FROM active_weeks GROUP BY ALL),
 states AS (
-    SELECT company, week, list_contains(weeks, week) AS now, list_contains(weeks, week - 1) AS prior,
-           list_min(weeks) < week AS known
+    SELECT company, week, list_contains(weeks, week) AS now,
+           list_contains(weeks, week - 1) AS prior, list_min(weeks) < week AS known
     FROM all_weeks JOIN users USING (company))
 SELECT company, week, count(*) FILTER (now AND NOT known) AS new_users,
        count(*) FILTER (now AND prior) AS retained_users,

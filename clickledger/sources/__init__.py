@@ -1 +1 @@
-"""Reading and writing tables: declared schemas, checked reads and writes that are safe to repeat."""
+"""Reading and writing tables: declared schemas, checked reads and repeatable writes."""

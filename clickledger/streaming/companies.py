@@ -70,7 +70,8 @@ class CompanySizes(IncrementalJob):
     def _tiered(self, sizes: DataFrame) -> DataFrame:
         stored = F.col("stored_users")
         was_lower = size_tier(stored, self.settings.tier_bounds) < F.col("group_size")
-        return sizing.with_tier(sizes, self.settings).withColumn("moved_up", (stored > 0) & was_lower)
+        tiered = sizing.with_tier(sizes, self.settings)
+        return tiered.withColumn("moved_up", (stored > 0) & was_lower)
 
 
 class IdleCompanies(IncrementalJob):
@@ -87,7 +88,8 @@ class IdleCompanies(IncrementalJob):
         limit = self.settings.idle_hours * HOUR
         arrived = sessions.slot_spans(with_company(batch), "company", limit)
         known = self.folder.read_latest("spells", ACTIVE_SPELLS)
-        spells = version.write("spells", sessions.merge_spans(known.union(arrived), "company", limit))
+        merged = sessions.merge_spans(known.union(arrived), "company", limit)
+        spells = version.write("spells", merged)
 
         now = spells.agg(F.max("last_time")).scalar()
         resumed_at = F.lead("first_time").over(Window.partitionBy("company").orderBy("first_time"))

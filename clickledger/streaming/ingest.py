@@ -80,10 +80,11 @@ class DropRedeliveries(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         path = f"{self.path}/messages"
         messages = materialize(batch.distinct())
-        days = [day for (day,) in messages.select(F.to_date("originaltimestamp")).distinct().collect()]
-        earlier = read_days(self.spark, path, STORED_MESSAGES, days).where(F.col("batch_id") < batch_id)
+        days = messages.select(F.to_date("originaltimestamp")).distinct().collect()
+        stored = read_days(self.spark, path, STORED_MESSAGES, (day for (day,) in days))
+        earlier = stored.where(F.col("batch_id") < batch_id).select(MESSAGE.names)
         ids = messages.select("messageid").distinct()
-        seen = join_lookup(earlier.select(MESSAGE.names), ids, ["messageid"], "left_semi")
+        seen = join_lookup(earlier, ids, ["messageid"], "left_semi")
         same_message = [messages[name].eqNullSafe(seen[name]) for name in MESSAGE.names]
         fresh = messages.join(seen, same_message, "left_anti")
         _append_batch(fresh, path, "originaltimestamp", batch_id)

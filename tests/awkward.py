@@ -118,7 +118,8 @@ def _histories(draw):
             if draw.random() < 0.15:
                 continue
             if not members or draw.random() < 0.6:
-                names = [f"u{draw.randrange(12)}@{company}.example" for _ in range(draw.randrange(4))]
+                numbers = draw.choices(range(12), k=draw.randrange(4))
+                names = [f"u{number}@{company}.example" for number in numbers]
                 members = [(name, draw.randrange(2), 1, 5) for name in names] or [("0", 0, 0, 0)]
             size, tier = draw.choice([(2, 1), (3, 2), (3, 2), (13, 4), (7, 1)])
             sizes = draw.choice([(size, tier)] * 4 + [(None, tier), (size, None)])
@@ -132,7 +133,8 @@ def _histories(draw):
                 champions.append((report, company, number, *totals, *sizes[::-1]))
     users.append(("only placeholders", "0", 0, 0, 0, None, None, 3))
     champions.append(("metric_g3", "only null weeks", None, 1, 1, 1, 1, 1))
-    champions += [("metric_g2", "gone", 12, 0, 0, 1, *sizes) for sizes in [(4, None), (1, 3), (2, 3)]]
+    for tied_sizes in [(4, None), (1, 3), (2, 3)]:
+        champions.append(("metric_g2", "gone", 12, 0, 0, 1, *tied_sizes))
     return [list(dict.fromkeys(table)) for table in (users, tiers, champions)]
 
 

@@ -34,7 +34,8 @@ def test_published_tables_follow_the_runs(spark, source_with, destination):
         for table in ("daily", "modules", "user_weeks"):
             assert spark.table(f"bi.{table}").count() == runs
     for table in ("top_event", "g1", "metric_g4"):
-        assert rows(spark.table(f"bi.{table}")) == rows(read_report_table(spark, destination, table))
+        stored = read_report_table(spark, destination, table)
+        assert rows(spark.table(f"bi.{table}")) == rows(stored)
 
 
 def test_query_applies_a_settings_file(spark, source_with, tmp_path):

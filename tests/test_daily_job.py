@@ -86,7 +86,7 @@ def test_a_backfill_replaces_the_days_that_are_stored(spark, source, destination
     assert read_report_table(spark, destination, "daily").count() == 5
 
 
-def test_late_events_are_merged_once_however_often_they_are_applied(spark, source_with, destination):
+def test_late_events_count_once_however_often_they_are_merged(spark, source_with, destination):
     late = [click("u@p.example", "2024-01-01", name, received="2024-01-02") for name in "yw"]
     daily.late_event_restatement(spark, source_with(usage_log=FIRST_DAY), destination)
     source = source_with(usage_log=FIRST_DAY + late)

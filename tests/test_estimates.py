@@ -68,7 +68,7 @@ def test_sketches_of_more_users_than_they_hold(spark):
     for a, b, either, both in rows(sketches.audience_overlap(events)):
         union = len({*audiences[a], *audiences[b]})
         assert either == pytest.approx(union, rel=0.05)
-        assert both == pytest.approx(len(audiences[a]) + len(audiences[b]) - union, abs=0.05 * union)
+        assert both == pytest.approx(len({*audiences[a]} & {*audiences[b]}), abs=0.05 * union)
     users = rows(sketches.users_per_period(sketches.daily_user_sketches(events)), "approx_users")
     assert users == [(pytest.approx(201_000, rel=0.05),)] * 6
 
@@ -98,8 +98,8 @@ def assert_frequent_values(found, counts):
 
 
 def test_frequent_values(spark, source):
-    statement = f"WITH {CLEAN} SELECT properties_value FROM clean WHERE properties_value IS NOT NULL"
-    counts = Counter(value for (value,) in sql_rows(source, statement))
+    statement = f"WITH {CLEAN} SELECT properties_value FROM clean"
+    counts = Counter(value for (value,) in sql_rows(source, statement) if value is not None)
     assert_frequent_values(rows(estimates.approx_frequent_values(spark, source)), counts)
 
 

@@ -68,7 +68,7 @@ def test_every_line_is_either_loaded_or_quarantined(spark, source_with, destinat
     ]
 
 
-def test_merging_again_changes_nothing_even_after_a_failure(spark, awkward, destination, monkeypatch):
+def test_a_failed_or_repeated_merge_changes_nothing(spark, awkward, destination, monkeypatch):
     def crash(version):
         raise RuntimeError("cluster lost")
 
@@ -106,7 +106,8 @@ def test_the_audit_quarantines_the_dropped_rows(spark, source_with, destination)
 def test_the_repair_quarantines_copies_and_keeps_older_gaps(spark, source_with, destination):
     history = [("x", "u@x.example", 0, 0, 5, week, 1, week) for week in (1, 2, 3, 5)]
     history += [("x", "0", 0, 0, 0, 1, 1, week) for week in (6, 7)]
-    repaired = quality.history_rerun_repair(spark, source_with(user_week_history=history), destination)
+    source = source_with(user_week_history=history)
+    repaired = quality.history_rerun_repair(spark, source, destination)
     assert rows(repaired, "old_week", "week") == [(1, 1), (5, 3), (6, 4), (7, 5)]
     quarantine = latest_table(spark, f"{destination}/repaired_history", "quarantine")
     assert rows(quarantine, "old_week") == [(2,), (3,)]

@@ -121,8 +121,8 @@ def test_recommendations_hit_more_often_than_the_most_popular_modules(spark, sam
 )
 def test_the_test_period_has_no_influence(spark, awkward, source_with, model, test_days, columns):
     ((last_day,),) = sql_rows(awkward, f"WITH {CLEAN} SELECT {LATEST_DAY}")
-    training_ends = last_day - timedelta(test_days)
-    log = [row for row in awkward_tables()["usage_log"] if row[2] and row[2].date() <= training_ends]
+    cutoff = last_day - timedelta(test_days)
+    log = [row for row in awkward_tables()["usage_log"] if row[2] and row[2].date() <= cutoff]
     changed = source_with(usage_log=log + [click("u1@elm.example", str(last_day), "Novel")] * 99)
     assert rows(model(spark, changed), *columns) == rows(model(spark, awkward), *columns)
 

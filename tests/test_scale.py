@@ -44,7 +44,7 @@ SIZE_DEPENDENT = [
 
 
 @pytest.fixture(scope="module")
-def results_beyond_all_limits(spark, awkward):
+def beyond_all_limits(spark, awkward):
     """Nothing fits a broadcast, most keys are hot, and every matrix has several tiles."""
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
         patch.setattr(skew, "BROADCAST_BYTES", -1)
@@ -57,8 +57,8 @@ def results_beyond_all_limits(spark, awkward):
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
-def test_results_are_the_same_beyond_the_size_limits(results_beyond_all_limits, awkward, query):
-    assert_same_rows(results_beyond_all_limits[query].result(), sql_rows(awkward, STATEMENTS[query]))
+def test_results_are_the_same_beyond_the_size_limits(beyond_all_limits, awkward, query):
+    assert_same_rows(beyond_all_limits[query].result(), sql_rows(awkward, STATEMENTS[query]))
 
 
 @pytest.fixture

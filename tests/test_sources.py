@@ -46,7 +46,8 @@ def test_tables_are_read_from_the_catalog(spark, log):
 
 def test_all_faulty_columns_are_named(spark, tmp_path, log):
     log.drop("event").withColumn("userid", F.lit(7)).write.parquet(f"{tmp_path}/usage_log.parquet")
-    with pytest.raises(SchemaError, match="userid is int, expected string; column event is missing"):
+    faults = "userid is int, expected string; column event is missing"
+    with pytest.raises(SchemaError, match=faults):
         scan_events(spark, str(tmp_path))
 
 
@@ -65,7 +66,8 @@ def test_the_catalog_may_have_its_older_column_name(spark, tmp_path):
 def test_appending_a_day_again_replaces_only_that_day(spark, destination):
     for records in ([(1, MONDAY)], [(2, TUESDAY)], [(3, TUESDAY), (4, None)]):
         write_append(frame(spark, records, DATED), destination, "day")
-    assert rows(read_partitions(spark, destination, DATED)) == [(1, MONDAY), (3, TUESDAY), (4, None)]
+    stored = read_partitions(spark, destination, DATED)
+    assert rows(stored) == [(1, MONDAY), (3, TUESDAY), (4, None)]
 
 
 @pytest.fixture
@@ -122,7 +124,8 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, destinati
             assert dict(rows(table.read())) == expected
         expected = {key: value for key, value in expected.items() if key not in deletes} | upserts
     assert rows(table.read()) == [("b", 3), ("c", 4)]
-    assert [version.number for version in table.folder.committed() if version.has("pairs")] == [4, 1]
+    whole_copies = [version.number for version in table.folder.committed() if version.has("pairs")]
+    assert whole_copies == [4, 1]
 
 
 def test_scratch_data_goes_to_the_configured_checkpoint_folder(spark):

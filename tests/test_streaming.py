@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,7 +27,6 @@ FINAL_TABLES = {
     CompanySizes: replay_sql.COMPANY_SIZES,
     IdleCompanies: replay_sql.IDLE_ALERTS,
 }
-BATCHES = 4
 
 
 def run_with_a_crash(job, inbox):
@@ -34,8 +34,8 @@ def run_with_a_crash(job, inbox):
     records = awkward_tables()[job.input_table]
     random.Random(3).shuffle(records)
     cuts = [0, len(records) // 50, len(records) // 5, len(records) // 5, len(records)]
-    for batch in range(BATCHES):
-        write_file(inbox / f"{batch}.parquet", job.input_table, records[cuts[batch] : cuts[batch + 1]])
+    for batch, (start, end) in enumerate(pairwise(cuts)):
+        write_file(inbox / f"{batch}.parquet", job.input_table, records[start:end])
 
     applied, apply = [], job.apply
 

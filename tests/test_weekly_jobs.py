@@ -127,7 +127,7 @@ def test_a_full_run_checks_every_input_before_it_writes(spark, source_with, dest
     assert not Path(destination).exists()
 
 
-def test_a_stopped_full_run_finishes_only_the_open_jobs(spark, source_with, destination, monkeypatch):
+def test_a_stopped_run_finishes_only_the_open_jobs(spark, source_with, destination, monkeypatch):
     def crash(job):
         raise RuntimeError("cluster lost")
 
