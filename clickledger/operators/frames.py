@@ -30,10 +30,11 @@ def sort_events(events: DataFrame, ascending: bool = True) -> DataFrame:
     return events.orderBy(["event_time", tie_break], ascending=ascending)
 
 
-def sort_report(rows: DataFrame) -> DataFrame:
-    """Order report rows by table, company, numeric week and user, as far as they have these."""
-    keys = ("report", "company", "week", "username")
-    return rows.orderBy([key for key in keys if key in rows.columns])
+def sort_report(
+    rows: DataFrame, keys: Sequence[str] = ("company", "week", "username")
+) -> DataFrame:
+    """Order report rows by company and numeric week. The username lets a large company be split."""
+    return rows.orderBy(*keys)
 
 
 def rank_within(

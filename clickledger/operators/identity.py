@@ -54,7 +54,7 @@ def _browser_links(visits: DataFrame) -> DataFrame:
         .where(F.col("high") != F.col("low"))
     )
     # Browsers are mostly shared among colleagues. With a company's links side by side, most
-    # chains close within one batch and need no round of joins.
+    # chains close within one batch and need no join.
     company = extract_company(F.col("low"))
     return (
         links.withColumn("home", F.coalesce(company, extract_company(F.col("high")), "low"))

@@ -102,7 +102,7 @@ def closest_sets(seekers: pa.Table, block: pa.Table, threshold: float, top: int)
     )
 
 
-def page_ranks(steps: pa.Table, rounds: int, damping: float) -> pa.Table:
+def page_ranks(steps: pa.Table, iterations: int, damping: float) -> pa.Table:
     """Weighted PageRank of all companies in the block at once, each on its own graph."""
     companies, names = pc.unique(steps["company"]), pc.unique(steps["from_event"])
     origin, goal = _positions(steps["from_event"], names), _positions(steps["to_event"], names)
@@ -118,7 +118,7 @@ def page_ranks(steps: pa.Table, rounds: int, damping: float) -> pa.Table:
     share = weight / outgoing[source]
 
     score = 1 / size
-    for _ in range(rounds):
+    for _ in range(iterations):
         along_edges = np.bincount(target, score[source] * share, len(nodes))
         from_dead_ends = np.bincount(graph, score * (outgoing == 0))[graph] / size
         score = (1 - damping) / size + damping * (along_edges + from_dead_ends)

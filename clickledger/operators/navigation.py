@@ -2,7 +2,7 @@
 
 Counting the steps is the large part of the work, and it leaves graphs no larger than the catalog
 squared. Each graph's size is checked: one that fits into a task is solved there, and a larger
-one by rounds of joins.
+one by repeated joins.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ REACH_TOLERANCE = 1e-13
 _NODE = ["company", "event_name"]
 
 
-def page_rank(steps: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(steps: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the modules within each company, from its transition counts.
 
     Steps to the same module or out of the session are no edges. A module without edges spreads
@@ -38,7 +38,7 @@ def page_rank(steps: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
             small.withColumn("block", block)
             .groupBy("block")
             .applyInArrow(
-                lambda table: kernels.page_ranks(table, rounds, damping),
+                lambda table: kernels.page_ranks(table, iterations, damping),
                 "company string, event_name string, score double",
             )
         )
@@ -48,10 +48,10 @@ def page_rank(steps: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
     oversized = materialize(sizes.where(F.col("count") > STEPS_PER_TASK))
     small = join_lookup(steps, oversized, ["company"], "left_anti")
     large = join_lookup(steps, oversized, ["company"], "left_semi")
-    return in_tasks(small).unionByName(_page_rank_by_joins(large, rounds, damping))
+    return in_tasks(small).unionByName(_page_rank_by_joins(large, iterations, damping))
 
 
-def _page_rank_by_joins(steps: DataFrame, rounds: int, damping: float) -> DataFrame:
+def _page_rank_by_joins(steps: DataFrame, iterations: int, damping: float) -> DataFrame:
     steps = steps.withColumnRenamed("from_event", "event_name")
     nodes = materialize(steps.select(_NODE).distinct())
     outgoing = F.sum("transitions").over(Window.partitionBy(_NODE))
@@ -68,7 +68,7 @@ def _page_rank_by_joins(steps: DataFrame, rounds: int, damping: float) -> DataFr
         return join_lookup(inflows, rests, ["company"]).select(*_NODE, score)
 
     scores = with_rest_spread_evenly(nothing)
-    for _ in range(rounds):
+    for _ in range(iterations):
         flow = damping * F.col("score") * F.col("share")
         flows = nothing.union(edges.join(scores, _NODE).select("company", "to_event", flow))
         inflows = flows.groupBy(_NODE).agg(F.sum("inflow").alias("inflow"))

@@ -69,7 +69,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     def salted(df: DataFrame, slice_number: Column) -> DataFrame:
         return df.join(hot_keys, keys, "left").withColumn("_slice", slice_number).drop("_slices")
 
-    sliced_facts = salted(facts, F.pmod(F.xxhash64(*facts.columns), slices))
+    # A collected array may come in another order when its task is run again.
+    stable = [field.name for field in facts.schema if isinstance(field.dataType, T.AtomicType)]
+    sliced_facts = salted(facts, F.pmod(F.xxhash64(*stable), slices))
     copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced_facts.join(copied_lookup, [*keys, "_slice"], how).drop("_slice")
 

@@ -119,28 +119,28 @@ def company_days(events: DataFrame) -> DataFrame:
 def usage_anomalies(events: DataFrame, weeks: int = 6, deviations: int = 3) -> DataFrame:
     """The days that lie far from the same weekday of a company's previous ``weeks``.
 
-    The test is made on whole numbers, scaled by ``weeks``, so rounding cannot tip a day that
-    lies exactly on the limit.
+    Each active day is sent to the later days whose baseline it belongs to, so quiet days count as
+    zeros without having rows. The test is made on whole numbers, scaled by ``weeks``, so rounding
+    cannot tip a day that lies exactly on the limit.
     """
     days = company_days(events)
-    by_day = Window.partitionBy("company").orderBy("day")
-    quiet_until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day(days, "day"))
-    is_active = F.col("activity_date") == F.col("day")
-    series = (
-        days.where(F.col("company").isNotNull())
-        .withColumn("quiet_until", quiet_until)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("quiet_until", "day"))))
-        .withColumn("activity_date", F.date_add("day", "offset"))
-        .withColumn("events", F.when(is_active, F.col("events")).otherwise(0))
-    )
-
-    by_date = Window.partitionBy("company").orderBy("activity_date")
-    count = F.col("events").cast("decimal(14,0)")
-    earlier = [F.lag(count, 7 * week).over(by_date) for week in range(1, weeks + 1)]
+    first_judged = F.date_add(F.min("day").over(Window.partitionBy("company")), 7 * weeks)
+    is_own = F.col("days_ahead") == 0
+    earlier = F.when(is_own, 0).otherwise(F.col("events")).cast("decimal(14,0)")
     total, spread = F.col("total"), F.col("spread")
-    distance = weeks * count - total
+    distance = weeks * F.col("events") - total
     return (
-        series.withColumns({"total": sum(earlier), "squares": sum(n * n for n in earlier)})
+        days.where(F.col("company").isNotNull())
+        .withColumn("first_judged", first_judged)
+        .withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(7 * weeks), F.lit(7))))
+        .withColumn("activity_date", F.date_add("day", "days_ahead"))
+        .where(F.col("activity_date").between(F.col("first_judged"), last_day(days, "day")))
+        .groupBy("company", "activity_date")
+        .agg(
+            F.sum(F.when(is_own, F.col("events")).otherwise(0)).alias("events"),
+            F.sum(earlier).alias("total"),
+            F.sum(earlier * earlier).alias("squares"),
+        )
         .withColumn("spread", weeks * F.col("squares") - total * total)
         .where((spread > 0) & (distance * distance > deviations**2 * spread))
         .select(

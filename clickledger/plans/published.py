@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from clickledger.plans.weekly import ChampionJob, CompanyJob
 from clickledger.sources import files, schemas
 from clickledger.sources.partitions import read_partitions
-from clickledger.sources.versions import VersionedFolder, report_table
+from clickledger.sources.report_tables import report_folder
+from clickledger.sources.versions import VersionedFolder
 
 
 def _locate(spark: SparkSession, destination: str, table: str) -> tuple[str, StructType]:
@@ -26,8 +27,8 @@ def _locate(spark: SparkSession, destination: str, table: str) -> tuple[str, Str
         places = [(companies, table, schemas.USER_WEEKS)]
     else:
         places = [
-            (companies, report_table(table), schemas.without(schemas.TIER_WEEKS, "report")),
-            (champions, report_table(table), schemas.without(schemas.CHAMPION_WEEKS, "report")),
+            (companies, report_folder(table), schemas.without(schemas.TIER_WEEKS, "report")),
+            (champions, report_folder(table), schemas.without(schemas.CHAMPION_WEEKS, "report")),
         ]
     for folder, name, schema in places:
         version = folder.latest()

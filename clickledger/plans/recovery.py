@@ -29,6 +29,7 @@ from clickledger.plans.weekly import (
 from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
+from clickledger.sources.report_tables import write_reports
 from clickledger.sources.scratch import materialize, output_folder
 from clickledger.sources.tables import read_table
 
@@ -36,8 +37,8 @@ from clickledger.sources.tables import read_table
 def _store_company_tables(run: Run, user_weeks: DataFrame, tier_weeks: DataFrame) -> DataFrame:
     with CompanyJob.folder(run.spark, run.destination).writing(run.id) as version:
         version.write("user_weeks", sort_report(user_weeks.select(schemas.USER_WEEKS.names)))
-        tier_weeks = sort_report(tier_weeks.select(schemas.TIER_WEEKS.names).distinct())
-        return version.write_reports(tier_weeks, tier_reports(run.settings))
+        tier_weeks = tier_weeks.select(schemas.TIER_WEEKS.names).distinct()
+        return write_reports(version, tier_weeks, tier_reports(run.settings))
 
 
 def weekly_first_run_backfill(
@@ -77,8 +78,7 @@ def weekly_champion_replay(
     activity = replay.user_runs(champions, run.end, settings)
     rows = materialize(replay.replay_champion_runs(activity, routes, run.end, settings))
     with ChampionJob.folder(spark, run.destination).writing(run.id) as version:
-        tables = sort_report(rows.select(schemas.CHAMPION_WEEKS.names))
-        version.write_reports(tables, CHAMPION_REPORTS)
+        write_reports(version, rows.select(schemas.CHAMPION_WEEKS.names), CHAMPION_REPORTS)
     return rows
 
 

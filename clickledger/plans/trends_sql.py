@@ -39,9 +39,9 @@ COMPANY_WEEK_TRENDS = """
 WITH weeks AS (
     SELECT company, week, sum(all_events)::BIGINT AS all_events, max(group_size) AS group_size
     FROM tier_week_history WHERE week IS NOT NULL GROUP BY ALL)
-SELECT w.*, max(p.all_events) FILTER (p.week = w.week - 1) AS previous_events,
+SELECT w.*, max(p.all_events) FILTER (p.week = w.week::BIGINT - 1) AS previous_events,
        w.all_events / nullif(previous_events, 0) - 1 AS growth,
-       avg(p.all_events) FILTER (p.week >= w.week - 3) AS moving_average,
+       avg(p.all_events) FILTER (p.week >= w.week::BIGINT - 3) AS moving_average,
        sum(p.all_events)::BIGINT AS running_events,
        coalesce(w.group_size <> arg_max(p.group_size, p.week) FILTER (p.week < w.week), false)
            AS tier_changed

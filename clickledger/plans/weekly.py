@@ -15,6 +15,7 @@ from clickledger.plans.job import ReportJob, Run
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
 from clickledger.sources.keyed import KeyedTable
+from clickledger.sources.report_tables import read_reports, write_reports
 from clickledger.sources.scratch import materialize, output_folder
 from clickledger.sources.tables import read_state, read_table, scan_events
 from clickledger.sources.versions import Version, VersionedFolder, write_replace
@@ -103,14 +104,14 @@ class CompanyJob(WeeklyJob):
         last = self._folder.latest()
         if last is None:
             return self._seeds
-        return [last.read("user_weeks", schemas.USER_WEEKS), last.read_reports(schemas.TIER_WEEKS)]
+        return [last.read("user_weeks", schemas.USER_WEEKS), read_reports(last, schemas.TIER_WEEKS)]
 
     def _write_tables(self, version: Version) -> Iterator[str]:
         run = self.run
         tables = reports.weekly_company_report(run.log, *self._stored(), run.settings, run.end)
         version.write("user_weeks", sort_report(tables["user_weeks"]))
         yield "user_weeks"
-        version.write_reports(sort_report(tables["reports"]), tier_reports(run.settings))
+        write_reports(version, tables["reports"], tier_reports(run.settings))
         yield "reports"
 
     def table_names(self) -> list[str]:
@@ -129,14 +130,14 @@ class ChampionJob(WeeklyJob):
 
     def _stored(self) -> list[DataFrame]:
         last = self._folder.latest()
-        return [last.read_reports(schemas.CHAMPION_WEEKS)] if last else self._seeds
+        return [read_reports(last, schemas.CHAMPION_WEEKS)] if last else self._seeds
 
     def _write_tables(self, version: Version) -> Iterator[str]:
         run = self.run
         rows = reports.weekly_engagement_report(
             run.log, *self._stored(), self._routes, run.settings, run.end
         )
-        version.write_reports(sort_report(rows), CHAMPION_REPORTS)
+        write_reports(version, rows, CHAMPION_REPORTS)
         yield "reports"
 
     def table_names(self) -> list[str]:
@@ -165,7 +166,7 @@ def weekly_champion_report(
     """Run the weekly champion job, and return the rows of its four tables."""
     destination = output_folder(spark, destination)
     ChampionJob(Run(spark, source, destination, settings)).execute()
-    return ChampionJob.folder(spark, destination).latest().read_reports(schemas.CHAMPION_WEEKS)
+    return read_reports(ChampionJob.folder(spark, destination).latest(), schemas.CHAMPION_WEEKS)
 
 
 def _stored_and_new_user_rows(
@@ -198,7 +199,7 @@ def weekly_tier_reports(
     )
     folder = VersionedFolder(spark, f"{output_folder(spark, destination)}/tier_reports")
     with folder.writing("adhoc") as version:
-        return version.write_reports(sort_report(tables["reports"]), tier_reports(settings))
+        return write_reports(version, tables["reports"], tier_reports(settings))
 
 
 def restate_history_sizes(

@@ -16,7 +16,7 @@ SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark drop the checkpoints of intermediate results that are no longer referenced.
+    # Let Spark drop the checkpoints of intermediate results that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the data, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -127,7 +127,7 @@ def _histories(draw):
             totals = [sum(column) for column in list(zip(*members))[1:]]
             for _ in range(draw.choice([0, 1, 1, 1, 2])):
                 number = draw.choice([max(week, 1)] * 8 + [None])
-                report = draw.choice([f"g{tier}"] * 8 + ["g1", "old/g 9"])
+                report = draw.choice([f"g{tier}"] * 8 + ["g1", "../รายงาน " * 30])
                 tiers.append((report, company, number, *totals, size, tier))
                 report = draw.choice(["metric_g1", "metric_g1", "metric_g2", ""])
                 champions.append((report, company, number, *totals, *sizes[::-1]))

@@ -11,13 +11,13 @@ from clickledger.plans.journeys_sql import SESSION_STEPS
 from tests.helpers import assert_same_rows, click, events_of, frame, rows, sql_rows
 
 
-def page_rank_by_loops(steps, rounds):
+def page_rank_by_loops(steps, iterations):
     graphs = defaultdict(lambda: defaultdict(list))
     for company, origin, goal in steps:
         graphs[company][origin] += [] if goal in (None, origin) else [goal]
     for company, graph in graphs.items():
         scores = dict.fromkeys(graph, 1 / len(graph))
-        for _ in range(rounds):
+        for _ in range(iterations):
             received = Counter()
             for name, goals in graph.items():
                 for goal in goals or graph:
@@ -33,15 +33,15 @@ def company_steps(awkward):
 
 def test_page_rank_matches_plain_loops(spark, awkward, company_steps):
     found = journeys.module_navigation_rank(spark, awkward).collect()
-    assert_same_rows(found, page_rank_by_loops(company_steps, rounds=20))
+    assert_same_rows(found, page_rank_by_loops(company_steps, iterations=20))
 
 
 def test_page_rank_of_graphs_too_large_for_a_task(spark, company_steps, monkeypatch):
     monkeypatch.setattr(navigation, "STEPS_PER_TASK", 20)
     counted = [(*step, count) for step, count in Counter(company_steps).items()]
     schema = "company string, from_event string, to_event string, transitions long"
-    found = navigation.page_rank(frame(spark, counted, schema), rounds=3).collect()
-    assert_same_rows(found, page_rank_by_loops(company_steps, rounds=3))
+    found = navigation.page_rank(frame(spark, counted, schema), iterations=3).collect()
+    assert_same_rows(found, page_rank_by_loops(company_steps, iterations=3))
 
 
 def test_reach_probability_matches_a_long_walk(spark, awkward):

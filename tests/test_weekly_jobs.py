@@ -102,7 +102,7 @@ def test_stored_rows_are_ordered_by_company_and_numeric_week(spark, source_with,
     ]
     recovery.weekly_first_run_backfill(spark, source_with(usage_log=log), destination)
     folders = {path.parent for path in Path(destination).rglob("part-*.parquet")}
-    assert {folder.name for folder in folders} == {"user_weeks", *(f"report=g{n}" for n in "1234")}
+    assert {folder.name for folder in folders} == {"user_weeks", *(f"table=g{n}" for n in "1234")}
     for folder in folders:
         parts = [pq.ParquetFile(path).read() for path in sorted(folder.glob("part-*"))]
         keys = [(row["company"], row["week"]) for part in parts for row in part.to_pylist()]
