@@ -40,6 +40,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if df not in _MATERIALIZED:
         shared_folder(df.sparkSession)
-        df = df.checkpoint()
+        # Renaming gives the columns new identities, so the result can be joined to its own input.
+        df = df.toDF(*df.columns).checkpoint()
         _MATERIALIZED.add(df)
     return df
