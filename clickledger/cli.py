@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,7 +77,7 @@ STREAMS = {
 
 def _run_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     manifest = all_reports.all_reports_run(
-        spark, args.source, args.destination, args.settings, args.jobs
+        spark, args.source, args.destination, args.settings, args.jobs, args.until
     )
     if args.publish:
         names = [table.table_name for table in manifest.collect()]
@@ -115,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     reports = command("reports", _run_reports, "run the daily and weekly reports", writes=True)
     reports.add_argument("--jobs", nargs="+", choices=all_reports.JOBS, default=[*all_reports.JOBS])
+    reports.add_argument("--until", type=datetime.fromisoformat, help="ignore rows from this time")
     reports.add_argument("--publish", metavar="DATABASE", help="register the tables in the catalog")
 
     query = command("query", _run_query, "run one query", writes=False)

@@ -46,6 +46,13 @@ def _since(rows: DataFrame, column: str, start: Column) -> DataFrame:
     return rows.where(F.col(column) >= start)
 
 
+def before(raw: DataFrame, time: Column) -> DataFrame:
+    """The log as it stood just before ``time``, going by event time."""
+    if DAY_PARTITION in raw.columns:
+        raw = raw.where(F.col(DAY_PARTITION) <= time.cast("date"))
+    return raw.where(F.col("originaltimestamp") < time.cast("timestamp_ntz"))
+
+
 def window_start(end: Column, days: int | None) -> Column:
     """The first instant of a window of ``days``; None reaches back without limit."""
     return time_literal(datetime.min) if days is None else end - seconds(days * DAY)

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import COUNTS, summed_counts, three_counts, time_span
-from clickledger.functions.times import HOUR, seconds, time_slot
+from clickledger.functions.times import seconds, time_slot
 from clickledger.operators.cleanse import describe_users
 from clickledger.settings import DEFAULTS, Settings
 
 SESSION_COLUMNS = ("username", "session_start", "session_end", *COUNTS)
+# The longest stretch of one account's events that a single task has to sort.
+ORDERING_SLOT_SECONDS = 600
 
 
 def slot_spans(
@@ -75,22 +77,24 @@ def session_steps(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         }
 
     event_order = ("event_time", "messageid", "event_name")
-    in_hour = Window.partitionBy("username", "hour").orderBy(*event_order)
-    ordered = events.withColumn("hour", time_slot(F.col("event_time"), HOUR)).withColumns(
-        {**looking_ahead(in_hour), "opens_hour": F.lag("event_time").over(in_hour).isNull()}
+    in_slot = Window.partitionBy("username", "slot").orderBy(*event_order)
+    opens_slot = F.lag("event_time").over(in_slot).isNull()
+    ordered = (
+        events.withColumn("slot", time_slot(F.col("event_time"), ORDERING_SLOT_SECONDS))
+        .withColumns({**looking_ahead(in_slot), "opens_slot": opens_slot})
+        .withColumn("closes_slot", F.col("next_time").isNull())
     )
-    ordered = ordered.withColumn("closes_hour", F.col("next_time").isNull())
 
-    # What follows the last event of an hour is the first event of the user's next hour.
-    across_hours = Window.partitionBy("username").orderBy("hour", "closes_hour")
+    # What follows the last event of a slot is the first event of the user's next slot.
+    across_slots = Window.partitionBy("username").orderBy("slot", "closes_slot")
     closing = (
-        ordered.where(F.col("opens_hour") | F.col("closes_hour"))
-        .withColumns(looking_ahead(across_hours))
-        .where("closes_hour")
+        ordered.where(F.col("opens_slot") | F.col("closes_slot"))
+        .withColumns(looking_ahead(across_slots))
+        .where("closes_slot")
     )
     continues = F.col("next_time") <= F.col("event_time") + seconds(settings.session_gap_seconds)
     return (
-        ordered.where(~F.col("closes_hour"))
+        ordered.where(~F.col("closes_slot"))
         .unionByName(closing)
         .select(
             "username",

@@ -15,14 +15,19 @@ MIN_HASHES = 4
 WIDENING = 8
 
 
-def similar_companies(used: DataFrame, threshold: float = 0.5, top: int = 5) -> DataFrame:
+def similar_companies(
+    used: DataFrame, threshold: float = 0.5, top: int = 5, recall: float = 0.95
+) -> DataFrame:
     """Up to ``top`` peers per company whose sets of modules reach a Jaccard ``threshold``.
 
     Companies are sorted by MinHash signature and cut into blocks of equal size, so likely peers
     share a block and a crowd of identical companies fills many blocks instead of one bucket. A
     company searches its own block, then ever more of the following ones, and leaves the search
-    as soon as it has enough peers. So the peers need not be the closest, but none is missing.
-    Only a company that has too few peers anywhere looks at all blocks.
+    as soon as it has enough peers. These need not be the closest, but their figures are exact.
+
+    The search ends when no block is left, or once it provably holds a share ``recall`` of all
+    peers that could be returned. The more companies there are, the sooner that happens, and it
+    spares the few without any peer a comparison with everyone. A ``recall`` of 1 misses nothing.
     """
     signature = F.array(*(F.min(F.xxhash64(F.lit(i), "event_name")) for i in range(MIN_HASHES)))
     sets = materialize(
@@ -31,6 +36,7 @@ def similar_companies(used: DataFrame, threshold: float = 0.5, top: int = 5) ->
         )
     )
     seeking = sets.count()
+    enough = recall * top * seeking
     blocks = buckets_for(seeking, COMPANIES_PER_BLOCK)
     companies = seekers = materialize(
         sets.repartitionByRange(blocks, "signature", "company").select(
@@ -61,11 +67,11 @@ def similar_companies(used: DataFrame, threshold: float = 0.5, top: int = 5) ->
     peers, searched = search(range(1)), 1
     while searched < blocks:
         peers = materialize(peers)
+        if peers.count() >= enough:
+            break
         served = peers.groupBy("company").count().where(F.col("count") >= top)
         seekers = materialize(seekers.join(served, "company", "left_anti"))
         seeking = seekers.count()
-        if not seeking:
-            break
         further = range(searched, min(blocks, searched * WIDENING))
         found = peers.unionByName(search(further))
         peers = rank_within(found, "company", "jaccard", "peer", top).drop("position")

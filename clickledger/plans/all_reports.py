@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.times import time_literal
 from clickledger.operators.frames import union_reports
 from clickledger.plans.daily import DailyJob
 from clickledger.plans.job import ReportJob, Run
@@ -29,15 +31,21 @@ def all_reports_run(
     destination: str | None = None,
     settings: Settings = DEFAULTS,
     jobs: Sequence[str] = tuple(JOBS),
+    until: datetime | None = None,
 ) -> DataFrame:
     """Run the daily and both weekly jobs, and return a manifest of the tables they wrote.
 
     All inputs are checked before the first write. After a stop, calling this again skips the jobs
     that had finished. The manifest is stored last, so its presence means that all is complete.
+
+    Rows from ``until`` on are ignored. That pins a run while the log keeps growing, reports on a
+    past period, and keeps a device with a wrong clock from moving the window into the future.
     """
     if not jobs or set(jobs) - set(JOBS):
         raise ValueError(f"jobs must be some of {list(JOBS)}, got {list(jobs)}")
     run = Run(spark, source, output_folder(spark, destination), settings)
+    if until:
+        run = run.before(time_literal(until))
     checked = [JOBS[name](run) for name in dict.fromkeys(jobs)]
     open_jobs = [job for job in checked if not job.is_done()]
     logger.info("run %s has these jobs to do: %s", run.id, [job.name for job in open_jobs])

@@ -9,12 +9,12 @@ from datetime import datetime
 from functools import cached_property
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.operators import periods
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.frames import union_reports
-from clickledger.operators.periods import newest_time
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.tables import scan_events
 from clickledger.sources.versions import run_id_at
@@ -30,10 +30,7 @@ def read_events(
 
 
 class Run:
-    """One state of the log, and where and how to report on it. Several jobs can share a run.
-
-    ``log`` replaces the log in ``source``, for example to report as of an earlier time.
-    """
+    """One state of the log, and where and how to report on it. Several jobs can share a run."""
 
     def __init__(
         self,
@@ -52,12 +49,17 @@ class Run:
     @cached_property
     def end(self) -> datetime | None:
         """The newest time in the log, at which the weekly window ends."""
-        return newest_time(self.log)
+        return periods.newest_time(self.log)
 
     @property
     def id(self) -> str:
         return run_id_at(self.end)
 
+    def before(self, time: Column) -> Run:
+        """The run on only those rows that happened before ``time``."""
+        log = periods.before(self.log, time)
+        return Run(self.spark, self.source, self.destination, self.settings, log)
+
 
 class ReportJob(ABC):
     """A job that can be stopped anywhere and started again.

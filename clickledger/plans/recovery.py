@@ -91,10 +91,9 @@ def daily_report_restart(
     first append and started again. Returns rows and events per appended table, day and company.
     """
     today = Run(spark, source, output_folder(spark, destination), settings)
-    latest = periods.last_clean_day(today.log, settings)
-    earlier_log = today.log.where(F.col("originaltimestamp") < latest.cast("timestamp_ntz"))
+    yesterday = today.before(periods.last_clean_day(today.log, settings))
 
-    DailyJob(Run(spark, source, today.destination, settings, earlier_log)).execute()
+    DailyJob(yesterday).execute()
     DailyJob(today).execute(stop_after=1)
     restarted = DailyJob(today)
     restarted.execute()
@@ -117,8 +116,7 @@ def weekly_report_restart(
     """
     this_week = Run(spark, source, output_folder(spark, destination), settings)
     a_week_ago = time_literal(this_week.end) - seconds(WEEK)
-    earlier_log = this_week.log.where(F.col("originaltimestamp") <= a_week_ago)
-    last_week = Run(spark, source, this_week.destination, settings, earlier_log)
+    last_week = this_week.before(a_week_ago + F.expr("INTERVAL 1 MICROSECOND"))
 
     def execute(run: Run, stop_after: int | None = None) -> list[WeeklyJob]:
         jobs = [CompanyJob(run), ChampionJob(run)]

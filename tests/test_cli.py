@@ -27,9 +27,11 @@ def test_reports_runs_the_chosen_jobs(spark, source_with, destination, capsys):
 
 
 def test_published_tables_follow_the_runs(spark, source_with, destination):
-    for runs, day in enumerate(["2024-01-01", "2024-01-08"], start=1):
-        source = source_with(usage_log=[click("u@oak.example", day, day)], champion_routes=[])
-        cli.main(["reports", "--source", source, "--destination", destination, "--publish", "bi"])
+    log = [click("u@oak.example", day, day) for day in ("2024-01-01", "2024-01-08", "2099-01-01")]
+    source = source_with(usage_log=log, champion_routes=[])
+    options = ["--source", source, "--destination", destination, "--publish", "bi"]
+    for runs, until in enumerate(["2024-01-08", "2024-01-15"], start=1):
+        cli.main(["reports", *options, "--until", until])
         assert len(spark.catalog.listTables("bi")) == 14
         for table in ("daily", "modules", "user_weeks"):
             assert spark.table(f"bi.{table}").count() == runs
