@@ -61,7 +61,7 @@ def _browser_links(visits: DataFrame) -> DataFrame:
         .hint("rebalance", "home")
         .sortWithinPartitions("home")
         .drop("home")
-        .mapInArrow(kernels.contract_links, "high string, low string")
+        .mapInArrow(kernels.shorten_links, "high string, low string")
     )
 
 

@@ -145,7 +145,7 @@ def solve_reach(steps: pa.Table) -> pa.Table:
     return pa.table({"label": labels, "event_name": names, "probability": chance})
 
 
-def contract_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shorten_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each batch by direct links to the smallest name that they reach."""
     for batch in batches:
         names = pc.unique(pa.concat_arrays(batch.columns)).sort()

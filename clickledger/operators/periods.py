@@ -114,8 +114,8 @@ def assign_weekly_runs(events: DataFrame, end: datetime | None, days: int | None
     Runs lie whole weeks before ``end``. Each looks back ``days``, so a six-day window leaves a
     day between two runs that neither sees.
     """
-    if days is None or days * DAY >= WEEK:
-        raise ValueError("weekly runs overlap unless window_days is below 7")
+    if days is None or days * DAY > WEEK:
+        raise ValueError("weekly runs overlap unless window_days is at most 7")
     newest = time_literal(end)
     run_end = newest - seconds(whole_periods(F.col("event_time"), newest, WEEK) * WEEK)
     covered = F.col("event_time") >= window_start(F.col("run_end"), days)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -30,18 +30,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the latest committed version."""
-        paths = self._paths()
-        if not paths:
-            return empty_table(self.folder.spark, self.schema)
-        rows = self._scan(paths)
-        return rows.select(self.schema.names) if len(paths) == 1 else self._newest(rows)
+        return self._read(lambda rows: rows)
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that agree with one of ``wanted`` in some key columns.
 
-        Spark applies this before it looks for the newest rows, so the others are only scanned.
+        The others are dropped right after the scan, before the newest rows are looked for.
         """
-        return self.read().join(wanted, list(keys), "left_semi").select(self.schema.names)
+        return self._read(lambda rows: rows.join(wanted, list(keys), "left_semi"))
 
     def write(self, version: Version, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Record changes in an open version. A key that is both deleted and upserted stays."""
@@ -69,6 +65,13 @@ class KeyedTable:
     def _changes(self) -> str:
         return f"{self.name}.changes"
 
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        paths = self._paths()
+        if not paths:
+            return empty_table(self.folder.spark, self.schema)
+        rows = narrow(self._scan(paths))
+        return rows.select(self.schema.names) if len(paths) == 1 else self._newest(rows)
+
     def _paths(self) -> list[str]:
         """The newest whole copy of the table and the changes since."""
         paths = []

@@ -14,7 +14,7 @@ CATALOG_PREFIX = "catalog:"
 FILE_FORMATS = ("parquet", "orc")
 # All that the report jobs need of the log.
 REPORT_COLUMNS = ("userid", "originaltimestamp", "event", "properties_value")
-# A log stored in one folder per day has this column, and time filters then skip whole folders.
+# A log stored by the day of its times has this column, and time filters then skip whole folders.
 DAY_PARTITION = "event_date"
 
 
@@ -55,6 +55,6 @@ def scan_events(spark: SparkSession, source: str, *extra_columns: str) -> DataFr
     """The raw click log: the four columns that every report needs, and any others asked for."""
     log = _require(spark, source, "usage_log")
     schema = schemas.narrowed(schemas.USAGE_LOG, REPORT_COLUMNS + extra_columns)
-    if DAY_PARTITION in log.columns:
+    if (DAY_PARTITION, "date") in log.dtypes:
         schema = schemas.extended(schema, **{DAY_PARTITION: schemas.DATE})
     return schemas.conform(log, schema, "usage_log")

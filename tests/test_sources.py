@@ -12,7 +12,7 @@ from clickledger.sources.partitions import read_partitions, write_append
 from clickledger.sources.schemas import BIGINT, DATE, TEXT, SchemaError, schema_of
 from clickledger.sources.tables import read_state, read_table, scan_events
 from clickledger.sources.versions import VersionedFolder, read_replaced, write_replace
-from tests.helpers import at, click, frame, log_of, rows
+from tests.helpers import at, click, frame, log_of, plan_of, rows
 
 PAIRS = schema_of(key=TEXT, value=BIGINT)
 DATED = schema_of(value=BIGINT, day=DATE)
@@ -128,6 +128,15 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, destinati
     assert whole_copies == [4, 1]
 
 
+def test_unwanted_keys_are_dropped_before_the_newest_rows_are_sought(spark, destination):
+    table = KeyedTable(VersionedFolder(spark, destination), "pairs", ("key",), PAIRS)
+    for value in (1, 2):
+        table.upsert(frame(spark, [("a", value), ("b", value)], PAIRS), "step")
+    matching = table.read_matching(frame(spark, [("b",), ("c",)], "key string"), ["key"])
+    assert rows(matching) == [("b", 2)]
+    assert plan_of(matching).index("Window") < plan_of(matching).index("LeftSemi")
+
+
 def test_scratch_data_goes_to_the_configured_checkpoint_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert scratch.output_folder(spark, None).startswith(configured)
