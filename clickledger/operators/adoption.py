@@ -91,10 +91,10 @@ def co_use_suggestions(events: DataFrame, top: int = 5) -> DataFrame:
 
     The co-use of two modules is the number of companies that use both.
     """
-    used = used_modules(events)
-    usage = SparseMatrix.of(used, "company", "event_name")
-    scores = (usage @ (usage.transposed() @ usage)).entries.toDF(*COMPANY_MODULE, "score")
-    unused = scores.join(used, COMPANY_MODULE, "left_anti")
+    usage = SparseMatrix.of(used_modules(events), "company", "event_name")
+    # A module outweighs all others against itself, so the used ones drop out without a join.
+    co_use = (usage.transposed() @ usage).with_diagonal(-1e30)
+    unused = (usage @ co_use).entries.toDF(*COMPANY_MODULE, "score").where(F.col("score") > 0)
     return rank_within(unused, "company", "score", "event_name", top).select(
         "company", "position", "event_name", F.col("score").cast("long")
     )

@@ -37,6 +37,11 @@ class SparseMatrix:
         entries = self.entries.select("column", "row", "value").toDF("row", "column", "value")
         return SparseMatrix(entries, self.columns, self.rows)
 
+    def with_diagonal(self, value: float) -> SparseMatrix:
+        """The matrix with ``value`` in place of each entry that it has on the diagonal."""
+        replaced = F.when(F.col("row") == F.col("column"), value).otherwise(F.col("value"))
+        return SparseMatrix(self.entries.withColumn("value", replaced), self.rows, self.columns)
+
     def __matmul__(self, other: SparseMatrix) -> SparseMatrix:
         """Multiply tile by tile and add up. A tile is bounded by its sides, however dense."""
         sides = (self.rows, max(self.columns, other.rows), other.columns)

@@ -197,7 +197,7 @@ def late_event_restatement(
 ) -> DataFrame:
     """Publish each day's on-time counts, then merge in the events that arrived after their day.
 
-    Days that are published already are not written again, and the merge writes only the keys
+    Counts that are published already are not written again, and the merge writes only the keys
     that have late events. Returns the whole table, with the first and the restated total.
     """
     folder = VersionedFolder(spark, f"{output_folder(spark, destination)}/restated_counts")
@@ -213,5 +213,7 @@ def late_event_restatement(
     )
     unpublished = on_time.join(table.read(), [*counts.DAY_KEYS, "published_total"], "left_anti")
     table.upsert(unpublished, "published")
-    table.upsert(counts.restate_counts(table.read(), arrivals.where(F.col("late") > 0)), "late")
+
+    late = arrivals.where(F.col("late") > 0)
+    table.upsert(counts.restate_counts(table.read_matching(late, table.keys), late), "late")
     return table.read()
