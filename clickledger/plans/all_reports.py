@@ -38,8 +38,8 @@ def all_reports_run(
     All inputs are checked before the first write. After a stop, calling this again skips the jobs
     that had finished. The manifest is stored last, so its presence means that all is complete.
 
-    Rows from ``until`` on are ignored. That pins a run while the log keeps growing, reports on a
-    past period, and keeps a device with a wrong clock from moving the window into the future.
+    Rows from ``until`` on are ignored. That pins a run while the log keeps growing, and keeps a
+    device with a wrong clock from moving the window into the future.
     """
     if not jobs or set(jobs) - set(JOBS):
         raise ValueError(f"jobs must be some of {list(JOBS)}, got {list(jobs)}")

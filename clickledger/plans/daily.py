@@ -69,19 +69,23 @@ class DailyJob(ReportJob):
         super().__init__(run)
         self._catalog = _stored_catalog(run.spark, run.source, run.destination)
 
-    def writes(self) -> Iterator[str]:
-        run = self.run
+    def steps(self) -> Iterator[str]:
+        run, version = self.run, self._folder.begin(self.run.id)
         tables = reports.daily_report(run.log, self._catalog, run.settings)
-        for table in APPENDED:
-            _append(tables[table], run.destination, table)
-            yield table
-        for table, schema in REPLACED.items():
-            write_replace(tables[table].select(schema.names), run.destination, table, run.id)
-            yield table
-
-    def is_done(self) -> bool:
-        last_written = f"{self.run.destination}/{self.table_names()[-1]}"
-        return VersionedFolder(self.run.spark, last_written).has_run(self.run.id)
+
+        def write(table: str) -> None:
+            if table in APPENDED:
+                _append(tables[table], run.destination, table)
+            else:
+                write_replace(tables[table], run.destination, table, run.id)
+
+        # The detail comes first, so that no stored count ever lacks the rows behind it.
+        detail, *derived = self.table_names()
+        write(detail)
+        yield detail
+        side_by_side(run.spark, (partial(write, table) for table in derived))
+        yield ", ".join(derived)
+        version.commit()
 
     def table_names(self) -> list[str]:
         return [*APPENDED, *REPLACED]

@@ -17,7 +17,7 @@ from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.frames import union_reports
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.tables import scan_events
-from clickledger.sources.versions import run_id_at
+from clickledger.sources.versions import VersionedFolder, run_id_at
 
 logger = logging.getLogger(__name__)
 
@@ -71,14 +71,20 @@ class ReportJob(ABC):
 
     def __init__(self, run: Run) -> None:
         self.run = run
+        self._folder = self.folder(run.spark, run.destination)
 
-    @abstractmethod
-    def writes(self) -> Iterator[str]:
-        """Do the job one write at a time, naming each when it is complete."""
+    @classmethod
+    def folder(cls, spark: SparkSession, destination: str) -> VersionedFolder:
+        """The folder in which every finished run of the job has a version."""
+        return VersionedFolder(spark, f"{destination}/{cls.name}")
 
-    @abstractmethod
     def is_done(self) -> bool:
         """Whether this run has been completed before."""
+        return self._folder.has_run(self.run.id)
+
+    @abstractmethod
+    def steps(self) -> Iterator[str]:
+        """Do the job step by step, naming after each what it wrote."""
 
     @abstractmethod
     def table_names(self) -> list[str]:
@@ -89,9 +95,9 @@ class ReportJob(ABC):
         """The rows of all its tables, with ``table_name``, ``company`` and ``events`` at least."""
 
     def execute(self, stop_after: int | None = None) -> None:
-        """Run to the end, or give up after ``stop_after`` writes as a crash would."""
-        for table in islice(self.writes(), stop_after):
-            logger.info("%s wrote %s", self.name, table)
+        """Run to the end, or give up after ``stop_after`` steps as a crash would."""
+        for written in islice(self.steps(), stop_after):
+            logger.info("%s wrote %s", self.name, written)
 
 
 def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -28,7 +28,7 @@ from clickledger.plans.weekly import (
 )
 from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
-from clickledger.sources import schemas
+from clickledger.sources import files, schemas
 from clickledger.sources.report_tables import write_reports
 from clickledger.sources.scratch import materialize, output_folder
 from clickledger.sources.tables import read_table
@@ -82,15 +82,23 @@ def weekly_champion_replay(
     return rows
 
 
+def _rehearsal(
+    spark: SparkSession, source: str, destination: str | None, settings: Settings
+) -> Run:
+    if destination and files.list_names(spark, destination):
+        raise FileExistsError(f"a rehearsal needs an empty destination, not {destination}")
+    return Run(spark, source, output_folder(spark, destination), settings)
+
+
 def daily_report_restart(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rehearse a crash of the daily job, to show that a storage loses and doubles nothing.
+    """Rehearse a crash of the daily job, to show that no row is lost or doubled.
 
     The day before the latest is reported in full. The latest day's run is abandoned after its
     first append and started again. Returns rows and events per appended table, day and company.
     """
-    today = Run(spark, source, output_folder(spark, destination), settings)
+    today = _rehearsal(spark, source, destination, settings)
     yesterday = today.before(periods.last_clean_day(today.log, settings))
 
     DailyJob(yesterday).execute()
@@ -114,7 +122,7 @@ def weekly_report_restart(
     Last week is reported in full. This week, each job is abandoned after its first write, started
     again, and then started once more. Returns a summary of the tables.
     """
-    this_week = Run(spark, source, output_folder(spark, destination), settings)
+    this_week = _rehearsal(spark, source, destination, settings)
     a_week_ago = time_literal(this_week.end) - seconds(WEEK)
     last_week = this_week.before(a_week_ago + F.expr("INTERVAL 1 MICROSECOND"))
 

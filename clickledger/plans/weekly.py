@@ -60,14 +60,9 @@ class WeeklyJob(ReportJob):
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        self._folder = self.folder(run.spark, run.destination)
         needed = () if self._folder.latest() else self.seed_tables
         self._seeds = [read_state(run.spark, run.source, table) for table in needed]
 
-    @classmethod
-    def folder(cls, spark: SparkSession, destination: str) -> VersionedFolder:
-        return VersionedFolder(spark, f"{destination}/{cls.name}")
-
     @abstractmethod
     def _write_tables(self, version: Version) -> Iterator[str]:
         """Write the histories with this run's rows added."""
@@ -76,15 +71,12 @@ class WeeklyJob(ReportJob):
     def _stored(self) -> list[DataFrame]:
         """The histories as the last finished run left them."""
 
-    def writes(self) -> Iterator[str]:
+    def steps(self) -> Iterator[str]:
         if _is_pending(self._folder, self.run):
             version = self._folder.begin(self.run.id)
             yield from self._write_tables(version)
             version.commit()
 
-    def is_done(self) -> bool:
-        return self._folder.has_run(self.run.id)
-
     def stored_rows(self) -> DataFrame:
         def named(rows: DataFrame) -> DataFrame:
             table = F.col("report") if "report" in rows.columns else F.lit("user_weeks")

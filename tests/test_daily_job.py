@@ -39,7 +39,7 @@ def stored(spark, destination):
     return {table: rows(read_report_table(spark, destination, table)) for table in TABLES}
 
 
-@pytest.mark.parametrize("stop_after", [1, 4, None])
+@pytest.mark.parametrize("stop_after", [1, 2, None])
 def test_a_second_run_leaves_the_five_tables_wherever_the_first_ended(
     spark, source, destination, stop_after
 ):

@@ -109,6 +109,13 @@ def test_stored_rows_are_ordered_by_company_and_numeric_week(spark, source_with,
         assert keys == sorted(keys) and max(week for _, week in keys) >= 10
 
 
+@pytest.mark.parametrize("drill", [recovery.daily_report_restart, recovery.weekly_report_restart])
+def test_a_rehearsal_keeps_away_from_a_destination_in_use(spark, empty, tmp_path, drill):
+    (tmp_path / "daily").mkdir()
+    with pytest.raises(FileExistsError):
+        drill(spark, empty, str(tmp_path))
+
+
 def test_the_roster_takes_each_window_once(spark, source_with, destination):
     history = [("elm", "u1@elm.example", 0, 0, 5, 1, 1, 1), ("elm", "0", 0, 0, 0, 1, 1, 2)]
     for log in (WEEK_1, WEEK_2, WEEK_2):
@@ -133,7 +140,7 @@ def test_a_stopped_run_finishes_only_the_open_jobs(spark, source_with, destinati
 
     source = source_with(usage_log=WEEK_1, champion_routes=ROUTES)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
-        patch.setattr(ChampionJob, "writes", crash)
+        patch.setattr(ChampionJob, "steps", crash)
         all_reports_run(spark, source, destination)
     finished = stored_files(destination)
     assert finished and not Path(destination, "manifest").exists()
