@@ -19,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Work within a block goes in slices of these sizes, to keep the temporary arrays small.
 _NAMES_AT_ONCE = 4096
 _CANDIDATES_AT_ONCE = 256
+_SEEKERS_AT_ONCE = 1024
 
 
 def _positions(values: pa.ChunkedArray, names: pa.Array) -> np.ndarray:
@@ -75,31 +76,39 @@ def count_supersets(baskets: pa.Table, candidates: pa.Table) -> pa.Table:
     return found.filter(pc.greater(found["sessions"], 0))
 
 
-def closest_sets(seekers: pa.Table, block: pa.Table, threshold: float, top: int) -> pa.Table:
-    """For each seeker, its ``top`` most similar other companies in the block, if similar enough."""
-    names = pc.unique(pc.list_flatten(seekers["modules"]))
-    shared = np.zeros((len(seekers), len(block)))
+def _shared_members(sets: pa.ChunkedArray, other_sets: pa.ChunkedArray) -> np.ndarray:
+    """The size of the intersection of each set with each other set."""
+    names = pc.unique(pc.list_flatten(sets))
+    shared = np.zeros((len(sets), len(other_sets)), dtype=np.float32)
     for start in range(0, len(names), _NAMES_AT_ONCE):
         some = names.slice(start, _NAMES_AT_ONCE)
-        own, other = _membership(seekers["modules"], some), _membership(block["modules"], some)
-        shared += own.astype(np.float32) @ other.astype(np.float32).T
-    own_size, other_size = (pc.list_value_length(t["modules"]).to_numpy() for t in (seekers, block))
-    jaccard = shared / (own_size[:, None] + other_size - shared)
-
-    i, j = np.nonzero(jaccard >= threshold)
-    is_other = _positions(seekers["company"], block["company"].combine_chunks())[i] != j
-    i, j = i[is_other], j[is_other]
-    j = j[np.lexsort((-jaccard[i, j], i))]
-    is_top = np.arange(len(i)) - np.searchsorted(i, i) < top
-    i, j = i[is_top], j[is_top]
-    return pa.table(
-        {
-            "company": seekers["company"].take(i),
-            "peer": block["company"].take(j),
-            "shared_modules": shared[i, j].astype(np.int64),
-            "jaccard": jaccard[i, j],
-        }
-    )
+        own, other = (_membership(side, some).astype(np.float32) for side in (sets, other_sets))
+        shared += own @ other.T
+    return shared
+
+
+def closest_sets(seekers: pa.Table, block: pa.Table, threshold: float, top: int) -> pa.Table:
+    """For each seeker, its ``top`` most similar other companies in the block, if similar enough."""
+    if len(seekers) > _SEEKERS_AT_ONCE:
+        halves = seekers[: len(seekers) // 2], seekers[len(seekers) // 2 :]
+        return pa.concat_tables(closest_sets(half, block, threshold, top) for half in halves)
+
+    shared = _shared_members(seekers["modules"], block["modules"])
+    own, other = (pc.list_value_length(side["modules"]).to_numpy() for side in (seekers, block))
+    rough = shared / (own.astype(np.float32)[:, None] + other.astype(np.float32) - shared)
+    itself = _positions(seekers["company"], block["company"].combine_chunks())
+    rough[itself < len(block), itself[itself < len(block)]] = -1
+
+    # Single precision only picks the candidates; their similarity is then computed exactly.
+    hopeful = np.flatnonzero(rough.max(axis=1, initial=-1) >= np.float32(threshold))
+    places = min(top, len(block))
+    i = np.repeat(hopeful, places)
+    j = np.argpartition(-rough[hopeful], places - 1, axis=1)[:, :places].ravel()
+    counts = shared[i, j].astype(np.int64)
+    jaccard = counts / (own[i] + other[j] - counts)
+    pairs = {"company": seekers["company"].take(i), "peer": block["company"].take(j)}
+    found = pa.table({**pairs, "shared_modules": counts, "jaccard": jaccard})
+    return found.filter((jaccard >= threshold) & (j != itself[i]))
 
 
 def page_ranks(steps: pa.Table, iterations: int, damping: float) -> pa.Table:

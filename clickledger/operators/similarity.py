@@ -10,7 +10,7 @@ from clickledger.operators.frames import rank_within
 from clickledger.operators.skew import buckets_for, every_bucket, hash_bucket
 from clickledger.sources.scratch import materialize
 
-COMPANIES_PER_BLOCK = 2048
+COMPANIES_PER_BLOCK = 8000
 MIN_HASHES = 4
 WIDENING = 8
 
@@ -26,8 +26,8 @@ def similar_companies(
     as soon as it has enough peers. These need not be the closest, but their figures are exact.
 
     The search ends when no block is left, or once it provably holds a share ``recall`` of all
-    peers that could be returned. The more companies there are, the sooner that happens, and it
-    spares the few without any peer a comparison with everyone. A ``recall`` of 1 misses nothing.
+    peers that could be returned. A ``recall`` of 1 misses nothing. The cost is near linear where
+    peers are common; where most companies have none, it approaches comparing all with all.
     """
     signature = F.array(*(F.min(F.xxhash64(F.lit(i), "event_name")) for i in range(MIN_HASHES)))
     sets = materialize(
@@ -55,13 +55,10 @@ def similar_companies(
             hash_bucket(shards, "company").alias("shard"),
         )
         hosts = companies.withColumn("shard", every_bucket(shards))
-        return (
-            visitors.groupBy("block", "shard")
-            .cogroup(hosts.groupBy("block", "shard"))
-            .applyInArrow(
-                lambda left, right: kernels.closest_sets(left, right, threshold, top),
-                "company string, peer string, shared_modules long, jaccard double",
-            )
+        meetings = visitors.groupBy("block", "shard").cogroup(hosts.groupBy("block", "shard"))
+        return meetings.applyInArrow(
+            lambda left, right: kernels.closest_sets(left, right, threshold, top),
+            "company string, peer string, shared_modules long, jaccard double",
         )
 
     peers, searched = search(range(1)), 1

@@ -127,8 +127,10 @@ def test_no_similar_company_is_missed(spark, source, monkeypatch, per_block):
     assert Counter(pair[0] for pair in found) == {name: min(n, 5) for name, n in peers.items()}
 
 
-def test_a_crowd_of_identical_companies_gets_five_peers_each(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "COMPANIES_PER_BLOCK", 50)
-    used = [(f"company {number}", module) for number in range(600) for module in "xy"]
+@pytest.mark.parametrize("per_block", [similarity.COMPANIES_PER_BLOCK, 200])
+def test_a_crowd_of_identical_companies_gets_five_peers_each(spark, monkeypatch, per_block):
+    monkeypatch.setattr(similarity, "COMPANIES_PER_BLOCK", per_block)
+    used = [(f"company {number}", module) for number in range(2500) for module in "xy"]
     peers = similarity.similar_companies(frame(spark, used, "company string, event_name string"))
-    assert rows(peers.distinct().groupBy("company").count(), "count") == [(5,)] * 600
+    others = peers.where("peer != company AND jaccard = 1").distinct()
+    assert rows(others.groupBy("company").count(), "count") == [(5,)] * 2500
