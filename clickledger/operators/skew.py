@@ -55,6 +55,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     Only the ``MAX_HOT_KEYS`` largest keys are cut, which bounds their broadcast. Any other key
     holds less than a 10,000th of the rows and is joined in one piece. The slice is a hash of the
     row, not a random number, so a task that is run again sends each row to the same place.
+    Identical rows thus share a slice, which is left to Spark's adaptive skew join to split.
     """
     hot_keys = (
         facts.groupBy(keys)

@@ -105,7 +105,7 @@ def history_rerun_repair(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
     """Write the user history without the weeks that a rerun stored again, and quarantine those."""
-    marked = history_checks.mark_rerun_copies(read_table(spark, source, "user_week_history"))
+    marked = history_checks.mark_rerun_copies(read_state(spark, source, "user_week_history"))
     folder = VersionedFolder(spark, f"{output_folder(spark, destination)}/repaired_history")
     with folder.writing("adhoc") as version:
         version.write("quarantine", marked.where("is_copy").drop("is_copy", "week"))

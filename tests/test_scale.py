@@ -94,6 +94,18 @@ def test_a_hot_key_is_spread_over_many_tasks(shuffling, monkeypatch):
     assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 8
 
 
+def test_a_crowd_of_identical_rows_is_split_at_run_time(shuffling, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
+    shuffling.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffling.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    shuffling.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    key = F.when(F.col("id") % 1000 == 0, F.col("id") % 997).otherwise(0).alias("key")
+    facts = shuffling.range(1_000_000, numPartitions=8).select(key)
+    joined = skew.join_lookup(facts, shuffling.range(1000).toDF("key"), ["key"], "left_semi")
+    per_task = [n for (n,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 1_000_000 and max(per_task) < 1_000_000 / 4
+
+
 def test_a_small_lookup_costs_no_shuffle(shuffling):
     plan = plan_of(skew.join_lookup(shuffling.range(1000), shuffling.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
