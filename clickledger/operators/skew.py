@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickledger.sources.scratch import materialize
+from clickledger.sources.scratch import is_materialized, materialize
 
 BROADCAST_BYTES = 32 * 2**20
 SLICE_ROWS = 1_000_000
@@ -17,19 +17,35 @@ MAX_HOT_KEYS = 10_000
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table, as a word per row and column plus the length of its texts.
-
-    Reading stops after as many rows as would exceed ``BROADCAST_BYTES`` by their words alone.
-    """
-    words = 8 * (1 + len(df.columns))
+def _row_bytes(df: DataFrame) -> Column:
+    """The size of a row: a word for itself and each column, plus the length of its texts."""
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in df.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    enough = df.coalesce(1).limit(BROADCAST_BYTES // words + 1)
-    return (enough.agg(F.sum(sum(lengths, F.lit(words)))).first()[0] or 0) <= BROADCAST_BYTES
+    return sum(lengths, F.lit(8 * (1 + len(df.columns))).cast("long"))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a table. Reading stops after as many rows as would be too large without texts."""
+    enough = df.coalesce(1).limit(BROADCAST_BYTES // (8 * (1 + len(df.columns))) + 1)
+    return (enough.agg(F.sum(_row_bytes(df))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _measured(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize a table and tell whether it may be broadcast, measuring it as it is written."""
+    if is_materialized(df):
+        return df, fits_broadcast(df)
+    size = Observation()
+    df = materialize(df.observe(size, F.sum(_row_bytes(df)).alias("bytes")))
+    return df, (size.get["bytes"] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """One side of a join on keys without skew: broadcast if it measures small, else shuffled."""
+    df, small = _measured(df)
+    return F.broadcast(df) if small else df
 
 
 def join_lookup(
@@ -43,8 +59,8 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    lookup, small = _measured(lookup)
+    if small:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(facts, lookup, list(keys), how)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -44,3 +48,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if it is there already."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside ``parent``. It is removed, and nothing else, when the block ends."""
+    path = f"{parent}/clickledger-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

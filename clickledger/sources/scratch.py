@@ -6,12 +6,19 @@ scan of the log.
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.sources import files
+
+Store = Callable[[DataFrame], DataFrame]
+
 _MATERIALIZED: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
@@ -44,3 +51,27 @@ def materialize(df: DataFrame) -> DataFrame:
         df = df.toDF(*df.columns).checkpoint()
         _MATERIALIZED.add(df)
     return df
+
+
+def is_materialized(df: DataFrame) -> bool:
+    return df in _MATERIALIZED
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that writes a frame as Parquet to the shared folder and reads it back.
+
+    Unlike a checkpoint, such a table is read by column and has a size that the planner knows.
+    The tables go when the block ends, so ``materialize`` whatever has to outlive it.
+    """
+    numbers = itertools.count()
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def store(df: DataFrame) -> DataFrame:
+            path = f"{folder}/{next(numbers)}"
+            df.write.parquet(path)
+            stored = spark.read.schema(df.schema).parquet(path)
+            _MATERIALIZED.add(stored)
+            return stored
+
+        yield store
