@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ SLICE_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+_IS_SMALL: WeakKeyDictionary[DataFrame, bool] = WeakKeyDictionary()
 
 
 def _row_bytes(df: DataFrame) -> Column:
@@ -33,39 +35,50 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (enough.agg(F.sum(_row_bytes(df))).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def _measured(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize a table and tell whether it may be broadcast, measuring it as it is written."""
-    if is_materialized(df):
-        return df, fits_broadcast(df)
-    size = Observation()
-    df = materialize(df.observe(size, F.sum(_row_bytes(df)).alias("bytes")))
-    return df, (size.get["bytes"] or 0) <= BROADCAST_BYTES
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Materialize a table and note whether it may be broadcast, measuring it as it is written."""
+    if not is_materialized(df):
+        size = Observation()
+        df = materialize(df.observe(size, F.sum(_row_bytes(df)).alias("bytes")))
+        _IS_SMALL[df] = (size.get["bytes"] or 0) <= BROADCAST_BYTES
+    elif df not in _IS_SMALL:
+        _IS_SMALL[df] = fits_broadcast(df)
+    return df
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """One side of a join on keys without skew: broadcast if it measures small, else shuffled."""
-    df, small = _measured(df)
-    return F.broadcast(df) if small else df
+    df = as_lookup(df)
+    return F.broadcast(df) if _IS_SMALL[df] else df
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key, however skewed the keys of ``facts`` are.
 
     Lookups per company grow with the customers, so this one is measured first. A small one is
     broadcast and ``facts`` is not shuffled at all. A large one is joined by shuffle, with the hot
-    keys of ``facts`` cut into slices. Pass only the columns of ``facts`` that are needed.
+    keys of ``facts`` cut into slices. Pass only the columns of ``facts`` that are needed, and as
+    ``counts`` any aggregate with the keys and a ``count`` of their rows, which saves a pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    lookup, small = _measured(lookup)
-    if small:
+    lookup = as_lookup(lookup)
+    if _IS_SMALL[lookup]:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, list(keys), how)
+    if counts is None:
+        counts = facts.select(*keys, F.lit(1).alias("count"))
+    return _salted_join(facts, lookup, list(keys), how, counts)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, counts: DataFrame
+) -> DataFrame:
     """Spread each hot key over slices of about ``SLICE_ROWS``, and copy its lookup rows to each.
 
     Only the ``MAX_HOT_KEYS`` largest keys are cut, which bounds their broadcast. Any other key
@@ -74,8 +87,8 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     Identical rows thus share a slice, which is left to Spark's adaptive skew join to split.
     """
     hot_keys = (
-        facts.groupBy(keys)
-        .agg(F.ceil(F.count("*") / SLICE_ROWS).alias("_slices"))
+        counts.groupBy(keys)
+        .agg(F.ceil(F.sum("count") / SLICE_ROWS).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"))
         .limit(MAX_HOT_KEYS)
