@@ -1,10 +1,11 @@
 """Robust distances within groups, by the minimum covariance determinant, in Spark functions only.
 
 The estimate is the mean and covariance of that share of a group's rows whose covariance has the
-smallest determinant. It is approached by concentration steps (Rousseeuw and Van Driessen, 1999):
-take the rows nearest to the present estimate, and estimate again. As in the regularised variant
-(Boudt et al., 2020) a fixed diagonal is added, here the identity, so that a statistic on which
-most rows agree does not make the covariance singular. Scale the features accordingly.
+smallest determinant. It is sought as in FAST-MCD (Rousseeuw and Van Driessen, 1999): from several
+starts, take the rows nearest to the present estimate and estimate again, then go on with the best
+until it settles. As in the regularised variant (Boudt et al., 2020) a fixed diagonal is added,
+here the identity, so that a statistic on which most rows agree does not make the covariance
+singular. Scale the features accordingly.
 
 A step is one pre-aggregated pass over all rows. No group is sorted or gathered: rows are summed
 in narrow bins of their distance, and the bin at the border counts in part.
@@ -18,10 +19,11 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.operators.skew import join_lookup
+from clickledger.operators.skew import as_lookup, join_lookup
 from clickledger.sources.scratch import materialize
 
 BINS_PER_E_FOLD = 64
+TRIAL_STEPS = 2
 # The steps end when no group's log-determinant falls by more than this.
 TOLERANCE = 1e-3
 
@@ -45,69 +47,97 @@ def _pairs(size: int) -> list[tuple[int, int]]:
     return [(i, j) for j, i in combinations_with_replacement(range(size), 2)]
 
 
-def with_distance(rows: DataFrame, estimates: DataFrame, size: int, how: str = "inner") -> DataFrame:
-    """Add the squared Mahalanobis ``distance`` of ``features`` from the estimate of ``group``."""
-    joined = join_lookup(rows, estimates, ["group"], how)
+def with_distance(rows: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
+    """Add the squared Mahalanobis ``distance`` of ``features`` from each estimate of ``group``."""
+    joined = join_lookup(rows, estimates, ["group"], "left")
     for i in range(size):
         explained = sum(F.col(f"l{i}_{j}") * F.col(f"z{j}") for j in range(i))
         rest = F.col("features")[i] - F.col(f"mean{i}") - explained
         joined = joined.withColumn(f"z{i}", rest / F.col(f"l{i}_{i}"))
     distance = sum(F.col(f"z{i}") * F.col(f"z{i}") for i in range(size))
-    return joined.select(*rows.columns, "lowest", distance.alias("distance"))
+    return joined.select(*rows.columns, "start", "lowest", distance.alias("distance"))
 
 
-def _medians(rows: DataFrame, size: int) -> DataFrame:
-    """The first estimate: a ball around the medians. Rounding keeps their histograms small."""
+def _moments(size: int) -> dict[str, Column]:
+    x = F.col("features")
+    products = {f"product{i}_{j}": x[i] * x[j] for i, j in _pairs(size)}
+    return {f"mean{i}": x[i] for i in range(size)} | products
+
+
+def _factorised(moments: DataFrame, size: int, consistency: float) -> DataFrame:
+    """Estimates from mean moments, with the ``lowest`` log-determinant so far and its ``gain``."""
+    for i, j in _pairs(size):
+        scatter = F.col(f"product{i}_{j}") - F.col(f"mean{i}") * F.col(f"mean{j}")
+        explained = sum(F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j))
+        rest = consistency * scatter + float(i == j) - explained
+        entry = F.sqrt(rest) if i == j else rest / F.col(f"l{j}_{j}")
+        moments = moments.withColumn(f"l{i}_{j}", entry)
+    log_determinant = 2 * sum(F.log(f"l{i}_{i}") for i in range(size))
+    return moments.select(
+        "group",
+        "start",
+        *(f"mean{i}" for i in range(size)),
+        *(f"l{i}_{j}" for i, j in _pairs(size)),
+        (F.col("lowest") - log_determinant).alias("gain"),
+        F.least("lowest", log_determinant).alias("lowest"),
+    )
+
+
+def _starts(rows: DataFrame, size: int, starts: int) -> DataFrame:
+    """A ball around the medians, and the shapes of a few subsets of ``size`` + 1 rows each."""
+    # Rounding keeps the histograms behind the medians small.
     means = [F.median(F.rint(F.col("features")[i] * 8) / 8).alias(f"mean{i}") for i in range(size)]
     identity = {f"l{i}_{j}": F.lit(float(i == j)) for i, j in _pairs(size)}
-    return rows.groupBy("group").agg(*means).withColumns({**identity, "lowest": F.lit(math.inf)})
+    ball = rows.groupBy("group").agg(*means).withColumns({**identity, "start": F.lit(0)})
+
+    # Spark keeps only the first rows of each draw in every task, before the shuffle.
+    draw = Window.partitionBy("group", "start").orderBy(F.xxhash64("start", "features"))
+    subsets = (
+        rows.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
+        .withColumn("drawn", F.row_number().over(draw))
+        .where(F.col("drawn") <= size + 1)
+        .groupBy("group", "start", F.lit(math.inf).alias("lowest"))
+        .agg(*(F.avg(term).alias(name) for name, term in _moments(size).items()))
+    )
+    both = ball.unionByName(_factorised(subsets, size, 1.0), allowMissingColumns=True)
+    return both.withColumn("lowest", F.lit(math.inf))
 
 
 def _concentrate(rows: DataFrame, estimates: DataFrame, size: int, support: float) -> DataFrame:
-    x = F.col("features")
-    moments: dict[str, Column] = {f"mean{i}": x[i] for i in range(size)}
-    moments |= {f"product{i}_{j}": x[i] * x[j] for i, j in _pairs(size)}
+    moments, trial = _moments(size), ["group", "start", "lowest"]
     bins = (
         with_distance(rows, estimates, size)
-        .groupBy("group", "lowest", F.floor(F.log1p("distance") * BINS_PER_E_FOLD).alias("bin"))
+        .groupBy(*trial, F.floor(F.log1p("distance") * BINS_PER_E_FOLD).alias("bin"))
         .agg(F.count("*").alias("n"), *(F.sum(term).alias(name) for name, term in moments.items()))
     )
-    group = Window.partitionBy("group")
-    nearer = F.sum("n").over(group.orderBy("bin")) - F.col("n")
-    needed = F.ceil(support * F.sum("n").over(group)) - nearer
+    own = Window.partitionBy("group", "start")
+    nearer = F.sum("n").over(own.orderBy("bin")) - F.col("n")
+    needed = F.ceil(support * F.sum("n").over(own)) - nearer
     share = F.col("share")
-    fitted = (
+    nearest = (
         bins.withColumn("share", F.greatest(F.least(needed / F.col("n"), F.lit(1)), F.lit(0)))
-        .groupBy("group", "lowest")
+        .groupBy(trial)
         .agg(*((F.sum(share * F.col(m)) / F.sum(share * F.col("n"))).alias(m) for m in moments))
     )
-
     # The central part of a normal sample varies less than the whole, by this factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
-    for i, j in _pairs(size):
-        scatter = F.col(f"product{i}_{j}") - F.col(f"mean{i}") * F.col(f"mean{j}")
-        explained = sum(F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j))
-        rest = consistency * scatter + float(i == j) - explained
-        entry = F.sqrt(rest) if i == j else rest / F.col(f"l{j}_{j}")
-        fitted = fitted.withColumn(f"l{i}_{j}", entry)
-    log_determinant = 2 * sum(F.log(f"l{i}_{i}") for i in range(size))
-    return fitted.select(
-        "group",
-        *(f"mean{i}" for i in range(size)),
-        *(f"l{i}_{j}" for i, j in _pairs(size)),
-        (F.col("lowest") - log_determinant).alias("gain"),
-        F.least("lowest", log_determinant).alias("lowest"),
-    )
+    return _factorised(nearest, size, consistency)
 
 
-def robust_estimates(rows: DataFrame, size: int, support: float = 0.75) -> DataFrame:
+def robust_estimates(
+    rows: DataFrame, size: int, support: float = 0.75, starts: int = 7
+) -> DataFrame:
     """Per ``group``, the ``mean{i}`` and Cholesky factor ``l{i}_{j}`` of ``size`` ``features``.
 
-    ``support`` is the share of each group that the estimate rests on.
+    ``support`` is the share of each group that the estimate rests on, and ``starts`` the number
+    of random subsets that are tried beside the medians. Every step uses all rows.
     """
     rows = materialize(rows.select("group", "features"))
-    estimates = materialize(_medians(rows, size))
-    while True:
-        estimates = materialize(_concentrate(rows, estimates, size, support))
-        if estimates.where(F.col("gain") > TOLERANCE).isEmpty():
-            return estimates
+    trials = _starts(rows, size, starts)
+    for _ in range(TRIAL_STEPS):
+        trials = _concentrate(rows, trials, size, support)
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.round("lowest", 9), "start"))
+    estimates = as_lookup(trials.withColumn("place", place).where("place = 1").drop("place"))
+    while not estimates.where(F.col("gain") > TOLERANCE).isEmpty():
+        estimates = as_lookup(_concentrate(rows, estimates, size, support))
+    return estimates

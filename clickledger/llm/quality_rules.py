@@ -111,10 +111,11 @@ def judge_quality(
     estimates = robust_estimates(rows.where(passed).select(groups, "features"), len(features))
     rows = rows.withColumn("group", F.coalesce(own, "language"))
     limit = chi_square_quantile(confidence, len(features))
-    return with_distance(rows, estimates, len(features), "left").select(
+    return with_distance(rows, estimates, len(features)).select(
         "doc_id",
-        *STATISTICS,
+        *STATISTICS[:-1],
         "base_failed",
         (passed & (F.col("distance") <= limit)).alias("kept"),
         F.when(passed, F.round(F.sqrt("distance"), 6)).alias("distance"),
+        STATISTICS[-1],
     )

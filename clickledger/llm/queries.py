@@ -134,8 +134,7 @@ def balanced_shards(spark: SparkSession, source: str, destination: str | None =
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's statistics, and whether they are usual for its language and source."""
-    verdicts = judge_quality(read_table(spark, source, "documents"))
-    return verdicts.select(*verdicts.drop("n_capitals").columns, "n_capitals")
+    return judge_quality(read_table(spark, source, "documents"))
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
