@@ -13,36 +13,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.models.logistic import DECIMALS
-from clickledger.operators import kernels, matrices
 from clickledger.operators.adoption import COMPANY_MODULE
-from clickledger.operators.catalog import unused_events
 from clickledger.operators.frames import rank_within
 from clickledger.operators.matrices import SparseMatrix
 from clickledger.operators.periods import last_day
-from clickledger.operators.skew import buckets_for, hash_bucket
 from clickledger.sources.scratch import materialize
 
 # The ridge penalty, as a multiple of the square root of the number of companies.
 PENALTY = 5.0
+# A module speaks against itself by this much, which sinks the score of every used one.
+_USED = -1e30
 
 
 def _module_weights(usage: SparseMatrix) -> SparseMatrix:
-    """How much each module speaks for each other. A catalog beyond one tile is fitted in parts."""
-    parts = buckets_for(usage.columns, matrices.TILE_SIDE)
-    penalty = PENALTY * math.sqrt(usage.rows)
-    weights = (
-        (usage.transposed() @ usage)
-        .entries.withColumn("part", hash_bucket(parts, "row"))
-        .where(F.col("part") == hash_bucket(parts, "column"))
-        .groupBy("part")
-        .applyInArrow(
-            lambda co_use: kernels.ridge_weights(co_use, penalty),
-            "`row` string, `column` string, value double",
-        )
-    )
+    """How much each module speaks for each other, fitted on the co-use of all modules."""
+    names = usage.entries.select("column").distinct()
+    ridge = names.select("column", "column", F.lit(PENALTY * math.sqrt(usage.rows)))
+    precision = materialize((usage.transposed() @ usage).plus(ridge).inverse().entries)
+    own = precision.where("`row` = `column`").select("column", F.col("value").alias("own"))
+    weight = (-F.col("value") / F.col("own")).alias("value")
+    weights = precision.join(own, "column").select("row", "column", weight)
     return SparseMatrix(weights, usage.columns, usage.columns)
 
 
+def _unused_scores(usage: SparseMatrix) -> DataFrame:
+    """Each company's score for every module that it lacks, straight from one product.
+
+    A product leaves out zeros. So every company gets one more feature, which adds 1 to all.
+    """
+    weights = _module_weights(usage).with_diagonal(_USED).entries
+    constant, one = F.lit(""), F.lit(1.0)
+    features = usage.entries.withColumn("column", F.concat(F.lit("uses "), "column")).union(
+        usage.entries.select("row", constant, one).distinct()
+    )
+    effects = weights.withColumn("row", F.concat(F.lit("uses "), "row")).union(
+        weights.where("`row` = `column`").select(constant, "column", one)
+    )
+    modules = usage.columns
+    product = SparseMatrix(features, usage.rows, modules) @ SparseMatrix(effects, modules, modules)
+    score = F.round(F.col("value") - one, DECIMALS)
+    unused = product.entries.where(F.col("value") > _USED / 2)
+    return unused.select("row", "column", score).toDF(*COMPANY_MODULE, "score")
+
+
 def recommend_modules(counts: DataFrame, top: int = 10, test_days: int = 14) -> DataFrame:
     """Each company's best candidates as of ``test_days`` ago, and whether it has used them since.
 
@@ -54,14 +67,7 @@ def recommend_modules(counts: DataFrame, top: int = 10, test_days: int = 14) ->
     known = pairs.where(~is_test).select(COMPANY_MODULE)
     adopted = pairs.where(is_test).select(*COMPANY_MODULE, F.lit(True).alias("hit"))
 
-    usage = SparseMatrix.of(known, "company", "event_name")
-    scores = (usage @ _module_weights(usage)).entries.toDF(*COMPANY_MODULE, "score")
-    candidates = (
-        unused_events(known, known.select("event_name").distinct())
-        .toDF(*COMPANY_MODULE)
-        .join(scores, COMPANY_MODULE, "left")
-        .withColumn("score", F.coalesce(F.round("score", DECIMALS), F.lit(0.0)))
-    )
+    candidates = _unused_scores(SparseMatrix.of(known, "company", "event_name"))
     return (
         rank_within(candidates, "company", "score", "event_name", top)
         .join(adopted, COMPANY_MODULE, "left")

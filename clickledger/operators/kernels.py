@@ -55,11 +55,22 @@ def multiply_tiles(left: pa.Table, right: pa.Table) -> pa.Table:
     return _sparse(_dense(left, rows, inner) @ _dense(right, inner, columns), rows, columns)
 
 
-def ridge_weights(co_use: pa.Table, penalty: float) -> pa.Table:
-    """Column by column, the weights of a ridge regression of one module on all the others."""
-    names = pc.unique(co_use["row"])
-    inverse = np.linalg.inv(_dense(co_use, names, names) + penalty * np.eye(len(names)))
-    return _sparse(np.eye(len(names)) - inverse / inverse.diagonal(), names, names)
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Invert by halves. Without row exchanges, an entry that no path feeds stays exactly 0."""
+    if len(matrix) == 1:
+        return 1 / matrix
+    half = len(matrix) // 2
+    first = _inverse(matrix[:half, :half])
+    across, down = first @ matrix[:half, half:], matrix[half:, :half] @ first
+    second = _inverse(matrix[half:, half:] - matrix[half:, :half] @ across)
+    corner = -across @ second
+    return np.block([[first - corner @ down, corner], [-second @ down, second]])
+
+
+def invert_tile(tile: pa.Table) -> pa.Table:
+    """The non-zero entries of the inverse of a square tile."""
+    names = pc.unique(tile["row"]).sort()
+    return _sparse(_inverse(_dense(tile, names, names)), names, names)
 
 
 def count_supersets(baskets: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -135,25 +146,6 @@ def page_ranks(steps: pa.Table, iterations: int, damping: float) -> pa.Table:
     return pa.table({"company": companies.take(graph), "event_name": event_names, "score": score})
 
 
-def solve_reach(steps: pa.Table) -> pa.Table:
-    """The chance of reaching a goal from each name of one chain, as a linear system."""
-    names = pc.unique(steps["from_event"])
-    chain = _dense(steps.select(["from_event", "to_event", "probability"]), names, names)
-    chance = np.zeros(len(names))
-    chance[_positions(steps["from_event"].filter(steps["is_goal"]), names)] = 1
-
-    # Names without a path to a goal stay at exactly 0, and the system of the rest is regular.
-    has_path = frontier = chance > 0
-    while frontier.any():
-        frontier = chain[:, frontier].any(axis=1) & ~has_path
-        has_path = has_path | frontier
-    rest = has_path & (chance == 0)
-    system = np.eye(rest.sum()) - chain[np.ix_(rest, rest)]
-    chance[rest] = np.linalg.solve(system, chain[rest] @ chance).clip(0, 1)
-    labels = pa.repeat(steps["label"][0], len(names))
-    return pa.table({"label": labels, "event_name": names, "probability": chance})
-
-
 def shorten_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each batch by direct links to the smallest name that they reach."""
     for batch in batches:

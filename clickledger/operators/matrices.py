@@ -1,4 +1,4 @@
-"""Products of sparse matrices that are stored as rows of (row, column, value).
+"""Products and inverses of sparse matrices that are stored as rows of (row, column, value).
 
 Counting co-use with a self-join would emit every pair of modules of every company. A product by
 tiles gets the same sums while only entries, never pairs, pass through a shuffle.
@@ -6,13 +6,14 @@ tiles gets the same sums while only entries, never pairs, pass through a shuffle
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators import kernels
 from clickledger.operators.skew import buckets_for, every_bucket, hash_bucket
+from clickledger.sources.scratch import materialize
 
 TILE_SIDE = 4096
 
@@ -42,6 +43,36 @@ class SparseMatrix:
         replaced = F.when(F.col("row") == F.col("column"), value).otherwise(F.col("value"))
         return SparseMatrix(self.entries.withColumn("value", replaced), self.rows, self.columns)
 
+    def plus(self, entries: DataFrame) -> SparseMatrix:
+        """The matrix with further entries of row, column and value added to their cells."""
+        cells = self.entries.union(entries).groupBy("row", "column")
+        return replace(self, entries=cells.agg(F.sum("value").alias("value")))
+
+    def inverse(self) -> SparseMatrix:
+        """Gauss-Jordan elimination with one round for each tile on the diagonal.
+
+        The matrix must need no row exchanges: it is positive definite or diagonally dominant.
+        """
+        tiles, matrix = buckets_for(self.rows, TILE_SIDE), self
+        for tile in range(tiles):
+            in_row, in_column = (hash_bucket(tiles, side) == tile for side in ("row", "column"))
+            matrix = matrix._eliminated(in_row, in_column, alone=tiles == 1)
+        return matrix
+
+    def _eliminated(self, in_row: Column, in_column: Column, alone: bool) -> SparseMatrix:
+        def times(left: DataFrame, right: DataFrame) -> DataFrame:
+            return (replace(self, entries=left) @ replace(self, entries=right)).entries
+
+        entries = materialize(self.entries)
+        pivot = entries.where(in_row & in_column).groupBy(F.lit("pivot"))
+        inverted = materialize(pivot.applyInArrow(kernels.invert_tile, entries.schema.toNullable()))
+        if alone:
+            return replace(self, entries=inverted)
+        solved = materialize(inverted.union(times(inverted, entries.where(in_row & ~in_column))))
+        factors = entries.where(~in_row & in_column).withColumn("value", -F.col("value"))
+        rest = replace(self, entries=entries.where(~in_row & ~in_column))
+        return rest.plus(solved.union(times(factors, solved)))
+
     def __matmul__(self, other: SparseMatrix) -> SparseMatrix:
         """Multiply tile by tile and add up. A tile is bounded by its sides, however dense."""
         sides = (self.rows, max(self.columns, other.rows), other.columns)

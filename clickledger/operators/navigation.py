@@ -1,23 +1,22 @@
 """Walks on the graph of steps between modules.
 
 Counting the steps is the large part of the work, and it leaves graphs no larger than the catalog
-squared. Each graph's size is checked: one that fits into a task is solved there, and a larger
-one by repeated joins.
+squared. For PageRank each graph's size is checked: one that fits into a task is iterated there,
+and a larger one by joins, to the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.text import matches
 from clickledger.operators import kernels
+from clickledger.operators.matrices import SparseMatrix
 from clickledger.operators.skew import buckets_for, hash_bucket, join_lookup
 from clickledger.sources.scratch import materialize
 
 STEPS_PER_TASK = 250_000
-NAMES_PER_SYSTEM = 2048
-REACH_TOLERANCE = 1e-13
 
 _NODE = ["company", "event_name"]
 
@@ -79,30 +78,27 @@ def _page_rank_by_joins(steps: DataFrame, iterations: int, damping: float) -> Da
 def reach_probability(steps: DataFrame, goal_pattern: str) -> DataFrame:
     """Per label and module, the chance that a walk meets a goal before its session ends.
 
-    ``steps`` are transition probabilities by label, and goals are the names that match.
+    ``steps`` are transition probabilities by label, and goals are the names that match. With Q
+    the steps that do not start at a goal, the inverse of I - Q holds the expected visits to each
+    module, and a goal is visited at most once. The inverse exists because every session ends.
     """
-    steps = materialize(steps.withColumn("is_goal", matches(F.col("from_event"), goal_pattern)))
-    if steps.select("from_event").distinct().count() > NAMES_PER_SYSTEM:
-        return _reach_by_joins(steps)
-    schema = "label int, event_name string, probability double"
-    return steps.groupBy("label").applyInArrow(kernels.solve_reach, schema)
-
-
-def _reach_by_joins(steps: DataFrame) -> DataFrame:
-    """Add up the chances of succeeding in exactly 0, 1, 2, ... steps until nothing is gained."""
-    node = ["label", "from_event"]
-    start = F.max(F.col("is_goal").cast("double"))
-    chances = materialize(steps.groupBy(node).agg(start.alias("total"), start.alias("gain")))
-    moves = steps.where(~F.col("is_goal") & F.col("to_event").isNotNull())
-    gain, total = F.col("gain"), F.col("total")
-    while not chances.where(gain > REACH_TOLERANCE * total).isEmpty():
-        ahead = chances.where(gain > 0).select("label", F.col("from_event").alias("to_event"), gain)
-        gained = F.col("probability") * gain
-        gains = join_lookup(moves, ahead, ["label", "to_event"]).select(*node, gained, gained)
-        chances = materialize(
-            chances.withColumn("gain", F.lit(0.0))
-            .union(gains)
-            .groupBy(node)
-            .agg(F.sum(total).alias("total"), F.sum(gain).alias("gain"))
-        )
-    return chances.select(*node, total).toDF("label", "event_name", "probability")
+
+    def node(name: str) -> Column:
+        return F.concat_ws(" ", "label", name)
+
+    is_goal = matches(F.col("from_event"), goal_pattern)
+    steps = materialize(steps)
+    nodes = steps.select("label", "from_event").distinct()
+    nodes = materialize(nodes.withColumn("row", node("from_event")))
+    size = nodes.count()
+    identity = nodes.select("row", F.col("row").alias("column"), F.lit(1.0).alias("value"))
+    onward = steps.where(~is_goal & F.col("to_event").isNotNull())
+    moves = onward.select(node("from_event"), node("to_event"), -F.col("probability"))
+    visits = SparseMatrix(identity, size, size).plus(moves).inverse().entries
+    goals = nodes.where(is_goal).select(F.col("row").alias("column"))
+    reached = visits.join(goals, "column").groupBy("row").agg(F.sum("value").alias("chance"))
+    return nodes.join(reached, "row", "left").select(
+        "label",
+        F.col("from_event").alias("event_name"),
+        F.least(F.coalesce("chance", F.lit(0.0)), F.lit(1.0)).alias("probability"),
+    )

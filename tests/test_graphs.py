@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from clickledger.operators import identity, navigation
+from clickledger.operators import identity, matrices, navigation
 from clickledger.plans import journeys
 from clickledger.plans.journeys_sql import SESSION_STEPS
 from tests.helpers import assert_same_rows, click, events_of, frame, rows, sql_rows
@@ -58,9 +58,9 @@ def test_reach_probability_matches_a_long_walk(spark, awkward):
     assert_same_rows(found, [(*node, chance) for node, chance in chances.items()])
 
 
-@pytest.mark.parametrize("names_per_system", [navigation.NAMES_PER_SYSTEM, 1])
-def test_reach_probability_with_a_loop_and_a_dead_end(spark, monkeypatch, names_per_system):
-    monkeypatch.setattr(navigation, "NAMES_PER_SYSTEM", names_per_system)
+@pytest.mark.parametrize("tile_side", [matrices.TILE_SIDE, 2])
+def test_reach_probability_with_a_loop_and_a_dead_end(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(matrices, "TILE_SIDE", tile_side)
     steps = [
         (0, "form", "goal", 0.5),
         (0, "form", "form", 0.01),
@@ -81,6 +81,14 @@ def test_reach_probability_with_a_loop_and_a_dead_end(spark, monkeypatch, names_
     ]
 
 
+def test_a_cycle_that_is_rarely_left_is_solved_exactly(spark):
+    steps = [(0, "a", "b", 0.999), (0, "a", "goal", 0.001), (0, "b", "a", 0.999)]
+    steps += [(0, "b", None, 0.001), (0, "goal", None, 1.0)]
+    chain = frame(spark, steps, "label int, from_event string, to_event string, probability double")
+    found = navigation.reach_probability(chain, "goal").collect()
+    assert_same_rows(found, [(0, "a", 1 / 1.999), (0, "b", 0.999 / 1.999), (0, "goal", 1.0)])
+
+
 def test_long_chains_collapse_to_their_smallest_name(spark):
     names = [f"account {number:03d}" for number in range(120)]
     random.Random(1).shuffle(names)
