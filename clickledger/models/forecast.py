@@ -12,8 +12,6 @@ from clickledger.operators.periods import last_day
 from clickledger.operators.trends import company_days
 from clickledger.sources.scratch import materialize
 
-SMOOTHED_WEEKS = 8
-BACKTEST_WEEKS = 4
 # How much less each older week weighs.
 DECAYS = (0.2, 0.35, 0.5, 0.65, 0.8, 0.95)
 # Absolute error is least at the median, which for bursty counts lies below the mean. The level is
@@ -23,25 +21,31 @@ DISCOUNTS = (0.0, 0.25, 0.5, 1.0)
 UNTUNED = (0.5, 0.0)
 
 
+def _events_in(week: Column) -> Column:
+    return F.coalesce(F.try_element_at("weeks", week), F.lit(0))
+
+
 def _level(week: Column, decay: Column) -> Column:
-    """The smoothed events of the weeks before ``week``, leaving out those before the company's."""
-    known = F.least(F.col("oldest_week") - week, F.lit(SMOOTHED_WEEKS))
-    weighted = F.lit(0.0)
-    for lag in range(SMOOTHED_WEEKS, 0, -1):
-        weighted = weighted * decay + F.get("weeks", week + lag)
-    return weighted * (1 - decay) / (1 - decay**known)
+    """The smoothed events of all the company's weeks before ``week``."""
+
+    def add(total: Column, earlier: Column) -> Column:
+        age = earlier["key"] - week - 1
+        return total + F.when(age >= 0, earlier["value"] * decay**age).otherwise(0.0)
+
+    weighted = F.aggregate(F.map_entries("weeks"), F.lit(0.0), add)
+    return weighted * (1 - decay) / (1 - decay ** (F.col("oldest_week") - week))
 
 
 def _forecast(discount: Column) -> Column:
     return F.greatest(F.col("level") - discount * F.sqrt("level"), F.lit(0.0))
 
 
-def _tune(series: DataFrame) -> tuple[float, float]:
+def _tune(series: DataFrame, backtest_weeks: int) -> tuple[float, float]:
     """The decay and discount with the least absolute error on the weeks before the last."""
     week = F.col("week")
-    error = F.abs(_forecast(F.col("discount")) - F.col("weeks")[week])
+    error = F.abs(_forecast(F.col("discount")) - _events_in(week))
     best = (
-        series.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(BACKTEST_WEEKS))))
+        series.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(backtest_weeks))))
         .where(week < F.col("oldest_week"))
         .withColumn("decay", F.explode(F.lit(list(DECAYS))))
         .withColumn("level", _level(week, F.col("decay")))
@@ -55,25 +59,26 @@ def _tune(series: DataFrame) -> tuple[float, float]:
     return (best.decay, best.discount) if best else UNTUNED
 
 
-def forecast_last_week(events: DataFrame) -> DataFrame:
-    """Per company, the last seven days as forecast from the weeks before, and as they were."""
+def forecast_last_week(events: DataFrame, backtest_weeks: int = 4) -> DataFrame:
+    """Per company, the last seven days as forecast from all weeks before, and as they were.
+
+    The smoothing is tuned by forecasting each of the ``backtest_weeks`` before those days.
+    """
     days = company_days(events)
-    week = F.col("week")
-    totals = [
-        F.sum(F.when(week == back, F.col("events")).otherwise(0))
-        for back in range(1 + BACKTEST_WEEKS + SMOOTHED_WEEKS)
-    ]
+    week = F.floor(F.datediff(last_day(days, "day"), "day") / 7).cast("int").alias("week")
+    weeks = F.map_from_entries(F.sort_array(F.collect_list(F.struct("week", "events"))))
     series = materialize(
         days.where(F.col("company").isNotNull())
-        .withColumn("week", F.floor(F.datediff(last_day(days, "day"), "day") / 7).cast("int"))
+        .groupBy("company", week)
+        .agg(F.sum("events").alias("events"))
         .groupBy("company")
-        .agg(F.array(*totals).alias("weeks"), F.max(week).alias("oldest_week"))
+        .agg(weeks.alias("weeks"), F.max("week").alias("oldest_week"))
         .where(F.col("oldest_week") > 0)
     )
-    decay, discount = _tune(series)
+    decay, discount = _tune(series, backtest_weeks)
     return series.withColumn("level", _level(F.lit(0), F.lit(decay))).select(
         "company",
-        F.col("weeks")[1].alias("previous_events"),
-        F.col("weeks")[0].alias("actual_events"),
+        _events_in(F.lit(1)).alias("previous_events"),
+        _events_in(F.lit(0)).alias("actual_events"),
         _forecast(F.lit(discount)).alias("forecast_events"),
     )

@@ -6,18 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import three_counts
+from clickledger.functions.times import day_literal
 from clickledger.models.logistic import fit_probability
 from clickledger.operators.cleanse import per_user
-from clickledger.operators.periods import last_day
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.scratch import materialize
 
 LOOK_BACK_DAYS = 28
 HORIZON_DAYS = 14
-# Cut-offs in days before the end of the log. The outcomes of the training cut-offs are all known
-# by the test cut-off.
+# Cut-offs are counted in days before the end of the log. The outcomes of the training cut-offs
+# are all known by the test cut-off.
 TEST_CUTOFF = HORIZON_DAYS
-TRAINING_CUTOFFS = (2 * HORIZON_DAYS, 2 * HORIZON_DAYS + 7, 2 * HORIZON_DAYS + 14)
+LAST_TRAINING_CUTOFF = 2 * HORIZON_DAYS
+
+
+def _at_cutoffs(days: DataFrame) -> DataFrame:
+    """Each user day with every ``cutoff`` that looks at it, and its ``age`` there.
+
+    Training cut-offs lie a week apart, back to the one whose look-back holds the first day.
+    """
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    span = (last - first).days if last else 0
+    earliest = max(LAST_TRAINING_CUTOFF, span - LOOK_BACK_DAYS + 7)
+    ago, cutoff = F.datediff(day_literal(last), "day"), F.col("cutoff")
+    week = ago - ago % 7
+    nearby = F.sequence(week - LOOK_BACK_DAYS + 7, week + HORIZON_DAYS, F.lit(7))
+    return (
+        days.withColumn("cutoff", F.explode(nearby))
+        .where((cutoff == TEST_CUTOFF) | cutoff.between(LAST_TRAINING_CUTOFF, earliest))
+        .withColumn("age", ago - cutoff)
+    )
 
 
 def predict_lapses(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,10 +56,8 @@ def predict_lapses(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         "days_known": F.max(age),
     }
     examples = materialize(
-        days.where(F.col("company").isNotNull())
-        .withColumn("cutoff", F.explode(F.lit([TEST_CUTOFF, *TRAINING_CUTOFFS])))
-        .withColumn("age", F.datediff(last_day(days, "day"), "day") - F.col("cutoff"))
-        .where(age.between(-HORIZON_DAYS, LOOK_BACK_DAYS - 1))
+        _at_cutoffs(days)
+        .where(F.col("company").isNotNull())
         .groupBy("username", "company", "cutoff")
         .agg(
             prior_events.alias("prior_events"),
