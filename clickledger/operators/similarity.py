@@ -2,75 +2,107 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators import kernels
 from clickledger.operators.frames import rank_within
-from clickledger.operators.skew import buckets_for, every_bucket, hash_bucket
+from clickledger.operators.skew import buckets_for, join_lookup
 from clickledger.sources.scratch import materialize
 
 COMPANIES_PER_BLOCK = 8000
 MIN_HASHES = 4
-WIDENING = 8
+BUCKET = ["event_name", "size_class"]
+# Keeps a bound that is a whole number from being rounded up by a floating-point error.
+_SLACK = 1e-9
 
 
-def similar_companies(
-    used: DataFrame, threshold: float = 0.5, top: int = 5, recall: float = 0.95
-) -> DataFrame:
-    """Up to ``top`` peers per company whose sets of modules reach a Jaccard ``threshold``.
+def module_sets(used: DataFrame) -> DataFrame:
+    """Each company with its ``modules``, rarest first, and their MinHash ``signature``."""
+    used = materialize(used)
+    ranked = join_lookup(used, used.groupBy("event_name").count(), ["event_name"])
+    modules = F.sort_array(F.collect_set(F.struct("count", "event_name")))["event_name"]
+    signature = F.array(*(F.min(F.xxhash64(F.lit(i), "event_name")) for i in range(MIN_HASHES)))
+    sets = ranked.groupBy("company").agg(modules.alias("modules"), signature.alias("signature"))
+    return materialize(sets)
 
-    Companies are sorted by MinHash signature and cut into blocks of equal size, so likely peers
-    share a block and a crowd of identical companies fills many blocks instead of one bucket. A
-    company searches its own block, then ever more of the following ones, and leaves the search
-    as soon as it has enough peers. These need not be the closest, but their figures are exact.
 
-    The search ends when no block is left, or once it provably holds a share ``recall`` of all
-    peers that could be returned. A ``recall`` of 1 misses nothing. The cost is near linear where
-    peers are common; where most companies have none, it approaches comparing all with all.
+def prefix_buckets(
+    seekers: DataFrame, sets: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """File both sides so that every seeker shares a ``BUCKET`` with each of its peers.
+
+    Two sets that share k modules share one of the first size - k + 1 of each, and similar sets
+    have similar sizes. A size class runs from one power of two to the next.
     """
-    signature = F.array(*(F.min(F.xxhash64(F.lit(i), "event_name")) for i in range(MIN_HASHES)))
-    sets = materialize(
-        used.groupBy("company").agg(
-            F.collect_set("event_name").alias("modules"), signature.alias("signature")
-        )
-    )
-    seeking = sets.count()
-    enough = recall * top * seeking
-    blocks = buckets_for(seeking, COMPANIES_PER_BLOCK)
-    companies = seekers = materialize(
-        sets.repartitionByRange(blocks, "signature", "company").select(
-            "company", "modules", F.spark_partition_id().alias("block")
-        )
+    size = F.size("modules")
+
+    def size_class(modules: Column) -> Column:
+        return F.length(F.bin(modules)) - 1
+
+    def filed(rows: DataFrame, shared: Column) -> DataFrame:
+        prefix = F.slice("modules", 1, (size - F.ceil(shared - _SLACK) + 1).cast("int"))
+        return rows.select("company", "modules", F.explode(prefix).alias(BUCKET[0]), BUCKET[1])
+
+    smallest, largest = F.ceil(size * threshold - _SLACK), F.floor(size / threshold + _SLACK)
+    classes = F.explode(F.sequence(size_class(smallest), size_class(largest)))
+    peer_size = F.greatest(smallest, F.pow(2, F.col("size_class")))
+    overlap = (size + peer_size) * threshold / (1 + threshold)
+    return (
+        filed(seekers.withColumn("size_class", classes), overlap),
+        filed(sets.withColumn("size_class", size_class(size)), size * threshold),
     )
 
-    def search(offsets: range) -> DataFrame:
-        """Compare the seekers with the blocks at these offsets from their own."""
-        shards = buckets_for(seeking * len(offsets) // blocks, COMPANIES_PER_BLOCK)
-        offset = F.explode(F.sequence(F.lit(offsets[0]), F.lit(offsets[-1])))
-        visitors = seekers.withColumn("offset", offset).select(
-            F.col("company").alias("company"),
-            F.col("modules").alias("modules"),
-            ((F.col("block") + F.col("offset")) % blocks).alias("block"),
-            hash_bucket(shards, "company").alias("shard"),
+
+def _tiled(visitors: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut both sides of each bucket into blocks, and number a ``tile`` for every two blocks."""
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(BUCKET).agg(F.ceil(F.count("*") / COMPANIES_PER_BLOCK).alias(name))
+
+    shapes = materialize(blocks(visitors, "down").join(blocks(hosts, "across"), BUCKET))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            join_lookup(side, shapes, BUCKET)
+            .withColumn(own, F.pmod(F.xxhash64("company"), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select("company", "modules", F.xxhash64(*BUCKET, "down", "across").alias("tile"))
         )
-        hosts = companies.withColumn("shard", every_bucket(shards))
-        meetings = visitors.groupBy("block", "shard").cogroup(hosts.groupBy("block", "shard"))
-        return meetings.applyInArrow(
+
+    return dealt(visitors, "down", "across"), dealt(hosts, "across", "down")
+
+
+def similar_companies(used: DataFrame, threshold: float = 0.5, top: int = 5) -> DataFrame:
+    """Up to ``top`` peers per company whose sets of modules reach a Jaccard ``threshold``.
+
+    A company gets as many peers as it has, up to ``top``. They need not be the closest, but
+    their figures are exact.
+
+    First, companies are sorted by MinHash signature and search their own block. That takes
+    linear time and serves every crowd of equal or alike companies. Those still short of peers
+    then search all companies of a fitting size that share one of their rarest modules.
+    """
+
+    def search(*sides: DataFrame) -> DataFrame:
+        visitors, hosts = (side.toDF(*side.columns).groupBy("tile") for side in sides)
+        return visitors.cogroup(hosts).applyInArrow(
             lambda left, right: kernels.closest_sets(left, right, threshold, top),
             "company string, peer string, shared_modules long, jaccard double",
         )
 
-    peers, searched = search(range(1)), 1
-    while searched < blocks:
-        peers = materialize(peers)
-        if peers.count() >= enough:
-            break
-        served = peers.groupBy("company").count().where(F.col("count") >= top)
-        seekers = materialize(seekers.join(served, "company", "left_anti"))
-        seeking = seekers.count()
-        further = range(searched, min(blocks, searched * WIDENING))
-        found = peers.unionByName(search(further))
-        peers = rank_within(found, "company", "jaccard", "peer", top).drop("position")
-        searched = further.stop
-    return peers
+    sets = module_sets(used)
+    blocks = buckets_for(sets.count(), COMPANIES_PER_BLOCK)
+    neighbours = materialize(
+        sets.repartitionByRange(blocks, "signature", "company").select(
+            "company", "modules", F.spark_partition_id().alias("tile")
+        )
+    )
+    peers = search(neighbours, neighbours)
+    if blocks == 1:
+        return peers
+    peers = materialize(peers)
+    served = peers.groupBy("company").count().where(F.col("count") >= top)
+    seekers = materialize(sets.join(served, "company", "left_anti"))
+    found = peers.union(search(*_tiled(*prefix_buckets(seekers, sets, threshold)))).distinct()
+    return rank_within(found, "company", "jaccard", "peer", top).drop("position")

@@ -134,3 +134,18 @@ def test_a_crowd_of_identical_companies_gets_five_peers_each(spark, monkeypatch,
     peers = similarity.similar_companies(frame(spark, used, "company string, event_name string"))
     others = peers.where("peer != company AND jaccard = 1").distinct()
     assert rows(others.groupBy("company").count(), "count") == [(5,)] * 2500
+
+
+def test_candidates_grow_with_the_companies_where_peers_are_rare(spark):
+    def candidate_pairs(companies):
+        random = np.random.default_rng(0)
+        used = [
+            (f"company {number}", f"module {module}")
+            for number in range(companies)
+            for module in ["home", "menu", *random.choice(companies, 6, replace=False)]
+        ]
+        sets = similarity.module_sets(frame(spark, used, "company string, event_name string"))
+        seekers, hosts = similarity.prefix_buckets(sets, sets, 0.5)
+        return seekers.select(similarity.BUCKET).join(hosts, similarity.BUCKET).count()
+
+    assert candidate_pairs(4000) < 5 * candidate_pairs(1000) < 1000**2 / 4
