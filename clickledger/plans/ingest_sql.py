@@ -10,17 +10,24 @@ def _time(member: str) -> str:
     return f"TRY_CAST(regexp_extract(message ->> '{member}', '{pattern}', 1) AS TIMESTAMP)"
 
 
+def _text(member: str) -> str:
+    """A member's string, or else its text as written. Objects within objects are not covered."""
+    written = rf'"{member}"\s*:\s*(\{{[^{{}}]*\}}|\[[^\[\]]*\]|[^,}}\s]+)'
+    return f"""CASE WHEN json_type(message, '$.{member}') IN ('OBJECT', 'ARRAY', 'DOUBLE')
+                    THEN regexp_extract(payload, '{written}', 1) ELSE message ->> '{member}' END"""
+
+
 LANDED = f"""
 messages AS (
-    SELECT line_id, CASE WHEN json_valid(payload) THEN payload::JSON END AS message
+    SELECT line_id, payload, CASE WHEN json_valid(payload) THEN payload::JSON END AS message
     FROM landing_lines),
 members AS (
     SELECT *, CASE WHEN json_type(message, '$.messageId') IN ('BIGINT', 'UBIGINT')
                    THEN TRY_CAST(message ->> 'messageId' AS BIGINT) END AS messageid,
-           coalesce(message ->> 'userId', message ->> 'userID') AS userid,
-           {_time("originalTimestamp")} AS originaltimestamp, message ->> 'event' AS event,
-           message ->> 'properties_value' AS properties_value,
-           message ->> 'anonymousId' AS anonymousid, {_time("receivedAt")} AS receivedat
+           coalesce({_text("userId")}, {_text("userID")}) AS userid,
+           {_time("originalTimestamp")} AS originaltimestamp, {_text("event")} AS event,
+           {_text("properties_value")} AS properties_value,
+           {_text("anonymousId")} AS anonymousid, {_time("receivedAt")} AS receivedat
     FROM messages),
 judged AS (
     SELECT *, CASE WHEN json_type(message) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
