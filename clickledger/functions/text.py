@@ -37,6 +37,15 @@ def matches_any(text: Column, patterns: Iterable[str]) -> Column:
     return reduce(operator.or_, (matches(text, pattern) for pattern in patterns), F.lit(False))
 
 
+def matches_on_purpose(username: Column, patterns: Iterable[str]) -> Column:
+    """Whether a pattern names the account's domain, or matches other than inside a longer word.
+
+    The pattern ``aaa`` is meant for aaa@x.example and catches isaaac@x.example by accident.
+    """
+    whole = (p if "@" in p else rf"(?<!\p{{L}})(?:{p})(?!\p{{L}})" for p in patterns)
+    return matches_any(username, whole)
+
+
 def first_match(text: Column, patterns: Iterable[str]) -> Column:
     """The first of the patterns that matches, or null."""
     hits = [F.when(matches(text, pattern), pattern) for pattern in patterns]

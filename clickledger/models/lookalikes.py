@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from statistics import median_low
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import three_counts
-from clickledger.functions.text import matches_any
+from clickledger.functions.text import matches_any, matches_on_purpose
 from clickledger.models.logistic import cross_predict
 from clickledger.operators.cleanse import per_user, with_company
 from clickledger.operators.skew import hash_bucket, join_lookup
@@ -99,18 +102,21 @@ def _telltale_modules(events: DataFrame, is_listed: Column) -> DataFrame:
 
 
 def exclusion_scores(unfiltered_events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every account, excluded ones too, with the probability that it is on the exclusion list.
+    """The kept, staff and test accounts, each with the probability that it is staff or a test.
 
-    Staff give themselves away mostly by modules that customers never open. So beside its rhythm,
-    each account is judged by its ``telltale_module``, which also explains the score.
+    Free-mail users and customers whom a pattern catches by accident are neither, and are left
+    out. Staff give themselves away mostly by modules that customers never open. So beside its
+    rhythm, each account is judged by its ``telltale_module``, which also explains the score.
     """
     username = F.col("username")
-    is_listed = matches_any(username, settings.excluded_patterns) | username.isin(
+    staff_patterns = [p for p in settings.excluded_patterns if p not in settings.freemail_patterns]
+    is_listed = matches_on_purpose(username, staff_patterns) | username.isin(
         list(settings.excluded_users)
     )
+    events = unfiltered_events.where(~matches_any(username, settings.excluded_patterns) | is_listed)
     behaviour = _behaviour()
-    profiles = account_profiles(unfiltered_events, settings).withColumns(behaviour)
-    evidence = _telltale_modules(unfiltered_events, is_listed)
+    profiles = account_profiles(events, settings).withColumns(behaviour)
+    evidence = _telltale_modules(events, is_listed)
     accounts = profiles.join(evidence, "username").withColumn("outcome", is_listed)
     return cross_predict(accounts, [*behaviour, "telltale_share"]).select(
         "username",
@@ -123,7 +129,26 @@ def exclusion_scores(unfiltered_events: DataFrame, settings: Settings = DEFAULTS
     )
 
 
+def _best_cut(scores: DataFrame, percent: Column) -> float:
+    """The percentage from which on held-out scores find the listed accounts with the best F1.
+
+    Of equally good cuts the middle one is taken. Without listed accounts nobody reaches it.
+    """
+    counts = scores.groupBy(percent, "is_excluded").count().collect()
+    listed = sum(n for _, is_listed, n in counts if is_listed)
+    if not listed:
+        return math.inf
+
+    def f1(cut: int) -> float:
+        found = sum(n for score, is_listed, n in counts if score >= cut and is_listed)
+        return 2 * found / (listed + sum(n for score, _, n in counts if score >= cut))
+
+    quality = {cut: f1(cut) for cut in range(1, 101)}
+    return median_low(cut for cut in quality if quality[cut] == max(quality.values()))
+
+
 def suspect_accounts(scores: DataFrame) -> DataFrame:
-    """The kept accounts; ``suspected`` are those that more likely than not belong on the list."""
+    """The kept accounts; ``suspected`` are those that score as the listed ones do."""
+    percent = F.floor(F.col("suspect_probability") * 100)
     kept = scores.where(~F.col("is_excluded")).drop("is_excluded")
-    return kept.withColumn("suspected", F.col("suspect_probability") > 0.5)
+    return kept.withColumn("suspected", percent >= _best_cut(scores, percent))

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.text import email_domain, extract_company
+from clickledger.functions.text import email_domain, extract_company, matches_on_purpose
 from clickledger.operators.cleanse import cleansing_outcomes, filter_cohort, per_user, with_company
 from clickledger.operators.frames import union_reports, zero_fill_ints
-from clickledger.operators.periods import assign_weekly_runs
+from clickledger.operators.periods import assign_weekly_runs, last_day
 from clickledger.operators.sizing import user_event_counts
 from clickledger.operators.skew import join_lookup
 from clickledger.settings import DEFAULTS, Settings
@@ -75,21 +75,27 @@ def missed_activity(
 
 
 def excluded_customers(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per exclusion pattern, the accounts it drops at companies that also have kept accounts."""
+    """Per company and exclusion pattern, the accounts that it drops by accident.
+
+    Accounts that a pattern matches on purpose, such as staff, are no customers. ``lost_share``
+    is taken of all the company's events, and is 1 where the company has vanished from the reports.
+    """
     accounts = (
         raw.dropna(subset=["userid", "originaltimestamp"])
         .groupBy("userid")
         .agg(F.count("*").alias("events"), F.max("originaltimestamp").alias("originaltimestamp"))
     )
-    outcome, lost = F.col("outcome"), F.col("excluded_events")
+    user, outcome, lost = F.col("userid"), F.col("outcome"), F.col("excluded_events")
+    meant = matches_on_purpose(user, settings.excluded_patterns)
     company = Window.partitionBy("company")
     return (
         cleansing_outcomes(accounts, settings)
-        .groupBy(extract_company(F.col("userid")).alias("company"), "matched_rule", "outcome")
+        .withColumn("outcome", F.when(meant, "meant").otherwise(outcome))
+        .groupBy(extract_company(user).alias("company"), "matched_rule", "outcome")
         .agg(F.count("*").alias("excluded_users"), F.sum("events").alias("excluded_events"))
-        .withColumn("kept_events", F.sum(F.when(outcome == "kept", lost)).over(company))
-        .where((outcome == "excluded_pattern") & (F.col("kept_events") > 0))
-        .withColumn("lost_share", lost / (lost + F.col("kept_events")))
+        .withColumn("kept_events", F.sum(lost * (outcome == "kept").cast("int")).over(company))
+        .withColumn("lost_share", lost / F.sum(lost).over(company))
+        .where((outcome == "excluded_pattern") & F.col("company").isNotNull())
         .drop("outcome")
     )
 
@@ -120,7 +126,11 @@ def route_gaps(events: DataFrame, routes: DataFrame, champion_history: DataFrame
 
 
 def name_variants(events: DataFrame, stored_catalog: DataFrame) -> DataFrame:
-    """Catalog names that differ only in case, spacing or Unicode form, with the most used one."""
+    """Catalog names that read alike, with the most used one.
+
+    Names are alike if Unicode's collation finds them equal once case and spaces are ignored.
+    That covers composed and wide forms, and digits of equal value in different scripts.
+    """
     fired = events.select("event_name", F.lit(1).alias("total"))
     letters = F.collate(F.regexp_replace("event_name", r"[\s\p{Z}]", ""), "UNICODE_CI")
     alike = (
@@ -138,13 +148,29 @@ def name_variants(events: DataFrame, stored_catalog: DataFrame) -> DataFrame:
     )
 
 
-def arrival_delays(events: DataFrame) -> DataFrame:
-    """Per event day and number of days waited: the events that came, and the share in by then."""
-    days_late = F.greatest(F.datediff("receivedat", "event_time"), F.lit(0))
+def arrival_delays(events: DataFrame, settle_days: int = 14) -> DataFrame:
+    """Per event day and number of days waited: the events that came, and the share in by then.
+
+    ``days_observed`` is how long the day has been waited for. It has a row for each of these up
+    to ``settle_days``, and for any later one with arrivals. Until it has been observed for
+    ``settle_days`` its total is unknown, and ``complete_share`` is null.
+    """
+    days_late = F.greatest(F.datediff("receivedat", "event_time"), F.lit(0)).alias("days_late")
+    arrived = materialize(
+        events.groupBy(F.to_date("event_time").alias("report_date"), days_late).agg(
+            F.count("*").alias("events"), F.max("receivedat").alias("newest")
+        )
+    )
+    observed = F.greatest(F.datediff(last_day(arrived, "newest"), "report_date"), F.lit(0))
+    waited = F.explode(F.sequence(F.lit(0), F.least(observed, F.lit(settle_days))))
+    quiet = arrived.select("report_date").distinct().select("report_date", waited, F.lit(0))
     whole_day = Window.partitionBy("report_date")
-    so_far = F.sum("events").over(whole_day.orderBy("days_late"))
+    share = F.sum("events").over(whole_day.orderBy("days_late")) / F.sum("events").over(whole_day)
     return (
-        events.groupBy(F.to_date("event_time").alias("report_date"), days_late.alias("days_late"))
-        .agg(F.count("*").alias("events"))
-        .withColumn("complete_share", so_far / F.sum("events").over(whole_day))
+        arrived.drop("newest")
+        .union(quiet)
+        .groupBy("report_date", "days_late")
+        .agg(F.sum("events").alias("events"))
+        .withColumn("days_observed", observed)
+        .withColumn("complete_share", F.when(observed >= settle_days, share))
     )

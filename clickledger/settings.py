@@ -27,6 +27,10 @@ class Settings:
     Attributes:
         excluded_patterns: Usernames of staff, free-mail and test accounts.
         excluded_users: Usernames that are dropped on an exact match.
+        freemail_patterns: Those of the excluded patterns that stand for ordinary people with a
+            private address, and not for staff or tests.
+        purged_patterns: Newly excluded usernames, for the purge of the stored histories. Add
+            them to excluded_patterns as well, or the next weekly run stores them again.
         champion_patterns: Usernames that belong to the champion cohort.
         page_load_event: The name given to events that have none.
         missing_value: The text that stands for a null property value.
@@ -46,6 +50,8 @@ class Settings:
         restate_sizes: Whether the weekly job also overwrites sizes on stored user rows.
         session_gap_minutes: The longest pause that does not end a session.
         idle_hours: The longest silence of a company that raises no alert.
+        state_buckets: Into how many parts a stream cuts a table that it keeps by company or user.
+            A batch reads and rewrites only the parts that it touches. It is fixed at the start.
     """
 
     excluded_patterns: tuple[str, ...] = (
@@ -57,6 +63,8 @@ class Settings:
         "aaa",
     )
     excluded_users: tuple[str, ...] = ("a",)
+    freemail_patterns: tuple[str, ...] = ("@freemail.example", "@postbox.example")
+    purged_patterns: tuple[str, ...] = ("frontdesk@", ".branch.example")
     champion_patterns: tuple[str, ...] = ("alder", "birch", "cedar", "dogwood")
     page_load_event: str = "Loading_page"
     missing_value: str = "None"
@@ -77,10 +85,11 @@ class Settings:
     restate_sizes: bool = False
     session_gap_minutes: int = 30
     idle_hours: int = 168
+    state_buckets: int = 16
 
     def __post_init__(self) -> None:
-        for name in ("excluded_patterns", "excluded_users", "champion_patterns"):
-            if isinstance(getattr(self, name), str):
+        for name, value in vars(self).items():
+            if name.endswith(("_patterns", "_users")) and isinstance(value, str):
                 raise ValueError(f"{name} must be a list of strings, not one string")
         if list(self.tier_bounds) != sorted(set(self.tier_bounds)):
             raise ValueError(f"tier_bounds must ascend, got {self.tier_bounds}")
@@ -90,8 +99,8 @@ class Settings:
             raise ValueError("unmatched_sizes must be 'raw' or 'tier'")
         if self.placeholder_match not in ("exact", "contains"):
             raise ValueError("placeholder_match must be 'exact' or 'contains'")
-        if self.session_gap_minutes <= 0 or self.idle_hours <= 0:
-            raise ValueError("session_gap_minutes and idle_hours must be positive")
+        if min(self.session_gap_minutes, self.idle_hours, self.state_buckets) <= 0:
+            raise ValueError("session_gap_minutes, idle_hours and state_buckets must be positive")
 
     @property
     def session_gap_seconds(self) -> int:

@@ -28,6 +28,7 @@ ODD_USERS = [
     "qa@vendor\rexample",
     "qa@vendor\nexample",
     "baaad@freemail.example",
+    "isaaac@elm.example",
     "U1@ELM.example",
     "ed@@elm.example",
     "walder@elm.other.example",

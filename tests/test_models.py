@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from clickledger import DEFAULTS, Settings
-from clickledger.models import logistic, segments
+from clickledger.models import forecast, lapse, logistic, lookalikes, segments
+from clickledger.operators.cleanse import cleanse_events
 from clickledger.plans import predictions
 from clickledger.plans.common_sql import CLEAN, LATEST_DAY, THREE_COUNTS
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, at, click, events_of, frame, rows, sql_rows
+from tests.helpers import assert_same_rows, at, click, events_of, frame, log_of, rows, sql_rows
 
 AGED = f"WITH {CLEAN}, aged AS (SELECT *, {LATEST_DAY} - day AS age FROM attributed)"
 
@@ -88,6 +89,17 @@ def test_the_forecast_beats_repeating_the_previous_week(spark, large_sample):
     assert errors.forecast_events.abs().sum() < errors.previous_events.abs().sum()
 
 
+def test_events_of_twenty_weeks_ago_count_for_forecasts_and_lapses(spark):
+    def log_with(old_events):
+        days = [(user, 7 * week) for week in range(22) for user in range(1 + week % 3)]
+        times = [(f"u{u}@x.example", at("2024-01-01") + timedelta(d)) for u, d in days + old_events]
+        return events_of(spark, [click(*row) for row in times])
+
+    plain, burst = log_with([]), log_with([(9, 7)] * 50)
+    for model in (forecast.forecast_last_week, lapse.predict_lapses):
+        assert rows(model(plain)) != rows(model(burst))
+
+
 def test_recommendations_hit_more_often_than_the_most_popular_modules(spark, sample):
     known, later = defaultdict(set), defaultdict(set)
     for company, name, age in sql_rows(sample, f"{AGED} SELECT company, event_name, age FROM aged"):
@@ -170,3 +182,10 @@ def test_an_unlisted_probe_is_suspected(spark, source_with):
     accounts = predictions.suspected_test_accounts(spark, source_with(usage_log=log))
     assert accounts.count() == 61
     assert rows(accounts.where("suspected"), "username") == [("monitor@elm.example",)]
+
+
+def test_free_mail_users_and_accidental_matches_are_no_examples_of_staff(spark):
+    users = ["qa@vendor.example", "u@freemail.example", "isaaac@elm.example", "u@elm.example"]
+    raw = log_of(spark, [click(user, "2024-01-01") for user in users])
+    scores = lookalikes.exclusion_scores(cleanse_events(raw, Settings(excluded_patterns=())))
+    assert rows(scores, "username", "is_excluded") == [(users[0], True), (users[3], False)]
