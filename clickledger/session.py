@@ -18,11 +18,6 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop the checkpoints of intermediate results that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the data, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A task holds one sketch per module; at the default of 128 groups it would sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # One run of the reports compiles more classes than the default cache of 100 holds.

@@ -2,95 +2,123 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.sources import files
 from clickledger.sources.schemas import BIGINT, BOOLEAN, empty_table, extended
 from clickledger.sources.versions import Version, VersionedFolder
 
 
+def by_week(column: str) -> str:
+    """Parts by the calendar week of a key column. Their names are Mondays and sort by time."""
+    return f"trunc({column}, 'week')"
+
+
+def week_of(time: datetime) -> str:
+    """The name of the part in which ``by_week`` puts a time."""
+    return str(time.date() - timedelta(time.weekday()))
+
+
+def by_hash(buckets: int, *columns: str) -> str:
+    return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, inside a versioned folder.
 
-    A version holds only the rows that changed, and reading takes the newest row of each key.
-    After ``max_changes`` such versions the next one holds the whole table again, which bounds
-    both the files that a reader opens and the rows that it sees per key.
+    ``part`` is a SQL expression of key columns that cuts the table into parts. A version holds
+    only the rows that changed, and a note of the folders that make up each part. Reading takes
+    the newest row of each key. A part with more than ``max_changes`` changes is written whole
+    again, which bounds both the files that a reader opens and the rows that it sees per key.
     """
 
     folder: VersionedFolder
     name: str
     keys: tuple[str, ...]
     schema: StructType
+    part: str = "0"
     max_changes: int = 16
 
-    def read(self) -> DataFrame:
-        """The rows as of the latest committed version."""
-        return self._read(lambda rows: rows)
+    def read(self, parts: Callable[[str], bool] = bool) -> DataFrame:
+        """The rows as of the latest committed version, of the parts whose name passes."""
+        _, folders = self._layout()
+        return self._current([own for name, own in folders.items() if parts(name)])
 
-    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def read_matching(
+        self, wanted: DataFrame, keys: Sequence[str], parts: Callable[[str], bool] | None = None
+    ) -> DataFrame:
         """The rows that agree with one of ``wanted`` in some key columns.
 
-        The others are dropped right after the scan, before the newest rows are looked for.
+        Only the parts in which ``wanted`` would lie are opened, unless ``parts`` picks others.
+        Other rows are dropped right after the scan, before the newest rows are looked for.
         """
-        return self._read(lambda rows: rows.join(wanted, list(keys), "left_semi"))
+        part, folders = self._layout()
+        if parts or not folders:
+            names = set(filter(parts, folders))
+        else:
+            names = {name for (name,) in wanted.select(_named(part)).distinct().collect()}
+        opened = [own for name, own in folders.items() if name in names]
+        return self._current(opened, lambda rows: rows.join(wanted, list(keys), "left_semi"))
 
     def write(self, version: Version, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Record changes in an open version. A key that is both deleted and upserted stays."""
-        paths = self._paths()
-        upserts = upserts.select(self.schema.names)
-        if not paths:
-            version.write(self.name, upserts)
-            return
-        changes = upserts.withColumn("_deleted", F.lit(False))
+        part, folders = self._layout()
+        changes = upserts.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if deletes is not None:
             gone = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version.number).cast("long"))
-        if len(paths) > self.max_changes:
-            version.write(self.name, self._newest(self._scan(paths).unionByName(changes)))
-        else:
-            version.write(self._changes, changes)
+        for name, folder in self._store(changes, part, f"{version.path}/{self.name}.changes"):
+            folders.setdefault(name, []).append(folder)
+
+        worn = {name: own for name, own in folders.items() if len(own) > 1 + self.max_changes}
+        if worn:
+            whole = self._store(self._current(worn.values()), part, f"{version.path}/{self.name}")
+            folders = {name: own for name, own in folders.items() if name not in worn}
+            folders.update((name, [folder]) for name, folder in whole)
+        version.write_note(self.name, [part, folders])
 
     def upsert(self, rows: DataFrame, run_id: str) -> None:
         """Insert or replace rows in a version of their own."""
         with self.folder.writing(run_id) as version:
             self.write(version, rows)
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}.changes"
-
-    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        paths = self._paths()
+    def _layout(self) -> tuple[str, dict[str, list[str]]]:
+        """The expression by which the table was first cut, and each part's folders."""
+        notes = (version.read_note(self.name) for version in self.folder.committed())
+        return next(filter(None, notes), (self.part, {}))
+
+    def _store(self, rows: DataFrame, part: str, path: str) -> list[tuple[str, str]]:
+        """Write rows by part; return each part's name and its folder below the root."""
+        placed = rows.withColumn("part", _named(part)).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(path)
+        below = path.removeprefix(f"{self.folder.root}/")
+        written = (n for n in files.list_names(self.folder.spark, path) if n.startswith("part="))
+        return [(name.removeprefix("part="), f"{below}/{name}") for name in written]
+
+    def _current(
+        self, parts: Iterable[list[str]], narrow: Callable[[DataFrame], DataFrame] = lambda r: r
+    ) -> DataFrame:
+        paths = [f"{self.folder.root}/{folder}" for own in parts for folder in own]
         if not paths:
             return empty_table(self.folder.spark, self.schema)
-        rows = narrow(self._scan(paths))
-        return rows.select(self.schema.names) if len(paths) == 1 else self._newest(rows)
-
-    def _paths(self) -> list[str]:
-        """The newest whole copy of the table and the changes since."""
-        paths = []
-        for version in self.folder.committed():
-            if version.has(self.name):
-                return [*paths, f"{version.path}/{self.name}"]
-            if version.has(self._changes):
-                paths.append(f"{version.path}/{self._changes}")
-        return paths
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        """A whole copy lacks the two added columns, so they read as null there."""
+        # A whole copy lacks the two added columns, so they read as null there.
         schema = extended(self.schema, _deleted=BOOLEAN, _version=BIGINT)
-        return self.folder.spark.read.schema(schema).parquet(*paths)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
         return (
-            rows.withColumn("_age", F.row_number().over(newest_first))
+            narrow(self.folder.spark.read.schema(schema).parquet(*paths))
+            .withColumn("_age", F.row_number().over(newest_first))
             .where((F.col("_age") == 1) & ~F.col("_deleted").eqNullSafe(True))
             .select(self.schema.names)
         )
+
+
+def _named(part: str) -> Column:
+    return F.coalesce(F.expr(part).cast("string"), F.lit("none"))

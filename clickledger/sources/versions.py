@@ -7,17 +7,22 @@ destroys it. So each run writes its tables into a new folder and adds a marker f
     <root>/<number>_<run id>/_COMMITTED
 
 Readers see only folders with a marker, and thus all tables of a run or none. One run writes to
-a root at a time.
+a root at a time. The file ``_LATEST`` names the newest version, so that finding it takes no
+listing, however many there are.
 """
 
 from __future__ import annotations
 
+import itertools
+import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,6 +30,7 @@ from clickledger.sources import files
 from clickledger.sources.schemas import empty_table
 
 _MARKER = "_COMMITTED"
+_POINTER = "_LATEST"
 _FOLDER_NAME = re.compile(r"(\d+)_([\w.-]+)")
 
 
@@ -53,10 +59,23 @@ class Version:
         df.write.parquet(f"{self.path}/{table}")
         return self.read(table, df.schema)
 
+    def write_note(self, name: str, value: Any) -> None:
+        """Store a small JSON value beside the tables."""
+        files.write_text(self.spark, f"{self.path}/{name}.json", json.dumps(value))
+
+    def read_note(self, name: str) -> Any:
+        """A value that ``write_note`` stored, or None."""
+        if not self.has(f"{name}.json"):
+            return None
+        return json.loads(files.read_text(self.spark, f"{self.path}/{name}.json"))
+
     def is_committed(self) -> bool:
         return self.has(_MARKER)
 
     def commit(self) -> None:
+        """The pointer moves first, so it never names a version that a newer one has replaced."""
+        root, _, name = self.path.rpartition("/")
+        files.write_text(self.spark, f"{root}/{_POINTER}", name)
         files.create_marker(self.spark, f"{self.path}/{_MARKER}")
 
 
@@ -67,28 +86,46 @@ class VersionedFolder:
     spark: SparkSession
     root: str
 
+    def _named(self, name: str) -> Version | None:
+        parts = _FOLDER_NAME.fullmatch(name)
+        return parts and Version(self.spark, f"{self.root}/{name}", int(parts[1]), parts[2])
+
     def _attempts(self) -> list[Version]:
-        names = (_FOLDER_NAME.fullmatch(name) for name in files.list_names(self.spark, self.root))
-        attempts = [Version(self.spark, f"{self.root}/{n[0]}", int(n[1]), n[2]) for n in names if n]
+        attempts = filter(None, map(self._named, files.list_names(self.spark, self.root)))
         return sorted(attempts, key=lambda version: version.number, reverse=True)
 
     def committed(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
-        return (version for version in self._attempts() if version.is_committed())
+        """The finished versions, newest first. The folder is listed only to go beyond the first."""
+        if latest := self.latest():
+            yield latest
+            earlier = (version for version in self._attempts() if version.number < latest.number)
+            yield from filter(Version.is_committed, earlier)
 
     def latest(self) -> Version | None:
-        return next(self.committed(), None)
+        """The newest finished version. Only a crash in the middle of a commit costs a listing."""
+        pointer = f"{self.root}/{_POINTER}"
+        with suppress(Py4JJavaError):
+            if files.exists(self.spark, pointer):
+                version = self._named(files.read_text(self.spark, pointer))
+                if version and version.is_committed():
+                    return version
+        return next(filter(Version.is_committed, self._attempts()), None)
+
+    def find(self, run_id: str) -> Version | None:
+        """The newest finished version of a run."""
+        return next((v for v in self._attempts() if v.run_id == run_id and v.is_committed()), None)
 
     def has_run(self, run_id: str) -> bool:
-        return any(v.run_id == run_id and v.is_committed() for v in self._attempts())
+        return self.find(run_id) is not None
 
     def begin(self, run_id: str) -> Version:
         """A new, empty version. It stays invisible until it is committed."""
-        number = 1 + max((version.number for version in self._attempts()), default=0)
-        name = f"{number:06d}_{run_id}"
-        if not _FOLDER_NAME.fullmatch(name):
+        if not self._named(f"0_{run_id}"):
             raise ValueError(f"a run id is made of letters, digits, '.', '_' and '-': {run_id!r}")
-        return Version(self.spark, f"{self.root}/{name}", number, run_id)
+        latest = self.latest()
+        numbers = itertools.count(latest.number + 1 if latest else 1)
+        versions = (self._named(f"{number:06d}_{run_id}") for number in numbers)
+        return next(version for version in versions if not files.exists(self.spark, version.path))
 
     @contextmanager
     def writing(self, run_id: str) -> Iterator[Version]:
@@ -102,13 +139,6 @@ class VersionedFolder:
         version = self.latest()
         return version.read(table, schema) if version else empty_table(self.spark, schema)
 
-    def read_all(self, table: str, schema: StructType) -> DataFrame:
-        """A table to which every version adds rows; empty before the first."""
-        paths = [f"{version.path}/{table}" for version in self.committed()]
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
 
 def write_replace(df: DataFrame, destination: str, table: str, run_id: str = "adhoc") -> DataFrame:
     """Replace one table and return it as read back. If the write fails, the old rows stay."""

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.functions.measures import size_tier
-from clickledger.functions.times import HOUR, seconds
+from clickledger.functions.times import HOUR, time_literal
 from clickledger.operators import sessions, sizing
 from clickledger.operators.cleanse import with_company
 from clickledger.operators.frames import zero_fill_ints
-from clickledger.sources.keyed import KeyedTable
+from clickledger.session import side_by_side
+from clickledger.sources.keyed import KeyedTable, by_week, week_of
 from clickledger.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, TIME, schema_of
 from clickledger.sources.scratch import materialize
 from clickledger.sources.tables import read_state
@@ -23,6 +26,7 @@ SIZES = schema_of(
     company=TEXT, stored_users=BIGINT, number_of_user=BIGINT, group_size=INT, moved_up=BOOLEAN
 )
 ACTIVE_SPELLS = schema_of(company=TEXT, first_time=TIME, last_time=TIME)
+LAST_SEEN = schema_of(company=TEXT, last_time=TIME)
 ALERTS = schema_of(company=TEXT, silent_from=TIME, resumed_at=TIME, report=TEXT)
 
 
@@ -33,11 +37,12 @@ class CompanySizes(IncrementalJob):
 
     @property
     def _roster(self) -> KeyedTable:
-        return KeyedTable(self.folder, "roster", sizing.ROSTER_KEYS, ROSTER)
+        keys = sizing.ROSTER_KEYS
+        return KeyedTable(self.folder, "roster", keys, ROSTER, self.by_hash("username"))
 
     @property
     def _sizes(self) -> KeyedTable:
-        return KeyedTable(self.folder, "sizes", ("company",), SIZES)
+        return KeyedTable(self.folder, "sizes", ("company",), SIZES, self.by_hash("company"))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if self.folder.latest() is None:
@@ -57,7 +62,7 @@ class CompanySizes(IncrementalJob):
         grown = (
             newcomers.groupBy("company")
             .count()
-            .join(self._sizes.read(), "company", "left")
+            .join(self._sizes.read_matching(newcomers, ["company"]), "company", "left")
             .transform(zero_fill_ints, ["stored_users", "number_of_user"])
             .withColumn("number_of_user", F.col("number_of_user") + F.col("count"))
         )
@@ -80,26 +85,69 @@ class IdleCompanies(IncrementalJob):
     The job remembers each company's spells of activity, a few rows per company, and the alerts
     are the gaps between them. A late event extends or joins spells, and so shortens, splits or
     withdraws an alert. Only event times count, never the clock.
+
+    A batch rewrites the alerts that changed for its own companies. The others can only fall
+    silent, and are found by the week in which they were last seen.
     """
 
     name = "idle_companies"
 
+    @property
+    def _spells(self) -> KeyedTable:
+        keys = ("company", "first_time")
+        return KeyedTable(self.folder, "spells", keys, ACTIVE_SPELLS, self.by_hash("company"))
+
+    @property
+    def _last_seen(self) -> KeyedTable:
+        keys = tuple(LAST_SEEN.names)
+        return KeyedTable(self.folder, "last_seen", keys, LAST_SEEN, by_week("last_time"))
+
+    @property
+    def _alerts(self) -> KeyedTable:
+        keys = ("company", "silent_from")
+        return KeyedTable(self.folder, "alerts", keys, ALERTS, self.by_hash("company"))
+
     def update(self, batch: DataFrame, version: Version) -> None:
         limit = self.settings.idle_hours * HOUR
-        arrived = sessions.slot_spans(with_company(batch), "company", limit)
-        known = self.folder.read_latest("spells", ACTIVE_SPELLS)
-        merged = sessions.merge_spans(known.union(arrived), "company", limit)
-        spells = version.write("spells", merged)
-
-        now = spells.agg(F.max("last_time")).scalar()
+        arrived = materialize(sessions.slot_spans(with_company(batch), "company", limit))
+        known = materialize(self._spells.read_matching(arrived, ["company"]))
         resumed_at = F.lead("first_time").over(Window.partitionBy("company").orderBy("first_time"))
-        alerts = (
-            spells.select("company", "last_time", resumed_at)
-            .toDF("company", "silent_from", "resumed_at")
-            .where(F.col("silent_from") + seconds(limit) < now)
+        spells = sessions.merge_spans(known.union(arrived), "company", limit)
+        spells = materialize(spells.withColumn("resumed_at", resumed_at))
+
+        last_seen = spells.where(F.col("resumed_at").isNull())
+        seen_before = known.groupBy("company").agg(F.max("last_time").alias("last_time"))
+        side_by_side(
+            self.spark,
+            [
+                lambda: self._spells.write(version, spells, deletes=known),
+                lambda: self._last_seen.write(version, last_seen, deletes=seen_before),
+                lambda: self._update_alerts(spells, version),
+            ],
+        )
+
+    def _update_alerts(self, spells: DataFrame, version: Version) -> None:
+        """A silence raises an alert once it began before the deadline, which only moves on."""
+        latest, newest = self.folder.latest(), spells.agg(F.max("last_time")).first()[0]
+        earlier = datetime.fromisoformat(latest.read_note("deadline")) if latest else datetime.min
+        patience = timedelta(hours=self.settings.idle_hours)
+        deadline = max(earlier + patience, newest or earlier) - patience
+        version.write_note("deadline", str(deadline))
+
+        last_time = F.col("last_time")
+        fallen_silent = (
+            self._last_seen.read(lambda week: week_of(earlier) <= week <= week_of(deadline))
+            .where(last_time >= time_literal(earlier))
+            .join(spells, "company", "left_anti")
+        )
+        alerts = materialize(
+            spells.unionByName(fallen_silent, allowMissingColumns=True)
+            .where(last_time < time_literal(deadline))
+            .select("company", last_time.alias("silent_from"), "resumed_at")
             .join(read_state(self.spark, self.source, "champion_routes"), "company", "left")
         )
-        version.write("alerts", alerts)
+        stored = self._alerts.read_matching(spells, ["company"])
+        self._alerts.write(version, alerts.subtract(stored), deletes=stored.subtract(alerts))
 
     def result(self) -> DataFrame:
-        return self.folder.read_latest("alerts", ALERTS)
+        return self._alerts.read()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.settings import DEFAULTS, Settings
-from clickledger.sources import schemas
+from clickledger.sources import keyed, schemas
 from clickledger.sources.scratch import output_folder
 from clickledger.sources.versions import Version, VersionedFolder
 
@@ -84,10 +84,11 @@ class IncrementalJob(StreamJob):
         """Write what the batch changes. Reading the tables still gives the state before it."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id}"
-        if self.folder.has_run(run_id):
-            # Spark saves a stream's own state only when the batch is computed.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        with self.folder.writing(run_id) as version:
-            self.update(batch, version)
+        run_id, latest = f"batch-{batch_id}", self.folder.latest()
+        # Only the last batch can come again.
+        if not (latest and latest.run_id == run_id):
+            with self.folder.writing(run_id) as version:
+                self.update(batch, version)
+
+    def by_hash(self, *columns: str) -> str:
+        return keyed.by_hash(self.settings.state_buckets, *columns)

@@ -11,7 +11,7 @@ from clickledger.operators.counts import DAY_KEYS
 from clickledger.operators.periods import with_report_date
 from clickledger.operators.skew import join_lookup
 from clickledger.session import side_by_side
-from clickledger.sources.keyed import KeyedTable
+from clickledger.sources.keyed import KeyedTable, by_week
 from clickledger.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, schema_of
 from clickledger.sources.scratch import materialize
 from clickledger.sources.tables import read_state
@@ -29,25 +29,24 @@ UNUSED = schema_of(company=TEXT, non_click_event=TEXT)
 class DailyEventCounts(IncrementalJob):
     """Keeps the counts per day, company and module current, however late an event comes.
 
-    The running totals are Spark's streaming state, one entry per row of the table, and a batch
-    holds just those that changed. ``build_session`` keeps this state on disk with RocksDB.
+    The stored table is the only state: a batch is counted, and added into the weeks it touches.
     """
 
     name = "daily_event_counts"
 
     @property
     def _counts(self) -> KeyedTable:
-        return KeyedTable(self.folder, "counts", DAY_KEYS, DAILY_COUNTS)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_report_date(with_company(super().transform(stream)))
-            .groupBy(*DAY_KEYS)
-            .agg(F.count("*").alias("total"), F.max("event_time").alias("last_event_time"))
-        )
+        return KeyedTable(self.folder, "counts", DAY_KEYS, DAILY_COUNTS, by_week("report_date"))
 
     def update(self, batch: DataFrame, version: Version) -> None:
-        self._counts.write(version, batch)
+        def summed(rows: DataFrame) -> DataFrame:
+            latest = F.max("last_event_time").alias("last_event_time")
+            return rows.groupBy(*DAY_KEYS).agg(F.sum("total").alias("total"), latest)
+
+        events = with_report_date(with_company(batch)).select(*DAY_KEYS, F.lit(1), "event_time")
+        arrived = materialize(summed(events.toDF(*DAILY_COUNTS.names)))
+        stored = self._counts.read_matching(arrived, DAY_KEYS)
+        self._counts.write(version, summed(stored.union(arrived)))
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -57,14 +56,20 @@ class UnusedModules(IncrementalJob):
     """Keeps the catalog and each company's unused modules current without rereading the log.
 
     It need not remember who used what: nobody has fired a new name before this batch, and a new
-    company has fired nothing.
+    company has fired nothing. Companies outside the batch are read only when a name is new.
     """
 
     name = "unused_modules"
 
     @property
     def _unused(self) -> KeyedTable:
-        return KeyedTable(self.folder, "unused", tuple(UNUSED.names), UNUSED)
+        keys = tuple(UNUSED.names)
+        return KeyedTable(self.folder, "unused", keys, UNUSED, self.by_hash("company"))
+
+    @property
+    def _companies(self) -> KeyedTable:
+        keys = tuple(COMPANIES.names)
+        return KeyedTable(self.folder, "companies", keys, COMPANIES, self.by_hash("company"))
 
     def catalog(self) -> DataFrame:
         """All names so far; ``is_new`` if the catalog that the job started from lacks the name."""
@@ -76,26 +81,30 @@ class UnusedModules(IncrementalJob):
 
     def update(self, batch: DataFrame, version: Version) -> None:
         fired = materialize(batch.select("company", "event_name").distinct())
-        old_names, old_companies = self.catalog(), self.folder.read_latest("companies", COMPANIES)
+        old_names = materialize(self.catalog())
         new_names = materialize(
             fired.select("event_name").distinct().join(old_names, "event_name", "left_anti")
         )
-        by_all = fired.unionByName(old_companies, allowMissingColumns=True).dropna(subset="company")
-        by_new = fired.join(old_companies, "company", "left_anti")
-        by_old = fired.join(old_companies, "company", "left_semi")
+        fired = fired.dropna(subset="company")
+        known = materialize(self._companies.read_matching(fired, ["company"]))
+        by_new, by_old = (fired.join(known, "company", how) for how in ("left_anti", "left_semi"))
+
+        def update_unused() -> None:
+            added = unused_events(by_new, old_names)
+            if not new_names.isEmpty():
+                by_all = fired.unionByName(self._companies.read(), allowMissingColumns=True)
+                added = added.union(unused_events(by_all, new_names))
+            self._unused.write(version, added, deletes=by_old.toDF(*UNUSED.names))
 
         all_names = old_names.union(new_names.withColumn("is_new", F.lit(True)))
-        of_new_companies, of_new_names, *_ = side_by_side(
+        side_by_side(
             self.spark,
             [
-                lambda: unused_events(by_new, old_names),
-                lambda: unused_events(by_all, new_names),
+                update_unused,
                 lambda: version.write("catalog", all_names),
-                lambda: version.write("companies", by_all.select("company").distinct()),
+                lambda: self._companies.write(version, by_new.select("company").distinct()),
             ],
         )
-        added = of_new_companies.union(of_new_names)
-        self._unused.write(version, added, deletes=by_old.toDF(*UNUSED.names))
 
     def result(self) -> DataFrame:
         names = self.catalog().withColumnRenamed("event_name", "non_click_event")

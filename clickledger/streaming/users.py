@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from clickledger.functions.times import seconds
 from clickledger.operators import sessions, weeks
 from clickledger.operators.skew import join_lookup
 from clickledger.session import side_by_side
-from clickledger.sources.keyed import KeyedTable
+from clickledger.sources.keyed import KeyedTable, by_week, week_of
 from clickledger.sources.schemas import COUNT_COLUMNS, DATE, INT, TEXT, TIME, schema_of
 from clickledger.sources.scratch import materialize
 from clickledger.sources.versions import Version
@@ -40,11 +42,18 @@ class UserWeekActivity(IncrementalJob):
 
     @property
     def _weeks(self) -> KeyedTable:
-        return KeyedTable(self.folder, "user_weeks", weeks.USER_WEEK, USER_WEEKS)
+        keys = weeks.USER_WEEK
+        return KeyedTable(self.folder, "user_weeks", keys, USER_WEEKS, self.by_hash("username"))
 
     @property
     def _days(self) -> KeyedTable:
-        return KeyedTable(self.folder, "user_days", ("company", "username", "day"), USER_DAYS)
+        keys = ("company", "username", "day")
+        return KeyedTable(self.folder, "user_days", keys, USER_DAYS, by_week("day"))
+
+    @property
+    def _spans(self) -> KeyedTable:
+        keys = ("company",)
+        return KeyedTable(self.folder, "spans", keys, COMPANY_SPANS, self.by_hash("company"))
 
     def update(self, batch: DataFrame, version: Version) -> None:
         arrived = materialize(weeks.user_days(batch, self.settings))
@@ -57,9 +66,10 @@ class UserWeekActivity(IncrementalJob):
         )
 
     def _update_weeks(self, arrived: DataFrame, version: Version) -> None:
-        old_spans = self.folder.read_latest("company_spans", COMPANY_SPANS)
+        old_spans = materialize(self._spans.read_matching(arrived, ["company"]))
         spans = weeks.company_spans(old_spans.union(arrived.select(COMPANY_SPANS.names)))
-        calendars = weeks.company_calendars(version.write("company_spans", spans))
+        self._spans.write(version, spans)
+        calendars = materialize(weeks.company_calendars(spans))
 
         moves = materialize(weeks.moved_days(weeks.company_calendars(old_spans), calendars))
         company_day = ["company", "day"]
@@ -85,21 +95,24 @@ class UserWeekActivity(IncrementalJob):
 class UserSessions(IncrementalJob):
     """Keeps the table of sessions current. A late event may extend a session or join two.
 
-    Only the stored sessions within reach of a user's new events are merged again.
+    Only the stored sessions within reach of a user's new events are merged again. They are stored
+    by the week of their end, so the weeks before the batch's oldest event are not read.
     """
 
     name = "user_sessions"
 
     @property
     def _sessions(self) -> KeyedTable:
-        return KeyedTable(self.folder, "sessions", ("username", "session_start"), SESSIONS)
+        keys = ("username", "session_end")
+        return KeyedTable(self.folder, "sessions", keys, SESSIONS, by_week("session_end"))
 
     def update(self, batch: DataFrame, version: Version) -> None:
         pieces = materialize(sessions.session_pieces(batch, self.settings))
         reach = pieces.groupBy("username").agg(*time_span("session_start", "session_end"))
         gap = seconds(self.settings.session_gap_seconds)
+        since = week_of(pieces.agg(F.min("session_start") - gap).first()[0] or datetime.max)
         touched = materialize(
-            self._sessions.read_matching(reach, ["username"])
+            self._sessions.read_matching(reach, ["username"], lambda week: week >= since)
             .join(reach, "username")
             .where(F.col("session_end") + gap >= F.col("first_time"))
             .where(F.col("session_start") - gap <= F.col("last_time"))

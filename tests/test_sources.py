@@ -125,7 +125,7 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, destinati
         expected = {key: value for key, value in expected.items() if key not in deletes} | upserts
     assert rows(table.read()) == [("b", 3), ("c", 4)]
     whole_copies = [version.number for version in table.folder.committed() if version.has("pairs")]
-    assert whole_copies == [4, 1]
+    assert whole_copies == [4] and len(table.read().inputFiles()) == 2
 
 
 def test_unwanted_keys_are_dropped_before_the_newest_rows_are_sought(spark, destination):
@@ -137,6 +137,33 @@ def test_unwanted_keys_are_dropped_before_the_newest_rows_are_sought(spark, dest
     assert plan_of(matching).index("Window") < plan_of(matching).index("LeftSemi")
 
 
+def test_a_change_neither_reads_nor_rewrites_other_parts(spark, destination):
+    table = KeyedTable(VersionedFolder(spark, destination), "pairs", ("key",), PAIRS, "key", 1)
+    table.upsert(frame(spark, [("a", 0), ("b", 0)], PAIRS), "step")
+    untouched = table.read(lambda part: part == "a").inputFiles()
+    for value in (1, 2):
+        change = frame(spark, [("b", value)], PAIRS)
+        assert all("part=b" in file for file in table.read_matching(change, ["key"]).inputFiles())
+        table.upsert(change, "step")
+    assert rows(table.read()) == [("a", 0), ("b", 2)] and len(table.read().inputFiles()) == 2
+    assert table.read(lambda part: part == "a").inputFiles() == untouched
+
+
+def test_a_crash_within_a_commit_leaves_the_version_before(spark, destination):
+    folder = VersionedFolder(spark, destination)
+    folder.begin("first").commit()
+    for pointer in ("000002_second", "0000", ""):
+        files.write_text(spark, f"{destination}/_LATEST", pointer)
+        assert folder.latest().run_id == "first"
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch.scratch_tables(spark) as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file) and files.exists(spark, scratch.shared_folder(spark))
+
+
 def test_scratch_data_goes_to_the_configured_checkpoint_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert scratch.output_folder(spark, None).startswith(configured)

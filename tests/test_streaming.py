@@ -3,15 +3,18 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from clickledger.plans.ingest_sql import INGEST_LANDING_LINES
-from clickledger.sources.versions import Version
+from clickledger.sources.versions import Version, VersionedFolder
 from clickledger.streaming import replay, replay_sql
 from clickledger.streaming.companies import CompanySizes, IdleCompanies
 from clickledger.streaming.ingest import DropRedeliveries, LandingIngest
+from clickledger.streaming.job import IncrementalJob
 from clickledger.streaming.modules import DailyEventCounts, UnusedModules
 from clickledger.streaming.users import UserSessions, UserWeekActivity
 from tests.awkward import awkward_tables
@@ -104,6 +107,25 @@ def test_a_late_event_withdraws_an_alert(spark, empty):
     assert rows(feed(job, 1, "2024-01-08")) == []
 
 
+@pytest.mark.parametrize("kind", [k for k in FINAL_TABLES if issubclass(k, IncrementalJob)])
+def test_a_batch_of_one_user_touches_one_part_of_each_table(spark, empty, monkeypatch, kind):
+    job, opened, parquet = kind(spark, empty), [], DataFrameReader.parquet
+    days = [f"2024-01-{day:02d}" for day in (1, 8, 15, 22)]
+    log = [click(f"u@c{n}.example", day) for n in range(9) for day in days]
+    job.apply(events_of(spark, log), 0)
+
+    def noting(reader, *paths):
+        opened.extend(paths)
+        return parquet(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    monkeypatch.setattr(VersionedFolder, "_attempts", lambda _: pytest.fail("versions were listed"))
+    job.apply(events_of(spark, [click("u@c1.example", "2024-01-23")]), 1)
+    written = map(str, Path(job.folder.latest().path).glob("*/part=*"))
+    parts = {tuple(path.split("/")[-2:]) for path in [*opened, *written] if "part=" in path}
+    assert parts and len(parts) == len({table for table, _ in parts})
+
+
 def test_a_batch_that_fails_before_its_commit_leaves_no_trace(spark, empty, monkeypatch):
     def crash(version):
         raise RuntimeError("cluster lost")
