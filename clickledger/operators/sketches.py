@@ -11,7 +11,7 @@ from clickledger.functions.measures import QUARTILES, counts_by_metric
 from clickledger.functions.times import monday_of, month_of
 from clickledger.operators.cleanse import per_user, with_company
 from clickledger.operators.sizing import attach_company_size, company_user_counts
-from clickledger.operators.skew import buckets_for, every_bucket, hash_bucket
+from clickledger.operators.skew import buckets_for, every_bucket, hash_bucket, join_lookup
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.scratch import materialize
 
@@ -38,6 +38,12 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per company and day, from the sketches of several loads."""
+    merged = F.sum("events").alias("events"), F.hll_union_agg("sketch").alias("sketch")
+    return sketches.groupBy("company", "day").agg(*merged)
+
+
 def users_per_period(sketches: DataFrame) -> DataFrame:
     """Users per week, month and overall, by company and, under a null company, for all.
 
@@ -110,22 +116,26 @@ def tier_quartiles(user_weeks: DataFrame, settings: Settings = DEFAULTS) -> Data
 def frequent_values(events: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The raw property values with an estimated share of ``min_share`` or more.
 
-    Each task keeps one sketch, so the long tail of free text is never shuffled. The sketches are
-    merged in two levels, so that no task receives them all.
+    Each task keeps one sketch of the values' hashes, so a sketch is small however long the values
+    are, and the long tail of free text is never shuffled. The sketches are merged in two levels,
+    so that no task receives them all. A second scan fetches the texts of the winners.
     """
     most = min(math.ceil(1 / min_share), TRACKED_VALUES)
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_VALUES}), {most})"
-    return (
-        events.where(F.col("properties_value").isNotNull())
-        .select("properties_value", (F.spark_partition_id() % MERGE_FAN_IN).alias("branch"))
+    values = events.where(F.col("properties_value").isNotNull()).select(
+        "properties_value", F.xxhash64("properties_value").alias("digest")
+    )
+    winners = (
+        values.withColumn("branch", F.spark_partition_id() % MERGE_FAN_IN)
         .groupBy("branch")
         .agg(
-            F.expr(f"approx_top_k_accumulate(properties_value, {TRACKED_VALUES})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(digest, {TRACKED_VALUES})").alias("sketch"),
             F.count("*").alias("values"),
         )
         # Grouping by a constant yields no row, rather than an empty sketch, if there is no value.
         .groupBy(F.lit("all"))
         .agg(F.expr(merged).alias("top"), F.sum("values").alias("all_values"))
-        .select(F.inline("top").alias("properties_value", "approx_total"), "all_values")
+        .select(F.inline("top").alias("digest", "approx_total"), "all_values")
         .where(F.col("approx_total") >= min_share * F.col("all_values"))
     )
+    return join_lookup(values, winners, ["digest"]).drop("digest").distinct()

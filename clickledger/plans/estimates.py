@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickledger.functions.times import time_literal
 from clickledger.operators import adoption, similarity, sketches, weeks
 from clickledger.plans.job import read_events
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
-from clickledger.sources.keyed import KeyedTable
-from clickledger.sources.scratch import output_folder
+from clickledger.sources.keyed import KeyedTable, by_week
+from clickledger.sources.scratch import materialize, output_folder
 from clickledger.sources.versions import VersionedFolder
 
 USER_SKETCHES = schemas.schema_of(
@@ -22,11 +26,29 @@ def approx_active_users(
 ) -> DataFrame:
     """Store a user sketch per company and day, and estimate weeks, months and all from these.
 
-    Days that ``source`` lacks keep their sketches, so it may hold just the newest whole days.
+    ``source`` holds either just the events since the last run, late ones included, or the whole
+    log. A checksum tells which, and recognises a load that has been merged in before.
     """
     folder = VersionedFolder(spark, f"{output_folder(spark, destination)}/user_sketches")
-    table = KeyedTable(folder, "sketches", ("company", "day"), USER_SKETCHES)
-    table.upsert(sketches.daily_user_sketches(read_events(spark, source, settings)), "adhoc")
+    table = KeyedTable(folder, "sketches", ("company", "day"), USER_SKETCHES, by_week("day"))
+    last = folder.latest()
+    loaded = last.read_note("loaded") if last else {"until": str(datetime.min), "checksum": 0}
+
+    events = read_events(spark, source, settings, "receivedat")
+    is_later = F.col("receivedat") > time_literal(datetime.fromisoformat(loaded["until"]))
+    digest = F.xxhash64("username", "event_time", "receivedat").cast("decimal(20)")
+    sums = events.agg(F.sum(digest), F.sum(F.when(is_later, digest)), F.max("receivedat")).first()
+    checksum, of_later = (int(total or 0) for total in sums[:2])
+    if checksum - of_later == loaded["checksum"]:
+        events, checksum = events.where(is_later), of_later
+
+    if checksum and not folder.has_run(str(checksum)):
+        arrived = materialize(sketches.daily_user_sketches(events))
+        until, total = max(loaded["until"], str(sums[2])), loaded["checksum"] + checksum
+        with folder.writing(str(checksum)) as version:
+            both = arrived.union(table.read_matching(arrived, table.keys))
+            table.write(version, sketches.merge_sketches(both))
+            version.write_note("loaded", {"until": until, "checksum": total})
     return sketches.users_per_period(table.read())
 
 
