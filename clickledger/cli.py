@@ -23,6 +23,7 @@ from clickledger.plans import (
     quality,
     recovery,
     trends,
+    upkeep,
     weekly,
 )
 from clickledger.plans.published import publish_tables
@@ -39,6 +40,7 @@ _QUERY_MODULES = (
     daily,
     weekly,
     recovery,
+    upkeep,
     ingest,
     quality,
     activity,

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import COUNTS, QUARTILES, quartile_score, summed_counts
 from clickledger.operators.cleanse import flag_cohort
-from clickledger.operators.frames import merge_metrics
 from clickledger.operators.sizing import drop_placeholder_users
 from clickledger.operators.skew import join_lookup
-from clickledger.operators.weeks import COMPANY_WEEK, PLACEHOLDER, USER_WEEK
+from clickledger.operators.weeks import COMPANY_WEEK, PLACEHOLDER, USER_WEEK, missing_weeks
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.scratch import materialize
 
@@ -77,6 +76,14 @@ def score_users(
     return rfm_summary(quartile_scores(user_weeks, keys), settings.engaged_score)
 
 
+def score_all_weeks(user_weeks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``score_users`` with a placeholder for each empty week. It is alone there, so it scores 1."""
+    user_weeks = materialize(user_weeks)
+    placeholders = missing_weeks(user_weeks).withColumns(dict.fromkeys(SCORES, F.lit(1)))
+    scored = quartile_scores(user_weeks).unionByName(placeholders)
+    return rfm_summary(scored, settings.engaged_score)
+
+
 def select_engaged_users(
     scored: DataFrame, threshold: int = DEFAULTS.engaged_score, keys: Sequence[str] = COMPANY_WEEK
 ) -> DataFrame:
@@ -87,19 +94,27 @@ def select_engaged_users(
 
 
 def engaged_totals(scored: DataFrame, threshold: int = DEFAULTS.engaged_score) -> DataFrame:
-    """Per company and week, the engaged users' three counts and their share of all events."""
-    scored = materialize(scored)
-    users = F.count_if(F.col("username") != PLACEHOLDER)
-    everyone = scored.groupBy(*COMPANY_WEEK).agg(
-        users.alias("active_users"), F.sum("all_events").alias("week_events")
-    )
-    engaged = (
-        select_engaged_users(scored, threshold)
-        .groupBy(*COMPANY_WEEK)
-        .agg(users.alias("engaged_users"), *summed_counts())
-    )
+    """Per company and week, the engaged users' three counts and their share of all events.
+
+    Users are summed by score first, so the bar is applied to at most ten rows per week.
+    """
+    week, score = Window.partitionBy(*COMPANY_WEEK), F.col("rfm_score")
+    bar = F.least(F.max(score).over(week), F.lit(threshold))
+
+    def of_engaged(name: str) -> Column:
+        return F.sum(F.when(F.col("engaged"), F.col(name)))
+
     return (
-        merge_metrics([everyone, engaged], COMPANY_WEEK)
+        scored.groupBy(*COMPANY_WEEK, score)
+        .agg(F.count_if(F.col("username") != PLACEHOLDER).alias("users"), *summed_counts())
+        .withColumn("engaged", score >= bar)
+        .groupBy(*COMPANY_WEEK)
+        .agg(
+            F.sum("users").alias("active_users"),
+            of_engaged("users").alias("engaged_users"),
+            *(of_engaged(name).alias(name) for name in COUNTS),
+            F.sum("all_events").alias("week_events"),
+        )
         .withColumn("event_share", F.try_divide("all_events", "week_events"))
         .drop("week_events")
     )

@@ -42,7 +42,8 @@ def classify_companies(current: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _stored_weeks(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stored_weeks(history: DataFrame, keys: Sequence[str] = BY_COMPANY) -> DataFrame:
+    """Each company's last week, as ``stored_week``."""
     return history.groupBy(*keys).agg(F.max("week").alias("stored_week"))
 
 
@@ -51,17 +52,19 @@ def _renumber(rows: DataFrame, first_week: int) -> DataFrame:
     return rows.withColumn("week", week).drop("stored_week")
 
 
-def continue_user_weeks(current: DataFrame, history: DataFrame, first_week: int) -> DataFrame:
-    """Number this run's user rows on from the company's last stored week, or ``first_week``."""
-    stored = _stored_weeks(history, BY_COMPANY)
-    return _renumber(join_lookup(current, stored, BY_COMPANY, "left"), first_week)
+def continue_user_weeks(current: DataFrame, companies: DataFrame, first_week: int) -> DataFrame:
+    """Number this run's user rows on from the company's ``stored_week``, or from ``first_week``.
+
+    The other columns of ``companies`` are attached by the same join.
+    """
+    return _renumber(join_lookup(current, companies, BY_COMPANY, "left"), first_week)
 
 
 def continue_company_weeks(
-    current: DataFrame, history: DataFrame, keys: Sequence[str] = BY_COMPANY
+    current: DataFrame, companies: DataFrame, keys: Sequence[str] = BY_COMPANY
 ) -> DataFrame:
-    """Number this run's company rows on from the last stored week; new companies start at 1."""
-    return _renumber(current.join(_stored_weeks(history, keys), list(keys), "left"), first_week=1)
+    """The same for this run's company rows. New companies start at 1."""
+    return _renumber(current.join(companies, list(keys), "left"), first_week=1)
 
 
 def carry_forward_inactive(

@@ -15,7 +15,8 @@ from clickledger.operators.cleanse import (
     fill_defaults,
     filter_cohort,
 )
-from clickledger.operators.frames import union_reports
+from clickledger.operators.frames import merge_metrics, union_reports
+from clickledger.operators.skew import as_lookup
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.scratch import materialize
 
@@ -45,6 +46,12 @@ def day_tables(day_events: DataFrame, settings: Settings = DEFAULTS) -> dict[str
     }
 
 
+def catalog_tables(used: DataFrame, stored_catalog: DataFrame) -> dict[str, DataFrame]:
+    """The two tables that every run replaces, from one row per company and module used."""
+    modules = materialize(catalog.update_event_catalog(used, stored_catalog).drop("is_new"))
+    return {"modules": modules, "non_click_event": catalog.unused_events(used, modules)}
+
+
 def daily_report(
     raw: DataFrame, stored_catalog: DataFrame, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:
@@ -56,11 +63,9 @@ def daily_report(
     events = cleanse_events(raw, settings)
     used = materialize(counts.company_event_counts(events).drop("total", "first_used"))
     day = periods.latest_day(events, periods.last_day(used, "last_used"))
-    modules = materialize(catalog.update_event_catalog(used, stored_catalog).drop("is_new"))
     return {
         **day_tables(materialize(day.select("report_date", *CLEAN_COLUMNS)), settings),
-        "modules": modules,
-        "non_click_event": catalog.unused_events(used, modules),
+        **catalog_tables(used, stored_catalog),
     }
 
 
@@ -71,21 +76,17 @@ def window_events(
     return cleanse_events(periods.trailing_window(raw, settings.window_days, end), settings)
 
 
-def current_sizes(
+def company_standing(
     activity: DataFrame, user_history: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Size and tier of every known company, by the users it has ever had."""
-    roster = sizing.update_user_roster(activity, user_history)
-    users = sizing.drop_placeholder_users(roster, settings.placeholder_match)
-    return sizing.company_user_counts(users, settings)
-
-
-def new_user_rows(
-    activity: DataFrame, sizes: DataFrame, user_history: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """What one run adds to the user history."""
-    sized = sizing.attach_company_size(activity, sizes)
-    return history.continue_user_weeks(sized, user_history, settings.first_user_week)
+    """Every known company's last ``stored_week``, and its size and tier by its users ever seen."""
+    users = F.count_if(sizing.is_real_user(settings.placeholder_match))
+    companies = (
+        sizing.update_user_roster(activity, user_history)
+        .groupBy("company")
+        .agg(F.nullifzero(users).alias("number_of_user"), F.max("stored_week").alias("stored_week"))
+    )
+    return sizing.with_tier(companies, settings)
 
 
 def weekly_company_report(
@@ -98,20 +99,22 @@ def weekly_company_report(
     """Both histories after one more run, as ``user_weeks`` and ``reports`` (all tier tables).
 
     Both take their week numbers from the user history. A company's new row goes to the table of
-    its current tier, its older rows stay where they are, and an idle company gets no row.
+    its current tier, its older rows stay where they are, and an idle company gets no row. With
+    ``restate_sizes``, user rows also tell whether they were ``restated``.
     """
     activity = materialize(weeks.window_activity(window_events(raw, settings, end), settings))
-    sizes = materialize(current_sizes(activity, user_history, settings))
+    companies = as_lookup(company_standing(activity, user_history, settings))
 
-    new_users = new_user_rows(activity, sizes, user_history, settings)
-    user_weeks = history.merge_history(user_history, new_users)
+    # New user rows lie in later weeks than all stored ones, so none can be a duplicate.
+    new_users = history.continue_user_weeks(activity, companies, settings.first_user_week)
+    user_weeks = user_history.unionByName(new_users)
     if settings.restate_sizes:
         active_sizes = sizing.distinct_company_sizes(new_users)
-        user_weeks = history.restate_company_size(user_weeks, active_sizes).drop("restated")
+        user_weeks = history.restate_company_size(user_weeks, active_sizes)
 
-    totals = weeks.company_week_totals(activity).join(sizes, "company")
-    new_totals = sizing.split_by_tier(history.continue_company_weeks(totals, user_history))
-    return {"user_weeks": user_weeks, "reports": history.merge_history(tier_history, new_totals)}
+    totals = history.continue_company_weeks(weeks.company_week_totals(activity), companies)
+    tier_weeks = history.merge_history(tier_history, sizing.split_by_tier(totals))
+    return {"user_weeks": user_weeks, "reports": tier_weeks}
 
 
 def weekly_engagement_report(
@@ -129,11 +132,12 @@ def weekly_engagement_report(
     champions = filter_cohort(window_events(raw, settings, end))
     activity = materialize(weeks.window_activity(champions, settings))
     scored = engagement.score_users(activity, settings)
-    engaged = engagement.select_engaged_users(scored, settings.engaged_score)
+    totals = engagement.engaged_totals(scored, settings.engaged_score).drop("active_users")
     sizes = sizing.override_company_size(sizing.active_user_counts(activity), settings)
 
-    totals = weeks.company_week_totals(engaged).join(sizes, "company")
+    totals = merge_metrics([totals, sizes], ["company"])
     routed = materialize(sizing.split_by_company(totals, routes).select(champion_history.columns))
-    active = history.continue_company_weeks(routed, champion_history, _BY_REPORT)
+    last_weeks = history.stored_weeks(champion_history, _BY_REPORT)
+    active = history.continue_company_weeks(routed, last_weeks, _BY_REPORT)
     idle = history.carry_forward_inactive(routed, champion_history, _BY_REPORT)
     return history.merge_history(champion_history, union_reports([active, idle]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import SIZES, size_tier, tier_report
@@ -19,16 +19,19 @@ ROSTER_KEYS = ("company", "username")
 
 
 def update_user_roster(current: DataFrame, history: DataFrame) -> DataFrame:
-    """Every pair of company and username that is active now or was stored before."""
-    return current.select(*ROSTER_KEYS).unionByName(history.select(*ROSTER_KEYS)).distinct()
+    """Every user of a company who is active now or was stored, with the last ``stored_week``."""
+    both = history.select(*ROSTER_KEYS, "week").unionByName(current.select(*ROSTER_KEYS), True)
+    return both.groupBy(*ROSTER_KEYS).agg(F.max("week").alias("stored_week"))
 
 
-def drop_placeholder_users(rows: DataFrame, match: str = "exact") -> DataFrame:
-    """Drop the rows that stand for empty weeks; with "contains", any name with a 0 as well."""
+def is_real_user(match: str = "exact") -> Column:
+    """False on the rows that stand for empty weeks; with "contains", for any name with a 0."""
     username = F.col("username")
-    if match == "contains":
-        return rows.where(~username.contains(PLACEHOLDER))
-    return rows.where(username != PLACEHOLDER)
+    return ~username.contains(PLACEHOLDER) if match == "contains" else username != PLACEHOLDER
+
+
+def drop_placeholder_users(rows: DataFrame, match: str = "exact") -> DataFrame:
+    return rows.where(is_real_user(match))
 
 
 def with_tier(companies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -32,11 +32,9 @@ def cohort_comparison(events: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def tier_periods(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each tier that a company has held as a dated period, with the events that fell into it."""
     events = with_company(events)
-    arrivals = (
-        per_user(events, [], [F.min("event_time").alias("valid_from")])
-        .groupBy("company", "valid_from")
-        .count()
-    )
+    first_seen = F.min("event_time").alias("valid_from")
+    users = materialize(per_user(events, [], [first_seen, F.count("*").alias("count")]))
+    arrivals = users.groupBy("company", "valid_from").count()
     in_order = Window.partitionBy("company").orderBy("valid_from")
     tier = F.col("group_size")
     # The top tier is reached within this many arrivals; Spark drops the rest before the shuffle.
@@ -53,7 +51,7 @@ def tier_periods(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     time, valid_to = F.col("event_time"), F.col("valid_to")
     return (
-        join_lookup(events.select("company", "event_time"), periods, ["company"])
+        join_lookup(events.select("company", "event_time"), periods, ["company"], counts=users)
         .where((time >= F.col("valid_from")) & (valid_to.isNull() | (time < valid_to)))
         .groupBy(periods.columns)
         .agg(F.count("*").alias("events"))

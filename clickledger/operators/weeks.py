@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import COUNTS, summed_counts, three_counts, time_span
 from clickledger.functions.times import WEEK, week_label, whole_periods
 from clickledger.operators.cleanse import per_user, with_company
-from clickledger.operators.frames import zero_fill_ints
 from clickledger.operators.skew import join_lookup
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.scratch import materialize
@@ -83,8 +82,9 @@ def moved_days(old_calendars: DataFrame, new_calendars: DataFrame) -> DataFrame:
 def assign_relative_week(events: DataFrame) -> DataFrame:
     """The events with a company, each with its ``week``, ``week_label`` and ``week_start``."""
     events = with_company(events)
-    calendars = company_calendars(per_user(events, [], time_span()))
-    return apply_calendars(events, calendars, "event_time").select(
+    users = materialize(per_user(events, [], [*time_span(), F.count("*").alias("count")]))
+    dated = join_lookup(events, company_calendars(users), ["company"], counts=users)
+    return dated.withColumn("week", week_of("event_time")).select(
         *events.columns,
         "week",
         week_label(F.col("week")).alias("week_label"),
@@ -100,16 +100,20 @@ def user_week_activity(events: DataFrame, settings: Settings = DEFAULTS) -> Data
     return weeks.groupBy(*USER_WEEK).agg(*summed_counts())
 
 
-def fill_missing_weeks(user_weeks: DataFrame) -> DataFrame:
-    """Add a placeholder row for each empty week between a company's first and last."""
-    user_weeks = materialize(user_weeks)
+def missing_weeks(user_weeks: DataFrame) -> DataFrame:
+    """A placeholder row of zeros for each empty week between a company's first and last."""
     all_weeks = F.sequence(F.min("week"), F.max("week"))
-    placeholders = (
+    return (
         user_weeks.groupBy("company")
         .agg(F.array_except(all_weeks, F.collect_set("week")).alias("empty"))
         .select("company", F.explode("empty").alias("week"), F.lit(PLACEHOLDER).alias("username"))
+        .withColumns({name: F.lit(0).cast("long") for name in COUNTS})
     )
-    return zero_fill_ints(user_weeks.unionByName(placeholders, allowMissingColumns=True), COUNTS)
+
+
+def fill_missing_weeks(user_weeks: DataFrame) -> DataFrame:
+    user_weeks = materialize(user_weeks)
+    return user_weeks.unionByName(missing_weeks(user_weeks), allowMissingColumns=True)
 
 
 def window_activity(window_events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

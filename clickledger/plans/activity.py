@@ -9,8 +9,9 @@ from clickledger.operators.frames import sort_events
 from clickledger.operators.reports import window_events
 from clickledger.plans.job import read_events
 from clickledger.settings import DEFAULTS, Settings
+from clickledger.sources.histories import Histories
 from clickledger.sources.scratch import materialize
-from clickledger.sources.tables import read_state, scan_events
+from clickledger.sources.tables import scan_events
 
 
 def cleanse_events(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,19 +47,21 @@ def user_week_activity(
     return weeks.fill_missing_weeks(weeks.user_week_activity(events, settings))
 
 
-def company_sizes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def company_sizes(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Size and tier of every company by its users ever seen, beside the older reports' count."""
     active = sizing.user_event_counts(window_events(scan_events(spark, source), settings))
-    roster = sizing.update_user_roster(active, read_state(spark, source, "user_week_history"))
+    roster = sizing.update_user_roster(active, Histories(spark, source, destination).users())
     return sizing.compare_size_rules(roster, settings)
 
 
 def company_run_status(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which companies are new, returning or idle this week, each with its last stored state."""
     active = sizing.user_event_counts(window_events(scan_events(spark, source), settings))
-    return history.classify_companies(active, read_state(spark, source, "user_week_history"))
+    return history.classify_companies(active, Histories(spark, source, destination).users())
 
 
 def champion_company_sizes(

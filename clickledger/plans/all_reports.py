@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.times import time_literal
+from clickledger.operators import landing
+from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.frames import union_reports
-from clickledger.plans.daily import DailyJob
+from clickledger.plans.daily import DailyJob, publish_days
 from clickledger.plans.job import ReportJob, Run
 from clickledger.plans.weekly import ChampionJob, CompanyJob
 from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
-from clickledger.sources.scratch import output_folder
-from clickledger.sources.versions import write_replace
+from clickledger.sources.scratch import materialize, output_folder
+from clickledger.sources.stored_log import StoredLog
+from clickledger.sources.tables import read_table, scan_events
+from clickledger.sources.versions import VersionedFolder, write_replace
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +42,7 @@ def all_reports_run(
 
     All inputs are checked before the first write. After a stop, calling this again skips the jobs
     that had finished. The manifest is stored last, so its presence means that all is complete.
+    After that the daily job always runs again, and a weekly job only for a newer window.
 
     Rows from ``until`` on are ignored. That pins a run while the log keeps growing, and keeps a
     device with a wrong clock from moving the window into the future.
@@ -46,13 +52,69 @@ def all_reports_run(
     run = Run(spark, source, output_folder(spark, destination), settings)
     if until:
         run = run.before(time_literal(until))
-    checked = [JOBS[name](run) for name in dict.fromkeys(jobs)]
+    manifest = VersionedFolder(spark, f"{run.destination}/manifest").latest()
+    attempt = f"{run.id}.{manifest.number if manifest else 0}"
+    kinds = JOBS | {DailyJob.name: partial(DailyJob, attempt=attempt)}
+    checked = [kinds[name](run) for name in dict.fromkeys(jobs)]
     open_jobs = [job for job in checked if not job.is_done()]
     logger.info("run %s has these jobs to do: %s", run.id, [job.name for job in open_jobs])
     side_by_side(spark, (job.execute for job in open_jobs))
     return write_replace(_manifest(checked), run.destination, "manifest", run.id)
 
 
+def landing_to_reports(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge the landed lines into the stored log, and bring all fourteen tables up to date.
+
+    The first run stores the log of ``source`` and publishes all its days. After that only the
+    days that gain a clean event are ``rewritten``, however old. They are noted before the merge
+    and struck off after the last write, so a run that stopped in between is finished by the next.
+    Returns rows, companies and events per table and report date.
+    """
+    destination = output_folder(spark, destination)
+    lines, log = read_table(spark, source, "landing_lines"), StoredLog(spark, destination)
+    log.seed(read_table(spark, source, "usage_log"))
+    folder = VersionedFolder(spark, f"{destination}/landing_to_reports")
+
+    def publish(*writes: Callable[[], None]) -> None:
+        side_by_side(spark, writes)
+        with folder.writing("published") as version:
+            version.write_note("open_days", [])
+
+    if folder.latest() is None:
+        publish(partial(publish_days, cleanse_events(log.read(), settings), destination, settings))
+
+    parsed = materialize(landing.parse_landing_lines(lines))
+    fresh = materialize(landing.new_messages(landing.accepted(parsed), log.read()))
+    gained = cleanse_events(fresh, settings).select(F.to_date("event_time")).distinct().collect()
+    days = {day for (day,) in gained}
+    days.update(map(date.fromisoformat, folder.latest().read_note("open_days")))
+    with folder.writing("landing") as version:
+        version.write("quarantine", landing.rejected(parsed))
+        version.write_note("open_days", sorted(map(str, days)))
+    log.append(fresh)
+
+    run = Run(spark, source, destination, settings, scan_events(spark, destination))
+    daily, *weekly = jobs = [kind(run) for kind in JOBS.values()]
+    publish(
+        partial(publish_days, cleanse_events(log.read_days(days), settings), destination, settings),
+        daily.replace_catalog_tables,
+        *(job.execute for job in weekly),
+    )
+    stored = reduce(lambda a, b: a.unionByName(b, True), (job.stored_rows() for job in jobs))
+    rewritten = F.col("report_date").isNull() | F.col("report_date").isin(list(days))
+    return (
+        stored.groupBy("table_name", "report_date")
+        .agg(F.count("*").alias("row_count"), *_contents())
+        .withColumn("rewritten", rewritten)
+    )
+
+
+def _contents() -> list[Column]:
+    return [F.count_distinct("company").alias("companies"), F.sum("events").alias("events")]
+
+
 def _manifest(jobs: Sequence[ReportJob]) -> DataFrame:
     parts = []
     for job in jobs:
@@ -72,9 +134,5 @@ def _manifest(jobs: Sequence[ReportJob]) -> DataFrame:
     return (
         union_reports(parts)
         .groupBy("job", "table_name")
-        .agg(
-            F.sum("n").alias("row_count"),
-            F.count_distinct("company").alias("companies"),
-            F.sum("events").alias("events"),
-        )
+        .agg(F.sum("n").alias("row_count"), *_contents())
     )

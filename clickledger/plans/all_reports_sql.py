@@ -1,6 +1,8 @@
 """The manifest of a full run as DuckDB SQL."""
 
+from clickledger.plans.common_sql import CATALOG, P_VALUE
 from clickledger.plans.daily_sql import DAILY_TABLES
+from clickledger.plans.ingest_sql import MERGE_LANDING_INTO_LOG
 from clickledger.plans.weekly_sql import WEEKLY_TABLES
 
 ALL_REPORTS_RUN = f"""
@@ -19,3 +21,22 @@ SELECT job, table_name, count(present) AS row_count, count(DISTINCT company) AS
        CASE WHEN table_name NOT IN ('modules', 'non_click_event')
             THEN coalesce(sum(events), 0) END::BIGINT AS events
 FROM expected FULL JOIN written USING (job, table_name) GROUP BY job, table_name"""
+
+LANDING_TO_REPORTS = f"""
+WITH merged AS ({MERGE_LANDING_INTO_LOG})
+FROM (
+    WITH usage_log AS (FROM merged), {WEEKLY_TABLES}, {CATALOG},
+    written AS (
+        SELECT 'daily' AS table_name, day, company, 1 AS events FROM clean
+        UNION ALL
+        SELECT 'top_event', day, company, count(*) FROM attributed GROUP BY day, company, event_name
+        UNION ALL
+        SELECT 'p_values', day, company, count(*) FROM attributed GROUP BY day, company, {P_VALUE}
+        UNION ALL SELECT 'modules', NULL, NULL, NULL FROM catalog
+        UNION ALL SELECT 'non_click_event', NULL, company, NULL FROM unused
+        UNION ALL SELECT table_name, NULL, company, all_events FROM company_rows
+        UNION ALL SELECT report, NULL, company, all_events FROM champion_tables)
+    SELECT table_name, day AS report_date, count(*) AS row_count,
+           count(DISTINCT company) AS companies, sum(events)::BIGINT AS events,
+           day IS NULL OR day IN (SELECT day FROM clean WHERE origin = 'landing') AS rewritten
+    FROM written GROUP BY table_name, day)"""

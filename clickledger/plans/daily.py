@@ -42,6 +42,16 @@ def _append(rows: DataFrame, destination: str, table: str) -> None:
     write_append(rows.select(APPENDED[table].names), f"{destination}/{table}", "report_date")
 
 
+def publish_days(events: DataFrame, destination: str, settings: Settings) -> None:
+    """Write the three appended tables anew for every day that has one of the clean events."""
+
+    def write(table: str, rows: DataFrame) -> None:
+        write_days(rows.select(APPENDED[table].names), f"{destination}/{table}", "report_date")
+
+    tables = reports.day_tables(periods.with_report_date(events), settings)
+    side_by_side(events.sparkSession, (partial(write, *table) for table in tables.items()))
+
+
 def _read_latest_day(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
     raw = scan_events(spark, source)
     day = periods.last_clean_day(raw, settings)
@@ -60,24 +70,29 @@ class DailyJob(ReportJob):
     """Appends the latest day to three tables and replaces the catalog and the unused modules.
 
     Every write can be repeated, so a restart simply does them all again. A rerun also picks up
-    events of the latest day that have arrived in the meantime.
+    events of the latest day that have arrived in the meantime. The newest time in the log
+    cannot tell whether there are any, so a run is known by its ``attempt`` and not by that.
     """
 
     name = "daily_report"
 
-    def __init__(self, run: Run) -> None:
+    def __init__(self, run: Run, attempt: str = "adhoc") -> None:
         super().__init__(run)
+        self._attempt = attempt
         self._catalog = _stored_catalog(run.spark, run.source, run.destination)
 
+    def is_done(self) -> bool:
+        return self._folder.has_run(self._attempt)
+
     def steps(self) -> Iterator[str]:
-        run, version = self.run, self._folder.begin(self.run.id)
+        run, version = self.run, self._folder.begin(self._attempt)
         tables = reports.daily_report(run.log, self._catalog, run.settings)
 
         def write(table: str) -> None:
             if table in APPENDED:
                 _append(tables[table], run.destination, table)
             else:
-                write_replace(tables[table], run.destination, table, run.id)
+                write_replace(tables[table], run.destination, table, self._attempt)
 
         # The detail comes first, so that no stored count ever lacks the rows behind it.
         detail, *derived = self.table_names()
@@ -87,6 +102,13 @@ class DailyJob(ReportJob):
         yield ", ".join(derived)
         version.commit()
 
+    def replace_catalog_tables(self) -> None:
+        """Write only the two tables that do not belong to a day."""
+        events = cleanse.cleanse_events(self.run.log, self.run.settings)
+        used = materialize(events.select("company", "event_name").distinct())
+        for table, rows in reports.catalog_tables(used, self._catalog).items():
+            write_replace(rows, self.run.destination, table, self._attempt)
+
     def table_names(self) -> list[str]:
         return [*APPENDED, *REPLACED]
 
@@ -179,13 +201,7 @@ def daily_report_backfill(
 ) -> DataFrame:
     """Rebuild the three appended tables for every day of the log; return the two count tables."""
     destination = output_folder(spark, destination)
-    days = periods.with_report_date(read_events(spark, source, settings))
-
-    def write(table: str, rows: DataFrame) -> None:
-        write_days(rows.select(APPENDED[table].names), f"{destination}/{table}", "report_date")
-
-    tables = reports.day_tables(days, settings)
-    side_by_side(spark, (partial(write, *table) for table in tables.items()))
+    publish_days(read_events(spark, source, settings), destination, settings)
     return stack_tables(
         {
             table: read_daily_table(spark, destination, table).select(

@@ -13,10 +13,13 @@ from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.tables import scan_events
 
 
+def _user_weeks(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    return weeks.user_week_activity(read_events(spark, source, settings), settings)
+
+
 def _scored_users(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
     """Scores without placeholders, which are alone in their weeks and so change nobody's score."""
-    user_weeks = weeks.user_week_activity(read_events(spark, source, settings), settings)
-    return engagement.score_users(user_weeks, settings)
+    return engagement.score_users(_user_weeks(spark, source, settings), settings)
 
 
 def champion_engaged_users(
@@ -39,15 +42,14 @@ def company_week_quartiles(
 
 def engagement_scores(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every user's week scored against their colleagues, for all companies and the whole log."""
-    scored = engagement.score_users(user_week_activity(spark, source, settings), settings)
-    return scored.drop(*COUNTS)
+    return engagement.score_all_weeks(_user_weeks(spark, source, settings), settings).drop(*COUNTS)
 
 
 def engaged_week_totals(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The champion metric for every company and week, and how much the engaged users carry."""
-    scored = engagement.score_users(user_week_activity(spark, source, settings), settings)
+    scored = engagement.score_all_weeks(_user_weeks(spark, source, settings), settings)
     return engagement.engaged_totals(scored, settings.engaged_score)
 
 

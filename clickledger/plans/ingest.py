@@ -10,10 +10,10 @@ from clickledger.operators import landing
 from clickledger.sources import schemas
 from clickledger.sources.partitions import read_partitions, write_days
 from clickledger.sources.scratch import materialize, output_folder
+from clickledger.sources.stored_log import StoredLog
 from clickledger.sources.tables import DAY_PARTITION, read_table
 from clickledger.sources.versions import VersionedFolder
 
-MERGED_LOG = schemas.extended(schemas.USAGE_LOG, origin=schemas.TEXT)
 LOG_BY_DAY = schemas.extended(schemas.USAGE_LOG, **{DAY_PARTITION: schemas.DATE})
 
 
@@ -34,21 +34,15 @@ def merge_landing_into_log(
 ) -> DataFrame:
     """Add the landed messages that the stored log lacks, and return the log with each ``origin``.
 
-    The first run stores the log of ``source``. A merge only ever adds a version with the new
-    rows: it rewrites nothing, and if it fails the log is as it was.
+    The first run stores the log of ``source`` by day, so the destination can be the source of any
+    job. A merge only adds files. If it fails, the stored rows stay and the next adds the rest.
     """
-    log = read_table(spark, source, "usage_log")
     lines = read_table(spark, source, "landing_lines")
-    folder = VersionedFolder(spark, f"{output_folder(spark, destination)}/merged_log")
-    if folder.latest() is None:
-        with folder.writing("log") as version:
-            version.write("rows", log.withColumn("origin", F.lit("log")))
-
+    log = StoredLog(spark, output_folder(spark, destination))
+    log.seed(read_table(spark, source, "usage_log"))
     landed = landing.accepted(landing.parse_landing_lines(lines))
-    fresh = landing.new_messages(landed, folder.read_all("rows", MERGED_LOG))
-    with folder.writing("landing") as version:
-        version.write("rows", fresh.withColumn("origin", F.lit("landing")))
-    return folder.read_all("rows", MERGED_LOG)
+    log.append(materialize(landing.new_messages(landed, log.read())))
+    return log.read()
 
 
 def partition_log_by_day(

@@ -16,6 +16,7 @@ from clickledger.operators import periods
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.frames import union_reports
 from clickledger.settings import DEFAULTS, Settings
+from clickledger.sources.histories import Histories
 from clickledger.sources.tables import scan_events
 from clickledger.sources.versions import VersionedFolder, run_id_at
 
@@ -44,6 +45,7 @@ class Run:
         self.source = source
         self.destination = destination
         self.settings = settings
+        self.histories = Histories(spark, source, destination)
         self.log = scan_events(spark, source) if log is None else log
 
     @cached_property

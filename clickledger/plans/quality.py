@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.operators import audits, cleanse, history_checks, identity
+from clickledger.operators import attribution, audits, cleanse, history_checks, identity
 from clickledger.operators.periods import newest_time
 from clickledger.plans.job import read_events
 from clickledger.settings import DEFAULTS, Settings
+from clickledger.sources.histories import Histories
 from clickledger.sources.scratch import output_folder
 from clickledger.sources.tables import read_state, read_table, scan_events
-from clickledger.sources.versions import VersionedFolder, write_replace
+from clickledger.sources.versions import write_replace
 
 
 def cleansing_audit(
@@ -80,33 +81,26 @@ def identity_stitching(
     return identity.stitch_identities(read_events(spark, source, settings, "anonymousid"))
 
 
+def anonymous_event_attribution(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Credit each event without a user to the account that next appears on the same browser."""
+    raw = scan_events(spark, source, "messageid", "anonymousid")
+    return attribution.attribute_anonymous_events(raw, settings)
+
+
 def history_validation(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check the three histories before a weekly run builds on them, and store the findings."""
-    findings = history_checks.history_findings(
-        read_state(spark, source, "user_week_history"),
-        read_state(spark, source, "tier_week_history"),
-        read_state(spark, source, "champion_week_history"),
-        settings,
-    )
+    stored = Histories(spark, source, destination).by_name()
+    findings = history_checks.history_findings(*stored.values(), settings)
     return write_replace(findings, output_folder(spark, destination), "history_findings")
 
 
-def history_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """The company weeks in which the stored tier tables disagree with the stored user table."""
-    return history_checks.disagreements(
-        read_state(spark, source, "user_week_history"),
-        read_state(spark, source, "tier_week_history"),
-    )
-
-
-def history_rerun_repair(
+def history_reconciliation(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Write the user history without the weeks that a rerun stored again, and quarantine those."""
-    marked = history_checks.mark_rerun_copies(read_state(spark, source, "user_week_history"))
-    folder = VersionedFolder(spark, f"{output_folder(spark, destination)}/repaired_history")
-    with folder.writing("adhoc") as version:
-        version.write("quarantine", marked.where("is_copy").drop("is_copy", "week"))
-        return version.write("user_weeks", marked.where(~F.col("is_copy")).drop("is_copy"))
+    """The company weeks in which the stored tier tables disagree with the stored user table."""
+    stored = Histories(spark, source, destination)
+    return history_checks.disagreements(stored.users(), stored.tiers())

@@ -4,7 +4,6 @@ from clickledger.plans.common_sql import (
     CATALOG,
     CLEAN,
     COMPANY,
-    COUNT_NAMES,
     EXCLUDED,
     RUNS,
     SUMMED_COUNTS,
@@ -51,18 +50,29 @@ FROM run_events GROUP BY company"""
 
 ARRIVAL_DELAY_PROFILE = f"""
 WITH {CLEAN},
-delays AS (SELECT day, greatest(receivedat::DATE - day, 0)::INT AS days_late FROM clean),
-ranked AS (SELECT *, cume_dist() OVER (PARTITION BY day ORDER BY days_late) AS share FROM delays)
-SELECT day AS report_date, days_late, count(*) AS events, share AS complete_share
-FROM ranked GROUP BY ALL"""
+delays AS (SELECT day, greatest(receivedat::DATE - day, 0)::INT AS delay FROM clean),
+days AS (
+    SELECT DISTINCT day,
+           greatest((SELECT max(receivedat)::DATE FROM clean) - day, 0)::INT AS days_observed
+    FROM clean),
+waits AS (
+    SELECT day, unnest(generate_series(0, least(days_observed, 14)))::INT AS days_late FROM days
+    UNION SELECT day, delay FROM delays)
+SELECT day AS report_date, days_late, count(*) FILTER (delay = days_late) AS events, days_observed,
+       CASE WHEN days_observed >= 14 THEN avg((delay <= days_late)::INT) END AS complete_share
+FROM waits JOIN days USING (day) JOIN delays USING (day) GROUP BY day, days_late, days_observed"""
 
-EXCLUSION_SIDE_EFFECTS = f"""
-WITH {CLEAN}, {_OUTCOMES},
-customers AS (SELECT company, count(*) AS kept_events FROM attributed GROUP BY company)
+EXCLUSION_SIDE_EFFECTS = rf"""
+WITH {_OUTCOMES},
+companies AS (
+    SELECT company, count(*) AS total, count(*) FILTER (outcome = 'kept') AS kept_events
+    FROM outcomes WHERE originaltimestamp IS NOT NULL GROUP BY company)
 SELECT company, rule AS matched_rule, count(DISTINCT userid) AS excluded_users,
-       count(*) AS excluded_events, kept_events, count(*) / (count(*) + kept_events) AS lost_share
-FROM outcomes JOIN customers USING (company)
-WHERE outcome = 'excluded_pattern' GROUP BY company, rule, kept_events"""
+       count(*) AS excluded_events, kept_events, count(*) / total AS lost_share
+FROM outcomes JOIN companies USING (company)
+WHERE outcome = 'excluded_pattern' AND NOT list_bool_or(list_transform({EXCLUDED}, lambda p:
+    regexp_matches(userid, CASE WHEN contains(p, '@') THEN p ELSE '(^|\PL)' || p || '(\PL|$)' END)))
+GROUP BY company, rule, kept_events, total"""
 
 CHAMPION_ROUTE_GAPS = f"""
 WITH {CLEAN},
@@ -136,16 +146,19 @@ SELECT company, week,
 FROM u FULL JOIN t USING (company, week)
 WHERE status <> 'differs' OR signin_gap <> 0 OR submitted_gap <> 0 OR events_gap <> 0"""
 
-HISTORY_RERUN_REPAIR = f"""
-WITH weeks AS (
-    SELECT company, week, list_sort(list(DISTINCT (username, {COUNT_NAMES}))) AS members,
-           bool_or(username <> '0') AS has_user
-    FROM user_week_history GROUP BY company, week),
-copies AS (
-    SELECT w.company, w.week FROM weeks w
-    JOIN weeks p ON p.company = w.company AND p.week = w.week - 1
-    WHERE w.members = p.members AND w.has_user)
-SELECT company, username, {COUNT_NAMES}, number_of_user, group_size, h.week AS old_week,
-       (h.week - (SELECT count(*) FROM copies c
-                  WHERE c.company = h.company AND c.week < h.week))::INT AS week
-FROM user_week_history h ANTI JOIN copies USING (company, week)"""
+ANONYMOUS_EVENT_ATTRIBUTION = f"""
+WITH sightings AS (
+    SELECT anonymousid AS browser, originaltimestamp AS seen, min(userid) AS userid FROM usage_log
+    WHERE userid IS NOT NULL AND originaltimestamp IS NOT NULL GROUP BY ALL),
+judged AS (
+    SELECT messageid, originaltimestamp AS event_time, event, s.userid,
+           CASE WHEN coalesce(anonymousid, '') = '' THEN 'no_browser'
+                WHEN seen IS NULL OR seen > event_time + INTERVAL 30 MINUTE THEN 'no_owner'
+                WHEN s.userid = 'a' OR regexp_matches(s.userid, array_to_string({EXCLUDED}, '|'))
+                THEN 'excluded' ELSE 'credited' END AS outcome
+    FROM (FROM usage_log WHERE userid IS NULL AND originaltimestamp IS NOT NULL)
+    ASOF LEFT JOIN sightings s ON anonymousid = browser AND originaltimestamp <= seen)
+SELECT messageid, event_time, coalesce(event, 'Loading_page') AS event_name, outcome,
+       CASE WHEN outcome = 'credited' THEN userid END AS username,
+       CASE WHEN outcome = 'credited' THEN {COMPANY} END AS company
+FROM judged"""

@@ -15,7 +15,7 @@ from clickledger.functions.measures import COUNTS, SIZES
 from clickledger.functions.times import WEEK, seconds, time_literal
 from clickledger.operators import periods, replay, sizing, weeks
 from clickledger.operators.cleanse import cleanse_events, filter_cohort
-from clickledger.operators.frames import sort_report, union_reports
+from clickledger.operators.frames import union_reports
 from clickledger.plans.daily import DailyJob
 from clickledger.plans.job import Run
 from clickledger.plans.weekly import (
@@ -24,7 +24,8 @@ from clickledger.plans.weekly import (
     CompanyJob,
     WeeklyJob,
     summarize_weeks,
-    tier_reports,
+    write_tier_weeks,
+    write_user_weeks,
 )
 from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
@@ -36,9 +37,9 @@ from clickledger.sources.tables import read_table
 
 def _store_company_tables(run: Run, user_weeks: DataFrame, tier_weeks: DataFrame) -> DataFrame:
     with CompanyJob.folder(run.spark, run.destination).writing(run.id) as version:
-        version.write("user_weeks", sort_report(user_weeks.select(schemas.USER_WEEKS.names)))
+        write_user_weeks(version, user_weeks)
         tier_weeks = tier_weeks.select(schemas.TIER_WEEKS.names).distinct()
-        return write_reports(version, tier_weeks, tier_reports(run.settings))
+        return write_tier_weeks(version, tier_weeks, run.settings)
 
 
 def weekly_first_run_backfill(

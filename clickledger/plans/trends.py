@@ -8,7 +8,7 @@ from clickledger.operators import retention, trends
 from clickledger.plans.activity import user_week_activity
 from clickledger.plans.job import read_events
 from clickledger.settings import DEFAULTS, Settings
-from clickledger.sources.tables import read_state
+from clickledger.sources.histories import Histories
 
 
 def champion_cohort_comparison(
@@ -25,9 +25,11 @@ def company_tier_periods(
     return trends.tier_periods(read_events(spark, source, settings), settings)
 
 
-def company_week_trends(spark: SparkSession, source: str) -> DataFrame:
+def company_week_trends(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
     """The four tier tables as one series per company, with its change from week to week."""
-    return trends.week_trends(read_state(spark, source, "tier_week_history"))
+    return trends.week_trends(Histories(spark, source, destination).tiers())
 
 
 def usage_rollup(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.measures import COUNTS, summed_counts
-from clickledger.operators import history, reports, sizing, weeks
+from clickledger.operators import history, reports, sizing
 from clickledger.operators.frames import sort_report, union_reports
 from clickledger.plans.job import ReportJob, Run
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
+from clickledger.sources.histories import CHAMPION_FOLDER, COMPANY_FOLDER
 from clickledger.sources.keyed import KeyedTable
-from clickledger.sources.report_tables import read_reports, write_reports
+from clickledger.sources.report_tables import write_reports
 from clickledger.sources.scratch import materialize, output_folder
-from clickledger.sources.tables import read_state, read_table, scan_events
-from clickledger.sources.versions import Version, VersionedFolder, write_replace
+from clickledger.sources.tables import read_state, read_table
+from clickledger.sources.versions import Version, VersionedFolder
 
 CHAMPION_REPORTS = ("metric_g1", "metric_g2", "metric_g3", "metric_g4")
 
@@ -38,6 +40,14 @@ def tier_reports(settings: Settings) -> list[str]:
     return [f"g{tier}" for tier in range(1, len(settings.tier_bounds) + 2)]
 
 
+def write_user_weeks(version: Version, rows: DataFrame) -> DataFrame:
+    return version.write("user_weeks", sort_report(rows.select(schemas.USER_WEEKS.names)))
+
+
+def write_tier_weeks(version: Version, rows: DataFrame, settings: Settings) -> DataFrame:
+    return write_reports(version, rows.select(schemas.TIER_WEEKS.names), tier_reports(settings))
+
+
 def _is_pending(folder: VersionedFolder, run: Run) -> bool:
     """Whether a run still has to be added to a history. Windows must come in time order."""
     if folder.has_run(run.id):
@@ -56,12 +66,9 @@ class WeeklyJob(ReportJob):
     first run; later runs continue from the destination.
     """
 
-    seed_tables: tuple[str, ...]
-
     def __init__(self, run: Run) -> None:
         super().__init__(run)
-        needed = () if self._folder.latest() else self.seed_tables
-        self._seeds = [read_state(run.spark, run.source, table) for table in needed]
+        self._stored()
 
     @abstractmethod
     def _write_tables(self, version: Version) -> Iterator[str]:
@@ -69,7 +76,7 @@ class WeeklyJob(ReportJob):
 
     @abstractmethod
     def _stored(self) -> list[DataFrame]:
-        """The histories as the last finished run left them."""
+        """The histories as the last finished run left them. Opening them checks their columns."""
 
     def steps(self) -> Iterator[str]:
         if _is_pending(self._folder, self.run):
@@ -89,21 +96,17 @@ class WeeklyJob(ReportJob):
 class CompanyJob(WeeklyJob):
     """Adds a week to ``user_weeks`` and to the tier tables."""
 
-    name = "weekly_company_report"
-    seed_tables = ("user_week_history", "tier_week_history")
+    name = COMPANY_FOLDER
 
     def _stored(self) -> list[DataFrame]:
-        last = self._folder.latest()
-        if last is None:
-            return self._seeds
-        return [last.read("user_weeks", schemas.USER_WEEKS), read_reports(last, schemas.TIER_WEEKS)]
+        return [self.run.histories.users(), self.run.histories.tiers()]
 
     def _write_tables(self, version: Version) -> Iterator[str]:
         run = self.run
         tables = reports.weekly_company_report(run.log, *self._stored(), run.settings, run.end)
-        version.write("user_weeks", sort_report(tables["user_weeks"]))
+        write_user_weeks(version, tables["user_weeks"])
         yield "user_weeks"
-        write_reports(version, tables["reports"], tier_reports(run.settings))
+        write_tier_weeks(version, tables["reports"], run.settings)
         yield "reports"
 
     def table_names(self) -> list[str]:
@@ -113,16 +116,14 @@ class CompanyJob(WeeklyJob):
 class ChampionJob(WeeklyJob):
     """Adds a week to the champion tables."""
 
-    name = "weekly_champion_report"
-    seed_tables = ("champion_week_history",)
+    name = CHAMPION_FOLDER
 
     def __init__(self, run: Run) -> None:
         super().__init__(run)
         self._routes = read_table(run.spark, run.source, "champion_routes")
 
     def _stored(self) -> list[DataFrame]:
-        last = self._folder.latest()
-        return [read_reports(last, schemas.CHAMPION_WEEKS)] if last else self._seeds
+        return [self.run.histories.champions()]
 
     def _write_tables(self, version: Version) -> Iterator[str]:
         run = self.run
@@ -156,51 +157,50 @@ def weekly_champion_report(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the weekly champion job, and return the rows of its four tables."""
-    destination = output_folder(spark, destination)
-    ChampionJob(Run(spark, source, destination, settings)).execute()
-    return read_reports(ChampionJob.folder(spark, destination).latest(), schemas.CHAMPION_WEEKS)
-
-
-def _stored_and_new_user_rows(
-    spark: SparkSession, source: str, settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    stored = read_state(spark, source, "user_week_history")
-    events = reports.window_events(scan_events(spark, source), settings)
-    activity = materialize(weeks.window_activity(events, settings))
-    sizes = reports.current_sizes(activity, stored, settings)
-    return stored, reports.new_user_rows(activity, sizes, stored, settings)
+    run = Run(spark, source, output_folder(spark, destination), settings)
+    ChampionJob(run).execute()
+    return run.histories.champions()
 
 
 def weekly_user_history(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the user history of ``source`` with this week's activity per user added."""
-    merged = history.merge_history(*_stored_and_new_user_rows(spark, source, settings))
-    return write_replace(sort_report(merged), output_folder(spark, destination), "user_weeks")
+    """Add this week to the stored histories unless it is there, and return the user history.
+
+    The tier tables take their week numbers from it, so the two only ever advance together.
+    """
+    run = Run(spark, source, output_folder(spark, destination), settings)
+    CompanyJob(run).execute()
+    return run.histories.users()
 
 
 def weekly_tier_reports(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the tier tables of ``source`` with each active company's weekly totals added."""
-    tables = reports.weekly_company_report(
-        scan_events(spark, source),
-        read_state(spark, source, "user_week_history"),
-        read_state(spark, source, "tier_week_history"),
-        settings,
-    )
-    folder = VersionedFolder(spark, f"{output_folder(spark, destination)}/tier_reports")
-    with folder.writing("adhoc") as version:
-        return write_reports(version, tables["reports"], tier_reports(settings))
+    """Add this week to the stored histories unless it is there, and return the tier tables."""
+    run = Run(spark, source, output_folder(spark, destination), settings)
+    CompanyJob(run).execute()
+    return run.histories.tiers()
 
 
 def restate_history_sizes(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The user history after this week, with each active company's current size on all its rows."""
-    stored, new = _stored_and_new_user_rows(spark, source, settings)
-    merged = history.merge_history(stored, new)
-    return history.restate_company_size(merged, sizing.distinct_company_sizes(new))
+    """The user history after this week, with each active company's current size on all its rows.
+
+    Nothing is written. If ``destination`` holds this week already, it is not added again.
+    """
+    run = Run(spark, source, output_folder(spark, destination), settings)
+    users, no_tiers = run.histories.users(), schemas.empty_table(spark, schemas.TIER_WEEKS)
+    if not CompanyJob.folder(spark, run.destination).has_run(run.id):
+        restating = replace(settings, restate_sizes=True)
+        tables = reports.weekly_company_report(run.log, users, no_tiers, restating, run.end)
+        return tables["user_weeks"]
+    events = reports.window_events(run.log, settings, run.end)
+    active = materialize(sizing.user_event_counts(events))
+    sizes = reports.company_standing(active, users, settings)
+    companies = active.select("company").distinct()
+    return history.restate_company_size(users, sizes.join(companies, "company"))
 
 
 def user_roster_upsert(

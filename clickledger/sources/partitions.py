@@ -16,7 +16,7 @@ from clickledger.sources.schemas import empty_table
 
 logger = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_append(df: DataFrame, path: str, *partition_columns: str) -> None:
@@ -53,7 +53,7 @@ def read_days(
     spark: SparkSession, path: str, schema: StructType, days: Iterable[date | None]
 ) -> DataFrame:
     """Some days of a table stored by day. Unlike a filter, this does not list the other days."""
-    wanted = {str(day) if day else _NULL_PARTITION for day in days}
+    wanted = {str(day) if day else NULL_PARTITION for day in days}
     names = [name for name in files.list_names(spark, path) if name.partition("=")[2] in wanted]
     if not names:
         return empty_table(spark, schema)

@@ -13,6 +13,16 @@ from pyspark.sql.types import StructType
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.sources import schemas
 
+SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 def at(text):
     return datetime.fromisoformat(text) if isinstance(text, str) else text
@@ -64,14 +74,15 @@ def rows(df, *columns):
 
 
 def run_sql(source, statement):
-    """The column names and rows of a DuckDB statement over the tables of a source folder."""
+    """The columns, with Spark's names of their types, and the rows of a DuckDB statement."""
     with duckdb.connect() as connection:
         for table in schemas.INPUTS:
             path = Path(source) / f"{table}.parquet"
             if path.exists():
                 connection.read_parquet(str(path)).create_view(table)
-        cursor = connection.execute(statement)
-        return [column[0] for column in cursor.description], cursor.fetchall()
+        described = connection.execute(statement).description
+        columns = [(name, SPARK_TYPES.get(str(kind), kind)) for name, kind, *_ in described]
+        return columns, connection.fetchall()
 
 
 def sql_rows(source, statement):

@@ -26,6 +26,8 @@ from clickledger.plans import (
     recovery_sql,
     trends,
     trends_sql,
+    upkeep,
+    upkeep_sql,
     weekly,
     weekly_sql,
 )
@@ -60,7 +62,7 @@ STATEMENTS = {
     quality.window_coverage_gaps: quality_sql.WINDOW_COVERAGE_GAPS,
     quality.history_validation: quality_sql.HISTORY_VALIDATION,
     quality.history_reconciliation: quality_sql.HISTORY_RECONCILIATION,
-    quality.history_rerun_repair: quality_sql.HISTORY_RERUN_REPAIR,
+    upkeep.history_rerun_repair: upkeep_sql.HISTORY_RERUN_REPAIR,
     weekly.user_roster_upsert: weekly_sql.USER_ROSTER_UPSERT,
     activity.trailing_window_events: activity_sql.TRAILING_WINDOW_EVENTS,
     adoption.company_event_counts: adoption_sql.COMPANY_EVENT_COUNTS,
@@ -107,6 +109,10 @@ STATEMENTS = {
     quality.exclusion_side_effects: quality_sql.EXCLUSION_SIDE_EFFECTS,
     quality.champion_route_gaps: quality_sql.CHAMPION_ROUTE_GAPS,
     quality.module_name_variants: quality_sql.MODULE_NAME_VARIANTS,
+    all_reports.landing_to_reports: all_reports_sql.LANDING_TO_REPORTS,
+    upkeep.weekly_repair_cycle: upkeep_sql.WEEKLY_REPAIR_CYCLE,
+    upkeep.history_account_purge: upkeep_sql.HISTORY_ACCOUNT_PURGE,
+    quality.anonymous_event_attribution: quality_sql.ANONYMOUS_EVENT_ATTRIBUTION,
 }
 WITHOUT_SQL = [query for query in QUERIES.values() if query not in STATEMENTS]
 
@@ -117,7 +123,7 @@ def results(request, spark):
 
     def run(query, source):
         result = query(spark, source)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     cases = [
         (item.callspec.params["query"], item.callspec.params["tables"])

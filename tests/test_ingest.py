@@ -1,11 +1,14 @@
 import pytest
 
 from clickledger.operators import landing
-from clickledger.plans import ingest, quality
-from clickledger.sources import schemas
+from clickledger.plans import ingest, quality, upkeep
+from clickledger.plans.ingest_sql import MERGE_LANDING_INTO_LOG
+from clickledger.sources import files, schemas
+from clickledger.sources.stored_log import StoredLog
 from clickledger.sources.tables import read_table
 from clickledger.sources.versions import Version, VersionedFolder
-from tests.helpers import assert_same_rows, at, click, frame, rows, stored_files
+from clickledger.streaming.replay import stream_landing_ingest
+from tests.helpers import assert_same_rows, at, click, frame, rows, sql_rows, stored_files
 
 RECEIVED = '"receivedAt":"2024-01-02T00:00:00Z"'
 # Made-up tracker lines, most of them broken on purpose.
@@ -59,6 +62,22 @@ def test_members_fill_the_columns_of_the_log(spark):
     ]
 
 
+def test_members_that_are_no_strings_keep_their_text(spark, source_with):
+    texts = ["1.50", "12345678.90", "0.1234567890123456789", "1e400", "-0", '{"a": 1.10}']
+    texts.append(r'[ {"event": 1.0}, "a,\\\"}:]" ]')
+    members = '"userId":"u","originalTimestamp":"2024-01-01 00:00:00","x":{"event":2.0}'
+    payloads = [
+        rf'{{"messageId":{n},"\u0065vent":{text},{members},'
+        f' "properties_value" : {text} ,{RECEIVED}}}'
+        for n, text in enumerate(texts)
+    ]
+    source = source_with(usage_log=[], landing_lines=lines_of(payloads))
+    loaders = ingest.ingest_landing_lines, ingest.merge_landing_into_log, stream_landing_ingest
+    for query in loaders:
+        found = query(spark, source).withColumnRenamed("event_name", "event")
+        assert rows(found, "event", "properties_value") == sorted(zip(texts, texts))
+
+
 def test_every_line_is_either_loaded_or_quarantined(spark, source_with, destination):
     ingest.ingest_landing_lines(spark, source_with(landing_lines=lines_of(STATUSES)), destination)
     loaded = latest_table(spark, f"{destination}/landing", "loaded")
@@ -69,13 +88,18 @@ def test_every_line_is_either_loaded_or_quarantined(spark, source_with, destinat
 
 
 def test_a_failed_or_repeated_merge_changes_nothing(spark, awkward, destination, monkeypatch):
-    def crash(version):
+    def crash(*arguments):
         raise RuntimeError("cluster lost")
 
+    def merge_failing_in(owner, step):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
+            patch.setattr(owner, step, crash)
+            ingest.merge_landing_into_log(spark, awkward, destination)
+
+    merge_failing_in(files, "move")
     merged = rows(ingest.merge_landing_into_log(spark, awkward, destination))
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
-        patch.setattr(Version, "commit", crash)
-        ingest.merge_landing_into_log(spark, awkward, destination)
+    assert_same_rows(merged, sql_rows(awkward, MERGE_LANDING_INTO_LOG))
+    merge_failing_in(StoredLog, "append")
     assert rows(ingest.merge_landing_into_log(spark, awkward, destination)) == merged
 
 
@@ -107,7 +131,7 @@ def test_the_repair_quarantines_copies_and_keeps_older_gaps(spark, source_with,
     history = [("x", "u@x.example", 0, 0, 5, week, 1, week) for week in (1, 2, 3, 5)]
     history += [("x", "0", 0, 0, 0, 1, 1, week) for week in (6, 7)]
     source = source_with(user_week_history=history)
-    repaired = quality.history_rerun_repair(spark, source, destination)
+    repaired = upkeep.history_rerun_repair(spark, source, destination)
     assert rows(repaired, "old_week", "week") == [(1, 1), (5, 3), (6, 4), (7, 5)]
-    quarantine = latest_table(spark, f"{destination}/repaired_history", "quarantine")
+    quarantine = latest_table(spark, f"{destination}/weekly_company_report", "quarantine")
     assert rows(quarantine, "old_week") == [(2,), (3,)]

@@ -14,9 +14,11 @@ from clickledger.plans import (
     engagement,
     ingest,
     journeys,
+    predictions,
     quality,
     recovery,
     trends,
+    upkeep,
     weekly,
 )
 from clickledger.sources.tables import scan_events
@@ -33,12 +35,14 @@ SIZE_DEPENDENT = [
     ingest.merge_landing_into_log,
     journeys.frequent_module_sets,
     journeys.signin_confirm_funnel,
-    quality.history_rerun_repair,
+    quality.anonymous_event_attribution,
     quality.identity_stitching,
     recovery.weekly_champion_replay,
     replay.stream_drop_redeliveries,
     replay.stream_unused_modules,
     trends.company_tier_periods,
+    upkeep.history_account_purge,
+    upkeep.history_rerun_repair,
     weekly.restate_history_sizes,
 ]
 
@@ -61,6 +65,12 @@ def test_results_are_the_same_beyond_the_size_limits(beyond_all_limits, awkward,
     assert_same_rows(beyond_all_limits[query].result(), sql_rows(awkward, STATEMENTS[query]))
 
 
+def test_recommendations_do_not_depend_on_the_size_of_tiles(spark, awkward, monkeypatch):
+    in_one_tile = rows(predictions.module_recommendations(spark, awkward))
+    monkeypatch.setattr(matrices, "TILE_SIDE", 8)
+    assert rows(predictions.module_recommendations(spark, awkward)) == in_one_tile != []
+
+
 @pytest.fixture
 def shuffling(spark):
     """A session that neither broadcasts by itself nor merges small partitions."""
