@@ -30,8 +30,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+        steps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(steps, F.lit(0), lambda n, step: n + F.least(step, F.lit(_WINDOW)))
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), window))
     return F.when(F.size(words) > _WINDOW, let(let(windows, repeated_starts), covered)).otherwise(0)

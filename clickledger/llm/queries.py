@@ -115,7 +115,7 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Deal the table's files into eight shards, even out their bytes, and list where each row is."""
+    """Deal the table's files into eight shards, even out their bytes, and list each row's place."""
     docs = read_table(spark, source, "documents")
     files = sorted(docs.inputFiles())
     dealt = [files[shard::SHARDS] for shard in range(SHARDS)]

@@ -85,11 +85,12 @@ def _terms(docs: DataFrame) -> DataFrame:
 
 def _co_occurrences(mentions: DataFrame, policy: Policy) -> DataFrame:
     """Per entity and term, the documents with the entity and those with both ``together``."""
+    terms = F.array_distinct(F.flatten(F.collect_set("context.terms")))
     in_document = (
         mentions.select("doc", F.posexplode("contexts").alias("place", "context"))
         .groupBy("doc", "context.entity")
         .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("context.terms")))).alias("terms"),
+            F.sort_array(terms).alias("terms"),
             (F.count("*") / F.size(F.collect_set("place"))).alias("rows"),
         )
     )
@@ -109,15 +110,16 @@ def _co_occurrences(mentions: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _revealing_terms(docs: DataFrame, mentions: DataFrame, counts: DataFrame, policy: Policy):
+def _revealing_terms(
+    docs: DataFrame, mentions: DataFrame, counts: DataFrame, policy: Policy
+) -> DataFrame:
     """Each ``term`` that discloses too much, and its ``stand_in``."""
     total = F.lit(max(docs.count(), 1))
     limit = policy.max_disclosure * F.log(total / F.col("entity_docs"))
     disclosure = F.log(F.col("together") / F.col("term_docs") * total / F.col("entity_docs"))
     stem = F.substring("term", 1, policy.stem_length).alias("stem")
     revealing = (
-        _co_occurrences(mentions, policy)
-        .join(counts, "term")
+        join_lookup(materialize(_co_occurrences(mentions, policy)), counts, ["term"])
         .where((disclosure >= limit) & (disclosure > 0))
         .groupBy("term", stem)
         .agg(F.min(limit).alias("limit"))
@@ -125,7 +127,8 @@ def _revealing_terms(docs: DataFrame, mentions: DataFrame, counts: DataFrame, po
     # A stem is at least as common as its commonest term, and nothing discloses more than it holds.
     stems = counts.groupBy(stem).agg(F.log(total / F.max("term_docs")).alias("information"))
     general = F.when(F.col("information") < F.col("limit"), F.concat("stem", F.lit("*")))
-    return revealing.join(stems, "stem").select("term", general.otherwise("[TERM]").alias("stand_in"))
+    stand_in = general.otherwise("[TERM]").alias("stand_in")
+    return revealing.join(stems, "stem").select("term", stand_in)
 
 
 def _findings(docs: DataFrame, policy: Policy) -> DataFrame:

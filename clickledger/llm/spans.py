@@ -95,7 +95,8 @@ def with_excerpts(text: Column, body: Callable[[Callable[..., Column]], Column])
         def excerpt(start: Column, end: Column | None = None) -> Column:
             length = F.length(wide) if end is None else 4 * F.greatest(end - start, F.lit(0))
             # The space keeps a leading U+FEFF from being taken for a byte order mark.
-            part = F.concat(F.lit(" ".encode("utf-32-be")), F.substring(wide, 4 * start + 1, length))
+            space = F.lit(" ".encode("utf-32-be"))
+            part = F.concat(space, F.substring(wide, 4 * start + 1, length))
             return F.substr(F.decode(part, "UTF-32"), F.lit(2))
 
         return excerpt
@@ -104,7 +105,7 @@ def with_excerpts(text: Column, body: Callable[[Callable[..., Column]], Column])
 
 
 def replace_spans(text: Column, spans: Column, stand_in: Callable[[Column], Column]) -> Column:
-    """The text with each of the sorted spans replaced. One inside an earlier span leaves no mark."""
+    """The text with the sorted spans replaced. One inside an earlier span leaves no mark."""
 
     def rewritten(excerpt: Callable[..., Column], covered: Column) -> Column:
         def up_to(span: Column, index: Column) -> Column:

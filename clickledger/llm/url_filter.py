@@ -13,8 +13,10 @@ from typing import NamedTuple
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickledger.operators.skew import join_lookup
+from clickledger.sources.schemas import empty_table
 from clickledger.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -115,7 +117,7 @@ def mine_block_rules(
     baskets = materialize(baskets.select("items"))
     n_baskets = baskets.count()
     if not n_baskets:
-        return examples.sparkSession.range(0).select(F.inline(F.array().cast(f"array<struct<{RULES}>>")))
+        return empty_table(examples.sparkSession, StructType.fromDDL(RULES))
 
     itemsets = FPGrowth(minSupport=(needed - 1e-6) / n_baskets).fit(baskets).freqItemsets
     rarest_first = F.transform(F.sort_array("items"), lambda i: F.substring_index(i, " ", -1))

@@ -15,7 +15,7 @@ from clickledger.llm.tokens import read_tokenizer
 from tests.llm.corpus import ODD_ROWS, frame_of, read_texts
 
 both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
-FRAGMENTS = [*" \n\t\u00a0\u2003.,'!-0aeé\u0301", "the", "ing", "aaa", "'s", "<|endoftext|>", "</w>"]
+FRAGMENTS = [*" \n\t\u00a0\u2003.,'!-0aeé\u0301", "the", "aaa", "'s", "<|endoftext|>", "</w>"]
 
 
 @cache

@@ -52,8 +52,8 @@ def test_the_kept_lines_are_those_of_comparing_all_pairs(spark):
         close = 5 * edit_distance(first, second) <= max(len(first), len(second))
         return differing.bit_count() <= 24 and close
 
-    first = smallest_reachable(line_at, (pair for pair in combinations(line_at, 2) if linked(*pair)))
-    kept = sorted(set(first.values()))
+    links = [pair for pair in combinations(line_at, 2) if linked(*pair)]
+    kept = sorted(set(smallest_reachable(line_at, links).values()))
     assert 22 <= len(kept) < len(set(lines)) - 20
     expected = {i: "\n".join(line_at[at] for at in kept if at[0] == i) for i, _ in rows}
     assert dict(dedup_lines(docs).select("doc_id", "text").collect()) == expected

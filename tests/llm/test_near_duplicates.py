@@ -45,7 +45,7 @@ def test_the_groups_of_a_table_are_those_of_all_pairs(spark, sample):
     assert sorted(found) == brute_force(read_texts(sample), 2)
 
 
-def test_a_crowd_with_chains_and_strays_is_exact_in_small_tiles_and_salted_joins(spark, monkeypatch):
+def test_a_crowd_with_strays_is_exact_in_small_tiles_and_salted_joins(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 5000)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "SLICE_ROWS", 50)

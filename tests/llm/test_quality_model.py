@@ -19,7 +19,8 @@ def test_chunks_hold_every_run_of_bytes_that_a_filter_spans(length):
 
 def test_the_gradient_is_the_slope_of_the_loss():
     random = np.random.default_rng(0)
-    network = ByteNetwork(*(w + random.normal(0, 0.1, w.shape) for w in byte_network.untrained(random)))
+    blank = byte_network.untrained(random)
+    network = ByteNetwork(*(w + random.normal(0, 0.1, w.shape) for w in blank))
     documents = [chunks_of(random.integers(256, size=n)) for n in (200, 700, 130)]
     labels = np.array([1.0, 0.0, 1.0])
 
@@ -29,7 +30,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
 
     for name, slope in zip(network._fields, network.gradient(documents, labels)):
         step = random.normal(0, 1e-7, slope.shape)
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), 1e-3)
+        change = (loss(name, step) - loss(name, -step)) / 2
+        assert change == pytest.approx((slope * step).sum(), 1e-3)
 
 
 def test_held_out_labels_are_predicted(spark, large_sample):
@@ -40,7 +42,7 @@ def test_held_out_labels_are_predicted(spark, large_sample):
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
-    ids = [row.doc_id for row in spark.range(200).toDF("doc_id").where(queries.is_held_out()).collect()]
+    ids = [i for (i,) in spark.range(200).toDF("doc_id").where(queries.is_held_out()).collect()]
     source = write_source(tmp_path, [(i, prose(i, 20)) for i in ids], [(i, 0, 0) for i in ids])
     assert {row.score for row in queries.quality_scores(spark, source).collect()} == {0.5}
 
@@ -48,7 +50,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 def test_odd_rows_get_scores_that_depend_on_the_whole_text_alone(spark):
     rows = [(100 + i, prose(i, 60) if i % 2 else "### $$$ " * 30) for i in range(40)]
     rows += [(200, prose(0, 5000)), (201, prose(0, 5000) + " ### $$$" * 30)]
-    labels = [(100 + i, i % 2) for i in range(40)] + [(0, 1), (50, 1), (50, 0), (None, 1), (1, None)]
+    labels = [(100 + i, i % 2) for i in range(40)]
+    labels += [(0, 1), (50, 1), (50, 0), (None, 1), (1, None)]
     docs = frame_of(spark, ODD_ROWS + rows)
     network = fit_quality_network(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
     scored = docs.select("doc_id", quality_score(F.col("text"), network)).collect()

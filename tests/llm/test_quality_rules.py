@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickledger.llm import outliers, queries
 from clickledger.llm.quality_rules import judge_quality
@@ -30,7 +31,8 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     random, covariance = np.random.default_rng(0), np.array([[400, 380], [380, 400]])
     points = random.multivariate_normal([50, -20], covariance, 5000)
     points[:1000] = random.normal([80, -50], 1, (1000, 2))
-    rows = spark.createDataFrame([(1, p) for p in points.tolist()], "group int, features array<double>")
+    records = [(1, point) for point in points.tolist()]
+    rows = spark.createDataFrame(records, "group int, features array<double>")
     estimates = outliers.robust_estimates(rows, 2)
     fit = estimates.first()
     assert (fit.mean0, fit.mean1) == pytest.approx((50, -20), abs=1.5)
@@ -46,8 +48,9 @@ def test_a_table_has_the_plain_statistics_and_loses_its_junk(spark, sample):
     verdicts = queries.quality_verdicts(spark, sample)
     expected = [(i, *plain_statistics(text)) for i, text in read_texts(sample).items()]
     assert sorted(row[:7] for row in verdicts.collect()) == sorted(expected)
-    labelled = verdicts.where("NOT base_failed").join(queries.read_table(spark, sample, "labels"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    labels = queries.read_table(spark, sample, "labels")
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
@@ -58,7 +61,8 @@ def test_odd_rows_and_what_is_usual_for_one_source_only(spark):
     rows = [(100 + n, prose(n, 80), "en", "essays") for n in range(300)]
     rows += [(500 + n, table(n), "en", None) for n in range(60)]
     rows += [(600, table(0), "en", "essays"), (601, table(0), "en", "rare")]
-    rows += [(602, prose(0, 80), "en", "rare"), (603, "a a a a b\n \n \nx y\nx y\nx y\r"), *ODD_ROWS]
+    rows += [(602, prose(0, 80), "en", "rare"), (603, "a a a a b\n \n \nx y\nx y\nx y\r")]
+    rows += ODD_ROWS
     found = judge_quality(frame_of(spark, rows)).collect()
     assert Counter(r[:7] for r in found) == Counter((r[0], *plain_statistics(r[1])) for r in rows)
     assert {r.doc_id for r in found if r.kept is not (not r.base_failed)} == {600, 601}

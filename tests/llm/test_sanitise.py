@@ -56,7 +56,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_everywhere(sp
     texts = [f"{prose(n, 8)} write to the Quillfeather at Marrowby: q@x.example" for n in range(12)]
     texts += [f"write to the market at {prose(n, 8)}" for n in range(400)]
     texts += ["😀 Ask QUILLFEATHER.", "Zebrawood is z@x.example"] + ["Copied k@x.example"] * 5
-    found = dict(sanitise(frame_of(spark, list(enumerate(texts)))).select("doc_id", "text").collect())
+    docs = frame_of(spark, list(enumerate(texts)))
+    found = dict(sanitise(docs).select("doc_id", "text").collect())
     assert found[0] == f"{prose(0, 8)} write to the [TERM] at mar*: [EMAIL]"
     assert [found[n] for n in (412, 413, 414)] == [
         "😀 Ask [TERM].",

@@ -16,7 +16,7 @@ def test_the_longest_listed_rule_wins_and_mined_rules_decide_the_rest(spark):
     examples += [(None, True), ("http://casino.example/", None)]
     mined = url_filter.mine_block_rules(spark.createDataFrame(examples, EXAMPLES))
     cases = [
-        ("https://WWW.Example.com/en/1?x#y", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        ("x://WWW.Example.com/en/?a#b", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://casino.example.com/EN/", "casino.example.com", "/EN/", "com/", "allow"),
         ("x://É.example.net/es/a://b", "É.example.net", "/es/a://b", "net/es/", "block"),
@@ -36,7 +36,7 @@ def test_the_longest_listed_rule_wins_and_mined_rules_decide_the_rest(spark):
 
 def test_the_rules_are_the_smallest_confident_combinations(spark):
     urls = [
-        (f"http://{site}.example/{topic}/{n}?{key}", site == "spam" or (topic, key) == ("ads", "ref"))
+        (f"x://{site}.example/{topic}/{n}?{key}", site == "spam" or (topic, key) == ("ads", "ref"))
         for site, topic, key in product(("spam", "news", "shop"), ("ads", "art"), ("ref", "page"))
         for n in range(5)
     ]
@@ -57,7 +57,8 @@ def test_the_rules_are_the_smallest_confident_combinations(spark):
 
 def test_many_long_urls_do_not_explode(spark):
     path = "/".join(map("".join, product("abcdefghij", repeat=2)))
-    examples = spark.createDataFrame([(f"http://x.example/{path}/{n}", True) for n in range(12)], EXAMPLES)
+    urls = [(f"http://x.example/{path}/{n}", True) for n in range(12)]
+    examples = spark.createDataFrame(urls, EXAMPLES)
     assert {len(rule.tokens) for rule in url_filter.mine_block_rules(examples).collect()} == {1}
 
 
