@@ -111,21 +111,21 @@ def _library_encoder(tokenizer_json: str) -> WordwiseEncoder:
     )
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """Each text's ids and ``end_id``, cut after every ``capacity`` ids."""
-    encoder = per_worker(docs.sparkSession, read_tokenizer(tokenizer), _library_encoder)
+def _cut(docs: DataFrame, spec: str, capacity: int, end_id: int, narrow: np.dtype) -> DataFrame:
+    """Each text's ids and ``end_id`` as ``narrow`` integers, cut after every ``capacity`` ids."""
+    encoder = per_worker(docs.sparkSession, spec, _library_encoder)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = flat(encoder()(batch["text"]))
             offsets //= ID_TYPE.itemsize
-            ids = np.insert(data.view(ID_TYPE), offsets[1:], end_id)
+            ids = np.insert(data.view(ID_TYPE).astype(narrow), offsets[1:], end_id)
             sizes = np.diff(offsets) + 1
             counts = -(-sizes // capacity)
             row = np.repeat(np.arange(len(sizes)), counts)
             start = (np.arange(len(row)) - (np.cumsum(counts) - counts)[row]) * capacity
             length = np.minimum(sizes[row] - start, capacity)
-            parts = cut(ids.view(np.uint8), np.append(0, np.cumsum(length)) * ID_TYPE.itemsize)
+            parts = cut(ids.view(np.uint8), np.append(0, np.cumsum(length)) * narrow.itemsize)
             yield pa.record_batch(
                 [batch["doc_id"].take(row), start, length, sizes[row], parts],
                 names=["doc_id", "start", "length", "doc_tokens", "ids"],
@@ -152,8 +152,8 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def place_pieces(pieces: DataFrame, capacity: int, max_slack: int) -> DataFrame:
-    """Give the rows of ``cut_documents`` a ``sequence_id`` and an ``offset`` in that sequence."""
+def _place(pieces: DataFrame, capacity: int, max_slack: int, width: int) -> DataFrame:
+    """Give pieces with ids of ``width`` bytes a ``sequence_id`` and an ``offset`` there."""
     pieces = materialize(pieces)
     histogram = dict(pieces.groupBy("length").count().collect())
     plan = np.array(plan_windows(histogram, capacity, max_slack), np.int64)
@@ -174,7 +174,7 @@ def place_pieces(pieces: DataFrame, capacity: int, max_slack: int) -> DataFrame:
         F.struct(F.lit(0).cast("long").alias("skip"), head.alias("take")),
         F.struct(head.alias("skip"), (length - head).alias("take")),
     )
-    skip, take, width = F.col("skip"), F.col("take"), ID_TYPE.itemsize
+    skip, take = F.col("skip"), F.col("take")
     return (
         placed.select("*", F.inline(halves))
         .where(take > 0)
@@ -201,7 +201,18 @@ def pack_documents(
     Rows with a null or repeated id are packed like any other. The result does not depend on how
     the input is partitioned.
     """
-    return place_pieces(cut_documents(docs, tokenizer, capacity, end_id), capacity, max_slack)
+    spec = read_tokenizer(tokenizer)
+    # Ids are stored and shuffled in as few bytes as the vocabulary allows.
+    narrow = np.min_scalar_type(max(end_id, *Tokenizer.from_str(spec).get_vocab().values()))
+
+    @F.arrow_udf("binary")
+    def widened(ids: pa.Array) -> pa.Array:
+        data, offsets = flat(ids)
+        wide = data.view(narrow).astype(ID_TYPE)
+        return cut(wide.view(np.uint8), offsets // narrow.itemsize * ID_TYPE.itemsize)
+
+    pieces = _cut(docs, spec, capacity, end_id, narrow)
+    return _place(pieces, capacity, max_slack, narrow.itemsize).withColumn("ids", widened("ids"))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
