@@ -37,6 +37,11 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def as_list(values: pa.Array) -> list[bytes]:
+    """Like ``to_pylist``, which takes ten times as long for short values."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``SLICE_BYTES`` of ``column``, or of one longer row."""
     for batch in batches:

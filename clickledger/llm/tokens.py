@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from clickledger.llm.batches import cut, flat
+from clickledger.llm.batches import as_list, cut, flat
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
@@ -59,16 +60,17 @@ class WordwiseEncoder:
         data, offsets = flat(texts)
         bounds = np.sort(np.concatenate([offsets, _word_ends(data)]), kind="stable")
         words = cut(data, bounds).dictionary_encode()
-        ids, id_offsets = flat(self._look_up(words.dictionary.to_pylist()).take(words.indices))
+        ids, id_offsets = flat(self._look_up(as_list(words.dictionary)).take(words.indices))
         return cut(ids, id_offsets[np.searchsorted(bounds, offsets)])
 
     def _look_up(self, words: list[bytes]) -> pa.Array:
         known = self._known
-        new = sorted(word for word in words if word not in known)
-        encoded = self._encode_words([word.decode(errors="replace") for word in new])
-        known.update(zip(new, (np.array(ids, ID_TYPE).tobytes() for ids in encoded)))
-        found = pa.array([known[word] for word in words], pa.binary())
+        found = list(map(known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        encoded = self._encode_words([words[place].decode(errors="replace") for place in new])
+        for place, ids in zip(new, encoded):
+            found[place] = known[words[place]] = struct.pack(f"<{len(ids)}I", *ids)
         # Frequent words are met early, so the latest are the ones to forget.
         while len(known) > REMEMBERED_WORDS:
             known.popitem()
-        return found
+        return pa.array(found, pa.binary())
