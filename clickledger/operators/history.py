@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ BY_COMPANY = ("company",)
 def latest_row_per_company(history: DataFrame, keys: Sequence[str] = BY_COMPANY) -> DataFrame:
     """Week and sizes of each company's newest row; of two in that week, the larger sizes."""
     return (
-        history.where(F.col("week").isNotNull())
+        history.where(reduce(and_, (F.col(name).isNotNull() for name in (*keys, "week"))))
         .groupBy(*keys)
         .agg(F.max(F.struct("week", *SIZES)).alias("latest"))
         .select(*keys, "latest.*")
@@ -44,7 +46,7 @@ def classify_companies(current: DataFrame, history: DataFrame) -> DataFrame:
 
 def stored_weeks(history: DataFrame, keys: Sequence[str] = BY_COMPANY) -> DataFrame:
     """Each company's last week, as ``stored_week``."""
-    return history.groupBy(*keys).agg(F.max("week").alias("stored_week"))
+    return latest_row_per_company(history, keys).select(*keys, F.col("week").alias("stored_week"))
 
 
 def _renumber(rows: DataFrame, first_week: int) -> DataFrame:

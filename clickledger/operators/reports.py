@@ -132,12 +132,15 @@ def weekly_engagement_report(
     champions = filter_cohort(window_events(raw, settings, end))
     activity = materialize(weeks.window_activity(champions, settings))
     scored = engagement.score_users(activity, settings)
-    totals = engagement.engaged_totals(scored, settings.engaged_score).drop("active_users")
-    sizes = sizing.override_company_size(sizing.active_user_counts(activity), settings)
+    totals = engagement.engaged_totals(scored, settings.engaged_score)
+    if not weeks.is_one_week(settings):
+        in_any_week = sizing.active_user_counts(activity)
+        totals = merge_metrics([totals.drop("active_users"), in_any_week], ["company"])
 
-    totals = merge_metrics([totals, sizes], ["company"])
-    routed = materialize(sizing.split_by_company(totals, routes).select(champion_history.columns))
+    sized = sizing.override_company_size(totals, settings)
+    routed = materialize(sizing.split_by_company(sized, routes).select(champion_history.columns))
     last_weeks = history.stored_weeks(champion_history, _BY_REPORT)
     active = history.continue_company_weeks(routed, last_weeks, _BY_REPORT)
     idle = history.carry_forward_inactive(routed, champion_history, _BY_REPORT)
-    return history.merge_history(champion_history, union_reports([active, idle]))
+    # New rows lie in later weeks than all stored ones, so none can be a duplicate.
+    return union_reports([champion_history, active, idle])

@@ -116,9 +116,14 @@ def fill_missing_weeks(user_weeks: DataFrame) -> DataFrame:
     return user_weeks.unionByName(missing_weeks(user_weeks), allowMissingColumns=True)
 
 
+def is_one_week(settings: Settings) -> bool:
+    """Whether all of a run's window is week 1, as it is below 7 days."""
+    return settings.window_days is not None and settings.window_days < 7
+
+
 def window_activity(window_events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The user weeks of one weekly run, without gaps. A window below 7 days is all week 1."""
-    if settings.window_days is None or settings.window_days >= 7:
+    """The user weeks of one weekly run, without gaps."""
+    if not is_one_week(settings):
         return fill_missing_weeks(user_week_activity(window_events, settings))
     users = per_user(with_company(window_events), [], three_counts(settings), settings)
     return users.withColumn("week", F.lit(1)).select(*USER_WEEK, *COUNTS)
