@@ -84,17 +84,17 @@ class BandKeys:
 def confirm_stars(tile: pa.Table, percent: int) -> pa.Table:
     """Compare each centre of a tile with the tile's other rows, on their whole sets.
 
-    Rows of one ``component`` are known to be connected. Only links that join two components are
-    returned, so there are fewer of them than rows.
+    Rows of one ``component`` are known to be connected. Each component that is joined to a
+    smaller one is returned once, with the smallest it reaches, whatever the order of the rows.
     """
-    tile = tile.sort_by([("is_centre", "ascending"), ("component", "ascending")])
+    tile = tile.sort_by("is_centre")
     data, offsets = flat(tile["shingles"].combine_chunks())
     offsets //= 8
     distinct, codes = np.unique(data.view(np.uint64), return_inverse=True)
-    sizes, component = np.diff(offsets), tile["component"].to_numpy().copy()
+    sizes, given = np.diff(offsets), tile["component"].to_numpy()
     leaves = int((~tile["is_centre"].to_numpy()).sum())
 
-    links, in_centre = [], np.zeros(len(distinct), np.int32)
+    component, in_centre = given.copy(), np.zeros(len(distinct), np.int32)
     for centre in range(leaves, len(sizes)):
         apart = component[:leaves] != component[centre]
         if not apart.any():
@@ -104,8 +104,7 @@ def confirm_stars(tile: pa.Table, percent: int) -> pa.Table:
         shared = np.add.reduceat(in_centre.take(codes[: offsets[leaves]]), offsets[:leaves])
         in_centre[own] = 0
         similar = 100 * shared >= percent * (sizes[:leaves] + sizes[centre] - shared)
-        lowest, *others = np.union1d(component[:leaves][apart & similar], component[centre])
-        if others:
-            links += [(other, lowest) for other in others]
-            component[np.isin(component, others)] = lowest
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["high", "low"])
+        joined = np.union1d(component[:leaves][apart & similar], component[centre])
+        component[np.isin(component, joined)] = joined[0]
+    links = np.unique(np.stack([given, component])[:, given != component], axis=1)
+    return pa.table(list(links), names=["high", "low"])
