@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # A term is a run of letters, marks and digits.
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 TERM = TERM_CHARACTER + "++"
-_SCAN_BLOCK = 64
 
 
 def terms_of(text: Column) -> Column:
@@ -23,22 +22,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+def running(
+    values: Column,
+    start: Column,
+    step: Callable[[Column, Column], Column],
+    block_sizes: Sequence[int] = (4096, 64),
+) -> Column:
     """``start`` and the result of ``step`` after each value, such as a running total.
 
-    Appending copies an array, so the results are gathered in short blocks.
+    Appending copies an array, so the results are gathered in short blocks within longer ones.
     """
 
-    def extend(results: Column, block: Column) -> Column:
-        continued = F.aggregate(
-            F.slice(values, block * _SCAN_BLOCK + 1, _SCAN_BLOCK),
-            F.slice(results, -1, 1),
-            lambda so_far, value: F.concat(so_far, F.array(step(F.element_at(so_far, -1), value))),
-        )
-        return F.concat(results, F.slice(continued, 2, _SCAN_BLOCK))
+    def append(results: Column, value: Column) -> Column:
+        return F.concat(results, F.array(step(F.element_at(results, -1), value)))
 
-    blocks = F.sequence(F.lit(0), (F.size(values) / _SCAN_BLOCK).cast("int"))
-    return F.aggregate(blocks, F.array(start), extend)
+    if not block_sizes:
+        return F.aggregate(values, F.array(start), append)
+    size, *smaller = block_sizes
+
+    def extend(results: Column, number: Column) -> Column:
+        block, last = F.slice(values, number * size + 1, size), F.element_at(results, -1)
+        continued = let(block, lambda part: running(part, last, step, smaller))
+        return F.concat(results, F.slice(continued, 2, size))
+
+    numbers = F.sequence(F.lit(0), (F.size(values) / size).cast("int"))
+    return F.aggregate(numbers, F.array(start), extend)
 
 
 def row_key() -> Column:

@@ -60,7 +60,7 @@ def test_the_kept_lines_are_those_of_comparing_all_pairs(spark):
 
 
 def test_odd_rows_and_spellings(spark):
-    endless = " ".join(f"w{n}" for n in range(20_000))
+    endless = " ".join(f"w{n}" for n in range(200_000))
     changes = {
         "Read more!\n\n---\nread   MORE\n---\nOwn words\n": "Read more!\n\n---\n---\nOwn words\n",
         "read, more\r\nmore read\nNO ID": "more read",
