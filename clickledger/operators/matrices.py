@@ -49,7 +49,7 @@ class SparseMatrix:
         return replace(self, entries=cells.agg(F.sum("value").alias("value")))
 
     def inverse(self) -> SparseMatrix:
-        """Gauss-Jordan elimination with one round for each tile on the diagonal.
+        """Gauss-Jordan elimination with one step for each tile on the diagonal.
 
         The matrix must need no row exchanges: it is positive definite or diagonally dominant.
         """

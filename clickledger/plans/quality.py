@@ -56,13 +56,13 @@ def exclusion_side_effects(
 
 
 def champion_route_gaps(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Champions without a route, routes without a champion, and histories off their route."""
     return audits.route_gaps(
         read_events(spark, source, settings),
         read_table(spark, source, "champion_routes"),
-        read_state(spark, source, "champion_week_history"),
+        Histories(spark, source, destination).champions(),
     )
 
 
