@@ -62,7 +62,13 @@ SELECT day AS report_date, days_late, count(*) FILTER (delay = days_late) AS eve
        CASE WHEN days_observed >= 14 THEN avg((delay <= days_late)::INT) END AS complete_share
 FROM waits JOIN days USING (day) JOIN delays USING (day) GROUP BY day, days_late, days_observed"""
 
-EXCLUSION_SIDE_EFFECTS = rf"""
+# The default patterns that name a domain, and the others as whole words.
+_ON_PURPOSE = (
+    "@(vendor|freemail|postbox).example"
+    r"|(^|\PL)(0f0f7e57c0de4b1d9e2c6a38|tester_vendor|aaa)(\PL|$)"
+)
+
+EXCLUSION_SIDE_EFFECTS = f"""
 WITH {_OUTCOMES},
 companies AS (
     SELECT company, count(*) AS total, count(*) FILTER (outcome = 'kept') AS kept_events
@@ -70,8 +76,7 @@ companies AS (
 SELECT company, rule AS matched_rule, count(DISTINCT userid) AS excluded_users,
        count(*) AS excluded_events, kept_events, count(*) / total AS lost_share
 FROM outcomes JOIN companies USING (company)
-WHERE outcome = 'excluded_pattern' AND NOT list_bool_or(list_transform({EXCLUDED}, lambda p:
-    regexp_matches(userid, CASE WHEN contains(p, '@') THEN p ELSE '(^|\PL)' || p || '(\PL|$)' END)))
+WHERE outcome = 'excluded_pattern' AND NOT regexp_matches(userid, '{_ON_PURPOSE}')
 GROUP BY company, rule, kept_events, total"""
 
 CHAMPION_ROUTE_GAPS = f"""
