@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 Built = TypeVar("Built")
 
 SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_bytes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` as UTF-8 bytes, a null text being empty."""
+    """``doc_id`` and ``text`` as UTF-8 bytes for a Python task, a null text being empty.
+
+    A batch on its way to Python is held several times over outside the heap. So unless the
+    session has a limit of its own for their bytes, it gets one of a slice.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, SLICE_BYTES)
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),

@@ -50,7 +50,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 
 class WordwiseEncoder:
-    """Cuts texts after every word and asks ``encode_words`` only for words not seen lately."""
+    """Cuts texts after every word and asks ``encode_words`` only for words it does not know."""
 
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]) -> None:
         self._encode_words = encode_words
@@ -69,8 +69,8 @@ class WordwiseEncoder:
         new = [place for place, ids in enumerate(found) if ids is None]
         encoded = self._encode_words([words[place].decode(errors="replace") for place in new])
         for place, ids in zip(new, encoded):
-            found[place] = known[words[place]] = struct.pack(f"<{len(ids)}I", *ids)
-        # Frequent words are met early, so the latest are the ones to forget.
-        while len(known) > REMEMBERED_WORDS:
-            known.popitem()
+            found[place] = struct.pack(f"<{len(ids)}I", *ids)
+            # Frequent words are met early, so a full memory loses little by taking no more.
+            if len(known) < REMEMBERED_WORDS:
+                known[words[place]] = found[place]
         return pa.array(found, pa.binary())
