@@ -118,8 +118,10 @@ def _revealing_terms(
     limit = policy.max_disclosure * F.log(total / F.col("entity_docs"))
     disclosure = F.log(F.col("together") / F.col("term_docs") * total / F.col("entity_docs"))
     stem = F.substring("term", 1, policy.stem_length).alias("stem")
+    pairs = materialize(_co_occurrences(mentions, policy))
+    paired = counts.join(pairs.select("term").distinct(), "term", "left_semi")
     revealing = (
-        join_lookup(materialize(_co_occurrences(mentions, policy)), counts, ["term"])
+        join_lookup(pairs, paired, ["term"])
         .where((disclosure >= limit) & (disclosure > 0))
         .groupBy("term", stem)
         .agg(F.min(limit).alias("limit"))
