@@ -15,49 +15,31 @@ _MESSAGES = """array<struct<
     messageId variant, userId string, {other_user} string, originalTimestamp string, event string,
     properties_value string, anonymousId string, receivedAt string, endOfLine string>>"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TEXT_MEMBERS = ("userId", "userID", "event", "properties_value", "anonymousId")
-# Finds every line in which a text member is a number, object or array, or has an escaped name.
-_MAY_BE_RESPELLED = rf'"(?:{"|".join(_TEXT_MEMBERS)})"\s*+:\s*+[-0-9{{\[]|\\u00[4-7]'
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^"{}\[\],:]++'
-
-
-def _written_members(payload: Column) -> Column:
-    """The ``name`` and ``text`` as written of a valid object's numbers, objects and arrays.
-
-    Spark's parser would pass numbers through a double, and so change their digits. Here the
-    payload is cut at the commas and colons that lie outside strings and nested values.
-    """
-
-    def state(depth: Column, text: Column, parts: Column) -> Column:
-        return F.struct(depth.alias("depth"), text.alias("text"), parts.alias("parts"))
-
-    def read(before: Column, token: Column) -> Column:
-        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
-        depth = before["depth"] + step
-        is_cut = (F.least(before["depth"], depth) == 0) | ((depth == 1) & token.isin(",", ":"))
-        parts = F.array_append(before["parts"], F.btrim(before["text"], F.lit(" \t\r\n")))
-        continued = state(depth, F.concat(before["text"], token), before["parts"])
-        return F.when(is_cut, state(depth, F.lit(""), parts)).otherwise(continued)
-
-    def members(last: Column) -> Column:
-        parts = F.array_remove(last["parts"], "")
-        names = F.array_join(F.filter(parts, lambda _, place: place % 2 == 0), ",")
-        return F.zip_with(
-            F.from_json(F.concat(F.lit("["), names, F.lit("]")), "array<string>"),
-            F.filter(parts, lambda _, place: place % 2 == 1),
-            lambda name, text: F.struct(
-                name.alias("name"), F.when(text.rlike(r"^[-0-9{\[]"), text).alias("text")
-            ),
-        )
-
-    start = state(F.lit(0), F.lit(""), F.array().cast("array<string>"))
-    return F.aggregate(F.regexp_extract_all(payload, F.lit(_JSON_TOKEN), 0), start, read, members)
+# Spark's parser passes numbers through a double, and so changes their digits. These two patterns
+# find every line in which a text member may be, or may hold, a number.
+_NOT_A_STRING = r'"(?:userI[dD]|event|properties_value|anonymousId)"\s*:\s*[-0-9{\[]'
+_ESCAPED_NAME = r"\\u00[4-7]"
+# The names and values of a valid object: its text, cut at the commas and colons that lie outside
+# strings and nested values. The cuts are marked by control characters, which JSON forbids. Only
+# numbers, objects and arrays have a text here.
+_WRITTEN_MEMBERS = r"""
+aggregate(
+    regexp_extract_all(payload, r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^"{}\[\],:]++', 0),
+    (0 AS depth, '' AS text),
+    (seen, token) -> (
+        seen.depth + int(token IN ('{', '[')) - int(token IN ('}', ']')) AS depth,
+        seen.text || CASE WHEN seen.depth = 0 OR (seen.depth = 1 AND token = '}') THEN ''
+                          WHEN seen.depth = 1 AND token = ',' THEN chr(1)
+                          WHEN seen.depth = 1 AND token = ':' THEN chr(2) ELSE token END AS text),
+    seen -> transform(split(seen.text, chr(1)), member -> (
+        get_json_object('[' || substring_index(member, chr(2), 1) || ']', '$[0]') AS name,
+        nullif(regexp_extract(member, r'(?s)\x02\s*([-0-9{\[](?:.*\S)?)'), '') AS text)))"""
 
 
 def _text(member: str, field: str | None = None) -> Column:
     """A member for a text column. Of two with one name the last counts, as in the parser."""
-    written = F.try_element_at(F.filter("written", lambda m: m["name"] == member), F.lit(-1))
-    return F.coalesce(written["text"], F.col("message")[field or member])
+    written = f"try_element_at(filter(written, member -> member.name = '{member}'), -1)"
+    return F.expr(f"coalesce({written}.text, message.{field or member})")
 
 
 def _with_message(lines: DataFrame) -> DataFrame:
@@ -108,12 +90,13 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
         "receivedat": parse_tracker_time(message["receivedAt"]),
     }
     payload, is_ok = F.col("payload"), F.col("status") == "ok"
-    respelled = message.isNotNull() & payload.rlike(_MAY_BE_RESPELLED)
+    escaped = payload.contains(r"\u00") & payload.rlike(_ESCAPED_NAME)
+    respelled = message.isNotNull() & (payload.rlike(_NOT_A_STRING) | escaped)
     result = F.struct("status", *(F.when(is_ok, F.col(name)).alias(name) for name in columns))
     # Behind a generator, a later filter on these columns cannot make Spark parse a line again.
     return (
         _with_message(lines)
-        .withColumn("written", F.when(respelled, _written_members(payload)))
+        .withColumn("written", F.when(respelled, F.expr(_WRITTEN_MEMBERS)))
         .withColumns(columns)
         .withColumn("status", _status(message))
         .select(*lines.columns, F.inline(F.array(result)))
