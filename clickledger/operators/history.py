@@ -81,9 +81,13 @@ def carry_forward_inactive(
     )
 
 
-def merge_history(history: DataFrame, current: DataFrame) -> DataFrame:
-    """The distinct rows of both. This is no upsert: rows that only share a key all stay."""
-    return history.unionByName(current.select(history.columns)).distinct()
+def merge_history(history: DataFrame, current: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows of both. This is no upsert: rows that only share a key all stay.
+
+    If the result is to be sorted, pass that ``order``: one shuffle then serves both purposes.
+    """
+    both = history.unionByName(current.select(history.columns))
+    return (both.repartitionByRange(*order) if order else both).distinct()
 
 
 def restate_company_size(history: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -105,9 +105,8 @@ def weekly_company_report(
     activity = materialize(weeks.window_activity(window_events(raw, settings, end), settings))
     companies = as_lookup(company_standing(activity, user_history, settings))
 
-    # New user rows lie in later weeks than all stored ones, so none can be a duplicate.
     new_users = history.continue_user_weeks(activity, companies, settings.first_user_week)
-    user_weeks = user_history.unionByName(new_users)
+    user_weeks = history.merge_history(user_history, new_users, weeks.USER_WEEK)
     if settings.restate_sizes:
         active_sizes = sizing.distinct_company_sizes(new_users)
         user_weeks = history.restate_company_size(user_weeks, active_sizes)
@@ -142,5 +141,4 @@ def weekly_engagement_report(
     last_weeks = history.stored_weeks(champion_history, _BY_REPORT)
     active = history.continue_company_weeks(routed, last_weeks, _BY_REPORT)
     idle = history.carry_forward_inactive(routed, champion_history, _BY_REPORT)
-    # New rows lie in later weeks than all stored ones, so none can be a duplicate.
-    return union_reports([champion_history, active, idle])
+    return history.merge_history(champion_history, union_reports([active, idle]))

@@ -9,7 +9,7 @@ from clickledger.functions.measures import SIZES
 from clickledger.operators import sizing
 from clickledger.operators.history import merge_history
 from clickledger.operators.skew import join_lookup
-from clickledger.operators.weeks import COMPANY_WEEK, company_week_totals
+from clickledger.operators.weeks import COMPANY_WEEK, USER_WEEK, company_week_totals
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def without_users(
     had_users = totals.select(*COMPANY_WEEK).union(removed.select(*COMPANY_WEEK))
     rebuilt = had_users.withColumn("week", tier_week).distinct()
     return (
-        join_lookup(kept, touched, ["company"], "left_anti").unionByName(resized.distinct()),
+        merge_history(join_lookup(kept, touched, ["company"], "left_anti"), resized, USER_WEEK),
         merge_history(
             tiers.join(rebuilt, list(COMPANY_WEEK), "left_anti"),
             sizing.split_by_tier(totals.withColumn("week", tier_week)),

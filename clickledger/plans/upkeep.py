@@ -74,7 +74,7 @@ def history_account_purge(
     """Take the accounts that match ``purged_patterns`` out of the user and tier histories.
 
     Their rows are quarantined, and their companies' sizes, tiers and totals are worked out again.
-    Returns both tables as stored. If no stored account matches, nothing is written.
+    Returns both tables' distinct rows. If no stored account matches, nothing is written.
     """
     stored = Histories(spark, source, output_folder(spark, destination))
     users, purged = stored.users(), matches_any(F.col("username"), settings.purged_patterns)
@@ -86,6 +86,7 @@ def history_account_purge(
         stack_tables({"user_weeks": stored.users()})
         .unionByName(stored.tiers().withColumnRenamed("report", "table_name"), True)
         .select("table_name", "company", "username", "week", *COUNTS, *SIZES)
+        .distinct()
     )
 
 

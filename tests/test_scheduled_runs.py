@@ -115,3 +115,12 @@ def test_a_landing_stopped_halfway_is_finished(spark, source_with, destination,
             [(2, rewritten), (2, False), (2, True)]
         )
     assert stored_files(f"{destination}/daily/report_date=2024-01-08") == unchanged_day != {}
+
+
+def test_a_row_that_is_stored_twice_is_kept_once(spark, source_with):
+    champions = [("metric_g1", "birch", 1, 0, 0, 5, 1, 1)]
+    doubled = {name: 2 * r for name, r in (RERUN | {"champion_week_history": champions}).items()}
+    source = source_with(usage_log=WEEK_1, champion_routes=[], **doubled)
+    assert rows(weekly.weekly_user_history(spark, source), "week") == [(1,), (2,), (3,)]
+    assert rows(weekly.weekly_champion_report(spark, source), "week") == [(1,), (2,)]
+    assert upkeep.history_account_purge(spark, source).count() == 4
