@@ -59,6 +59,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             end = max(start + 1, int(fitting))
             yield batch.slice(start, end - start)
             start = end
+    # The worker outlives its task, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_worker(

@@ -110,7 +110,7 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.encode = WordwiseEncoder(lambda words: [self._encode(word) for word in words])
+        self.encode = WordwiseEncoder(self._encode)
 
         # Without a decoder, tokens are written as they are spelled, with spaces between them.
         self._separator = b"" if spec["decoder"] else b" "

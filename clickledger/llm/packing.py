@@ -106,9 +106,7 @@ def _library_encoder(tokenizer_json: str) -> WordwiseEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordwiseEncoder(
-        lambda words: [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-    )
+    return WordwiseEncoder(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
 
 
 def _cut(docs: DataFrame, spec: str, capacity: int, end_id: int, narrow: np.dtype) -> DataFrame:

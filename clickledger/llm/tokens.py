@@ -14,11 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from clickledger.llm.batches import as_list, cut, flat
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
+_MAX_CHUNKS = 256
 
 
 def read_tokenizer(path: str) -> str:
@@ -50,27 +52,32 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 
 class WordwiseEncoder:
-    """Cuts texts after every word and asks ``encode_words`` only for words it does not know."""
+    """Cuts texts after every word and asks ``encode_word`` only for words it does not know."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]) -> None:
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode_word: Callable[[str], list[int]]) -> None:
+        self._encode_word = encode_word
+        self._known = self._encoded(pa.array([], pa.binary()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat(texts)
         bounds = np.sort(np.concatenate([offsets, _word_ends(data)]), kind="stable")
         words = cut(data, bounds).dictionary_encode()
-        ids, id_offsets = flat(self._look_up(as_list(words.dictionary)).take(words.indices))
+        ids, id_offsets = flat(self._look_up(words.dictionary).take(words.indices))
         return cut(ids, id_offsets[np.searchsorted(bounds, offsets)])
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        known = self._known
-        found = list(map(known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._encode_words([words[place].decode(errors="replace") for place in new])
-        for place, ids in zip(new, encoded):
-            found[place] = struct.pack(f"<{len(ids)}I", *ids)
-            # Frequent words are met early, so a full memory loses little by taking no more.
-            if len(known) < REMEMBERED_WORDS:
-                known[words[place]] = found[place]
-        return pa.array(found, pa.binary())
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        encoded = (self._encode_word(word.decode(errors="replace")) for word in as_list(words))
+        packed = [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+        return pa.table({"word": words, "ids": pa.array(packed, pa.binary())})
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They are remembered in Arrow, at a fifth of a dict's size."""
+        recalled = self._known.filter(pc.is_in(self._known["word"], words))
+        new = self._encoded(words.filter(pc.invert(pc.is_in(words, recalled["word"]))))
+        # Frequent words are met early, so a full memory loses little by taking no more.
+        if len(new) and len(self._known) < REMEMBERED_WORDS:
+            self._known = pa.concat_tables([self._known, new])
+            if self._known["word"].num_chunks > _MAX_CHUNKS:
+                self._known = self._known.combine_chunks()
+        both = pa.concat_tables([recalled, new])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
