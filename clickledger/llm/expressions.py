@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A term is a run of letters, marks and digits.
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-TERM = TERM_CHARACTER + "++"
+TERM = TERM_CHARACTER + "+"
 
 
 def terms_of(text: Column) -> Column:
