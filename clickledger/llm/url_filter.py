@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickledger.operators.skew import join_lookup
+from clickledger.operators.skew import as_lookup, join_lookup
 from clickledger.sources.schemas import empty_table
 from clickledger.sources.scratch import materialize
 
@@ -72,14 +72,60 @@ def apply_list(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
 def _with_matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every ``mined`` rule that its ``tokens`` contain.
 
-    The inverted index lists a rule under its rarest token only, so common tokens meet few rules.
+    The inverted index lists a rule under one of its tokens only, the ``anchor``.
     """
-    index = rules.select("anchor", F.struct("confidence", "support", "tokens").alias("mined"))
+    index = rules.select("anchor", F.struct(*rules.drop("anchor").columns).alias("mined"))
     probes = rows.withColumn("anchor", F.explode_outer("tokens"))
     contained = F.size(F.array_except("mined.tokens", "tokens")) == 0
     return join_lookup(probes, index, ["anchor"]).where(contained)
 
 
+def _anchored(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each distinct combination under its rarest token, so that common tokens meet few rules."""
+    members = combinations.select("*", F.explode("tokens").alias("token"))
+    rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
+    return join_lookup(members, frequent, ["token"]).groupBy(combinations.columns).agg(rarest)
+
+
+def _tally(examples: DataFrame, *keys: str) -> DataFrame:
+    """Per key, how many ``urls`` have it, the blocked ``hits`` among them, and their share."""
+    return (
+        examples.groupBy(*keys)
+        .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
+        .withColumn("confidence", F.col("hits") / F.col("urls"))
+    )
+
+
+def _grown(
+    examples: DataFrame, seeds: DataFrame, needed: float, min_confidence: float
+) -> DataFrame:
+    """Confident combinations of the tallied tokens ``seeds``, among them all the smallest ones.
+
+    Combinations grow by a token at a time while they are frequent but not yet confident. A token
+    that rules out no allowed example cannot raise the confidence, then or later, so it is not
+    added. That keeps tokens which always come together from multiplying.
+    """
+    token, confident = F.col("token"), F.col("confidence") >= min_confidence
+    allowed = F.col("urls") - F.col("hits")
+    seeds = as_lookup(seeds)
+    level = seeds.withColumn("tokens", F.array(token))
+    found = level.where(confident).select("tokens")
+    while not level.where(~confident).isEmpty():
+        stems = _anchored(level.where(~confident).select("tokens", allowed.alias("allowed")), seeds)
+        extensions = (
+            _with_matches(examples, stems)
+            .select("mined", "blocked", F.explode("tokens").alias("token"))
+            .where(token > F.array_max("mined.tokens"))
+        )
+        level = materialize(
+            _tally(join_lookup(extensions, seeds, ["token"], "left_semi"), "mined", "token")
+            .where((F.col("hits") >= needed) & (allowed < F.col("mined.allowed")))
+            .withColumn("tokens", F.array_append("mined.tokens", token))
+        )
+        found = found.union(level.where(confident).select("tokens"))
+    return found
+
+
 def mine_block_rules(
     examples: DataFrame,
     min_support: float = 0.002,
@@ -93,47 +139,37 @@ def mine_block_rules(
     ``min_examples``, to be blocked ones with its tokens. One that contains another is dropped.
     Examples with a null are ignored, and without any there are no rules.
 
-    A basket of n tokens has 2^n subsets. So a URL with more than ``basket_tokens`` frequent
-    tokens proposes combinations only of those most often blocked, and every proposed rule's
-    confidence and support are then counted on all tokens of all examples.
+    A basket of n tokens has 2^n subsets, so FP-growth gets at most ``basket_tokens`` of a URL.
+    The combinations in longer URLs are grown level by level, and every proposal is counted on all
+    tokens of all examples. The rules are thus the same for any ``basket_tokens``.
     """
-    blocked, tokens = F.col("blocked"), F.col("tokens")
+    tokens = F.col("tokens")
     examples = examples.select("url", "blocked").dropna().distinct()
     examples = materialize(examples.withColumn("tokens", url_tokens(F.col("url"))))
     total = examples.count()
     needed = max(min_support * total, min_examples)
-    telling = (
-        examples.select(F.explode(tokens).alias("token"), "blocked")
-        .groupBy("token")
-        .agg(F.count_if(blocked).alias("hits"), F.count("*").alias("urls"))
-        .where(F.col("hits") >= needed)
+    members = examples.select("url", "blocked", F.explode(tokens).alias("token"))
+    frequent = as_lookup(_tally(members, "token").where(F.col("hits") >= needed))
+    most_blocked_first = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
+    baskets = materialize(
+        join_lookup(members.where("blocked"), frequent, ["token"])
+        .groupBy("url")
+        .agg(most_blocked_first["token"].alias("tokens"))
+        .drop("url")
     )
-    item = F.struct((F.col("urls") / F.col("hits")).alias("doubt"), "urls", "token")
-    best = F.slice(F.sort_array(F.collect_list(item)), 1, basket_tokens)
-    # The count in front lets a rule's rarest token be found by sorting.
-    items = F.transform(best, lambda i: F.format_string("%019d %s", i["urls"], i["token"]))
-    members = examples.where(blocked).select("url", F.explode(tokens).alias("token"))
-    baskets = join_lookup(members, telling, ["token"]).groupBy("url").agg(items.alias("items"))
-    baskets = materialize(baskets.select("items"))
     n_baskets = baskets.count()
     if not n_baskets:
         return empty_table(examples.sparkSession, StructType.fromDDL(RULES))
 
-    itemsets = FPGrowth(minSupport=(needed - 1e-6) / n_baskets).fit(baskets).freqItemsets
-    rarest_first = F.transform(F.sort_array("items"), lambda i: F.substring_index(i, " ", -1))
-    proposed = itemsets.select(
-        rarest_first.alias("tokens"),
-        rarest_first[0].alias("anchor"),
-        *(F.lit(0.0).alias(unknown) for unknown in ("confidence", "support")),
-    )
+    items = baskets.select(F.slice(tokens, 1, basket_tokens).alias("items"))
+    itemsets = FPGrowth(minSupport=(needed - 1e-6) / n_baskets).fit(items).freqItemsets
+    crowded = baskets.where(F.size(tokens) > basket_tokens).select(F.explode(tokens).alias("token"))
+    grown = _grown(examples, frequent.join(crowded.distinct(), "token"), needed, min_confidence)
+    proposed = _anchored(grown.union(itemsets.select(F.sort_array("items"))), frequent)
     confident = materialize(
-        _with_matches(examples, proposed)
-        .groupBy(F.col("mined.tokens").alias("tokens"), "anchor")
-        .agg(
-            F.avg(blocked.cast("int")).alias("confidence"),
-            (F.count_if(blocked) / total).alias("support"),
-        )
+        _tally(_with_matches(examples, proposed), "mined", "anchor")
         .where(F.col("confidence") >= min_confidence)
+        .select("mined.tokens", "anchor", "confidence", (F.col("hits") / total).alias("support"))
     )
     redundant = _with_matches(confident.select("tokens"), confident)
     redundant = redundant.where(F.size("mined.tokens") < F.size(tokens)).select("tokens")
@@ -150,7 +186,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     """
     page = F.struct("page_id", "url").alias("page")
     rows = pages.select("page_id", "url", url_tokens(F.col("url")).alias("tokens"))
-    best = _with_matches(rows, mined).groupBy(page).agg(F.max("mined").alias("mined"))
+    ranked = mined.select("confidence", "support", "tokens", "anchor")
+    best = _with_matches(rows, ranked).groupBy(page).agg(F.max("mined").alias("mined"))
     learned = F.when(F.col("mined").isNull(), ALLOW).otherwise(BLOCK)
     return (
         apply_list(pages, listed)

@@ -1,8 +1,10 @@
 """All addresses here are made up for the tests."""
 
+import random
 from collections import Counter
 from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickledger.llm import queries, url_filter
@@ -10,6 +12,25 @@ from clickledger.llm import queries, url_filter
 EXAMPLES = "url string, blocked boolean"
 
 
+def mined_rules(examples, **options):
+    rules = url_filter.mine_block_rules(examples, **options).collect()
+    found = {frozenset(rule.tokens) for rule in rules}
+    assert len(found) == len(rules)
+    return found
+
+
+def rules_by_brute_force(examples):
+    baskets = examples.select(url_filter.url_tokens(F.col("url")), "blocked").collect()
+    counts = Counter(
+        (frozenset(subset), blocked)
+        for tokens, blocked in baskets
+        for size in range(1, len(tokens) + 1)
+        for subset in combinations(tokens, size)
+    )
+    good = {s for s, _ in counts if counts[s, True] >= max(10, 9 * counts[s, False])}
+    return {rule for rule in good if not any(other < rule for other in good)}
+
+
 def test_the_longest_listed_rule_wins_and_mined_rules_decide_the_rest(spark):
     examples = [(f"http://casino.{s}.example/{n}", True) for s in "abcdef" for n in range(3)]
     examples += [(f"http://{s}.example/{n}", False) for s in "abcdef" for n in range(9)]
@@ -41,20 +62,34 @@ def test_the_rules_are_the_smallest_confident_combinations(spark):
         for n in range(5)
     ]
     examples = spark.createDataFrame(urls, EXAMPLES)
-    baskets = examples.select(url_filter.url_tokens(F.col("url")), "blocked").collect()
-    subsets = [
-        (frozenset(subset), blocked)
-        for tokens, blocked in baskets
-        for size in range(1, len(tokens) + 1)
-        for subset in combinations(tokens, size)
-    ]
-    counts = Counter(subsets)
-    good = {s for s, _ in counts if counts[s, True] >= max(10, 9 * counts[s, False])}
-    found = {frozenset(rule.tokens) for rule in url_filter.mine_block_rules(examples).collect()}
-    assert found == {rule for rule in good if not any(other < rule for other in good)}
+    found = mined_rules(examples)
+    assert found == rules_by_brute_force(examples)
     assert found == {frozenset({"host:spam"}), frozenset({"path:ads", "query:ref"})}
 
 
+@pytest.mark.parametrize("basket_tokens", [2, 10])
+def test_no_rule_is_lost_in_urls_longer_than_a_basket(spark, basket_tokens):
+    rng = random.Random(0)
+    paths = [rng.sample("abcdefgh", rng.randint(1, 6)) for _ in range(400)]
+    urls = [
+        (f"x://site/{'/'.join(path)}/{n}", {*"abc"} <= {*path} or {*"gh"} <= {*path})
+        for n, path in enumerate(paths)
+    ]
+    examples = spark.createDataFrame(urls, EXAMPLES)
+    found = mined_rules(examples, basket_tokens=basket_tokens)
+    assert found == rules_by_brute_force(examples)
+    assert frozenset({"path:a", "path:b", "path:c"}) in found
+
+
+def test_a_rule_is_found_among_many_tokens_that_are_blocked_more_often(spark):
+    path = "/".join(map("".join, product("abcdef", repeat=2)))
+    kinds = [(f"{path}/ads/ref", True), (path, False), *[("ads", False), ("ref", False)] * 2]
+    urls = [(f"x://site/{kind}/{n}", blocked) for n, (kind, blocked) in enumerate(kinds * 12)]
+    found = mined_rules(spark.createDataFrame(urls, EXAMPLES))
+    assert frozenset({"path:ads", "path:ref"}) in found
+    assert Counter(map(len, found)) == {2: 1 + 2 * 36}
+
+
 def test_many_long_urls_do_not_explode(spark):
     path = "/".join(map("".join, product("abcdefghij", repeat=2)))
     urls = [(f"http://x.example/{path}/{n}", True) for n in range(12)]
