@@ -44,11 +44,6 @@ def classify_companies(current: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def stored_weeks(history: DataFrame, keys: Sequence[str] = BY_COMPANY) -> DataFrame:
-    """Each company's last week, as ``stored_week``."""
-    return latest_row_per_company(history, keys).select(*keys, F.col("week").alias("stored_week"))
-
-
 def _renumber(rows: DataFrame, first_week: int) -> DataFrame:
     week = F.coalesce("stored_week", F.lit(first_week - 1)) + F.col("week")
     return rows.withColumn("week", week).drop("stored_week")
@@ -62,22 +57,29 @@ def continue_user_weeks(current: DataFrame, companies: DataFrame, first_week: in
     return _renumber(join_lookup(current, companies, BY_COMPANY, "left"), first_week)
 
 
-def continue_company_weeks(
-    current: DataFrame, companies: DataFrame, keys: Sequence[str] = BY_COMPANY
-) -> DataFrame:
+def continue_company_weeks(current: DataFrame, companies: DataFrame) -> DataFrame:
     """The same for this run's company rows. New companies start at 1."""
-    return _renumber(current.join(companies, list(keys), "left"), first_week=1)
+    return continue_user_weeks(current, companies, first_week=1)
 
 
 def carry_forward_inactive(
     current: DataFrame, history: DataFrame, keys: Sequence[str] = BY_COMPANY
 ) -> DataFrame:
-    """A row of zeros, a week on and with the same sizes, for each stored company that is idle."""
-    zeros = {name: F.lit(0).cast("long") for name in COUNTS}
+    """This run's company rows, and a row of zeros with its last sizes for each idle company.
+
+    One join finds the idle companies and numbers all weeks on from the last stored one.
+    """
+    stored = latest_row_per_company(history, keys).select(
+        *keys, F.col("week").alias("stored_week"), F.struct(*SIZES).alias("stored_sizes")
+    )
+    sizes = F.when(F.col("week").isNull(), F.col("stored_sizes")).otherwise(F.struct(*SIZES))
     return (
-        latest_row_per_company(history, keys)
-        .join(current, list(keys), "left_anti")
-        .withColumns({"week": F.col("week") + 1, **zeros})
+        current.join(stored, list(keys), "full")
+        .withColumns({name: sizes[name] for name in SIZES})
+        .fillna({"week": 1})
+        .transform(zero_fill_ints, COUNTS)
+        .transform(_renumber, first_week=1)
+        .select(current.columns)
     )
 
 

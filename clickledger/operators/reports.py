@@ -15,12 +15,13 @@ from clickledger.operators.cleanse import (
     fill_defaults,
     filter_cohort,
 )
-from clickledger.operators.frames import merge_metrics, union_reports
+from clickledger.operators.frames import merge_metrics
 from clickledger.operators.skew import as_lookup
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources.scratch import materialize
 
 _BY_REPORT = ("report", "company")
+_REPORT_ORDER = ("report", "company", "week")
 
 
 def daily_detail(day_events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -112,7 +113,7 @@ def weekly_company_report(
         user_weeks = history.restate_company_size(user_weeks, active_sizes)
 
     totals = history.continue_company_weeks(weeks.company_week_totals(activity), companies)
-    tier_weeks = history.merge_history(tier_history, sizing.split_by_tier(totals))
+    tier_weeks = history.merge_history(tier_history, sizing.split_by_tier(totals), _REPORT_ORDER)
     return {"user_weeks": user_weeks, "reports": tier_weeks}
 
 
@@ -137,8 +138,6 @@ def weekly_engagement_report(
         totals = merge_metrics([totals.drop("active_users"), in_any_week], ["company"])
 
     sized = sizing.override_company_size(totals, settings)
-    routed = materialize(sizing.split_by_company(sized, routes).select(champion_history.columns))
-    last_weeks = history.stored_weeks(champion_history, _BY_REPORT)
-    active = history.continue_company_weeks(routed, last_weeks, _BY_REPORT)
-    idle = history.carry_forward_inactive(routed, champion_history, _BY_REPORT)
-    return history.merge_history(champion_history, union_reports([active, idle]))
+    routed = sizing.split_by_company(sized, routes).select(champion_history.columns)
+    new_rows = history.carry_forward_inactive(routed, champion_history, _BY_REPORT)
+    return history.merge_history(champion_history, new_rows, _REPORT_ORDER)

@@ -27,8 +27,13 @@ def write_reports(version: Version, rows: DataFrame, expected: Iterable[str]) ->
     """
     report = F.col("report")
     table = F.when(report.rlike(_PLAIN_NAME), report).otherwise(F.md5(report))
-    ordered = rows.withColumn("table", table).orderBy("table", "company", "week")
-    ordered.write.partitionBy("table").parquet(f"{version.path}/reports")
+    (
+        rows.orderBy("report", "company", "week")
+        .withColumn("table", table)
+        .sortWithinPartitions("table", "company", "week")
+        .write.partitionBy("table")
+        .parquet(f"{version.path}/reports")
+    )
     for name in expected:
         if not version.has(report_folder(name)):
             version.write(report_folder(name), empty_table(version.spark, rows.schema))

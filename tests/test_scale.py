@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.operators import catalog, itemsets, matrices, periods, sessions, skew
+from clickledger.operators import catalog, itemsets, matrices, periods, reports, sessions, skew
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.plans import (
     activity,
@@ -21,6 +21,7 @@ from clickledger.plans import (
     upkeep,
     weekly,
 )
+from clickledger.sources.histories import Histories
 from clickledger.sources.tables import scan_events
 from clickledger.streaming import replay
 from tests.helpers import assert_same_rows, plan_of, rows, sql_rows
@@ -138,6 +139,14 @@ def test_cleansing_needs_neither_a_shuffle_nor_python(spark, sample):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_one_shuffle_of_the_tier_history_drops_repeats_and_sorts(spark, sample):
+    stored = Histories(spark, sample, None)
+    log = scan_events(spark, sample)
+    tiers = reports.weekly_company_report(log, stored.users(), stored.tiers())["reports"]
+    above_the_history = plan_of(tiers.orderBy("report", "company", "week")).partition("Union")[0]
+    assert above_the_history.count("Exchange") == 1
+
+
 def scan_of(df):
     """The metadata of a plan's only file scan."""
     scans = df._jdf.queryExecution().sparkPlan().collectLeaves()
