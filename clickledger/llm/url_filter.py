@@ -144,7 +144,9 @@ def mine_block_rules(
     tokens of all examples. The rules are thus the same for any ``basket_tokens``.
     """
     tokens = F.col("tokens")
-    examples = examples.select("url", "blocked").dropna().distinct()
+    # URLs are short but dear to match, so Spark must not merge their partitions by size.
+    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    examples = examples.select("url", "blocked").dropna().distinct().repartition(partitions, "url")
     examples = materialize(examples.withColumn("tokens", url_tokens(F.col("url"))))
     total = examples.count()
     needed = max(min_support * total, min_examples)
