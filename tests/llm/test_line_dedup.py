@@ -1,9 +1,12 @@
+import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
+from clickledger.llm import line_dedup
 from clickledger.llm.line_dedup import dedup_lines, line_fingerprints
 from tests.llm.corpus import ODD_ROWS, edited, frame_of, prose, smallest_reachable
 
@@ -46,8 +49,6 @@ def test_the_kept_lines_are_those_of_comparing_all_pairs(spark):
 
     def linked(a, b):
         differing = prints[a] ^ prints[b]
-        if all(differing >> shift & 2**32 - 1 for shift in (0, 32, 64, 96)):
-            return False
         first, second = terms(line_at[a]), terms(line_at[b])
         close = 5 * edit_distance(first, second) <= max(len(first), len(second))
         return differing.bit_count() <= 24 and close
@@ -59,6 +60,47 @@ def test_the_kept_lines_are_those_of_comparing_all_pairs(spark):
     assert dict(dedup_lines(docs).select("doc_id", "text").collect()) == expected
 
 
+def pairs_at_the_limit(percent):
+    """Made-up lines of many lengths, each with a copy edited as often as ``percent`` allows."""
+    rng, lines = random.Random(percent), []
+    for length in (*range(1, 22), 40, 60):
+        for kind in ("replace", "insert", "delete"):
+            words = prose(f"{kind}{length}", length, rng.choice([12, 5000])).split(" ")
+            lines.append(" ".join(words))
+            edits = length * (100 - percent) // (percent if kind == "insert" else 100)
+            # Evenly spread edits with long new words push the shared runs furthest back.
+            for n in reversed(range(edits)):
+                at = (2 * n + 1) * length // (2 * edits)
+                new = [] if kind == "delete" else [f"x{rng.randrange(10**15)}"]
+                words[at : at + (kind != "insert")] = new
+            lines.append(" ".join(words))
+    return lines
+
+
+@pytest.mark.parametrize(
+    "max_bits, percent, hot", [(24, 80, False), (128, 80, False), (128, 80, True), (128, 60, False)]
+)
+def test_no_similar_pair_is_missed(spark, monkeypatch, max_bits, percent, hot):
+    """With 128 bits the fingerprints rule out nothing, so edit similarity alone decides."""
+    if hot:
+        monkeypatch.setattr(line_dedup, "_SAMPLE_ONE_IN", 1)
+        monkeypatch.setattr(line_dedup, "_HOT_IN_SAMPLE", 2)
+    lines = pairs_at_the_limit(percent)
+    docs = frame_of(spark, list(enumerate(lines)))
+    prints, words = fingerprints(docs), [terms(line) for line in lines]
+
+    def linked(a, b):
+        allowed = max(len(words[a]), len(words[b])) * (100 - percent) // 100
+        near = (prints[a, 0] ^ prints[b, 0]).bit_count() <= max_bits
+        return near and edit_distance(words[a], words[b]) <= allowed
+
+    ids = range(len(lines))
+    kept = set(smallest_reachable(ids, (p for p in combinations(ids, 2) if linked(*p))).values())
+    assert len(kept) < len(set(lines)) - 20
+    found = dedup_lines(docs, max_bits, percent).where("n_removed = 0")
+    assert {row.doc_id for row in found.collect()} == kept
+
+
 def test_odd_rows_and_spellings(spark):
     endless = " ".join(f"w{n}" for n in range(200_000))
     changes = {
