@@ -3,7 +3,7 @@
 The measure is that of C-sanitisation (Sanchez and Batet, 2016). A protected entity ``c`` holds
 ``IC(c) = -log p(c)`` of information, and a term ``t`` discloses
 ``PMI(c; t) = log(p(c, t) / (p(c) p(t)))`` of it. The probabilities are shares of all documents,
-and ``c`` and ``t`` occur together where ``t`` stands within a window around ``c``.
+and ``c`` and ``t`` occur together in a document that holds both, however far apart.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ class Policy:
     max_disclosure: float = 0.95
     # Any rare word seems to reveal its one neighbour, so this many different contexts must agree.
     min_contexts: int = 3
-    # Characters on either side of an entity that make its context.
+    # Characters on either side of an entity that make its context, by which copies are told.
     window: int = 100
     # A term is generalised to this many leading characters, if that discloses little enough.
     stem_length: int = 3
@@ -83,29 +83,35 @@ def _terms(docs: DataFrame) -> DataFrame:
     return docs.select("doc", F.explode(_distinct_terms(F.col("text"))).alias("term"))
 
 
-def _co_occurrences(mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Per entity and term, the documents with the entity and those with both ``together``."""
+def _co_occurrences(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Per entity and term, the documents with the entity and those with both ``together``.
+
+    A term counts anywhere in a document. The contexts only tell how many independent witnesses
+    there are: documents with the same terms around the entity are one.
+    """
     terms = F.array_distinct(F.flatten(F.collect_set("context.terms")))
-    in_document = (
+    in_document = materialize(
         mentions.select("doc", F.posexplode("contexts").alias("place", "context"))
         .groupBy("doc", "context.entity")
         .agg(
-            F.sort_array(terms).alias("terms"),
+            F.xxhash64(F.sort_array(terms)).alias("witness"),
             (F.count("*") / F.size(F.collect_set("place"))).alias("rows"),
         )
     )
-    contexts = materialize(in_document.groupBy("entity", "terms").agg(F.sum("rows").alias("docs")))
+    contexts = F.count_distinct("witness").alias("contexts")
     witnessed = F.col("contexts") >= policy.min_contexts
-    entities = (
-        contexts.groupBy("entity")
-        .agg(F.sum("docs").alias("entity_docs"), F.count("*").alias("contexts"))
-        .where(witnessed)
+    entities = in_document.groupBy("entity").agg(F.sum("rows").alias("entity_docs"), contexts)
+    judged = (
+        join_lookup(in_document, entities.where(witnessed), ["entity"])
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("entity", "entity_docs", "witness")).alias("entities"))
     )
     return (
-        join_lookup(contexts, entities, ["entity"])
-        .select("entity", "entity_docs", "docs", F.explode("terms").alias("term"))
+        docs.join(broadcast_if_small(judged), "doc")
+        .select("entities", F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        .select("term", F.inline("entities"))
         .groupBy("entity", "entity_docs", "term")
-        .agg(F.sum("docs").alias("together"), F.count("*").alias("contexts"))
+        .agg(F.count("*").alias("together"), contexts)
         .where(witnessed)
     )
 
@@ -118,7 +124,7 @@ def _revealing_terms(
     limit = policy.max_disclosure * F.log(total / F.col("entity_docs"))
     disclosure = F.log(F.col("together") / F.col("term_docs") * total / F.col("entity_docs"))
     stem = F.substring("term", 1, policy.stem_length).alias("stem")
-    pairs = materialize(_co_occurrences(mentions, policy))
+    pairs = materialize(_co_occurrences(docs, mentions, policy))
     paired = counts.join(pairs.select("term").distinct(), "term", "left_semi")
     revealing = (
         join_lookup(pairs, paired, ["term"])

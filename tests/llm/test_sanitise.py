@@ -67,6 +67,18 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_everywhere(sp
     assert all(found[n] == texts[n] for n in range(12, 412))
 
 
+def test_a_revealing_term_goes_however_far_it_stands_from_the_entity(spark):
+    body = prose("body", 200)
+    texts = [f"Quillfeather\n{body} {prose(n, 8)} q@x.example" for n in range(4)]
+    # These differ only far from the address, so they are one context and prove nothing.
+    texts += [f"Zebrawood {n}\n{body} z@y.example" for n in range(4)]
+    texts += [f"{body} {n}" for n in range(100)]
+    docs = frame_of(spark, list(enumerate(texts)))
+    found = dict(sanitise(docs).select("doc_id", "text").collect())
+    for n, text in enumerate(texts):
+        assert found[n] == re.sub(r"\S+@\S+", "[EMAIL]", text).replace("Quillfeather", "[TERM]")
+
+
 def test_odd_rows_overlaps_and_named_entities(spark):
     changes = {
         "\ufeffme@10.0.0.1\ufeff or +4111 1111 1111 1111 é": "\ufeff[EMAIL]\ufeff or +[CARD] é",
