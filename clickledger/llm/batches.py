@@ -16,18 +16,22 @@ SLICE_BYTES = 2 * 2**20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def text_bytes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` as UTF-8 bytes for a Python task, a null text being empty.
+def limit_batches(spark: SparkSession) -> None:
+    """Send Python tasks one slice at a time, unless the session has a limit of its own.
 
-    A batch on its way to Python is held several times over outside the heap. So unless the
-    session has a limit of its own for their bytes, it gets one of a slice.
+    A batch on its way to Python is held several times over outside the heap.
     """
-    settings = docs.sparkSession.conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, SLICE_BYTES)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
+def text_bytes(docs: DataFrame, *other_columns: str) -> DataFrame:
+    """``doc_id`` and ``text`` as UTF-8 bytes for a Python task, a null text being empty."""
+    limit_batches(docs.sparkSession)
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+        *other_columns,
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from clickledger.llm import search, sharding, url_filter
 from clickledger.llm.bpe import encode_documents
+from clickledger.llm.divergence import audit_sources
+from clickledger.llm.language import fit_languages, identify_languages
 from clickledger.llm.line_dedup import dedup_lines
 from clickledger.llm.near_duplicates import near_duplicate_groups
 from clickledger.llm.packing import pack_documents
@@ -159,3 +161,16 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each document without the lines that came earlier in the corpus, exactly or nearly."""
     deduplicated = dedup_lines(read_table(spark, source, "documents"))
     return deduplicated.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language, by a model that never sees a held-out quarter of them."""
+    docs = read_table(spark, source, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_words")
+
+
+def source_divergences(spark: SparkSession, source: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms it overuses."""
+    return audit_sources(read_table(spark, source, "documents"))

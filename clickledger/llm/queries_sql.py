@@ -18,3 +18,45 @@ SELECT query_id,
 FROM scored
 QUALIFY rank <= 10
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), occurrences AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS lang_count FROM occurrences
+    GROUP BY ALL HAVING count(DISTINCT doc) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, lang_count, count(doc) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER own AS p,
+           1 + 1000000000::HUGEINT * (lang_count + 2) // sum(lang_count + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), pairs AS (
+    SELECT a.lang, a.source, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN sources others(lang, item) USING (lang)
+    LEFT JOIN pairs USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -12,7 +12,8 @@ LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int
 # Names that the operators use for their own columns.
 CLASHING = (
     "doc key count first found score kept size shard slot ids component group words lines "
-    "start length term place move entry file row distance _metadata"
+    "start length term place move entry file row distance _metadata gain language tree digest "
+    "position number copy item value rank"
 ).split()
 
 
