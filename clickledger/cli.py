@@ -19,9 +19,12 @@ from clickledger.plans import (
     estimates,
     ingest,
     journeys,
+    ledger,
+    log_retention,
     predictions,
     quality,
     recovery,
+    rollout,
     trends,
     upkeep,
     weekly,
@@ -39,8 +42,11 @@ _QUERY_MODULES = (
     all_reports,
     daily,
     weekly,
+    ledger,
     recovery,
     upkeep,
+    rollout,
+    log_retention,
     ingest,
     quality,
     activity,
@@ -62,6 +68,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
 
+_QUERY_OPTIONS = ("jobs", "until", "keep_days", "load_id")
+
 STREAMS = {
     job.name: job
     for job in (
@@ -90,7 +98,10 @@ def _run_reports(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
-    options = {"destination": args.destination, "settings": args.settings}
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name)) is not None}
+    if unknown := given.keys() - accepted:
+        raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    options = {"destination": args.destination, "settings": args.settings, **given}
     result = query(spark, args.source, **{k: v for k, v in options.items() if k in accepted})
     if args.output:
         result.write.parquet(args.output)
@@ -124,6 +135,10 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _run_query, "run one query", writes=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="new folder for the result; without it, show some rows")
+    query.add_argument("--jobs", nargs="+", choices=all_reports.JOBS, help="the reports to run")
+    query.add_argument("--until", type=datetime.fromisoformat, help="where the run ends")
+    query.add_argument("--keep-days", type=int, help="how many days of raw rows to retain")
+    query.add_argument("--load-id", help="names a source that holds only new events")
 
     stream = command("stream", _run_stream, "run a streaming job", writes=True)
     stream.add_argument("name", choices=STREAMS)

@@ -43,6 +43,12 @@ def company_event_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_module_use(events: DataFrame) -> DataFrame:
+    """Events per day, company and module. Null is a company here."""
+    day = F.to_date("event_time").alias("event_date")
+    return events.groupBy(day, "company", "event_name").agg(F.count("*").alias("total"))
+
+
 def event_frequencies(events: DataFrame) -> DataFrame:
     """Per module: events, distinct users, distinct companies and share of all events.
 

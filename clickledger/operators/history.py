@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import COUNTS, SIZES
 from clickledger.operators.frames import zero_fill_ints
 from clickledger.operators.skew import join_lookup
+from clickledger.sources.scratch import materialize
 
 BY_COMPANY = ("company",)
 
@@ -92,6 +93,22 @@ def merge_history(history: DataFrame, current: DataFrame, order: Sequence[str] =
     return (both.repartitionByRange(*order) if order else both).distinct()
 
 
+def unstored_rows(history: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows that ``merge_history`` would add, of a ``current`` that has none twice.
+
+    The history is narrowed to this run's company weeks as it is read, so it is not regrouped.
+    """
+    current = materialize(current.select(history.columns))
+    keys, row = ["company", "week"], F.struct(*history.columns)
+    same_week = join_lookup(history, current.select(keys), keys, "left_semi")
+    return current.join(same_week.select(row.alias("stored")), row == F.col("stored"), "left_anti")
+
+
+def last_weeks(rows: DataFrame) -> DataFrame:
+    """Each company's highest ``week``, as ``stored_week``."""
+    return rows.groupBy("company").agg(F.max("week").alias("stored_week"))
+
+
 def restate_company_size(history: DataFrame, sizes: DataFrame) -> DataFrame:
     """Overwrite the sizes of the companies in ``sizes``; ``restated`` marks the changed rows."""
     current = sizes.select("company", F.struct(*SIZES).alias("current"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +105,14 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def mark_expired(parsed: DataFrame, horizon: date | None) -> DataFrame:
+    """Reject as "expired" the sound lines of days that the log no longer holds."""
+    if horizon is None:
+        return parsed
+    is_old = F.to_date(F.coalesce("originaltimestamp", "receivedat")) < horizon
+    return parsed.withColumn("status", F.when(is_old, "expired").otherwise(F.col("status")))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The lines that can be loaded, as log rows with their ``line_id``."""
     return parsed.where(F.col("status") == "ok").select("line_id", *USAGE_LOG.names)

@@ -40,7 +40,8 @@ def last_day(rows: DataFrame, column: str) -> Column:
     return day_literal(rows.agg(F.max(column).cast("date")).first()[0])
 
 
-def _since(rows: DataFrame, column: str, start: Column) -> DataFrame:
+def since(rows: DataFrame, column: str, start: Column) -> DataFrame:
+    """The rows whose time in ``column`` is ``start`` or later."""
     if DAY_PARTITION in rows.columns:
         rows = rows.where(F.col(DAY_PARTITION) >= start.cast("date"))
     return rows.where(F.col(column) >= start)
@@ -66,12 +67,16 @@ def trailing_window(raw: DataFrame, days: int | None, end: datetime | None = Non
     if days is None:
         return raw
     start = window_start(time_literal(end or newest_time(raw)), days)
-    return _since(raw, "originaltimestamp", start)
+    return since(raw, "originaltimestamp", start)
 
 
 def last_clean_day(raw: DataFrame, settings: Settings = DEFAULTS) -> Column:
-    """The last day with a clean event. Older days are searched only if the last few have none."""
-    for rows in (trailing_window(raw, RECENT_DAYS), raw):
+    """The last day with a clean event, by one scan of a flat log.
+
+    Of a log stored by day, older days are searched only if the last few have none.
+    """
+    recent = [trailing_window(raw, RECENT_DAYS)] if DAY_PARTITION in raw.columns else []
+    for rows in (*recent, raw):
         day = cleanse_events(rows, settings).agg(F.max("event_time").cast("date")).first()[0]
         if day:
             break
@@ -81,7 +86,7 @@ def last_clean_day(raw: DataFrame, settings: Settings = DEFAULTS) -> Column:
 def latest_day(events: DataFrame, day: Column | None = None) -> DataFrame:
     """The clean events of the last day that has any; pass that ``day`` if it is known."""
     day = last_day(events, "event_time") if day is None else day
-    return with_report_date(_since(events, "event_time", day.cast("timestamp_ntz")))
+    return with_report_date(since(events, "event_time", day.cast("timestamp_ntz")))
 
 
 def with_report_date(events: DataFrame) -> DataFrame:

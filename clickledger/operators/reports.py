@@ -54,15 +54,20 @@ def catalog_tables(used: DataFrame, stored_catalog: DataFrame) -> dict[str, Data
 
 
 def daily_report(
-    raw: DataFrame, stored_catalog: DataFrame, settings: Settings = DEFAULTS
+    raw: DataFrame,
+    stored_catalog: DataFrame,
+    settings: Settings = DEFAULTS,
+    used: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The five daily tables: the latest day's events and counts, the catalog, and unused modules.
 
-    The whole log is scanned once, without its long text column. That one aggregate also tells
-    the latest day, and only this day is then read in full.
+    ``used`` has each company and module with the day it was ``last_used``. That also tells the
+    latest day, and only this day is read of the log. Without it the whole log is counted first.
     """
     events = cleanse_events(raw, settings)
-    used = materialize(counts.company_event_counts(events).drop("total", "first_used"))
+    if used is None:
+        used = counts.company_event_counts(events).drop("total", "first_used")
+    used = materialize(used)
     day = periods.latest_day(events, periods.last_day(used, "last_used"))
     return {
         **day_tables(materialize(day.select("report_date", *CLEAN_COLUMNS)), settings),
@@ -77,19 +82,51 @@ def window_events(
     return cleanse_events(periods.trailing_window(raw, settings.window_days, end), settings)
 
 
-def company_standing(
-    activity: DataFrame, user_history: DataFrame, settings: Settings = DEFAULTS
+def window_activity(
+    raw: DataFrame, settings: Settings = DEFAULTS, end: datetime | None = None
 ) -> DataFrame:
-    """Every known company's last ``stored_week``, and its size and tier by its users ever seen."""
-    users = F.count_if(sizing.is_real_user(settings.placeholder_match))
-    companies = (
-        sizing.update_user_roster(activity, user_history)
-        .groupBy("company")
-        .agg(F.nullifzero(users).alias("number_of_user"), F.max("stored_week").alias("stored_week"))
+    """The user weeks of the trailing window, materialized."""
+    return materialize(weeks.window_activity(window_events(raw, settings, end), settings))
+
+
+def company_standing(roster: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every known company's last ``stored_week``, and its size and tier by its users ever seen.
+
+    ``roster`` has each ``username`` of a company once. Rows without one only tell a week.
+    """
+    users = F.nullifzero(F.count_if(sizing.is_real_user(settings.placeholder_match)))
+    companies = roster.groupBy("company").agg(
+        users.alias("number_of_user"), F.max("stored_week").alias("stored_week")
     )
     return sizing.with_tier(companies, settings)
 
 
+def new_company_rows(
+    activity: DataFrame, companies: DataFrame, settings: Settings = DEFAULTS
+) -> dict[str, DataFrame]:
+    """One run's own ``user_weeks`` and ``reports``, numbered and sized by ``company_standing``."""
+    totals = history.continue_company_weeks(weeks.company_week_totals(activity), companies)
+    return {
+        "user_weeks": history.continue_user_weeks(activity, companies, settings.first_user_week),
+        "reports": sizing.split_by_tier(totals),
+    }
+
+
+def extend_histories(
+    user_history: DataFrame,
+    tier_history: DataFrame,
+    new: dict[str, DataFrame],
+    settings: Settings = DEFAULTS,
+) -> dict[str, DataFrame]:
+    """Both whole histories with the ``new_company_rows`` in them."""
+    user_weeks = history.merge_history(user_history, new["user_weeks"], weeks.USER_WEEK)
+    if settings.restate_sizes:
+        active_sizes = sizing.distinct_company_sizes(new["user_weeks"])
+        user_weeks = history.restate_company_size(user_weeks, active_sizes)
+    tier_weeks = history.merge_history(tier_history, new["reports"], _REPORT_ORDER)
+    return {"user_weeks": user_weeks, "reports": tier_weeks}
+
+
 def weekly_company_report(
     raw: DataFrame,
     user_history: DataFrame,
@@ -103,28 +140,20 @@ def weekly_company_report(
     its current tier, its older rows stay where they are, and an idle company gets no row. With
     ``restate_sizes``, user rows also tell whether they were ``restated``.
     """
-    activity = materialize(weeks.window_activity(window_events(raw, settings, end), settings))
-    companies = as_lookup(company_standing(activity, user_history, settings))
-
-    new_users = history.continue_user_weeks(activity, companies, settings.first_user_week)
-    user_weeks = history.merge_history(user_history, new_users, weeks.USER_WEEK)
-    if settings.restate_sizes:
-        active_sizes = sizing.distinct_company_sizes(new_users)
-        user_weeks = history.restate_company_size(user_weeks, active_sizes)
+    activity = window_activity(raw, settings, end)
+    roster = sizing.update_user_roster(activity, user_history)
+    new = new_company_rows(activity, as_lookup(company_standing(roster, settings)), settings)
+    return extend_histories(user_history, tier_history, new, settings)
 
-    totals = history.continue_company_weeks(weeks.company_week_totals(activity), companies)
-    tier_weeks = history.merge_history(tier_history, sizing.split_by_tier(totals), _REPORT_ORDER)
-    return {"user_weeks": user_weeks, "reports": tier_weeks}
 
-
-def weekly_engagement_report(
+def new_champion_rows(
     raw: DataFrame,
     champion_history: DataFrame,
     routes: DataFrame,
     settings: Settings = DEFAULTS,
     end: datetime | None = None,
 ) -> DataFrame:
-    """All champion tables after one more run.
+    """One run's own rows of the champion tables. Of the history, its latest rows are enough.
 
     A routed company's new row sums its engaged users only. Every other stored company gets a row
     of zeros, so that its chart shows the idle week.
@@ -139,5 +168,16 @@ def weekly_engagement_report(
 
     sized = sizing.override_company_size(totals, settings)
     routed = sizing.split_by_company(sized, routes).select(champion_history.columns)
-    new_rows = history.carry_forward_inactive(routed, champion_history, _BY_REPORT)
+    return history.carry_forward_inactive(routed, champion_history, _BY_REPORT)
+
+
+def weekly_engagement_report(
+    raw: DataFrame,
+    champion_history: DataFrame,
+    routes: DataFrame,
+    settings: Settings = DEFAULTS,
+    end: datetime | None = None,
+) -> DataFrame:
+    """All champion tables after one more run."""
+    new_rows = new_champion_rows(raw, champion_history, routes, settings, end)
     return history.merge_history(champion_history, new_rows, _REPORT_ORDER)

@@ -112,14 +112,23 @@ def split_by_company(company_weeks: DataFrame, routes: DataFrame) -> DataFrame:
     return company_weeks.join(routes, "company")
 
 
-def roster_changes(roster: DataFrame, active_users: DataFrame) -> DataFrame:
-    """The roster rows of this window's users, with their events added to the lifetime total."""
-    stored = roster.select(*ROSTER_KEYS, F.col("lifetime_events").alias("stored_events"))
-    action = F.when(F.col("stored_events").isNull(), "inserted").otherwise("updated")
+def build_roster(user_history: DataFrame) -> DataFrame:
+    """The roster of a user history: each real user with all their stored events."""
+    stored = drop_placeholder_users(user_history).withColumnRenamed("all_events", "lifetime_events")
+    return upsert_roster(stored, user_history.limit(0))
+
+
+def upsert_roster(roster: DataFrame, activity: DataFrame) -> DataFrame:
+    """The whole roster with a window's users in it, and their ``all_events`` added."""
+    stored, window = F.col("stored_events"), F.col("window_events")
+    before = roster.select(*ROSTER_KEYS, F.col("lifetime_events").alias("stored_events"))
+    active = activity.select(*ROSTER_KEYS, F.col("all_events").alias("window_events"))
+    action = F.when(stored.isNull(), "inserted").when(window.isNull(), "unchanged")
     return (
-        active_users.select(*ROSTER_KEYS, F.col("all_events").alias("window_events"))
-        .join(stored, list(ROSTER_KEYS), "left")
-        .withColumn("merge_action", action)
-        .transform(zero_fill_ints, ["stored_events"])
-        .withColumn("lifetime_events", F.col("stored_events") + F.col("window_events"))
+        before.unionByName(drop_placeholder_users(active), allowMissingColumns=True)
+        .groupBy(*ROSTER_KEYS)
+        .agg(F.sum(stored).alias("stored_events"), F.sum(window).alias("window_events"))
+        .withColumn("merge_action", action.otherwise("updated"))
+        .transform(zero_fill_ints, ["stored_events", "window_events"])
+        .withColumn("lifetime_events", stored + window)
     )

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickledger.functions.times import week_number
 from clickledger.operators import cleanse, history, periods, sizing, weeks
-from clickledger.operators.frames import sort_events
+from clickledger.operators.frames import merge_metrics, sort_events, sort_report
 from clickledger.operators.reports import window_events
-from clickledger.plans.job import read_events
+from clickledger.plans.job import Run, read_events
+from clickledger.plans.roster import Roster
+from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
-from clickledger.sources.histories import Histories
 from clickledger.sources.scratch import materialize
 from clickledger.sources.tables import scan_events
+from clickledger.sources.versions import VersionedFolder
 
 
 def cleanse_events(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,12 +53,40 @@ def user_week_activity(
     return weeks.fill_missing_weeks(weeks.user_week_activity(events, settings))
 
 
+def week_breadth_export(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export how many users, modules and days each company week had, in one table per chart.
+
+    The three counts cannot tell one busy account from broad use; these can. The exported tables
+    are keyed by the labels that dashboards show. They are returned side by side, in week order.
+    """
+    run = Run(spark, source, destination, settings)
+    events = cleanse.cleanse_events(run.log, run.settings)
+    events = events.select("company", "username", "event_name", "event_time")
+    keys = ["company", "week_label"]
+    counted = {
+        "active_users": F.col("username"),
+        "used_modules": F.col("event_name"),
+        "active_days": F.to_date("event_time"),
+    }
+    uses = weeks.assign_relative_week(events).withColumns(counted).select(*keys, *counted)
+    uses = materialize(uses.distinct())
+    charts = {name: uses.groupBy(keys).agg(F.count_distinct(name).alias(name)) for name in counted}
+    with VersionedFolder(spark, f"{run.destination}/week_breadth").writing("adhoc") as version:
+        stored = side_by_side(spark, (partial(version.write, *chart) for chart in charts.items()))
+    week = week_number(F.col("week_label")).alias("week")
+    merged = merge_metrics(stored, keys).select(*keys, week, *counted)
+    return sort_report(merged, weeks.COMPANY_WEEK)
+
+
 def company_sizes(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Size and tier of every company by its users ever seen, beside the older reports' count."""
-    active = sizing.user_event_counts(window_events(scan_events(spark, source), settings))
-    roster = sizing.update_user_roster(active, Histories(spark, source, destination).users())
+    run = Run(spark, source, destination, settings)
+    active = sizing.user_event_counts(window_events(run.log, run.settings))
+    roster = sizing.upsert_roster(Roster(run.histories).read(), active)
     return sizing.compare_size_rules(roster, settings)
 
 
@@ -60,8 +94,9 @@ def company_run_status(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which companies are new, returning or idle this week, each with its last stored state."""
-    active = sizing.user_event_counts(window_events(scan_events(spark, source), settings))
-    return history.classify_companies(active, Histories(spark, source, destination).users())
+    run = Run(spark, source, destination, settings)
+    active = sizing.user_event_counts(window_events(run.log, run.settings))
+    return history.classify_companies(active, run.histories.users())
 
 
 def champion_company_sizes(

@@ -40,3 +40,9 @@ FROM active FULL JOIN last_rows USING (company)"""
 
 CHAMPION_COMPANY_SIZES = f"""
 WITH {IN_WINDOW}, {champion_sizes("window_champions", "company")} SELECT * FROM champion_sizes"""
+
+WEEK_BREADTH_EXPORT = f"""
+WITH {USER_WEEKS}
+SELECT company, 'week_' || week AS week_label, week, count(DISTINCT username) AS active_users,
+       count(DISTINCT event_name) AS used_modules, count(DISTINCT day) AS active_days
+FROM week_events GROUP BY ALL"""

@@ -10,8 +10,9 @@ from clickledger.operators.cleanse import cleanse_events, with_company
 from clickledger.operators.frames import order_by_frequency
 from clickledger.plans.job import read_events
 from clickledger.settings import DEFAULTS, Settings
+from clickledger.sources.committed import current_catalog
 from clickledger.sources.scratch import materialize
-from clickledger.sources.tables import read_state, scan_events
+from clickledger.sources.tables import scan_events
 
 
 def company_event_counts(
@@ -35,21 +36,21 @@ def top_values_per_module(
 
 
 def company_catalog_coverage(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, destination: str | None = None
 ) -> DataFrame:
     """How much of the catalog each company has used, and how many modules it took up this week."""
     raw = scan_events(spark, source)
     used = materialize(counts.company_event_counts(cleanse_events(raw, settings)))
-    modules = catalog.update_event_catalog(used, read_state(spark, source, "module_catalog"))
+    modules = catalog.update_event_catalog(used, current_catalog(spark, source, destination))
     this_week = periods.window_start(time_literal(periods.newest_time(raw)), settings.window_days)
     return catalog.catalog_coverage(used, modules, this_week)
 
 
 def module_adoption_by_tier(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, destination: str | None = None
 ) -> DataFrame:
     """Which share of small and of large companies has adopted each module, and how soon."""
-    stored_catalog = read_state(spark, source, "module_catalog")
+    stored_catalog = current_catalog(spark, source, destination)
     return adoption.adoption_by_tier(read_events(spark, source, settings), stored_catalog, settings)
 
 

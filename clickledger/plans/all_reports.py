@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.times import time_literal
-from clickledger.operators import landing
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.frames import union_reports
 from clickledger.plans.daily import DailyJob, publish_days
+from clickledger.plans.ingest import sift_landing
 from clickledger.plans.job import ReportJob, Run
 from clickledger.plans.weekly import ChampionJob, CompanyJob
 from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
-from clickledger.sources.scratch import materialize, output_folder
+from clickledger.sources.committed import settings_in_force
+from clickledger.sources.scratch import output_folder
 from clickledger.sources.stored_log import StoredLog
-from clickledger.sources.tables import read_table, scan_events
+from clickledger.sources.tables import read_table
 from clickledger.sources.versions import VersionedFolder, write_replace
 
 logger = logging.getLogger(__name__)
@@ -42,16 +43,13 @@ def all_reports_run(
 
     All inputs are checked before the first write. After a stop, calling this again skips the jobs
     that had finished. The manifest is stored last, so its presence means that all is complete.
-    After that the daily job always runs again, and a weekly job only for a newer window.
+    After that the daily job always runs again, and a weekly job only for a wholly new window.
 
     Rows from ``until`` on are ignored. That pins a run while the log keeps growing, and keeps a
     device with a wrong clock from moving the window into the future.
     """
-    if not jobs or set(jobs) - set(JOBS):
-        raise ValueError(f"jobs must be some of {list(JOBS)}, got {list(jobs)}")
-    run = Run(spark, source, output_folder(spark, destination), settings)
-    if until:
-        run = run.before(time_literal(until))
+    _check_names(jobs)
+    run = _pinned(Run(spark, source, destination, settings), until)
     manifest = VersionedFolder(spark, f"{run.destination}/manifest").latest()
     attempt = f"{run.id}.{manifest.number if manifest else 0}"
     kinds = JOBS | {DailyJob.name: partial(DailyJob, attempt=attempt)}
@@ -63,46 +61,57 @@ def all_reports_run(
 
 
 def landing_to_reports(
-    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    settings: Settings = DEFAULTS,
+    jobs: Sequence[str] = tuple(JOBS),
+    until: datetime | None = None,
 ) -> DataFrame:
     """Merge the landed lines into the stored log, and bring all fourteen tables up to date.
 
     The first run stores the log of ``source`` and publishes all its days. After that only the
     days that gain a clean event are ``rewritten``, however old. They are noted before the merge
-    and struck off after the last write, so a run that stopped in between is finished by the next.
-    Returns rows, companies and events per table and report date.
+    and struck off after the last write, so a run that stopped in between, or whose ``jobs`` left
+    out the daily one, is finished by the next. It can run on every landing, since the weekly jobs
+    add a week only when their window has moved past the stored one. They and the catalog tables
+    ignore rows from ``until`` on. Returns rows, companies and events per table and report date.
     """
+    _check_names(jobs)
+    settings = settings_in_force(spark, destination, settings)
     destination = output_folder(spark, destination)
     lines, log = read_table(spark, source, "landing_lines"), StoredLog(spark, destination)
     log.seed(read_table(spark, source, "usage_log"))
     folder = VersionedFolder(spark, f"{destination}/landing_to_reports")
 
-    def publish(*writes: Callable[[], None]) -> None:
-        side_by_side(spark, writes)
-        with folder.writing("published") as version:
-            version.write_note("open_days", [])
+    def publish(raw: DataFrame) -> None:
+        publish_days(cleanse_events(raw, settings), destination, settings)
 
-    if folder.latest() is None:
-        publish(partial(publish_days, cleanse_events(log.read(), settings), destination, settings))
-
-    parsed = materialize(landing.parse_landing_lines(lines))
-    fresh = materialize(landing.new_messages(landing.accepted(parsed), log.read()))
+    if DailyJob.name in jobs:
+        folder.once("backfill", lambda _: publish(log.read()))
+    fresh, rejected = sift_landing(lines, log)
     gained = cleanse_events(fresh, settings).select(F.to_date("event_time")).distinct().collect()
     days = {day for (day,) in gained}
-    days.update(map(date.fromisoformat, folder.latest().read_note("open_days")))
+    days.update(map(date.fromisoformat, folder.latest_note("open_days") or []))
     with folder.writing("landing") as version:
-        version.write("quarantine", landing.rejected(parsed))
+        version.write("quarantine", rejected)
         version.write_note("open_days", sorted(map(str, days)))
     log.append(fresh)
 
-    run = Run(spark, source, destination, settings, scan_events(spark, destination))
-    daily, *weekly = jobs = [kind(run) for kind in JOBS.values()]
-    publish(
-        partial(publish_days, cleanse_events(log.read_days(days), settings), destination, settings),
-        daily.replace_catalog_tables,
-        *(job.execute for job in weekly),
-    )
-    stored = reduce(lambda a, b: a.unionByName(b, True), (job.stored_rows() for job in jobs))
+    def bring_up_to_date(job: ReportJob) -> None:
+        if isinstance(job, DailyJob):
+            with folder.writing("published") as published:
+                writes = [partial(publish, log.read_days(days)), job.replace_catalog_tables]
+                side_by_side(spark, writes)
+                published.write_note("open_days", [])
+        else:
+            job.execute()
+
+    run = _pinned(Run(spark, source, destination, settings, log_source=destination), until)
+    checked = [JOBS[name](run) for name in dict.fromkeys(jobs)]
+    side_by_side(spark, (partial(bring_up_to_date, job) for job in checked))
+    dated = schemas.empty_table(spark, schemas.schema_of(report_date=schemas.DATE))
+    stored = reduce(lambda rows, job: rows.unionByName(job.stored_rows(), True), checked, dated)
     rewritten = F.col("report_date").isNull() | F.col("report_date").isin(list(days))
     return (
         stored.groupBy("table_name", "report_date")
@@ -111,6 +120,15 @@ def landing_to_reports(
     )
 
 
+def _check_names(jobs: Sequence[str]) -> None:
+    if not jobs or set(jobs) - set(JOBS):
+        raise ValueError(f"jobs must be some of {list(JOBS)}, got {list(jobs)}")
+
+
+def _pinned(run: Run, until: datetime | None) -> Run:
+    return run.before(time_literal(until)) if until else run
+
+
 def _contents() -> list[Column]:
     return [F.count_distinct("company").alias("companies"), F.sum("events").alias("events")]
 

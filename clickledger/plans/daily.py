@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from clickledger.operators import catalog, cleanse, counts, periods, reports
 from clickledger.operators.frames import order_by_frequency
 from clickledger.plans.job import ReportJob, Run, read_events, stack_tables
+from clickledger.plans.module_use import used_modules
 from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
-from clickledger.sources.keyed import KeyedTable
+from clickledger.sources.committed import current_catalog, settings_in_force
+from clickledger.sources.partitioned import PartitionedTable, by_week
 from clickledger.sources.partitions import read_partitions, write_append, write_days
 from clickledger.sources.schemas import APPENDED, REPLACED
 from clickledger.sources.scratch import materialize, output_folder
-from clickledger.sources.tables import read_state, scan_events
 from clickledger.sources.versions import VersionedFolder, read_replaced, write_replace
 
 RESTATED_COUNTS = schemas.schema_of(
@@ -52,18 +53,9 @@ def publish_days(events: DataFrame, destination: str, settings: Settings) -> Non
     side_by_side(events.sparkSession, (partial(write, *table) for table in tables.items()))
 
 
-def _read_latest_day(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    raw = scan_events(spark, source)
-    day = periods.last_clean_day(raw, settings)
-    return periods.latest_day(cleanse.cleanse_events(raw, settings), day)
-
-
-def _stored_catalog(spark: SparkSession, source: str, destination: str) -> DataFrame:
-    """The catalog that the last run left; before the first run, the one among the inputs."""
-    version = VersionedFolder(spark, f"{destination}/modules").latest()
-    if version:
-        return version.read("modules", schemas.MODULE_CATALOG)
-    return read_state(spark, source, "module_catalog")
+def _latest_day(run: Run) -> DataFrame:
+    day = periods.last_clean_day(run.log, run.settings)
+    return periods.latest_day(cleanse.cleanse_events(run.log, run.settings), day)
 
 
 class DailyJob(ReportJob):
@@ -72,6 +64,8 @@ class DailyJob(ReportJob):
     Every write can be repeated, so a restart simply does them all again. A rerun also picks up
     events of the latest day that have arrived in the meantime. The newest time in the log
     cannot tell whether there are any, so a run is known by its ``attempt`` and not by that.
+
+    Of a log stored by day, a run reads only the latest day and those whose files have changed.
     """
 
     name = "daily_report"
@@ -79,14 +73,14 @@ class DailyJob(ReportJob):
     def __init__(self, run: Run, attempt: str = "adhoc") -> None:
         super().__init__(run)
         self._attempt = attempt
-        self._catalog = _stored_catalog(run.spark, run.source, run.destination)
+        self._catalog = current_catalog(run.spark, run.source, run.destination)
 
     def is_done(self) -> bool:
         return self._folder.has_run(self._attempt)
 
     def steps(self) -> Iterator[str]:
         run, version = self.run, self._folder.begin(self._attempt)
-        tables = reports.daily_report(run.log, self._catalog, run.settings)
+        tables = reports.daily_report(run.log, self._catalog, run.settings, used_modules(run))
 
         def write(table: str) -> None:
             if table in APPENDED:
@@ -104,9 +98,7 @@ class DailyJob(ReportJob):
 
     def replace_catalog_tables(self) -> None:
         """Write only the two tables that do not belong to a day."""
-        events = cleanse.cleanse_events(self.run.log, self.run.settings)
-        used = materialize(events.select("company", "event_name").distinct())
-        for table, rows in reports.catalog_tables(used, self._catalog).items():
+        for table, rows in reports.catalog_tables(used_modules(self.run), self._catalog).items():
             write_replace(rows, self.run.destination, table, self._attempt)
 
     def table_names(self) -> list[str]:
@@ -132,7 +124,7 @@ def daily_report(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the daily job, and return the stored rows and events per table and company."""
-    job = DailyJob(Run(spark, source, output_folder(spark, destination), settings))
+    job = DailyJob(Run(spark, source, destination, settings))
     job.execute()
     return (
         job.stored_rows()
@@ -145,10 +137,11 @@ def daily_events(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the latest day's clean events to the detail table ``daily``, and return them."""
-    day = _read_latest_day(spark, source, settings)
+    run = Run(spark, source, destination, settings)
+    day = _latest_day(run)
     day = cleanse.fill_defaults(day, {"properties_value": settings.missing_value})
     day = materialize(day.select("report_date", *cleanse.CLEAN_COLUMNS))
-    _append(reports.daily_detail(day, settings), output_folder(spark, destination), "daily")
+    _append(reports.daily_detail(day, settings), run.destination, "daily")
     return day
 
 
@@ -156,9 +149,10 @@ def daily_top_events(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the latest day's counts per company and module to ``top_event``, and rank them."""
-    day = _read_latest_day(spark, source, settings)
+    run = Run(spark, source, destination, settings)
+    day = _latest_day(run)
     totals = materialize(counts.top_events(day))
-    _append(totals, output_folder(spark, destination), "top_event")
+    _append(totals, run.destination, "top_event")
     return order_by_frequency(totals)
 
 
@@ -166,9 +160,10 @@ def daily_property_values(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the latest day's counts per company and entered value to ``p_values``."""
-    day = _read_latest_day(spark, source, settings)
+    run = Run(spark, source, destination, settings)
+    day = _latest_day(run)
     totals = materialize(counts.property_value_counts(day, settings))
-    _append(totals, output_folder(spark, destination), "p_values")
+    _append(totals, run.destination, "p_values")
     return totals
 
 
@@ -176,11 +171,10 @@ def module_catalog_update(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Extend the catalog ``modules`` by every name in the log, and mark the names that are new."""
-    destination = output_folder(spark, destination)
-    events = read_events(spark, source, settings)
-    stored = _stored_catalog(spark, source, destination)
-    modules = materialize(catalog.update_event_catalog(events, stored))
-    write_replace(modules.drop("is_new"), destination, "modules")
+    run = Run(spark, source, destination, settings)
+    stored = current_catalog(spark, source, destination)
+    modules = materialize(catalog.update_event_catalog(used_modules(run), stored))
+    write_replace(modules.drop("is_new"), run.destination, "modules")
     return modules
 
 
@@ -188,18 +182,18 @@ def unused_modules(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace ``non_click_event``: for each company, the modules it has never used."""
-    destination = output_folder(spark, destination)
-    events = read_events(spark, source, settings)
-    stored = _stored_catalog(spark, source, destination)
-    used = materialize(events.select("company", "event_name").distinct())
+    run = Run(spark, source, destination, settings)
+    stored = current_catalog(spark, source, destination)
+    used = used_modules(run)
     unused = catalog.unused_events(used, catalog.update_event_catalog(used, stored))
-    return write_replace(unused, destination, "non_click_event")
+    return write_replace(unused, run.destination, "non_click_event")
 
 
 def daily_report_backfill(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the three appended tables for every day of the log; return the two count tables."""
+    settings = settings_in_force(spark, destination, settings)
     destination = output_folder(spark, destination)
     publish_days(read_events(spark, source, settings), destination, settings)
     return stack_tables(
@@ -217,23 +211,26 @@ def late_event_restatement(
 ) -> DataFrame:
     """Publish each day's on-time counts, then merge in the events that arrived after their day.
 
-    Counts that are published already are not written again, and the merge writes only the keys
+    Counts that are published already are not written again, and the merge writes only the weeks
     that have late events. Returns the whole table, with the first and the restated total.
     """
     folder = VersionedFolder(spark, f"{output_folder(spark, destination)}/restated_counts")
-    table = KeyedTable(folder, "counts", counts.DAY_KEYS, RESTATED_COUNTS)
+    keys = counts.DAY_KEYS
+    table = PartitionedTable(folder, "counts", keys, RESTATED_COUNTS, by_week("report_date"))
     days = periods.with_report_date(read_events(spark, source, settings, "receivedat"))
     arrivals = materialize(counts.counts_by_punctuality(days))
 
     on_time = arrivals.where(F.col("on_time") > 0).select(
-        *counts.DAY_KEYS,
+        *keys,
         F.col("on_time").alias("published_total"),
         F.col("on_time").alias("total"),
         F.lit("unchanged").alias("merge_action"),
     )
-    unpublished = on_time.join(table.read(), [*counts.DAY_KEYS, "published_total"], "left_anti")
-    table.upsert(unpublished, "published")
+    unpublished = on_time.join(table.read(), [*keys, "published_total"], "left_anti")
+    with folder.writing("published") as version:
+        table.merge(version, unpublished)
 
     late = arrivals.where(F.col("late") > 0)
-    table.upsert(counts.restate_counts(table.read_matching(late, table.keys), late), "late")
+    with folder.writing("late") as version:
+        table.merge(version, counts.restate_counts(table.read_around(late), late))
     return table.read()

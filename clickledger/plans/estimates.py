@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.times import time_literal
 from clickledger.operators import adoption, similarity, sketches, weeks
-from clickledger.plans.job import read_events
+from clickledger.operators.cleanse import cleanse_events
+from clickledger.plans.job import Run, read_events
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
-from clickledger.sources.keyed import KeyedTable, by_week
-from clickledger.sources.scratch import materialize, output_folder
-from clickledger.sources.versions import VersionedFolder
+from clickledger.sources.partitioned import PartitionedTable, by_week, week_of
+from clickledger.sources.scratch import materialize
+from clickledger.sources.versions import Version, VersionedFolder
 
 USER_SKETCHES = schemas.schema_of(
     company=schemas.TEXT, day=schemas.DATE, events=schemas.BIGINT, sketch=schemas.BINARY
@@ -22,33 +20,35 @@ USER_SKETCHES = schemas.schema_of(
 
 
 def approx_active_users(
-    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    settings: Settings = DEFAULTS,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Store a user sketch per company and day, and estimate weeks, months and all from these.
 
-    ``source`` holds either just the events since the last run, late ones included, or the whole
-    log. A checksum tells which, and recognises a load that has been merged in before.
+    Without a ``load_id`` the log holds its days whole, and their sketches are replaced. With one
+    it holds only events that no earlier run has seen, which are added once under that id.
     """
-    folder = VersionedFolder(spark, f"{output_folder(spark, destination)}/user_sketches")
-    table = KeyedTable(folder, "sketches", ("company", "day"), USER_SKETCHES, by_week("day"))
-    last = folder.latest()
-    loaded = last.read_note("loaded") if last else {"until": str(datetime.min), "checksum": 0}
-
-    events = read_events(spark, source, settings, "receivedat")
-    is_later = F.col("receivedat") > time_literal(datetime.fromisoformat(loaded["until"]))
-    digest = F.xxhash64("username", "event_time", "receivedat").cast("decimal(20)")
-    sums = events.agg(F.sum(digest), F.sum(F.when(is_later, digest)), F.max("receivedat")).first()
-    checksum, of_later = (int(total or 0) for total in sums[:2])
-    if checksum - of_later == loaded["checksum"]:
-        events, checksum = events.where(is_later), of_later
-
-    if checksum and not folder.has_run(str(checksum)):
-        arrived = materialize(sketches.daily_user_sketches(events))
-        until, total = max(loaded["until"], str(sums[2])), loaded["checksum"] + checksum
-        with folder.writing(str(checksum)) as version:
-            both = arrived.union(table.read_matching(arrived, table.keys))
-            table.write(version, sketches.merge_sketches(both))
-            version.write_note("loaded", {"until": until, "checksum": total})
+    run = Run(spark, source, destination, settings)
+    folder = VersionedFolder(spark, f"{run.destination}/user_sketches")
+    table = PartitionedTable(folder, "sketches", ("company", "day"), USER_SKETCHES, by_week("day"))
+    arrived = sketches.daily_user_sketches(cleanse_events(run.log, run.settings))
+
+    def add_load(version: Version) -> None:
+        load = materialize(arrived)
+        table.replace(version, sketches.merge_sketches(load.union(table.read_around(load))))
+
+    if load_id is not None:
+        folder.once(f"load-{load_id}", add_load)
+    else:
+        in_log = run.log.select(F.to_date("originaltimestamp")).distinct()
+        days = [day for (day,) in in_log.collect() if day] if folder.latest() else []
+        touched = set(map(week_of, days))
+        other_days = table.read(touched.__contains__).where(~F.col("day").isin(days))
+        with folder.writing("whole") as version:
+            table.replace(version, arrived.union(other_days), touched)
     return sketches.users_per_period(table.read())
 
 

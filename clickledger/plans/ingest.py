@@ -17,6 +17,13 @@ from clickledger.sources.versions import VersionedFolder
 LOG_BY_DAY = schemas.extended(schemas.USAGE_LOG, **{DAY_PARTITION: schemas.DATE})
 
 
+def sift_landing(lines: DataFrame, log: StoredLog) -> tuple[DataFrame, DataFrame]:
+    """The landed messages that a stored log lacks, and the lines that it cannot take."""
+    parsed = materialize(landing.mark_expired(landing.parse_landing_lines(lines), log.horizon))
+    fresh = landing.new_messages(landing.accepted(parsed), log.read())
+    return materialize(fresh), landing.rejected(parsed)
+
+
 def ingest_landing_lines(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
@@ -40,8 +47,8 @@ def merge_landing_into_log(
     lines = read_table(spark, source, "landing_lines")
     log = StoredLog(spark, output_folder(spark, destination))
     log.seed(read_table(spark, source, "usage_log"))
-    landed = landing.accepted(landing.parse_landing_lines(lines))
-    log.append(materialize(landing.new_messages(landed, log.read())))
+    fresh, _ = sift_landing(lines, log)
+    log.append(fresh)
     return log.read()
 
 

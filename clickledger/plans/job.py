@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from copy import copy
 from datetime import datetime
 from functools import cached_property
 from itertools import islice
@@ -16,7 +17,9 @@ from clickledger.operators import periods
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.frames import union_reports
 from clickledger.settings import DEFAULTS, Settings
-from clickledger.sources.histories import Histories
+from clickledger.sources.committed import settings_in_force
+from clickledger.sources.histories import Histories, Period
+from clickledger.sources.scratch import output_folder
 from clickledger.sources.tables import scan_events
 from clickledger.sources.versions import VersionedFolder, run_id_at
 
@@ -31,36 +34,54 @@ def read_events(
 
 
 class Run:
-    """One state of the log, and where and how to report on it. Several jobs can share a run."""
+    """One state of the log, and where and how to report on it. Several jobs can share a run.
+
+    The log is that of ``source``, or of ``log_source`` if it lies elsewhere. The accounts that a
+    rollout has excluded from the destination are excluded on top of those in ``settings``.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         source: str,
-        destination: str,
+        destination: str | None,
         settings: Settings = DEFAULTS,
-        log: DataFrame | None = None,
+        log_source: str | None = None,
     ) -> None:
         self.spark = spark
         self.source = source
-        self.destination = destination
-        self.settings = settings
-        self.histories = Histories(spark, source, destination)
-        self.log = scan_events(spark, source) if log is None else log
+        self.destination = output_folder(spark, destination)
+        self.settings = settings_in_force(spark, destination, settings)
+        self.histories = Histories(spark, source, self.destination)
+        self.log_source = log_source or source
+        self.log = scan_events(spark, self.log_source)
+        self.until: Column | None = None
 
     @cached_property
     def end(self) -> datetime | None:
         """The newest time in the log, at which the weekly window ends."""
         return periods.newest_time(self.log)
 
+    @property
+    def window(self) -> Period:
+        return Period.ending(self.end, self.settings.window_days)
+
     @property
     def id(self) -> str:
         return run_id_at(self.end)
 
     def before(self, time: Column) -> Run:
         """The run on only those rows that happened before ``time``."""
-        log = periods.before(self.log, time)
-        return Run(self.spark, self.source, self.destination, self.settings, log)
+        run = copy(self)
+        vars(run).pop("end", None)
+        run.log, run.until = periods.before(self.log, time), time
+        return run
+
+    def of_window(self, rows: DataFrame, end: datetime, histories: Histories) -> Run:
+        """The weekly run that adds to ``histories`` the given rows of a window up to ``end``."""
+        run = copy(self)
+        run.log, run.end, run.histories = rows, end, histories
+        return run
 
 
 class ReportJob(ABC):

@@ -3,43 +3,98 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickledger.plans.weekly import ChampionJob, CompanyJob
 from clickledger.sources import files, schemas
-from clickledger.sources.partitions import read_partitions
+from clickledger.sources.histories import CHAMPION_FOLDER, COMPANY_FOLDER, Histories
+from clickledger.sources.partitions import read_partitions, withdrawn_days
 from clickledger.sources.report_tables import report_folder
-from clickledger.sources.versions import VersionedFolder
+from clickledger.sources.versions import Version, VersionedFolder, read_together
 
+_DAILY = schemas.APPENDED | schemas.REPLACED
 
-def _locate(spark: SparkSession, destination: str, table: str) -> tuple[str, StructType]:
-    """The folder that holds a table's current rows, and their schema."""
-    if table in schemas.APPENDED and files.exists(spark, f"{destination}/{table}"):
-        return f"{destination}/{table}", schemas.APPENDED[table]
 
-    companies, champions = (job.folder(spark, destination) for job in (CompanyJob, ChampionJob))
-    if table in schemas.REPLACED:
-        own = VersionedFolder(spark, f"{destination}/{table}")
-        places = [(own, table, schemas.REPLACED[table])]
-    elif table == "user_weeks":
-        places = [(companies, table, schemas.USER_WEEKS)]
+class _WeeklyTable(NamedTuple):
+    versions: list[Version]
+    folder: str
+    schema: StructType
+
+
+def _locate_daily(spark: SparkSession, destination: str, table: str) -> str:
+    path = f"{destination}/{table}"
+    if table in schemas.APPENDED and files.exists(spark, path):
+        return path
+    if version := VersionedFolder(spark, path).latest():
+        return f"{version.path}/{table}"
+    raise FileNotFoundError(f"no report table {table} in {destination}")
+
+
+def _locate_weekly(spark: SparkSession, destination: str, table: str) -> _WeeklyTable:
+    if table == "user_weeks":
+        places = [(COMPANY_FOLDER, table, schemas.USER_WEEKS)]
     else:
         places = [
-            (companies, report_folder(table), schemas.without(schemas.TIER_WEEKS, "report")),
-            (champions, report_folder(table), schemas.without(schemas.CHAMPION_WEEKS, "report")),
+            (COMPANY_FOLDER, report_folder(table), schemas.TIER_WEEKS),
+            (CHAMPION_FOLDER, report_folder(table), schemas.CHAMPION_WEEKS),
         ]
-    for folder, name, schema in places:
-        version = folder.latest()
-        if version and version.has(name):
-            return f"{version.path}/{name}", schema
+    for job, folder, schema in places:
+        versions = Histories(spark, None, destination).versions(job)
+        if holding := [version for version in versions if version.has(folder)]:
+            return _WeeklyTable(holding, folder, schemas.without(schema, "report"))
     raise FileNotFoundError(f"no report table {table} in {destination}")
 
 
 def read_report_table(spark: SparkSession, destination: str, table: str) -> DataFrame:
     """The current rows of a report table, such as top_event, user_weeks or g2."""
-    return read_partitions(spark, *_locate(spark, destination, table))
+    if table in _DAILY:
+        return read_partitions(spark, _locate_daily(spark, destination, table), _DAILY[table])
+    return read_together(spark, *_locate_weekly(spark, destination, table))
+
+
+def _alter(spark: SparkSession, name: str, change: str, **values: str) -> None:
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", {"name": name, **values})
+
+
+def _point_at(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition: str | None = None
+) -> None:
+    """Create an external table, or give it a new location."""
+    path = files.qualified(spark, path)
+    if spark.catalog.tableExists(name):
+        _alter(spark, name, "SET LOCATION :path", path=path)
+    else:
+        layout = f"PARTITIONED BY ({partition})" if partition else ""
+        create = f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {layout}"
+        spark.sql(f"{create} LOCATION :path", {"name": name, "path": path})
+
+
+def _publish_daily(spark: SparkSession, destination: str, database: str, table: str) -> None:
+    name, path = f"{database}.{table}", _locate_daily(spark, destination, table)
+    is_dated = table in schemas.APPENDED
+    _point_at(spark, name, path, _DAILY[table], "report_date" if is_dated else None)
+    if is_dated:
+        spark.catalog.recoverPartitions(name)
+        for _, day in withdrawn_days(spark, path):
+            _alter(spark, name, f"DROP IF EXISTS PARTITION (report_date = '{day}')")
+
+
+def _publish_weekly(spark: SparkSession, destination: str, database: str, table: str) -> None:
+    versions, folder, schema = _locate_weekly(spark, destination, table)
+    name = f"{database}_runs.{table}"
+    _point_at(spark, name, destination, schemas.extended(schema, run=schemas.INT), "run")
+    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": name}).collect()
+    listed = {partition for (partition,) in listed}
+    current = {f"run={version.number}": f"{version.path}/{folder}" for version in versions}
+    for partition in listed - current.keys():
+        _alter(spark, name, f"DROP PARTITION ({partition})")
+    for partition in current.keys() - listed:
+        path = files.qualified(spark, current[partition])
+        _alter(spark, name, f"ADD PARTITION ({partition}) LOCATION :path", path=path)
+    view, runs = (f"`{dotted.replace('.', '`.`')}`" for dotted in (f"{database}.{table}", name))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * EXCEPT (run) FROM {runs}")
 
 
 def publish_tables(
@@ -47,19 +102,11 @@ def publish_tables(
 ) -> None:
     """Point external catalog tables at the current rows, so that dashboards have fixed names.
 
-    No data is copied. Call it after each run.
+    A weekly table is a view of one in the database ``DATABASE_runs``, which has a partition for
+    each committed run. No data is copied or deleted. Call it after each run.
     """
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for name in (database, f"{database}_runs"):
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": name})
     for table in tables:
-        name = f"{database}.{table}"
-        path, schema = _locate(spark, destination, table)
-        path = files.qualified(spark, path)
-        if spark.catalog.tableExists(name):
-            relocate = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :path"
-            spark.sql(relocate, {"name": name, "path": path})
-        else:
-            by_day = "PARTITIONED BY (report_date)" if table in schemas.APPENDED else ""
-            create = f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet {by_day}"
-            spark.sql(f"{create} LOCATION :path", {"name": name, "path": path})
-        if table in schemas.APPENDED:
-            spark.catalog.recoverPartitions(name)
+        publish = _publish_daily if table in _DAILY else _publish_weekly
+        publish(spark, destination, database, table)

@@ -9,9 +9,10 @@ from clickledger.operators import attribution, audits, cleanse, history_checks,
 from clickledger.operators.periods import newest_time
 from clickledger.plans.job import read_events
 from clickledger.settings import DEFAULTS, Settings
+from clickledger.sources.committed import current_catalog
 from clickledger.sources.histories import Histories
 from clickledger.sources.scratch import output_folder
-from clickledger.sources.tables import read_state, read_table, scan_events
+from clickledger.sources.tables import read_table, scan_events
 from clickledger.sources.versions import write_replace
 
 
@@ -67,10 +68,10 @@ def champion_route_gaps(
 
 
 def module_name_variants(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, destination: str | None = None
 ) -> DataFrame:
     """Modules tracked under several spellings, which split counts and look like unused modules."""
-    stored_catalog = read_state(spark, source, "module_catalog")
+    stored_catalog = current_catalog(spark, source, destination)
     return audits.name_variants(read_events(spark, source, settings), stored_catalog)
 
 

@@ -31,12 +31,12 @@ from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import files, schemas
 from clickledger.sources.report_tables import write_reports
-from clickledger.sources.scratch import materialize, output_folder
+from clickledger.sources.scratch import materialize
 from clickledger.sources.tables import read_table
 
 
 def _store_company_tables(run: Run, user_weeks: DataFrame, tier_weeks: DataFrame) -> DataFrame:
-    with CompanyJob.folder(run.spark, run.destination).writing(run.id) as version:
+    with run.histories.recording(CompanyJob.name, run.window) as version:
         write_user_weeks(version, user_weeks)
         tier_weeks = tier_weeks.select(schemas.TIER_WEEKS.names).distinct()
         return write_tier_weeks(version, tier_weeks, run.settings)
@@ -46,8 +46,9 @@ def weekly_first_run_backfill(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Start the user and tier tables from the whole log, in each company's own weeks."""
-    run = Run(spark, source, output_folder(spark, destination), settings)
-    activity = materialize(weeks.user_week_activity(cleanse_events(run.log, settings), settings))
+    run = Run(spark, source, destination, settings)
+    events = cleanse_events(run.log, run.settings)
+    activity = materialize(weeks.user_week_activity(events, settings))
     users = sizing.drop_placeholder_users(activity, settings.placeholder_match)
     sizes = sizing.company_user_counts(users, settings)
     user_weeks = materialize(sizing.attach_company_size(weeks.fill_missing_weeks(activity), sizes))
@@ -59,8 +60,8 @@ def weekly_company_replay(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Recover the user and tier tables as a run on every past week would have left them."""
-    run = Run(spark, source, output_folder(spark, destination), settings)
-    activity = replay.user_runs(cleanse_events(run.log, settings), run.end, settings)
+    run = Run(spark, source, destination, settings)
+    activity = replay.user_runs(cleanse_events(run.log, run.settings), run.end, settings)
     company_runs = materialize(replay.replay_company_runs(activity, settings))
     tier_rows = sizing.split_by_tier(company_runs)
     _store_company_tables(run, replay.replay_user_rows(activity, company_runs), tier_rows)
@@ -73,12 +74,12 @@ def weekly_champion_replay(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Recover the champion tables as a run on every past week would have left them."""
-    run = Run(spark, source, output_folder(spark, destination), settings)
+    run = Run(spark, source, destination, settings)
     routes = read_table(spark, source, "champion_routes")
-    champions = filter_cohort(cleanse_events(run.log, settings))
+    champions = filter_cohort(cleanse_events(run.log, run.settings))
     activity = replay.user_runs(champions, run.end, settings)
     rows = materialize(replay.replay_champion_runs(activity, routes, run.end, settings))
-    with ChampionJob.folder(spark, run.destination).writing(run.id) as version:
+    with run.histories.recording(ChampionJob.name, run.window) as version:
         write_reports(version, rows.select(schemas.CHAMPION_WEEKS.names), CHAMPION_REPORTS)
     return rows
 
@@ -88,7 +89,7 @@ def _rehearsal(
 ) -> Run:
     if destination and files.list_names(spark, destination):
         raise FileExistsError(f"a rehearsal needs an empty destination, not {destination}")
-    return Run(spark, source, output_folder(spark, destination), settings)
+    return Run(spark, source, destination, settings)
 
 
 def daily_report_restart(

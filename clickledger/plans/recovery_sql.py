@@ -21,8 +21,8 @@ WITH {USER_WEEKS}, {LOG_SIZES}
 SELECT 'g' || group_size AS report, company, week, {SUMMED_COUNTS}, number_of_user, group_size
 FROM user_weeks JOIN log_sizes USING (company) GROUP BY ALL"""
 
-WEEKLY_COMPANY_REPLAY = f"""
-WITH {RUNS},
+# Both replays follow the common table expressions ``runs`` and ``run_events``.
+COMPANY_RUNS = f"""
 totals AS (
     SELECT run_end, company, {THREE_COUNTS} FROM run_events WHERE run_end IS NOT NULL GROUP BY ALL),
 counted AS (
@@ -37,8 +37,7 @@ SELECT run_end, company, 'g' || {tier_of("number_of_user")} AS report, user_tabl
        {tier_of("number_of_user")} AS group_size
 FROM counted"""
 
-WEEKLY_CHAMPION_REPLAY = f"""
-WITH {RUNS},
+CHAMPION_RUNS = f"""
 run_users AS (
     SELECT run_end, company, username, {THREE_COUNTS}
     FROM run_events WHERE label = 1 AND run_end IS NOT NULL GROUP BY ALL),
@@ -57,6 +56,10 @@ SELECT r.run_end, r.company, report,
 FROM company_runs r JOIN champion_routes USING (company) LEFT JOIN totals USING (run_end, company)
 ASOF JOIN champion_sizes s ON r.company = s.company AND r.run_end >= s.run_end"""
 
+WEEKLY_COMPANY_REPLAY = f"WITH {RUNS}, {COMPANY_RUNS}"
+
+WEEKLY_CHAMPION_REPLAY = f"WITH {RUNS}, {CHAMPION_RUNS}"
+
 DAILY_REPORT_RESTART = f"""
 WITH {CLEAN}, {DAY_TABLES}
 SELECT table_name, report_date, company, count(*) AS row_count, sum(events)::BIGINT AS events

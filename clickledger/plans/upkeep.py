@@ -12,6 +12,7 @@ from clickledger.functions.text import matches_any
 from clickledger.operators import history_checks, revisions
 from clickledger.operators.frames import union_reports, zero_fill_ints
 from clickledger.plans.job import Run, stack_tables
+from clickledger.plans.roster import Roster
 from clickledger.plans.weekly import ChampionJob, CompanyJob, write_tier_weeks, write_user_weeks
 from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
@@ -30,15 +31,36 @@ STAGE_SUMMARY = schema_of(
 )
 
 
-def _revise(
-    stored: Histories, users: DataFrame, tiers: DataFrame, settings: Settings, **removed: DataFrame
+def _write_whole(
+    version: Version, users: DataFrame, tiers: DataFrame, settings: Settings, **removed: DataFrame
 ) -> None:
     """Replace both histories in one version, which also keeps the ``removed`` rows."""
-    with stored.revising() as version:
-        writes = [partial(version.write, name, rows) for name, rows in removed.items()]
-        writes.append(partial(write_user_weeks, version, users))
-        writes.append(partial(write_tier_weeks, version, tiers, settings))
-        side_by_side(stored.spark, writes)
+    writes = [partial(version.write, name, rows) for name, rows in removed.items()]
+    writes.append(partial(write_user_weeks, version, users))
+    writes.append(partial(write_tier_weeks, version, tiers, settings))
+    side_by_side(version.spark, writes)
+
+
+def adopt_histories(stored: Histories, settings: Settings) -> None:
+    """Commit the distinct rows of the user and tier seeds, unless there are committed tables."""
+    if not stored.versions(CompanyJob.name):
+        with stored.revising() as version:
+            _write_whole(version, stored.users().distinct(), stored.tiers().distinct(), settings)
+
+
+def purge_accounts(stored: Histories, settings: Settings) -> None:
+    """Take the matches of ``purged_patterns`` out of both histories and the roster at once."""
+    users, roster = stored.users(), Roster(stored)
+    purged = matches_any(F.col("username"), settings.purged_patterns)
+    removed = materialize(users.where(purged))
+    in_history = not removed.isEmpty()
+    if in_history or not roster.read().where(purged).isEmpty():
+        with stored.revising() as version:
+            roster.write(version, roster.read().where(~purged), roster.last_window())
+            if in_history:
+                kept = users.where(~purged)
+                tables = revisions.without_users(kept, removed, stored.tiers(), settings)
+                _write_whole(version, *tables, settings, quarantine=removed)
 
 
 def _repair(stored: Histories, settings: Settings) -> DataFrame:
@@ -47,14 +69,15 @@ def _repair(stored: Histories, settings: Settings) -> DataFrame:
     copies, sound = materialize(users.where("is_copy")), ~F.col("is_copy")
     if not copies.isEmpty():
         tiers = revisions.mark_tier_copies(stored.tiers(), copies)
-        _revise(
-            stored,
-            users.where(sound),
-            tiers.where(sound).drop("old_week").distinct(),
-            settings,
-            quarantine=copies.drop("is_copy", "week"),
-            tier_quarantine=tiers.where("is_copy").drop("is_copy", "week"),
-        )
+        with stored.revising() as version:
+            _write_whole(
+                version,
+                users.where(sound),
+                tiers.where(sound).drop("old_week").distinct(),
+                settings,
+                quarantine=copies.drop("is_copy", "week"),
+                tier_quarantine=tiers.where("is_copy").drop("is_copy", "week"),
+            )
     return users.where(sound).drop("is_copy")
 
 
@@ -74,14 +97,11 @@ def history_account_purge(
     """Take the accounts that match ``purged_patterns`` out of the user and tier histories.
 
     Their rows are quarantined, and their companies' sizes, tiers and totals are worked out again.
-    Returns both tables' distinct rows. If no stored account matches, nothing is written.
+    They also leave the roster. Returns both tables' distinct rows. If no stored account matches,
+    nothing is written.
     """
     stored = Histories(spark, source, output_folder(spark, destination))
-    users, purged = stored.users(), matches_any(F.col("username"), settings.purged_patterns)
-    removed = materialize(users.where(purged))
-    if not removed.isEmpty():
-        tables = revisions.without_users(users.where(~purged), removed, stored.tiers(), settings)
-        _revise(stored, *tables, settings, quarantine=removed)
+    purge_accounts(stored, settings)
     return (
         stack_tables({"user_weeks": stored.users()})
         .unionByName(stored.tiers().withColumnRenamed("report", "table_name"), True)
@@ -114,7 +134,7 @@ def weekly_repair_cycle(
     Returns each stage's rows, events, last week and findings per history and company. Findings
     stop nothing. A stage that has been finished for this window is not done again.
     """
-    run = Run(spark, source, output_folder(spark, destination), settings)
+    run = Run(spark, source, destination, settings)
     jobs = [CompanyJob(run), ChampionJob(run)]
     stages = {
         "stored": lambda: None,

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +14,20 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import COUNTS, summed_counts
 from clickledger.operators import history, reports, sizing
 from clickledger.operators.frames import sort_report, union_reports
+from clickledger.operators.skew import as_lookup
 from clickledger.plans.job import ReportJob, Run
+from clickledger.plans.roster import Roster
+from clickledger.session import side_by_side
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
-from clickledger.sources.histories import CHAMPION_FOLDER, COMPANY_FOLDER
-from clickledger.sources.keyed import KeyedTable
+from clickledger.sources.histories import CHAMPION_FOLDER, COMPANY_FOLDER, mark_as_addition
 from clickledger.sources.report_tables import write_reports
-from clickledger.sources.scratch import materialize, output_folder
-from clickledger.sources.tables import read_state, read_table
-from clickledger.sources.versions import Version, VersionedFolder
+from clickledger.sources.tables import read_table
+from clickledger.sources.versions import Version
 
-CHAMPION_REPORTS = ("metric_g1", "metric_g2", "metric_g3", "metric_g4")
+logger = logging.getLogger(__name__)
 
-ROSTER = schemas.schema_of(
-    company=schemas.TEXT,
-    username=schemas.TEXT,
-    stored_events=schemas.BIGINT,
-    window_events=schemas.BIGINT,
-    lifetime_events=schemas.BIGINT,
-    merge_action=schemas.TEXT,
-    run_id=schemas.TEXT,
-)
+CHAMPION_REPORTS = ("metric_g1", "metric_g2", "metric_g3", "metric_g4")
 
 
 def tier_reports(settings: Settings) -> list[str]:
@@ -48,22 +43,12 @@ def write_tier_weeks(version: Version, rows: DataFrame, settings: Settings) -> D
     return write_reports(version, rows.select(schemas.TIER_WEEKS.names), tier_reports(settings))
 
 
-def _is_pending(folder: VersionedFolder, run: Run) -> bool:
-    """Whether a run still has to be added to a history. Windows must come in time order."""
-    if folder.has_run(run.id):
-        return False
-    latest = folder.latest()
-    if latest and run.id < latest.run_id:
-        raise ValueError(f"{folder.root} holds run {latest.run_id}, which is newer than {run.id}")
-    return True
-
-
 class WeeklyJob(ReportJob):
-    """A job that adds a week to stored histories, and so must take effect exactly once.
+    """A job that adds a week to stored histories, and so must count no event twice.
 
-    All its tables are committed together under the end of the window. An unfinished run is never
-    read as history, and a finished one is not repeated. The histories among the inputs seed the
-    first run; later runs continue from the destination.
+    A run's rows are committed together with the bounds of its window. An unfinished run is never
+    read as history, and a window that overlaps a stored one adds nothing. The first run also
+    stores the histories among the inputs; later runs write only their own rows.
     """
 
     def __init__(self, run: Run) -> None:
@@ -72,17 +57,32 @@ class WeeklyJob(ReportJob):
 
     @abstractmethod
     def _write_tables(self, version: Version) -> Iterator[str]:
-        """Write the histories with this run's rows added."""
+        """Write this run's rows."""
 
     @abstractmethod
     def _stored(self) -> list[DataFrame]:
         """The histories as the last finished run left them. Opening them checks their columns."""
 
+    def is_due(self) -> bool:
+        """Whether the run's window begins after the last stored one has ended.
+
+        Raises:
+            ValueError: If it even ends before that one, and has not been stored itself.
+        """
+        window, last = self.run.window, self.run.histories.last_window(self.name)
+        if self.is_done():
+            return False
+        if window.follows(last):
+            return True
+        if window.end is None or window.end < last.end:
+            raise ValueError(f"{self._folder.root} ends at {last.end}, newer than {window.end}")
+        logger.warning("%s adds no week: %s overlaps the stored %s", self.name, window, last)
+        return False
+
     def steps(self) -> Iterator[str]:
-        if _is_pending(self._folder, self.run):
-            version = self._folder.begin(self.run.id)
-            yield from self._write_tables(version)
-            version.commit()
+        if self.is_due():
+            with self.run.histories.recording(self.name, self.run.window) as version:
+                yield from self._write_tables(version)
 
     def stored_rows(self) -> DataFrame:
         def named(rows: DataFrame) -> DataFrame:
@@ -102,12 +102,26 @@ class CompanyJob(WeeklyJob):
         return [self.run.histories.users(), self.run.histories.tiers()]
 
     def _write_tables(self, version: Version) -> Iterator[str]:
-        run = self.run
-        tables = reports.weekly_company_report(run.log, *self._stored(), run.settings, run.end)
-        write_user_weeks(version, tables["user_weeks"])
-        yield "user_weeks"
-        write_tier_weeks(version, tables["reports"], run.settings)
-        yield "reports"
+        run, stored, settings = self.run, self.run.histories, self.run.settings
+        activity, roster = reports.window_activity(run.log, settings, run.end), Roster(stored)
+        users = roster.add_window(version, activity, run.window).select(*sizing.ROSTER_KEYS)
+        yield "roster"
+
+        known = users.unionByName(roster.last_weeks(), allowMissingColumns=True)
+        companies = as_lookup(reports.company_standing(known, settings))
+        new = reports.new_company_rows(activity, companies, settings)
+        if stored.versions(self.name) and not settings.restate_sizes:
+            mark_as_addition(version)
+            tables = new | {"reports": history.unstored_rows(stored.tiers(), new["reports"])}
+        else:
+            tables = reports.extend_histories(*self._stored(), new, settings)
+        writes = [
+            partial(write_user_weeks, version, tables["user_weeks"]),
+            partial(write_tier_weeks, version, tables["reports"], settings),
+            partial(roster.write_last_weeks, version, companies, new["user_weeks"]),
+        ]
+        side_by_side(run.spark, writes)
+        yield "user_weeks, reports"
 
     def table_names(self) -> list[str]:
         return ["user_weeks", *tier_reports(self.run.settings)]
@@ -126,10 +140,14 @@ class ChampionJob(WeeklyJob):
         return [self.run.histories.champions()]
 
     def _write_tables(self, version: Version) -> Iterator[str]:
-        run = self.run
-        rows = reports.weekly_engagement_report(
-            run.log, *self._stored(), self._routes, run.settings, run.end
-        )
+        run, stored = self.run, self.run.histories
+        report = reports.weekly_engagement_report
+        if stored.versions(self.name):
+            mark_as_addition(version)
+            report = reports.new_champion_rows
+        # Every run gives every stored company a row, so the last run's rows are the latest.
+        latest = stored.champions(last_run_only=True)
+        rows = report(run.log, latest, self._routes, run.settings, run.end)
         write_reports(version, rows, CHAMPION_REPORTS)
         yield "reports"
 
@@ -148,7 +166,7 @@ def weekly_company_report(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the weekly job for all companies, and sum up its five tables per company."""
-    job = CompanyJob(Run(spark, source, output_folder(spark, destination), settings))
+    job = CompanyJob(Run(spark, source, destination, settings))
     job.execute()
     return summarize_weeks(job.stored_rows())
 
@@ -157,7 +175,7 @@ def weekly_champion_report(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the weekly champion job, and return the rows of its four tables."""
-    run = Run(spark, source, output_folder(spark, destination), settings)
+    run = Run(spark, source, destination, settings)
     ChampionJob(run).execute()
     return run.histories.champions()
 
@@ -169,7 +187,7 @@ def weekly_user_history(
 
     The tier tables take their week numbers from it, so the two only ever advance together.
     """
-    run = Run(spark, source, output_folder(spark, destination), settings)
+    run = Run(spark, source, destination, settings)
     CompanyJob(run).execute()
     return run.histories.users()
 
@@ -178,7 +196,7 @@ def weekly_tier_reports(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add this week to the stored histories unless it is there, and return the tier tables."""
-    run = Run(spark, source, output_folder(spark, destination), settings)
+    run = Run(spark, source, destination, settings)
     CompanyJob(run).execute()
     return run.histories.tiers()
 
@@ -190,15 +208,14 @@ def restate_history_sizes(
 
     Nothing is written. If ``destination`` holds this week already, it is not added again.
     """
-    run = Run(spark, source, output_folder(spark, destination), settings)
+    run = Run(spark, source, destination, settings)
     users, no_tiers = run.histories.users(), schemas.empty_table(spark, schemas.TIER_WEEKS)
-    if not CompanyJob.folder(spark, run.destination).has_run(run.id):
-        restating = replace(settings, restate_sizes=True)
+    if CompanyJob(run).is_due():
+        restating = replace(run.settings, restate_sizes=True)
         tables = reports.weekly_company_report(run.log, users, no_tiers, restating, run.end)
         return tables["user_weeks"]
-    events = reports.window_events(run.log, settings, run.end)
-    active = materialize(sizing.user_event_counts(events))
-    sizes = reports.company_standing(active, users, settings)
+    active = reports.window_activity(run.log, run.settings, run.end)
+    sizes = reports.company_standing(sizing.update_user_roster(active, users), settings)
     companies = active.select("company").distinct()
     return history.restate_company_size(users, sizes.join(companies, "company"))
 
@@ -208,30 +225,14 @@ def user_roster_upsert(
 ) -> DataFrame:
     """Upsert this week's users into the roster of all users ever seen, and return the roster.
 
-    The first run builds the roster from the user history. A window is added only once.
+    If none is stored, it is first built from the last committed user history. A window that
+    overlaps the last one in it changes nothing, also if the weekly job has added that one.
     """
-    run = Run(spark, source, output_folder(spark, destination), settings)
-    folder = VersionedFolder(spark, f"{run.destination}/user_roster")
-    roster = KeyedTable(folder, "roster", sizing.ROSTER_KEYS, ROSTER)
-    untouched = {
-        "stored_events": F.col("lifetime_events"),
-        "window_events": F.lit(0).cast("long"),
-        "merge_action": F.lit("unchanged"),
-    }
-
-    if folder.latest() is None:
-        seed = (
-            sizing.drop_placeholder_users(read_state(spark, source, "user_week_history"))
-            .groupBy(*sizing.ROSTER_KEYS)
-            .agg(F.sum("all_events").alias("lifetime_events"))
-        )
-        roster.upsert(seed.withColumns({**untouched, "run_id": F.lit("0")}), "0")
-    if _is_pending(folder, run):
-        active = sizing.user_event_counts(reports.window_events(run.log, settings, run.end))
-        changes = sizing.roster_changes(roster.read(), active)
-        roster.upsert(changes.withColumn("run_id", F.lit(run.id)), run.id)
-
-    # Rows that an earlier window touched still tell of that window.
-    earlier = F.col("run_id") != run.id
-    as_of_now = {n: F.when(earlier, value).otherwise(F.col(n)) for n, value in untouched.items()}
-    return roster.read().withColumns(as_of_now).drop("run_id")
+    run = Run(spark, source, destination, settings)
+    roster = Roster(run.histories)
+    roster.store()
+    if run.window.follows(roster.last_window()):
+        active = sizing.user_event_counts(reports.window_events(run.log, run.settings, run.end))
+        with run.histories.revising() as version:
+            roster.add_window(version, active, run.window)
+    return roster.read()

@@ -29,8 +29,8 @@ class Settings:
         excluded_users: Usernames that are dropped on an exact match.
         freemail_patterns: Those of the excluded patterns that stand for ordinary people with a
             private address, and not for staff or tests.
-        purged_patterns: Newly excluded usernames, for the purge of the stored histories. Add
-            them to excluded_patterns as well, or the next weekly run stores them again.
+        purged_patterns: Newly excluded usernames, for a purge or a rollout. A rollout keeps them
+            excluded; after a mere purge, add them to excluded_patterns as well.
         champion_patterns: Usernames that belong to the champion cohort.
         page_load_event: The name given to events that have none.
         missing_value: The text that stands for a null property value.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -33,6 +34,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def names_holding(spark: SparkSession, path: str, file_name: str) -> list[str]:
+    """The names of the folders directly inside ``path`` that hold a certain file."""
+    literal = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+    file_system, pattern = _locate(spark, f"{literal}/*/{file_name}")
+    return [file.getPath().getParent().getName() for file in file_system.globStatus(pattern) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -62,13 +70,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder inside ``parent``. It is removed, and nothing else, when the block ends."""
     path = f"{parent}/clickledger-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    make_folder(spark, path)
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove_own(spark, path)

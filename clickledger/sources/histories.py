@@ -1,46 +1,86 @@
-"""The three weekly histories as the last finished run left them."""
+"""The three weekly histories as the last finished run left them.
+
+A weekly run stores only its own rows, in its own version. A first run, a rebuild or a correction
+stores the tables whole. A history is thus its last whole version and the additions after it.
+"""
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.sources import schemas
-from clickledger.sources.report_tables import read_reports
+from clickledger.sources import files, schemas
 from clickledger.sources.tables import read_state
-from clickledger.sources.versions import Version, VersionedFolder
+from clickledger.sources.versions import Version, VersionedFolder, read_together, run_id_at
 
 COMPANY_FOLDER = "weekly_company_report"
 CHAMPION_FOLDER = "weekly_champion_report"
-# The id of histories to which no run has added yet. It sorts before that of any run.
+# The id of histories to which no run has added yet.
 _BEFORE_ALL_RUNS = "-"
+_ADDITION = "_ADDITION"
+
+
+class Period(NamedTuple):
+    """The window of a weekly run, both ends included. A log without times has None for both."""
+
+    start: datetime | None
+    end: datetime | None
+
+    @classmethod
+    def ending(cls, end: datetime | None, days: int | None) -> Period:
+        """The window of ``days`` up to ``end``; None reaches back without limit."""
+        if end is None:
+            return cls(None, None)
+        reach = timedelta.max if days is None else timedelta(days)
+        return cls(end - min(reach, end - datetime.min), end)
+
+    @classmethod
+    def from_note(cls, note: list[str | None] | None) -> Period | None:
+        return note and cls(*(time and datetime.fromisoformat(time) for time in note))
+
+    def as_note(self) -> list[str | None]:
+        return [time and time.isoformat() for time in self]
+
+    def follows(self, earlier: Period | None) -> bool:
+        """Whether this window begins after ``earlier`` has ended, so that they share no event."""
+        if earlier is None:
+            return True
+        return self.start is not None and (earlier.end is None or self.start > earlier.end)
+
+    def __str__(self) -> str:
+        return f"window from {self.start} to {self.end}"
+
+
+def mark_as_addition(version: Version) -> None:
+    """Say that an open version adds rows to the stored tables instead of replacing them."""
+    files.create_marker(version.spark, f"{version.path}/{_ADDITION}")
 
 
 @dataclass(frozen=True)
 class Histories:
-    """Reads from ``destination`` what is committed there, and else the seeds in ``source``."""
+    """Reads from ``destination`` what is committed there, and else the seeds in ``source``.
+
+    Without a ``source`` the histories start empty.
+    """
 
     spark: SparkSession
-    source: str
+    source: str | None
     destination: str | None
     _seeds: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
-    def users(self) -> DataFrame:
-        if last := self._last(COMPANY_FOLDER):
-            return last.read("user_weeks", schemas.USER_WEEKS)
-        return self._seed("user_week_history")
+    def users(self, last_run_only: bool = False) -> DataFrame:
+        return self._read(COMPANY_FOLDER, "user_weeks", "user_week_history", last_run_only)
 
-    def tiers(self) -> DataFrame:
-        if last := self._last(COMPANY_FOLDER):
-            return read_reports(last, schemas.TIER_WEEKS)
-        return self._seed("tier_week_history")
+    def tiers(self, last_run_only: bool = False) -> DataFrame:
+        return self._read(COMPANY_FOLDER, "reports", "tier_week_history", last_run_only)
 
-    def champions(self) -> DataFrame:
-        if last := self._last(CHAMPION_FOLDER):
-            return read_reports(last, schemas.CHAMPION_WEEKS)
-        return self._seed("champion_week_history")
+    def champions(self, last_run_only: bool = False) -> DataFrame:
+        return self._read(CHAMPION_FOLDER, "reports", "champion_week_history", last_run_only)
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
@@ -49,18 +89,52 @@ class Histories:
             "champion_week_history": self.champions(),
         }
 
-    def revising(self) -> AbstractContextManager[Version]:
-        """A version for corrected user and tier tables. It adds no week, so it keeps the run id."""
-        last = self._last(COMPANY_FOLDER)
-        return self._folder(COMPANY_FOLDER).writing(last.run_id if last else _BEFORE_ALL_RUNS)
-
-    def _seed(self, table: str) -> DataFrame:
-        if table not in self._seeds:
-            self._seeds[table] = read_state(self.spark, self.source, table)
-        return self._seeds[table]
+    def versions(self, job: str) -> list[Version]:
+        """The versions whose rows make up a job's tables, newest first."""
+        found = []
+        for version in self._committed(job):
+            if version.has("reports"):
+                found.append(version)
+                if not version.has(_ADDITION):
+                    break
+        return found
+
+    def last_window(self, job: str) -> Period | None:
+        """The window of a job's last finished run."""
+        return Period.from_note(self.destination and self._folder(job).latest_note("window"))
+
+    def summary(self, table: str) -> Version | None:
+        """The version with a table that sums up the user history, unless that has changed since."""
+        for version in self._committed(COMPANY_FOLDER):
+            if version.has(table):
+                return version
+            if version.has("reports"):
+                break
+        return None
+
+    @contextmanager
+    def recording(self, job: str, window: Period) -> Iterator[Version]:
+        """A version for the rows of a run, which are committed together with its window."""
+        with self._folder(job).writing(run_id_at(window.end)) as version:
+            version.write_note("window", window.as_note())
+            yield version
 
-    def _folder(self, name: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.destination}/{name}")
-
-    def _last(self, name: str) -> Version | None:
-        return self._folder(name).latest() if self.destination else None
+    def revising(self) -> AbstractContextManager[Version]:
+        """A version for the roster or corrected tables. It adds no week and keeps the run id."""
+        folder = self._folder(COMPANY_FOLDER)
+        last = folder.latest()
+        return folder.writing(last.run_id if last else _BEFORE_ALL_RUNS)
+
+    def _read(self, job: str, table: str, seed: str, last_run_only: bool) -> DataFrame:
+        versions = self.versions(job)[: 1 if last_run_only else None]
+        if versions or self.source is None:
+            return read_together(self.spark, versions, table, schemas.INPUTS[seed])
+        if seed not in self._seeds:
+            self._seeds[seed] = read_state(self.spark, self.source, seed)
+        return self._seeds[seed]
+
+    def _folder(self, job: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.destination}/{job}")
+
+    def _committed(self, job: str) -> Iterator[Version]:
+        return self._folder(job).committed() if self.destination else iter(())

@@ -9,6 +9,7 @@ from datetime import date
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickledger.sources import files
@@ -17,6 +18,7 @@ from clickledger.sources.schemas import empty_table
 logger = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WITHDRAWN = "_WITHDRAWN"
 
 
 def write_append(df: DataFrame, path: str, *partition_columns: str) -> None:
@@ -42,11 +44,29 @@ def write_days(df: DataFrame, path: str, day_column: str, *inner_columns: str) -
     write_append(df.hint("rebalance", day_column), path, day_column, *inner_columns)
 
 
+def withdraw_days(spark: SparkSession, path: str, day_column: str, days: Iterable[date]) -> None:
+    """Take days that have lost all their rows out of a table, until they are written again.
+
+    Nothing is deleted: each folder gets a marker, by which readers skip it.
+    """
+    for day in days:
+        files.write_text(spark, f"{path}/{day_column}={day}/{_WITHDRAWN}", "")
+
+
+def withdrawn_days(spark: SparkSession, path: str) -> list[tuple[str, date]]:
+    """The column and the day of each withdrawn partition."""
+    names = (name.split("=") for name in files.names_holding(spark, path, _WITHDRAWN))
+    return [(column, date.fromisoformat(day)) for column, day in names]
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A partitioned table with its declared schema; empty if nothing was written yet."""
     if not files.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    rows = spark.read.schema(schema).parquet(path).select(schema.names)
+    for column, day in withdrawn_days(spark, path):
+        rows = rows.where(~F.col(column).eqNullSafe(day))
+    return rows
 
 
 def read_days(

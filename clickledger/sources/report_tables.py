@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickledger.sources.schemas import empty_table
 from clickledger.sources.versions import Version
@@ -37,9 +36,4 @@ def write_reports(version: Version, rows: DataFrame, expected: Iterable[str]) ->
     for name in expected:
         if not version.has(report_folder(name)):
             version.write(report_folder(name), empty_table(version.spark, rows.schema))
-    return read_reports(version, rows.schema)
-
-
-def read_reports(version: Version, schema: StructType) -> DataFrame:
-    """All report tables of a version as one."""
-    return version.read("reports", schema).select(schema.names)
+    return version.read("reports", rows.schema).select(rows.columns)

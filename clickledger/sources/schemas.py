@@ -61,6 +61,15 @@ TIER_WEEKS = schema_of(
 CHAMPION_WEEKS = schema_of(
     report=TEXT, company=TEXT, week=INT, **COUNT_COLUMNS, group_size=INT, number_of_user=BIGINT
 )
+ROSTER = schema_of(
+    company=TEXT,
+    username=TEXT,
+    stored_events=BIGINT,
+    window_events=BIGINT,
+    lifetime_events=BIGINT,
+    merge_action=TEXT,
+)
+LAST_WEEKS = schema_of(company=TEXT, stored_week=INT)
 
 INPUTS = {
     "usage_log": USAGE_LOG,

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.sources import files, schemas
-from clickledger.sources.partitions import NULL_PARTITION, read_days, read_partitions
-from clickledger.sources.tables import DAY_PARTITION
+from clickledger.sources.partitions import NULL_PARTITION, read_days, read_partitions, write_days
+from clickledger.sources.scratch import materialize
+from clickledger.sources.tables import DAY_PARTITION, HORIZONS, retained, retained_from
 
 _ROWS = schemas.extended(schemas.USAGE_LOG, origin=schemas.TEXT)
 _BY_DAY = schemas.extended(_ROWS, **{DAY_PARTITION: schemas.DATE})
@@ -20,15 +21,21 @@ _BY_DAY = schemas.extended(_ROWS, **{DAY_PARTITION: schemas.DATE})
 
 @dataclass(frozen=True)
 class StoredLog:
-    """The table ``usage_log`` in ``folder``. Rows are only ever added, each with its ``origin``."""
+    """The table ``usage_log`` in ``folder``. Rows are added with their ``origin``, or expire."""
 
     spark: SparkSession
     folder: str
+    _seeded: list[str] = field(default_factory=list, repr=False)
 
     @property
     def path(self) -> str:
         return f"{self.folder}/usage_log.parquet"
 
+    @property
+    def horizon(self) -> date | None:
+        """The first day that has not expired, if any has."""
+        return retained_from(self.spark, self.folder)
+
     def seed(self, log: DataFrame) -> None:
         """Store ``log`` unless there is a stored one. It appears whole or not at all."""
         if not files.exists(self.spark, self.path):
@@ -37,17 +44,39 @@ class StoredLog:
             empty = schemas.empty_table(self.spark, _ROWS)
             empty.write.parquet(f"{staged}/{DAY_PARTITION}={NULL_PARTITION}")
             _append(log, "log", staged)
+            written = files.list_names(self.spark, staged)
             files.move(self.spark, staged, self.path)
+            self._seeded.extend(written)
 
     def append(self, messages: DataFrame) -> None:
         _append(messages, "landing", self.path)
 
+    def expire(self, horizon: date) -> None:
+        """Take the rows before a day out of the log, at one stroke for all its readers.
+
+        Of their folders, only those that this object has seeded are deleted. Those of earlier
+        runs are left for the storage's owner, who finds them by ``expired_folders``.
+        """
+        files.write_text(self.spark, f"{self.folder}/{HORIZONS}/{horizon}", "")
+        write_days(materialize(self.read_days([None])), self.path, DAY_PARTITION)
+        for name in self._expired(self._seeded):
+            files.remove_own(self.spark, f"{self.path}/{name}")
+
+    def expired_folders(self) -> list[str]:
+        """The day folders that no job reads any more, and that can be deleted."""
+        names = self._expired(files.list_names(self.spark, self.path))
+        return [f"{self.path}/{name}" for name in names]
+
+    def _expired(self, names: list[str]) -> list[str]:
+        first = f"{DAY_PARTITION}={self.horizon or date.min}"
+        return sorted(name for name in names if name.startswith(DAY_PARTITION) and name < first)
+
     def read(self) -> DataFrame:
-        rows = read_partitions(self.spark, self.path, _BY_DAY)
+        rows = retained(read_partitions(self.spark, self.path, _BY_DAY), self.horizon)
         return rows.drop(DAY_PARTITION).fillna({"origin": "log"})
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
-        return read_days(self.spark, self.path, _BY_DAY, days)
+    def read_days(self, days: Iterable[date | None]) -> DataFrame:
+        return retained(read_days(self.spark, self.path, _BY_DAY, days), self.horizon)
 
 
 def _append(rows: DataFrame, origin: str, path: str) -> None:

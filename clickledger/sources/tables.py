@@ -6,7 +6,10 @@ or a folder of files), or ``catalog:DATABASE`` for tables of any format in Spark
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickledger.sources import files, schemas
 
@@ -16,24 +19,59 @@ FILE_FORMATS = ("parquet", "orc")
 REPORT_COLUMNS = ("userid", "originaltimestamp", "event", "properties_value")
 # A log stored by the day of its times has this column, and time filters then skip whole folders.
 DAY_PARTITION = "event_date"
+# Each expiry of such a log leaves a marker here, named after the first day that it retains.
+HORIZONS = "usage_log.parquet/_retained_from"
+
+
+def retained_from(spark: SparkSession, source: str) -> date | None:
+    """The day before which a log has expired, if it ever has."""
+    if source.startswith(CATALOG_PREFIX):
+        return None
+    markers = files.list_names(spark, f"{source}/{HORIZONS}")
+    return max(map(date.fromisoformat, markers), default=None)
+
+
+def retained(log: DataFrame, horizon: date | None) -> DataFrame:
+    """The rows of a log stored by day from ``horizon`` on. One without a time goes by arrival."""
+    if horizon is None:
+        return log
+    day = F.col(DAY_PARTITION)
+    in_retained_folders = log.where(day.isNull() | (day >= horizon))
+    return in_retained_folders.where(F.coalesce(day, F.to_date("receivedat")) >= horizon)
+
+
+def day_stamps(spark: SparkSession, source: str) -> dict[str, str]:
+    """For each day folder of the log, a value that changes whenever its files do.
+
+    No file is opened. A log that is not stored in such folders has no stamps.
+    """
+    paths = [] if source.startswith(CATALOG_PREFIX) else _paths(spark, source, "usage_log")
+    listing = spark.read.format("binaryFile").load(paths[0]) if paths else None
+    if listing is None or (DAY_PARTITION, "date") not in listing.dtypes:
+        return {}
+    stamp = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    days = listing.dropna(subset=DAY_PARTITION).groupBy(F.col(DAY_PARTITION).cast("string"))
+    return dict(days.agg(stamp).collect())
+
+
+def _paths(spark: SparkSession, source: str, table: str) -> list[str]:
+    paths = (f"{source}/{table}.{file_format}" for file_format in FILE_FORMATS)
+    return [path for path in paths if files.exists(spark, path)]
 
 
 def _open(spark: SparkSession, source: str, table: str) -> DataFrame | None:
     if source.startswith(CATALOG_PREFIX):
         name = f"{source.removeprefix(CATALOG_PREFIX)}.{table}"
         return spark.table(name) if spark.catalog.tableExists(name) else None
-    for file_format in FILE_FORMATS:
-        path = f"{source}/{table}.{file_format}"
-        if files.exists(spark, path):
-            return spark.read.format(file_format).load(path)
-    return None
+    paths = _paths(spark, source, table)
+    return spark.read.format(paths[0].rpartition(".")[2]).load(paths[0]) if paths else None
 
 
 def _require(spark: SparkSession, source: str, table: str) -> DataFrame:
     df = _open(spark, source, table)
     if df is None:
         raise FileNotFoundError(f"no table {table} in {source}")
-    return df
+    return retained(df, retained_from(spark, source)) if table == "usage_log" else df
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import itertools
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import datetime
@@ -48,6 +48,10 @@ class Version:
     number: int
     run_id: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def has(self, table: str) -> bool:
         return files.exists(self.spark, f"{self.path}/{table}")
 
@@ -115,6 +119,11 @@ class VersionedFolder:
         """The newest finished version of a run."""
         return next((v for v in self._attempts() if v.run_id == run_id and v.is_committed()), None)
 
+    def latest_note(self, name: str) -> Any:
+        """The note of the newest finished version that has one of this name, or None."""
+        notes = (version.read_note(name) for version in self.committed())
+        return next((note for note in notes if note is not None), None)
+
     def has_run(self, run_id: str) -> bool:
         return self.find(run_id) is not None
 
@@ -134,12 +143,30 @@ class VersionedFolder:
         yield version
         version.commit()
 
+    def once(self, run_id: str, step: Callable[[Version], object]) -> Version:
+        """Do a step in a new version unless it has been finished before; return its version."""
+        version = self.find(run_id)
+        if version is None:
+            with self.writing(run_id) as version:
+                step(version)
+        return version
+
     def read_latest(self, table: str, schema: StructType) -> DataFrame:
         """A table that every version replaces; empty before the first."""
         version = self.latest()
         return version.read(table, schema) if version else empty_table(self.spark, schema)
 
 
+def read_together(
+    spark: SparkSession, versions: Iterable[Version], table: str, schema: StructType
+) -> DataFrame:
+    """A table of which each version holds some rows, in one scan."""
+    paths = [f"{version.path}/{table}" for version in versions]
+    if not paths:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
 def write_replace(df: DataFrame, destination: str, table: str, run_id: str = "adhoc") -> DataFrame:
     """Replace one table and return it as read back. If the write fails, the old rows stay."""
     with VersionedFolder(df.sparkSession, f"{destination}/{table}").writing(run_id) as version:

@@ -13,8 +13,10 @@ from clickledger.functions.times import HOUR, time_literal
 from clickledger.operators import sessions, sizing
 from clickledger.operators.cleanse import with_company
 from clickledger.operators.frames import zero_fill_ints
+from clickledger.plans.roster import Roster
 from clickledger.session import side_by_side
-from clickledger.sources.keyed import KeyedTable, by_week, week_of
+from clickledger.sources.histories import Histories
+from clickledger.sources.partitioned import PartitionedTable, by_week, week_of
 from clickledger.sources.schemas import BIGINT, BOOLEAN, INT, TEXT, TIME, schema_of
 from clickledger.sources.scratch import materialize
 from clickledger.sources.tables import read_state
@@ -31,28 +33,28 @@ ALERTS = schema_of(company=TEXT, silent_from=TIME, resumed_at=TIME, report=TEXT)
 
 
 class CompanySizes(IncrementalJob):
-    """Keeps each company's exact user count and tier current, starting from the user history."""
+    """Keeps each company's exact user count and tier current, starting from the stored roster."""
 
     name = "company_sizes"
 
     @property
-    def _roster(self) -> KeyedTable:
+    def _roster(self) -> PartitionedTable:
         keys = sizing.ROSTER_KEYS
-        return KeyedTable(self.folder, "roster", keys, ROSTER, self.by_hash("username"))
+        return self.table("roster", keys, ROSTER, self.by_hash("username"))
 
     @property
-    def _sizes(self) -> KeyedTable:
-        return KeyedTable(self.folder, "sizes", ("company",), SIZES, self.by_hash("company"))
+    def _sizes(self) -> PartitionedTable:
+        return self.table("sizes", ("company",), SIZES, self.by_hash("company"))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if self.folder.latest() is None:
-            history = read_state(self.spark, self.source, "user_week_history")
-            users = sizing.drop_placeholder_users(history).select(ROSTER.names).distinct()
+            roster = Roster(Histories(self.spark, self.source, self.destination))
+            users = roster.read().select(ROSTER.names)
             sizes = sizing.company_user_counts(users, self.settings)
             sizes = sizes.withColumn("stored_users", F.col("number_of_user"))
             with self.folder.writing("history") as version:
-                self._roster.write(version, users)
-                self._sizes.write(version, self._tiered(sizes))
+                self._roster.merge(version, users)
+                self._sizes.merge(version, self._tiered(sizes))
         return super().start(stream, every)
 
     def update(self, batch: DataFrame, version: Version) -> None:
@@ -66,8 +68,8 @@ class CompanySizes(IncrementalJob):
             .transform(zero_fill_ints, ["stored_users", "number_of_user"])
             .withColumn("number_of_user", F.col("number_of_user") + F.col("count"))
         )
-        self._roster.write(version, newcomers)
-        self._sizes.write(version, self._tiered(grown))
+        self._roster.merge(version, newcomers)
+        self._sizes.merge(version, self._tiered(grown))
 
     def result(self) -> DataFrame:
         return self._sizes.read()
@@ -93,19 +95,19 @@ class IdleCompanies(IncrementalJob):
     name = "idle_companies"
 
     @property
-    def _spells(self) -> KeyedTable:
+    def _spells(self) -> PartitionedTable:
         keys = ("company", "first_time")
-        return KeyedTable(self.folder, "spells", keys, ACTIVE_SPELLS, self.by_hash("company"))
+        return self.table("spells", keys, ACTIVE_SPELLS, self.by_hash("company"))
 
     @property
-    def _last_seen(self) -> KeyedTable:
+    def _last_seen(self) -> PartitionedTable:
         keys = tuple(LAST_SEEN.names)
-        return KeyedTable(self.folder, "last_seen", keys, LAST_SEEN, by_week("last_time"))
+        return self.table("last_seen", keys, LAST_SEEN, by_week("last_time"))
 
     @property
-    def _alerts(self) -> KeyedTable:
+    def _alerts(self) -> PartitionedTable:
         keys = ("company", "silent_from")
-        return KeyedTable(self.folder, "alerts", keys, ALERTS, self.by_hash("company"))
+        return self.table("alerts", keys, ALERTS, self.by_hash("company"))
 
     def update(self, batch: DataFrame, version: Version) -> None:
         limit = self.settings.idle_hours * HOUR
@@ -120,8 +122,8 @@ class IdleCompanies(IncrementalJob):
         side_by_side(
             self.spark,
             [
-                lambda: self._spells.write(version, spells, deletes=known),
-                lambda: self._last_seen.write(version, last_seen, deletes=seen_before),
+                lambda: self._spells.merge(version, spells, outdated=known),
+                lambda: self._last_seen.merge(version, last_seen, outdated=seen_before),
                 lambda: self._update_alerts(spells, version),
             ],
         )
@@ -147,7 +149,7 @@ class IdleCompanies(IncrementalJob):
             .join(read_state(self.spark, self.source, "champion_routes"), "company", "left")
         )
         stored = self._alerts.read_matching(spells, ["company"])
-        self._alerts.write(version, alerts.subtract(stored), deletes=stored.subtract(alerts))
+        self._alerts.merge(version, alerts.subtract(stored), outdated=stored.subtract(alerts))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -6,10 +6,13 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.settings import DEFAULTS, Settings
-from clickledger.sources import keyed, schemas
+from clickledger.sources import schemas
+from clickledger.sources.committed import settings_in_force
+from clickledger.sources.partitioned import PartitionedTable, by_hash
 from clickledger.sources.scratch import output_folder
 from clickledger.sources.versions import Version, VersionedFolder
 
@@ -18,7 +21,8 @@ class StreamJob(ABC):
     """A job that turns a stream of one input table into stored tables.
 
     Its tables and its saved progress lie together in ``destination/name`` and belong together.
-    ``source`` holds the tables that it starts from or looks things up in.
+    It starts from the catalog, roster and exclusion list that the batch jobs last committed to
+    ``destination``, and else from the tables in ``source``.
     """
 
     name: str
@@ -33,8 +37,9 @@ class StreamJob(ABC):
     ) -> None:
         self.spark = spark
         self.source = source
-        self.path = f"{output_folder(spark, destination)}/{self.name}"
-        self.settings = settings
+        self.destination = output_folder(spark, destination)
+        self.path = f"{self.destination}/{self.name}"
+        self.settings = settings_in_force(spark, destination, settings)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan; cleansing unless a job says otherwise."""
@@ -90,5 +95,10 @@ class IncrementalJob(StreamJob):
             with self.folder.writing(run_id) as version:
                 self.update(batch, version)
 
+    def table(
+        self, name: str, keys: tuple[str, ...], schema: StructType, part: str
+    ) -> PartitionedTable:
+        return PartitionedTable(self.folder, name, keys, schema, part)
+
     def by_hash(self, *columns: str) -> str:
-        return keyed.by_hash(self.settings.state_buckets, *columns)
+        return by_hash(self.settings.state_buckets, *columns)

@@ -11,10 +11,10 @@ from clickledger.operators.counts import DAY_KEYS
 from clickledger.operators.periods import with_report_date
 from clickledger.operators.skew import join_lookup
 from clickledger.session import side_by_side
-from clickledger.sources.keyed import KeyedTable, by_week
+from clickledger.sources.committed import current_catalog
+from clickledger.sources.partitioned import PartitionedTable, by_week
 from clickledger.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, schema_of
 from clickledger.sources.scratch import materialize
-from clickledger.sources.tables import read_state
 from clickledger.sources.versions import Version
 from clickledger.streaming.job import IncrementalJob
 
@@ -35,8 +35,8 @@ class DailyEventCounts(IncrementalJob):
     name = "daily_event_counts"
 
     @property
-    def _counts(self) -> KeyedTable:
-        return KeyedTable(self.folder, "counts", DAY_KEYS, DAILY_COUNTS, by_week("report_date"))
+    def _counts(self) -> PartitionedTable:
+        return self.table("counts", DAY_KEYS, DAILY_COUNTS, by_week("report_date"))
 
     def update(self, batch: DataFrame, version: Version) -> None:
         def summed(rows: DataFrame) -> DataFrame:
@@ -45,8 +45,7 @@ class DailyEventCounts(IncrementalJob):
 
         events = with_report_date(with_company(batch)).select(*DAY_KEYS, F.lit(1), "event_time")
         arrived = materialize(summed(events.toDF(*DAILY_COUNTS.names)))
-        stored = self._counts.read_matching(arrived, DAY_KEYS)
-        self._counts.write(version, summed(stored.union(arrived)))
+        self._counts.replace(version, summed(self._counts.read_around(arrived).union(arrived)))
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -62,21 +61,21 @@ class UnusedModules(IncrementalJob):
     name = "unused_modules"
 
     @property
-    def _unused(self) -> KeyedTable:
+    def _unused(self) -> PartitionedTable:
         keys = tuple(UNUSED.names)
-        return KeyedTable(self.folder, "unused", keys, UNUSED, self.by_hash("company"))
+        return self.table("unused", keys, UNUSED, self.by_hash("company"))
 
     @property
-    def _companies(self) -> KeyedTable:
+    def _companies(self) -> PartitionedTable:
         keys = tuple(COMPANIES.names)
-        return KeyedTable(self.folder, "companies", keys, COMPANIES, self.by_hash("company"))
+        return self.table("companies", keys, COMPANIES, self.by_hash("company"))
 
     def catalog(self) -> DataFrame:
         """All names so far; ``is_new`` if the catalog that the job started from lacks the name."""
         latest = self.folder.latest()
         if latest:
             return latest.read("catalog", CATALOG)
-        stored = read_state(self.spark, self.source, "module_catalog")
+        stored = current_catalog(self.spark, self.source, self.destination)
         return stored.withColumn("is_new", F.lit(False))
 
     def update(self, batch: DataFrame, version: Version) -> None:
@@ -94,7 +93,7 @@ class UnusedModules(IncrementalJob):
             if not new_names.isEmpty():
                 by_all = fired.unionByName(self._companies.read(), allowMissingColumns=True)
                 added = added.union(unused_events(by_all, new_names))
-            self._unused.write(version, added, deletes=by_old.toDF(*UNUSED.names))
+            self._unused.merge(version, added, outdated=by_old.toDF(*UNUSED.names))
 
         all_names = old_names.union(new_names.withColumn("is_new", F.lit(True)))
         side_by_side(
@@ -102,7 +101,7 @@ class UnusedModules(IncrementalJob):
             [
                 update_unused,
                 lambda: version.write("catalog", all_names),
-                lambda: self._companies.write(version, by_new.select("company").distinct()),
+                lambda: self._companies.merge(version, by_new.select("company").distinct()),
             ],
         )
 

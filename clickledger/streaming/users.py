@@ -12,7 +12,7 @@ from clickledger.functions.times import seconds
 from clickledger.operators import sessions, weeks
 from clickledger.operators.skew import join_lookup
 from clickledger.session import side_by_side
-from clickledger.sources.keyed import KeyedTable, by_week, week_of
+from clickledger.sources.partitioned import PartitionedTable, by_week, week_of
 from clickledger.sources.schemas import COUNT_COLUMNS, DATE, INT, TEXT, TIME, schema_of
 from clickledger.sources.scratch import materialize
 from clickledger.sources.versions import Version
@@ -24,7 +24,7 @@ USER_WEEKS = schema_of(company=TEXT, week=INT, username=TEXT, **COUNT_COLUMNS)
 SESSIONS = schema_of(username=TEXT, session_start=TIME, session_end=TIME, **COUNT_COLUMNS)
 
 
-def _plus_stored(table: KeyedTable, changes: DataFrame) -> DataFrame:
+def _plus_stored(table: PartitionedTable, changes: DataFrame) -> DataFrame:
     """The stored counts of the keys in ``changes``, with the changes added."""
     stored = table.read_matching(changes, table.keys)
     return stored.union(changes.select(stored.columns)).groupBy(*table.keys).agg(*summed_counts())
@@ -41,26 +41,26 @@ class UserWeekActivity(IncrementalJob):
     name = "user_week_activity"
 
     @property
-    def _weeks(self) -> KeyedTable:
+    def _weeks(self) -> PartitionedTable:
         keys = weeks.USER_WEEK
-        return KeyedTable(self.folder, "user_weeks", keys, USER_WEEKS, self.by_hash("username"))
+        return self.table("user_weeks", keys, USER_WEEKS, self.by_hash("username"))
 
     @property
-    def _days(self) -> KeyedTable:
+    def _days(self) -> PartitionedTable:
         keys = ("company", "username", "day")
-        return KeyedTable(self.folder, "user_days", keys, USER_DAYS, by_week("day"))
+        return self.table("user_days", keys, USER_DAYS, by_week("day"))
 
     @property
-    def _spans(self) -> KeyedTable:
+    def _spans(self) -> PartitionedTable:
         keys = ("company",)
-        return KeyedTable(self.folder, "spans", keys, COMPANY_SPANS, self.by_hash("company"))
+        return self.table("spans", keys, COMPANY_SPANS, self.by_hash("company"))
 
     def update(self, batch: DataFrame, version: Version) -> None:
         arrived = materialize(weeks.user_days(batch, self.settings))
         side_by_side(
             self.spark,
             [
-                lambda: self._days.write(version, _plus_stored(self._days, arrived)),
+                lambda: self._days.merge(version, _plus_stored(self._days, arrived)),
                 lambda: self._update_weeks(arrived, version),
             ],
         )
@@ -68,7 +68,7 @@ class UserWeekActivity(IncrementalJob):
     def _update_weeks(self, arrived: DataFrame, version: Version) -> None:
         old_spans = materialize(self._spans.read_matching(arrived, ["company"]))
         spans = weeks.company_spans(old_spans.union(arrived.select(COMPANY_SPANS.names)))
-        self._spans.write(version, spans)
+        self._spans.merge(version, spans)
         calendars = materialize(weeks.company_calendars(spans))
 
         moves = materialize(weeks.moved_days(weeks.company_calendars(old_spans), calendars))
@@ -86,7 +86,7 @@ class UserWeekActivity(IncrementalJob):
 
         totals = materialize(_plus_stored(self._weeks, changes))
         is_empty = F.col("all_events") == 0
-        self._weeks.write(version, totals.where(~is_empty), deletes=totals.where(is_empty))
+        self._weeks.merge(version, totals.where(~is_empty), outdated=totals.where(is_empty))
 
     def result(self) -> DataFrame:
         return self._weeks.read()
@@ -102,9 +102,9 @@ class UserSessions(IncrementalJob):
     name = "user_sessions"
 
     @property
-    def _sessions(self) -> KeyedTable:
+    def _sessions(self) -> PartitionedTable:
         keys = ("username", "session_end")
-        return KeyedTable(self.folder, "sessions", keys, SESSIONS, by_week("session_end"))
+        return self.table("sessions", keys, SESSIONS, by_week("session_end"))
 
     def update(self, batch: DataFrame, version: Version) -> None:
         pieces = materialize(sessions.session_pieces(batch, self.settings))
@@ -119,7 +119,7 @@ class UserSessions(IncrementalJob):
             .select(SESSIONS.names)
         )
         merged = sessions.join_sessions(pieces.union(touched), self.settings)
-        self._sessions.write(version, merged, deletes=touched)
+        self._sessions.merge(version, merged, outdated=touched)
 
     def result(self) -> DataFrame:
         return self._sessions.read()

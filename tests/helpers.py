@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -107,3 +108,24 @@ def plan_of(df):
 def stored_files(folder):
     """Every file below a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def garble(folder):
+    """Make a folder's Parquet files unreadable on purpose, keeping their sizes and times."""
+    paths = list(Path(folder).rglob("part-*.parquet"))
+    assert paths
+    for path in paths:
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def crash_in(monkeypatch, owner, name, call):
+    """Run ``call`` until it reaches a function, which fails as if the cluster were lost."""
+
+    def crash(*_):
+        raise RuntimeError("cluster lost")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
+        patch.setattr(owner, name, crash)
+        call()

@@ -20,10 +20,16 @@ from clickledger.plans import (
     ingest_sql,
     journeys,
     journeys_sql,
+    ledger,
+    ledger_sql,
+    log_retention,
+    log_retention_sql,
     quality,
     quality_sql,
     recovery,
     recovery_sql,
+    rollout,
+    rollout_sql,
     trends,
     trends_sql,
     upkeep,
@@ -35,6 +41,10 @@ from clickledger.streaming import replay, replay_sql
 from tests.helpers import assert_same_rows, run_sql
 
 STATEMENTS = {
+    ledger.weekly_run_ledger: ledger_sql.WEEKLY_RUN_LEDGER,
+    log_retention.log_retention_cycle: log_retention_sql.LOG_RETENTION_CYCLE,
+    rollout.exclusion_list_rollout: rollout_sql.EXCLUSION_LIST_ROLLOUT,
+    activity.week_breadth_export: activity_sql.WEEK_BREADTH_EXPORT,
     activity.cleanse_events: activity_sql.CLEANSE_EVENTS,
     daily.daily_report: daily_sql.DAILY_REPORT,
     daily.daily_events: daily_sql.DAILY_EVENTS,

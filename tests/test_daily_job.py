@@ -3,11 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from clickledger.plans import daily
+from clickledger.functions.times import time_literal
+from clickledger.plans import daily, ingest
 from clickledger.plans.job import Run
+from clickledger.plans.module_use import used_modules
 from clickledger.plans.published import read_report_table
 from clickledger.sources.schemas import SchemaError
-from tests.helpers import at, click, frame, rows, stored_files
+from tests.helpers import at, click, frame, garble, plan_of, rows, stored_files
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 FIRST_DAY = [click("u@p.example", "2024-01-01 09:00", "y"), click("u@q.example", "2024-01-01", "x")]
@@ -67,6 +69,40 @@ def test_the_next_day_keeps_earlier_days_and_the_written_catalog(spark, source_w
     assert rows(read_report_table(spark, destination, "modules")) == [("x",), ("y",), ("z",)]
 
 
+def test_the_next_day_reads_only_the_days_that_changed(spark, source_with, destination):
+    by_day = source_with(module_catalog=CATALOG)
+    early = [click("qa@vendor.example", "2023-12-31")]
+    first_log = FIRST_DAY + [click("u@gone.example", "2023-12-31", "x")]
+    ingest.partition_log_by_day(spark, source_with(usage_log=first_log), by_day)
+    daily.daily_report(spark, by_day, destination)
+    pinned = Run(spark, by_day, destination).before(time_literal(at("2024-01-01 08:00")))
+    assert rows(used_modules(pinned), "company") == [("gone",), ("q",)]
+
+    ingest.partition_log_by_day(spark, source_with(usage_log=early + SECOND_DAY), by_day)
+    garble(f"{by_day}/usage_log.parquet/event_date={FIRST}")
+    daily.daily_report(spark, by_day, destination)
+    tables = stored(spark, destination).items()
+    assert {name: [row for row in table if FIRST not in row] for name, table in tables} == TABLES
+
+
+@pytest.mark.parametrize(
+    "query", [daily.daily_events, daily.daily_top_events, daily.daily_property_values]
+)
+def test_a_single_table_costs_two_scans_of_a_flat_log(spark, source, monkeypatch, query):
+    kind, scans = type(spark.range(0)), []
+
+    def noting(action):
+        def noted(df):
+            scans.append(plan_of(df).count("FileScan"))
+            return action(df)
+
+        return noted
+
+    for name in ("collect", "checkpoint"):
+        monkeypatch.setattr(kind, name, noting(getattr(kind, name)))
+    assert query(spark, source).collect() and sum(scans) == 2
+
+
 def test_nothing_is_written_if_an_input_is_faulty(spark, source_with, destination):
     source = source_with(usage_log=FIRST_DAY)
     frame(spark, [(1,)], "event_name int").write.parquet(f"{source}/module_catalog.parquet")

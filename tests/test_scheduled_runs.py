@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from clickledger import Settings
 from clickledger.operators.reports import window_events
 from clickledger.plans import activity, daily, estimates, ingest, quality, trends, upkeep, weekly
 from clickledger.plans.all_reports import all_reports_run, landing_to_reports
@@ -74,17 +75,20 @@ def test_a_repeated_cycle_or_purge_changes_nothing(spark, source_with, destinati
     assert rows(later, "week", "all_events", "number_of_user") == [(1, 5, 1), (2, 1, 1), (3, 2, 2)]
 
 
-def test_a_late_event_adds_to_its_days_sketch_once(spark, source_with, destination):
-    def load(log):
-        found = estimates.approx_active_users(spark, source_with(usage_log=log), destination)
+def test_an_event_is_in_its_days_sketch_once(spark, source_with, destination):
+    def load(log, **options):
+        source = source_with(usage_log=log)
+        found = estimates.approx_active_users(spark, source, destination, **options)
         return set(rows(found, "events", "approx_users"))
 
-    log = [click(f"u{n}@elm.example", "2024-01-01") for n in range(5)]
+    log = [click(f"u{n}@elm.example", "2024-01-01", received="2024-01-03") for n in range(5)]
     late = click("u5@elm.example", "2024-01-01", received="2024-01-05")
-    later = click("u6@elm.example", "2024-01-01", received="2024-01-06")
+    backdated = click("u6@elm.example", "2024-01-02")
     assert load(log) == {(5, 5)}
-    assert load([late]) == load([late]) == {(6, 6)}
-    assert load([*log, late, later]) == {(7, 7)}
+    assert load([late], load_id="friday") == load([late], load_id="friday") == {(6, 6)}
+    assert load([*log, late, backdated]) == {(7, 7)}
+    # The second day has left the log and keeps its sketch; the first loses all its users.
+    assert load([*log, late], settings=Settings(excluded_patterns=("u[0-5]",))) == {(1, 1)}
 
 
 def test_the_reports_read_only_their_days_of_the_merged_log(spark, source_with, destination):

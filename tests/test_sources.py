@@ -7,8 +7,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickledger.sources import files, scratch
-from clickledger.sources.keyed import KeyedTable
-from clickledger.sources.partitions import read_partitions, write_append
+from clickledger.sources.partitioned import PartitionedTable
+from clickledger.sources.partitions import read_partitions, withdraw_days, write_append
 from clickledger.sources.schemas import BIGINT, DATE, TEXT, SchemaError, schema_of
 from clickledger.sources.tables import read_state, read_table, scan_events
 from clickledger.sources.versions import VersionedFolder, read_replaced, write_replace
@@ -108,8 +108,8 @@ def test_the_old_table_survives_a_failed_replacement(spark, destination, flaky_w
     assert rows(read_replaced(spark, destination, "pairs", PAIRS)) == [("k", 1)]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, destination):
-    table = KeyedTable(VersionedFolder(spark, destination), "pairs", ("key",), PAIRS, max_changes=2)
+def test_a_partitioned_table_follows_a_dictionary_as_plain_parquet(spark, destination):
+    table = PartitionedTable(VersionedFolder(spark, destination), "pairs", ("key",), PAIRS)
     expected = {}
     for upserts, deletes in [
         ({"a": 1, "b": 1, None: 1}, []),
@@ -120,35 +120,35 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, destinati
     ]:
         with table.folder.writing("step") as version:
             gone = frame(spark, [(key,) for key in deletes], "key string")
-            table.write(version, frame(spark, list(upserts.items()), PAIRS), gone)
+            table.merge(version, frame(spark, list(upserts.items()), PAIRS), gone)
             assert dict(rows(table.read())) == expected
         expected = {key: value for key, value in expected.items() if key not in deletes} | upserts
-    assert rows(table.read()) == [("b", 3), ("c", 4)]
-    whole_copies = [version.number for version in table.folder.committed() if version.has("pairs")]
-    assert whole_copies == [4] and len(table.read().inputFiles()) == 2
-
-
-def test_unwanted_keys_are_dropped_before_the_newest_rows_are_sought(spark, destination):
-    table = KeyedTable(VersionedFolder(spark, destination), "pairs", ("key",), PAIRS)
-    for value in (1, 2):
-        table.upsert(frame(spark, [("a", value), ("b", value)], PAIRS), "step")
-    matching = table.read_matching(frame(spark, [("b",), ("c",)], "key string"), ["key"])
-    assert rows(matching) == [("b", 2)]
-    assert plan_of(matching).index("Window") < plan_of(matching).index("LeftSemi")
+    plain = spark.read.parquet(f"{version.path}/pairs/part=0")
+    assert rows(table.read()) == rows(plain) == [("b", 3), ("c", 4)]
+    assert "Exchange" not in plan_of(table.read())
 
 
 def test_a_change_neither_reads_nor_rewrites_other_parts(spark, destination):
-    table = KeyedTable(VersionedFolder(spark, destination), "pairs", ("key",), PAIRS, "key", 1)
-    table.upsert(frame(spark, [("a", 0), ("b", 0)], PAIRS), "step")
+    table = PartitionedTable(VersionedFolder(spark, destination), "pairs", ("key",), PAIRS, "key")
+    with table.folder.writing("step") as version:
+        table.merge(version, frame(spark, [("a", 0), ("b", 0), ("c", 0)], PAIRS))
     untouched = table.read(lambda part: part == "a").inputFiles()
-    for value in (1, 2):
-        change = frame(spark, [("b", value)], PAIRS)
-        assert all("part=b" in file for file in table.read_matching(change, ["key"]).inputFiles())
-        table.upsert(change, "step")
+    change = frame(spark, [("b", 2)], PAIRS)
+    assert all("part=b" in file for file in table.read_matching(change, ["key"]).inputFiles())
+    with table.folder.writing("step") as version:
+        table.merge(version, change, outdated=frame(spark, [("c",)], "key string"))
     assert rows(table.read()) == [("a", 0), ("b", 2)] and len(table.read().inputFiles()) == 2
     assert table.read(lambda part: part == "a").inputFiles() == untouched
 
 
+def test_a_withdrawn_day_is_gone_until_it_is_written_again(spark, destination):
+    write_append(frame(spark, [(1, MONDAY), (2, TUESDAY), (3, None)], DATED), destination, "day")
+    withdraw_days(spark, destination, "day", [MONDAY])
+    assert rows(read_partitions(spark, destination, DATED), "value") == [(2,), (3,)]
+    write_append(frame(spark, [(4, MONDAY)], DATED), destination, "day")
+    assert rows(read_partitions(spark, destination, DATED), "value") == [(2,), (3,), (4,)]
+
+
 def test_a_crash_within_a_commit_leaves_the_version_before(spark, destination):
     folder = VersionedFolder(spark, destination)
     folder.begin("first").commit()

@@ -4,12 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickledger import Settings
-from clickledger.plans import recovery, weekly
+from clickledger.plans import recovery, upkeep, weekly
 from clickledger.plans.all_reports import all_reports_run
 from clickledger.plans.job import Run
 from clickledger.plans.published import read_report_table
 from clickledger.plans.weekly import ChampionJob, CompanyJob
-from tests.helpers import click, rows, stored_files
+from tests.helpers import click, garble, rows, stored_files
 
 ROUTES = [("birch", "metric_g2"), ("cedar", "metric_g3")]
 WEEK_1 = [
@@ -73,6 +73,49 @@ def test_an_unfinished_run_is_invisible_and_a_finished_one_final(spark, source_w
     assert stored_files(destination) == files
 
 
+def test_a_log_that_is_one_second_newer_adds_no_week(spark, source_with, destination):
+    def run_on(log):
+        source = source_with(usage_log=log, champion_routes=ROUTES)
+        for job in (CompanyJob, ChampionJob):
+            job(Run(spark, source, destination)).execute()
+        weekly.user_roster_upsert(spark, source, destination)
+        return stored_files(destination)
+
+    files = run_on(WEEK_1)
+    # The second of these windows shares just its first instant with the stored one.
+    for time in ("2024-01-01 12:00:01", "2024-01-07 12:00"):
+        assert run_on([*WEEK_1, click("qa@vendor.example", time)]) == files
+
+
+def test_a_later_week_neither_reads_nor_writes_earlier_user_rows(spark, source_with, destination):
+    def run_on(log):
+        source = source_with(usage_log=log, champion_routes=ROUTES, user_week_history=history)
+        run = Run(spark, source, destination)
+        for job in (CompanyJob, ChampionJob):
+            job(run).execute()
+        return run.histories
+
+    history = [("birch", "old@birch.example", 0, 0, 1, 1, 1, 3), ("birch", "0", 0, 0, 0, 1, 1, 4)]
+    (first,) = run_on(WEEK_1).versions(CompanyJob.name)
+    garble(f"{first.path}/user_weeks")
+    files = stored_files(first.path)
+    histories = run_on(WEEK_3)
+    assert rows(histories.users(last_run_only=True), "username", "week", "number_of_user") == [
+        ("u1@elm.example", 0, 1),
+        ("u3@birch.example", 6, 4),
+    ]
+    assert rows(histories.tiers(last_run_only=True), "report", "week") == [("g1", 1), ("g2", 6)]
+    assert rows(histories.champions(last_run_only=True), "week") == [(2,)]
+    assert stored_files(first.path) == files
+
+
+def test_a_purge_also_takes_accounts_that_only_the_roster_has(spark, source_with, destination):
+    place = spark, source_with(usage_log=[*WEEK_2, click("frontdesk@elm.example", "2024-01-08")])
+    assert weekly.user_roster_upsert(*place, destination).count() == 2
+    upkeep.history_account_purge(*place, destination)
+    assert rows(weekly.user_roster_upsert(*place, destination), "username") == [("u1@elm.example",)]
+
+
 def test_weeks_can_start_at_one_and_sizes_be_restated(spark, source_with, destination):
     history = [("birch", f"u{n}@birch.example", 0, 0, 1, None, 1, 9) for n in (1, 2)]
     source = source_with(usage_log=WEEK_3, user_week_history=history)
