@@ -7,6 +7,7 @@ the shards' lists are merged, so no task and no broadcast grows with either tabl
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from itertools import accumulate
 from typing import NamedTuple
@@ -23,7 +24,7 @@ from clickledger.sources.scratch import materialize
 # A shard is searched in segments that grow by this factor; each raises the bar for the next.
 FIRST_SEGMENT = 256
 SEGMENT_GROWTH = 8
-_NO_BAR = -(2**63)
+_LONG_LIMIT = 2**63
 
 
 class Postings(NamedTuple):
@@ -50,7 +51,7 @@ class Segment:
         lists = zip(names.tolist(), np.split(rows, starts[1:]), np.split(weights, starts[1:]))
         self.postings = {term: Postings(r, w, int(w.min()), int(w.max())) for term, r, w in lists}
 
-    def reaching(self, query: dict[int, int], bar: int) -> tuple[np.ndarray, np.ndarray]:
+    def reaching(self, query: dict[int, int], bar: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the rows that score ``bar`` or more."""
         lists = [(self.postings[t], w) for t, w in query.items() if w and t in self.postings]
         lists.sort(key=lambda entry: entry[0].bound(entry[1]))
@@ -58,9 +59,12 @@ class Segment:
         # The weakest terms cannot lift a row to the bar together, so they are not essential.
         first_essential = bisect_left(reach, bar)
 
-        scores = np.zeros(len(self.ids), np.int64)
+        # Where a partial sum could pass 64 bits, Python's own integers take over.
+        extent = sum(abs(w) * max(-postings.lowest, postings.highest) for postings, w in lists)
+        kind = np.int64 if extent < _LONG_LIMIT else object
+        scores = np.zeros(len(self.ids), kind)
         for postings, weight in lists[first_essential:]:
-            np.add.at(scores, postings.rows, weight * postings.weights)
+            np.add.at(scores, postings.rows, weight * postings.weights.astype(kind, copy=False))
         rows = np.arange(len(self.ids))
         for index in reversed(range(first_essential)):
             competitive = np.flatnonzero(scores >= bar - reach[index])
@@ -69,7 +73,8 @@ class Segment:
                 break
             postings, weight = lists[index]
             places = np.minimum(np.searchsorted(postings.rows, rows), len(postings.rows) - 1)
-            scores += weight * postings.weights[places] * (postings.rows[places] == rows)
+            found = postings.weights[places] * (postings.rows[places] == rows)
+            scores += weight * found.astype(kind, copy=False)
         return self.ids[rows[scores >= bar]], scores[scores >= bar]
 
 
@@ -84,13 +89,15 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own: bool) ->
         query = dict(zip(row["terms"], row["weights"]))
         ids = scores = np.empty(0, np.int64)
         for segment in segments:
-            bar = int(scores[-1]) if len(scores) == k else _NO_BAR
+            bar = int(scores[-1]) if len(scores) == k else -math.inf
             new_ids, new_scores = segment.reaching(query, bar)
             wanted = (new_ids != row["id"]) | (not skip_own)
             ids, scores = np.append(ids, new_ids[wanted]), np.append(scores, new_scores[wanted])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-        hits.append(np.stack([np.full_like(ids, row["id"]), ids, scores]))
+        if not all(-_LONG_LIMIT <= score < _LONG_LIMIT for score in scores.tolist()):
+            raise OverflowError(f"a score of query {row['id']} does not fit 64 bits")
+        hits.append(np.stack([np.full_like(ids, row["id"]), ids, scores.astype(np.int64)]))
     return pa.table(list(np.hstack(hits)), names=["query_id", "id", "score"])
 
 
@@ -100,11 +107,14 @@ def quantize(
     """Dense vectors as terms and weights: position ``i`` weighs ``floor(scale * x[i])``.
 
     A component that is null or not finite has a null weight, so its vector is never searched.
+    A finite one whose weight does not fit 64 bits fails the job.
     """
 
     def weight(x):
         x = x.cast("double")
-        return F.when(F.abs(x) < float("inf"), F.floor(x * scale))
+        too_large = F.raise_error(F.lit("a weight does not fit 64 bits"))
+        exact = F.when(F.abs(x * scale) < float(_LONG_LIMIT), F.floor(x * scale))
+        return exact.when(F.abs(x) < math.inf, too_large)
 
     return embeddings.select(
         F.col(id_column).alias("id"),
@@ -117,10 +127,10 @@ def _searchable(vectors: DataFrame) -> DataFrame:
     vectors = vectors.select(
         F.col("id").cast("long"), *(F.col(c).cast("array<long>") for c in ("terms", "weights"))
     )
-    square = F.aggregate("weights", F.lit(0.0), lambda total, w: total + F.pow(w, 2))
+    weighted = F.forall("weights", F.isnotnull)
     n_terms = F.size(F.array_distinct(F.array_compact("terms")))
     paired = (n_terms == F.size("terms")) & (n_terms == F.size("weights"))
-    return materialize(vectors.where(F.col("id").isNotNull() & paired & (square < 2.0**63)))
+    return materialize(vectors.where(F.col("id").isNotNull() & paired & weighted))
 
 
 def top_k(
@@ -135,8 +145,9 @@ def top_k(
 
     Scores may be zero or negative, and ties go to the smaller id. With ``skip_own`` a query
     does not find its own id. Repeated candidates are each ranked, and queries that share an id
-    share one list. A vector takes no part if it has a null anywhere, a term twice or without a
-    weight, or a length at which scores would overflow 64 bits. An empty one scores 0.
+    share one list. A vector takes no part if it has a null anywhere, or a term twice or without a
+    weight. An empty one scores 0, and one of any length or size is scored exactly. A score that
+    enters a shard's list and does not fit 64 bits fails the job. An empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -3,6 +3,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.errors import PySparkException
 
 from clickledger.llm import queries, queries_sql, search
 
@@ -36,7 +37,7 @@ def test_sparse_vectors_with_ties_across_shards_and_blocks(spark, monkeypatch, l
 
 def test_unusable_vectors_take_no_part_and_short_lists_are_whole(spark):
     rows = [(0, [1.0, -0.0001]), (1, [-1.0]), (1, [-1.0]), (2, []), (None, [1.0]), (4, None)]
-    rows += [(5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30])]
+    rows += [(5, [1.0, None]), (6, [math.nan]), (7, [-math.inf])]
     embeddings = spark.createDataFrame(rows, "score long, terms array<float>")
     vectors = search.quantize(embeddings, "score", "terms")
     found = search.top_k(vectors.where("id IN (0, 4, 6)"), vectors)
@@ -45,6 +46,22 @@ def test_unusable_vectors_take_no_part_and_short_lists_are_whole(spark):
     assert search.top_k(vectors.limit(0), vectors).count() == 0
 
 
+def test_large_and_long_vectors_are_scored_exactly(spark):
+    asked = [(0, [0, 1], [1024, 1024])]
+    candidates = [(1, [0], [3 * 10**6 * 1024]), (2, [0, 1], [2**62, 5 - 2**62])]
+    candidates.append((3, list(range(20_000)), [7] * 20_000))
+    found = search.top_k(*(spark.createDataFrame(v, VECTORS) for v in (asked, candidates)))
+    assert sorted(found.collect()) == brute_force(asked, candidates, 10)
+
+
+@pytest.mark.parametrize("component", [1e15, -1e15, 1e30])
+def test_a_true_overflow_fails_the_job(spark, component):
+    embeddings = spark.createDataFrame([(0, [1.0]), (1, [component])], "id long, x array<float>")
+    vectors = search.quantize(embeddings, "id", "x")
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        search.top_k(vectors, vectors).collect()
+
+
 def test_the_nearest_vectors_equal_those_of_sql(spark, sample):
     database = duckdb.connect()
     database.read_parquet(f"{sample}/embeddings.parquet").create_view("embeddings")
