@@ -23,6 +23,7 @@ HIDDEN = 32
 # The symbol that fills up a text shorter than one chunk.
 PADDING = 256
 CHUNKS_AT_ONCE = 32
+BATCH_SIZE = 32
 
 
 def chunks_of(text: np.ndarray) -> np.ndarray:
@@ -119,22 +120,15 @@ def untrained(random: np.random.Generator) -> ByteNetwork:
 
 
 def train(
-    documents: Sequence[np.ndarray],
-    labels: np.ndarray,
-    steps: int = 800,
-    batch_size: int = 32,
-    chunks_per_step: int = 4,
-    rate: float = 0.01,
-    seed: int = 0,
+    draws: Sequence[np.ndarray], labels: np.ndarray, rate: float = 0.01, seed: int = 0
 ) -> ByteNetwork:
-    """Fit by Adam. A step sees a few random chunks of a document, which curbs memorising."""
+    """Fit by Adam, in one shuffled pass over draws of a few chunks from one document each."""
     random = np.random.default_rng(seed)
-    network = untrained(random)
+    network, order = untrained(random), random.permutation(len(draws))
     means, squares = ([np.zeros(w.shape) for w in network] for _ in range(2))
-    for step in range(1, steps + 1 if len(documents) else 0):
-        rows = random.integers(len(documents), size=batch_size)
-        batch = [random.permutation(documents[row])[:chunks_per_step] for row in rows]
-        gradient = network.gradient(batch, labels[rows])
+    steps = len(draws) // BATCH_SIZE
+    for step, rows in enumerate(order[: steps * BATCH_SIZE].reshape(steps, BATCH_SIZE), start=1):
+        gradient = network.gradient([draws[row] for row in rows], labels[rows])
         pace = rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.batches import flat, slices, text_bytes
 from clickledger.llm.byte_network import CHUNK, ByteNetwork, chunks_of, train
+from clickledger.operators.skew import buckets_for
+from clickledger.sources.scratch import materialize
+
+TRAINING_DRAWS = 25_600
+CHUNKS_PER_DRAW = 4
 
 
 def _chunked(texts: pa.Array) -> list[np.ndarray]:
@@ -18,45 +24,48 @@ def _chunked(texts: pa.Array) -> list[np.ndarray]:
     return [chunks_of(text) for text in np.split(data, offsets[1:-1])]
 
 
-def fit_quality_network(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 4096, sample_chunks: int = 24
-) -> ByteNetwork:
+def draw_chunks(chunks: np.ndarray, draws: int, doc_id: int) -> np.ndarray:
+    """For each draw a few different chunks from anywhere in a text. Few curb memorising."""
+    random, size = np.random.default_rng(doc_id % 2**64), min(CHUNKS_PER_DRAW, len(chunks))
+    return chunks[np.stack([random.choice(len(chunks), size, replace=False) for _ in range(draws)])]
+
+
+def fit_quality_network(docs: DataFrame, labels: DataFrame, sample_rows: int = 4096) -> ByteNetwork:
     """Train on documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    The sample is bounded: the ``sample_rows`` such documents with the lowest hash of their id,
-    and of each up to ``sample_chunks`` chunks spread evenly from its start to its end. By
-    default that is at most 25 MB. Other labels are ignored, and those of one id are averaged.
-    Without any label the network scores every text 0.5. The same rows give the same network.
+    The sample is the ``sample_rows`` such documents with the lowest hash of their id. The random
+    chunks for each training step are drawn from the whole texts by the tasks that hold them, so
+    about 30 MB are collected however long the texts are. Other labels are ignored, and those of
+    one id are averaged. Without any label or document the network scores every text 0.5. The same
+    rows give the same network.
     """
-    docs, draw = text_bytes(docs), [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = (
+    docs, order = text_bytes(docs), [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = materialize(
         labels.select("doc_id", F.col("quality").cast("double"))
         .where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(*draw)
+        .orderBy(*order)
         .limit(sample_rows)
     )
+    each = buckets_for(TRAINING_DRAWS, max(chosen.count(), 1))
 
-    def excerpt(chunks: np.ndarray) -> bytes:
-        spread = np.linspace(0, len(chunks) - 1, min(len(chunks), sample_chunks))
-        return chunks[spread.round().astype(int)].tobytes()
-
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            chunks = pa.array(map(excerpt, _chunked(batch["text"])), pa.binary())
+            texts = zip(_chunked(batch["text"]), batch["doc_id"].to_pylist())
+            chunks = pa.array(draw_chunks(text, each, doc_id).tobytes() for text, doc_id in texts)
             yield batch.select(["doc_id", "quality"]).append_column("chunks", chunks)
 
     sample = (
         docs.join(F.broadcast(chosen), "doc_id")
-        .mapInArrow(excerpts, "doc_id long, quality double, chunks binary")
+        .mapInArrow(drawn, "doc_id long, quality double, chunks binary")
         .groupBy("doc_id", "quality")
         .agg(F.min("chunks").alias("chunks"))
     )
     rows = sorted(sample.collect())
-    documents = [np.frombuffer(row.chunks, np.uint16).reshape(-1, CHUNK) for row in rows]
-    return train(documents, np.array([row.quality for row in rows]))
+    by_row = (np.frombuffer(row.chunks, np.uint16).reshape(each, -1, CHUNK) for row in rows)
+    return train(list(chain(*by_row)), np.repeat([row.quality for row in rows], each))
 
 
 def quality_score(text: Column, network: ByteNetwork) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm import byte_network, queries
 from clickledger.llm.byte_network import ByteNetwork, chunks_of
-from clickledger.llm.quality_model import fit_quality_network, quality_score
+from clickledger.llm.quality_model import draw_chunks, fit_quality_network, quality_score
 from tests.llm.corpus import ODD_ROWS, frame_of, prose, write_source
 
 
@@ -17,6 +17,28 @@ def test_chunks_hold_every_run_of_bytes_that_a_filter_spans(length):
     assert runs(text) <= set().union(*map(runs, chunks_of(text)))
 
 
+def test_training_can_draw_every_chunk_of_a_long_text():
+    chunks = np.arange(500, dtype=np.uint16)[:, None]
+    assert set(draw_chunks(chunks, 3000, doc_id=-7).ravel()) == set(range(500))
+
+
+def test_a_probability_is_that_of_plain_loops():
+    random = np.random.default_rng(1)
+    net = ByteNetwork(*(w + random.normal(0, 0.1, w.shape) for w in byte_network.untrained(random)))
+
+    def describe(chunk):
+        runs = (chunk[i : i + byte_network.WIDTH] for i in range(len(chunk) - 4))
+        responses = [sum(net.embedding[s] @ f for s, f in zip(run, net.filters)) for run in runs]
+        found = np.tanh(np.max(responses, axis=0) + net.filter_bias)
+        return np.maximum(found @ net.hidden + net.hidden_bias, 0)
+
+    documents = [chunks_of(random.integers(256, size=n)) for n in (0, 90, 5000)]
+    for chunks, found in zip(documents, net.probabilities(documents)):
+        described = [describe(chunk) for chunk in chunks]
+        pooled = np.append(np.max(described, axis=0), np.mean(described, axis=0))
+        assert found == pytest.approx(1 / (1 + np.exp(-pooled @ net.output - net.output_bias[0])))
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     random = np.random.default_rng(0)
     blank = byte_network.untrained(random)
