@@ -6,6 +6,8 @@
    document, and it connects most of every group.
 4. Where a bucket still holds several components, its documents outside the largest become the
    centres of further stars. So no link between two documents of a bucket is lost.
+5. Pages of one template can fill a bucket without being similar enough. Such a crowd is first filed
+   anew under its rarest shingles, by an exact prefix filter, and steps 3 and 4 are done on those.
 
 Stars are cut into tiles of bounded size, and a tile returns a forest and never its pairs.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,6 +31,7 @@ from clickledger.sources.scratch import Store, materialize, scratch_tables
 # for some more than it has, which also bounds the rows of a tile.
 TILE_SHINGLES = 250_000
 _ROW_SHINGLES = 100
+CROWD_CENTRES = 128
 
 
 def _sketches(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
@@ -61,8 +64,41 @@ def _whole_sets(texts: DataFrame, width: int) -> DataFrame:
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """``bucket``, ``hub``, ``doc_id`` and ``n_shingles`` for the buckets of several documents."""
     members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
-    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
-    return join_lookup(members, hubs.where(F.col("size") > 1).drop("size"), ["bucket"])
+    return _with_hubs(members, F.min("doc_id"))
+
+
+def _with_hubs(members: DataFrame, hub: Column) -> DataFrame:
+    shared = (F.min("doc_id") < F.max("doc_id")).alias("shared")
+    hubs = members.groupBy("bucket").agg(hub.alias("hub"), shared)
+    return join_lookup(members, hubs.where("shared").drop("shared"), ["bucket"])
+
+
+def _rare_buckets(leaves: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Buckets of single shingles, such that any two similar leaves of a star share one.
+
+    From the rarest shingle that two sets share, each must have enough left for the whole overlap
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). The smallest set
+    of a bucket asks for the least overlap, so it sets the bar and is the hub.
+    """
+    size, left, whole = F.col("n_shingles"), F.col("left"), F.col("shingles")
+    own = ["star", "doc_id", "set", "n_shingles"]
+    shingles = store(
+        sets.join(leaves.select("star", "doc_id").distinct(), "doc_id")
+        .withColumns({"set": F.xxhash64(whole), "n_shingles": F.floor(F.length(whole) / 8)})
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(whole), F.lit(8))))
+        .select(*own, F.xxhash64("star", F.substring(whole, "at", 8)).alias("bucket"))
+    )
+    commonest_first = Window.partitionBy(own).orderBy(F.desc("count"), "bucket")
+    prefixes = store(
+        join_lookup(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"])
+        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
+        .where(100 * left >= percent * size)
+    )
+    bars = prefixes.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    reachable = (100 + percent) * left >= percent * (size + F.col("smallest"))
+    members = join_lookup(prefixes, bars, ["bucket"]).where(reachable)
+    smallest = F.min(F.struct(size, "doc_id"))["doc_id"]
+    return _with_hubs(members.select("bucket", "doc_id", size), smallest)
 
 
 def _with_component(rows: DataFrame, links: DataFrame, node: str) -> DataFrame:
@@ -141,6 +177,22 @@ def _confirmed(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _links(members: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Links that connect every two similar documents of a bucket."""
+    links = connected_components(_confirmed(store(_hub_stars(members)), sets, percent))
+    stars = store(_stray_stars(members, links, store))
+    centres = stars.where("is_centre").groupBy("star").count()
+    crowds = materialize(centres.where(F.col("count") > CROWD_CENTRES).select("star"))
+    if crowds.isEmpty():
+        return links.union(_confirmed(stars, sets, percent))
+
+    crowded, calm = (join_lookup(stars, crowds, ["star"], how) for how in ("inner", "left_anti"))
+    members = store(_rare_buckets(crowded, sets, percent, store))
+    links = connected_components(links.union(_confirmed(store(_hub_stars(members)), sets, percent)))
+    refiled = store(_stray_stars(members, links, store))
+    return links.union(_confirmed(calm, sets, percent)).union(_confirmed(refiled, sets, percent))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 48, rows: int = 7
 ) -> DataFrame:
@@ -152,7 +204,8 @@ def near_duplicate_groups(
     80,000 times, and a pair at 85% once in 100 million.
 
     A null text or one without words has no shingles and is linked with nothing. So is a row with
-    a null id, which is kept. Rows that share an id share their component and verdict.
+    a null id, which is kept. Rows that share an id share their component and verdict. Texts of
+    any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = text_bytes(docs)
     with scratch_tables(docs.sparkSession) as store:
@@ -171,9 +224,8 @@ def near_duplicate_groups(
 
         candidates = broadcast_if_small(members.select("doc_id").distinct())
         sets = store(_whole_sets(texts.join(candidates, "doc_id", "left_semi"), shingle_words))
-        first = connected_components(_confirmed(store(_hub_stars(members)), sets, percent))
-        rest = _confirmed(store(_stray_stars(members, first, store)), sets, percent)
-        links = connected_components(first.union(rest).union(copies.select("doc_id", "low")))
+        links = _links(members, sets, percent, store).union(copies.select("doc_id", "low"))
+        links = connected_components(links)
 
         groups = _with_component(sketches.select("doc_id", "n_shingles"), links, "doc_id")
         kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -181,8 +233,31 @@ def near_duplicate_groups(
         return materialize(groups.withColumn("kept", kept))
 
 
-def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    dropped = near_duplicate_groups(docs, **options).where(~F.col("kept")).select("doc_id")
+def _uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The originals of the rows that have lost lines: same id, and holding the row's last line."""
+    lines = F.split("text", "\n")
+    last_line = F.xxhash64(F.try_element_at(F.array_remove(lines, ""), F.lit(-1)))
+    cut = docs.select("doc_id", F.xxhash64("text").alias("digest"), last_line.alias("line"))
+    return (
+        originals.select("doc_id", "text")
+        .join(broadcast_if_small(cut), "doc_id")
+        .where(F.xxhash64("text") != F.col("digest"))
+        .where(F.exists(lines, lambda line: F.xxhash64(line) == F.col("line")))
+        .select("doc_id", "text")
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, originals: DataFrame | None = None, **options: int
+) -> DataFrame:
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Once repeated lines are cut, little is left by which to know a near copy. So pass the rows as
+    they were before as ``originals``: a document then also goes if its uncut text is a near copy.
+    """
+    texts = docs.select("doc_id", "text")
+    if originals is not None:
+        texts = texts.union(_uncut_texts(docs, originals))
+    dropped = near_duplicate_groups(texts, **options).where(~F.col("kept")).select("doc_id")
     dropped = broadcast_if_small(dropped)
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

@@ -59,6 +59,22 @@ def test_a_crowd_with_strays_is_exact_in_small_tiles_and_salted_joins(spark, mon
     assert sorted(found) == brute_force(texts, 5)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    def counting(stars, *arguments):
+        sides = Counter(map(tuple, stars.select("star", "is_centre").collect()))
+        pairs.extend(n * sides[star, False] for (star, centre), n in sides.items() if centre)
+        return confirmed(stars, *arguments)
+
+    pairs, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    texts = [f"{prose('template', 170)} {prose(n, 24 + n % 9)}" for n in range(500)]
+    texts += [edited(text, "copy", 1) for text in texts[::25]]
+    texts = dict(enumerate([*texts, f"{prose('template', 170)} {prose('short', 16)}"]))
+    found = near_duplicate_groups(frame_of(spark, list(texts.items()))).collect()
+    assert sorted(found) == brute_force(texts, 5)
+    assert sum(pairs) < 4 * len(texts)
+
+
 def test_odd_rows(spark):
     rows = ODD_ROWS + [(60, "TWICE\n"), (61, "No id"), (62, "É"), (63, "é"), (64, "")]
     docs = frame_of(spark, rows)
