@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from clickledger.llm.expressions import TERM, TERM_CHARACTER, row_key, unused_name
 from clickledger.llm.spans import SPANS, find_spans, pattern_spans, replace_spans, with_excerpts
-from clickledger.operators.skew import broadcast_if_small, join_lookup
-from clickledger.sources.scratch import materialize, scratch_tables
+from clickledger.operators.skew import as_lookup, broadcast_if_small, join_lookup
+from clickledger.sources.scratch import Store, materialize, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -83,11 +83,11 @@ def _terms(docs: DataFrame) -> DataFrame:
     return docs.select("doc", F.explode(_distinct_terms(F.col("text"))).alias("term"))
 
 
-def _co_occurrences(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Per entity and term, the documents with the entity and those with both ``together``.
+def _judged_entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``doc`` of an ``entity`` with enough contexts, its ``witness``, and ``entity_docs``.
 
-    A term counts anywhere in a document. The contexts only tell how many independent witnesses
-    there are: documents with the same terms around the entity are one.
+    The contexts only tell how many independent witnesses there are: documents with the same terms
+    around the entity are one.
     """
     terms = F.array_distinct(F.flatten(F.collect_set("context.terms")))
     in_document = materialize(
@@ -99,39 +99,59 @@ def _co_occurrences(docs: DataFrame, mentions: DataFrame, policy: Policy) -> Dat
         )
     )
     contexts = F.count_distinct("witness").alias("contexts")
-    witnessed = F.col("contexts") >= policy.min_contexts
     entities = in_document.groupBy("entity").agg(F.sum("rows").alias("entity_docs"), contexts)
-    judged = (
-        join_lookup(in_document, entities.where(witnessed), ["entity"])
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("entity", "entity_docs", "witness")).alias("entities"))
-    )
+    witnessed = entities.where(F.col("contexts") >= policy.min_contexts).drop("contexts")
+    return join_lookup(in_document.drop("rows"), witnessed, ["entity"])
+
+
+def _term_classes(near: DataFrame, counts: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` that is near entities often enough, with its ``term_docs`` and ``class``.
+
+    Terms that are equally common and stand in the same of those documents disclose the same, so
+    they form a class that is counted once. A list that is copied around makes one class.
+    """
+    places = F.sum(F.xxhash64("doc").cast("decimal(20)")).alias("places")
     return (
-        docs.join(broadcast_if_small(judged), "doc")
-        .select("entities", F.explode(_distinct_terms(F.col("text"))).alias("term"))
-        .select("term", F.inline("entities"))
-        .groupBy("entity", "entity_docs", "term")
-        .agg(F.count("*").alias("together"), contexts)
-        .where(witnessed)
+        near.groupBy("term")
+        .agg(places, F.count("*").alias("near"))
+        .where(F.col("near") >= policy.min_contexts)
+        .join(counts, "term")
+        .select("term", "term_docs", F.xxhash64("places", "term_docs").alias("class"))
     )
 
 
+def _meetings(near: DataFrame, classes: DataFrame, judged: DataFrame) -> DataFrame:
+    """A row for each entity and class of a document. One document's are spread over tasks."""
+    one_each = classes.groupBy("class", "term_docs").agg(F.min("term").alias("term"))
+    present = join_lookup(near, one_each, ["term"]).drop("term").repartition("doc", "class")
+    return join_lookup(present, judged, ["doc"])
+
+
 def _revealing_terms(
-    docs: DataFrame, mentions: DataFrame, counts: DataFrame, policy: Policy
+    docs: DataFrame, mentions: DataFrame, counts: DataFrame, policy: Policy, store: Store
 ) -> DataFrame:
-    """Each ``term`` that discloses too much, and its ``stand_in``."""
-    total = F.lit(max(docs.count(), 1))
-    limit = policy.max_disclosure * F.log(total / F.col("entity_docs"))
-    disclosure = F.log(F.col("together") / F.col("term_docs") * total / F.col("entity_docs"))
-    stem = F.substring("term", 1, policy.stem_length).alias("stem")
-    pairs = materialize(_co_occurrences(docs, mentions, policy))
-    paired = counts.join(pairs.select("term").distinct(), "term", "left_semi")
-    revealing = (
-        join_lookup(pairs, paired, ["term"])
-        .where((disclosure >= limit) & (disclosure > 0))
-        .groupBy("term", stem)
+    """Each ``term`` that discloses too much, anywhere in a document, and its ``stand_in``."""
+    total, entity_docs = F.lit(max(docs.count(), 1)), F.col("entity_docs")
+    limit = policy.max_disclosure * F.log(total / entity_docs)
+
+    def reveals(together: Column) -> Column:
+        disclosure = F.log(together / F.col("term_docs") * total / entity_docs)
+        return (disclosure >= limit) & (disclosure > 0)
+
+    judged = as_lookup(_judged_entities(mentions, policy))
+    near = store(_terms(docs.join(broadcast_if_small(judged), "doc", "left_semi")))
+    classes = store(_term_classes(near, counts, policy))
+    limits = (
+        _meetings(near, classes, judged)
+        .where(reveals(F.least(entity_docs, "term_docs")))
+        .groupBy("entity", "entity_docs", "class", "term_docs")
+        .agg(F.count("*").alias("together"), F.count_distinct("witness").alias("contexts"))
+        .where((F.col("contexts") >= policy.min_contexts) & reveals(F.col("together")))
+        .groupBy("class")
         .agg(F.min(limit).alias("limit"))
     )
+    stem = F.substring("term", 1, policy.stem_length).alias("stem")
+    revealing = join_lookup(classes, limits, ["class"]).select("term", stem, "limit")
     # A stem is at least as common as its commonest term, and nothing discloses more than it holds.
     stems = counts.groupBy(stem).agg(F.log(total / F.max("term_docs")).alias("information"))
     general = F.when(F.col("information") < F.col("limit"), F.concat("stem", F.lit("*")))
@@ -145,7 +165,7 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
     with scratch_tables(docs.sparkSession) as store:
         mentions = store(_mentions(docs, policy))
         counts = store(_terms(docs).groupBy("term").agg(F.count("*").alias("term_docs")))
-        revealing = store(_revealing_terms(docs, mentions, counts, policy))
+        revealing = store(_revealing_terms(docs, mentions, counts, policy, store))
         stand_ins = F.map_from_entries(F.collect_set(F.struct("term", "stand_in")))
         used = join_lookup(_terms(docs), revealing, ["term"])
         used = used.groupBy("doc").agg(stand_ins.alias("stand_ins"))
@@ -162,7 +182,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A null or empty text stays as it is and has no spans. Rows with null or repeated ids are each
     judged by their own text, and repeated rows count as documents but as one context. Other
-    columns pass through, unless one is named ``spans``.
+    columns pass through, unless one is named ``spans``. Texts of any length are searched whole,
+    and an empty table gives no rows.
     """
     name = unused_name(docs.columns, "found")
     findings = broadcast_if_small(_findings(docs, policy)).select(F.struct("*").alias(name))

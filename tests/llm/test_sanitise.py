@@ -1,12 +1,15 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from clickledger.llm import queries
+from clickledger.llm import sanitise as sanitiser
 from clickledger.llm.sanitise import Policy, sanitise
+from clickledger.operators import skew
 from tests.llm.corpus import ODD_ROWS, frame_of, prose, read_texts, write_source
 
 
@@ -79,6 +82,45 @@ def test_a_revealing_term_goes_however_far_it_stands_from_the_entity(spark):
         assert found[n] == re.sub(r"\S+@\S+", "[EMAIL]", text).replace("Quillfeather", "[TERM]")
 
 
+def test_the_removed_terms_are_those_of_counting_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    rng, texts = random.Random(3), []
+    for n in range(300):
+        hints = [f"hint{k}" for k in range(8) if rng.random() < (0.8 if n % 50 == k else k / 200)]
+        address = f" u{n % 50}@x.example" if n % 50 < 8 else ""
+        texts.append(" ".join([prose(n, 12, 60), *hints]) + address)
+    holders = defaultdict(set)
+    for n, text in enumerate(texts):
+        for item in re.findall(r"\w+", text) + re.findall(r"\S+@\S+", text):
+            holders[item].add(n)
+
+    def reveals(term, entity):
+        together, share = len(holders[term] & holders[entity]), len(holders[entity]) / len(texts)
+        bar = -0.8 * math.log(share)
+        return together >= 3 and math.log(together / len(holders[term]) / share) >= bar
+
+    entities = [item for item in holders if "@" in item]
+    expected = {term for term in holders for entity in entities if reveals(term, entity)}
+    docs = frame_of(spark, list(enumerate(texts))).selectExpr("*", "'extra' AS spans")
+    spans = sanitise(docs, Policy(max_disclosure=0.8)).selectExpr("inline(spans)").collect()
+    assert {span.value for span in spans} == expected
+    assert 0 < sum(term.startswith("hint") for term in expected) < 8
+
+
+def test_a_list_that_is_copied_around_is_not_paired_with_itself(spark, monkeypatch):
+    def counting(*tables):
+        sizes.append(meetings(*tables).count())
+        return meetings(*tables)
+
+    sizes, meetings = [], sanitiser._meetings
+    monkeypatch.setattr(sanitiser, "_meetings", counting)
+    addresses = [f"name{n}@x.example" for n in range(500)]
+    texts = [" ".join(random.Random(n).sample(addresses, 500)) for n in range(3)]
+    docs = frame_of(spark, list(enumerate([*texts, "no address"])))
+    assert sanitise(docs).where("doc_id = 0").first().text == " ".join(["[EMAIL]"] * 500)
+    assert sizes == [3 * 500]
+
+
 def test_odd_rows_overlaps_and_named_entities(spark):
     changes = {
         "\ufeffme@10.0.0.1\ufeff or +4111 1111 1111 1111 é": "\ufeff[EMAIL]\ufeff or +[CARD] é",
