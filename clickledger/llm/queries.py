@@ -21,7 +21,7 @@ from clickledger.llm.quality_model import fit_quality_network, quality_score
 from clickledger.llm.quality_rules import judge_quality
 from clickledger.llm.sanitise import sanitise
 from clickledger.llm.url_filter import ALLOW, BLOCK, ListedRule
-from clickledger.sources.scratch import output_folder
+from clickledger.sources.scratch import materialize, output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -142,19 +142,20 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each page allowed or blocked, by the hand-kept list or else by rules mined from labels.
 
-    A page that the list decides is an example of that verdict. Any other is one if the number
-    that ends its path names a labelled document, and is blocked if that is junk or toxic.
+    A page is an example if the number that ends its path names a labelled document, and is to be
+    blocked if that is junk or toxic. Rules only decide what the list leaves open, so they are
+    mined from such pages alone. A held-out fifth of those gives each rule's precision.
     """
     pages = read_table(spark, source, "pages")
-    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")
     labels = read_table(spark, source, "labels").select("doc_id", bad)
     listed = url_filter.apply_list(pages, URL_LIST)
     number = F.regexp_extract("path", r"/([0-9]++)(?:/|\.html)?$", 1).try_cast("long")
     unlisted = listed.where(F.col("rule").isNull()).select("url", number.alias("doc_id"))
-    examples = listed.select("url", (F.col("verdict") == BLOCK).alias("blocked")).union(
-        unlisted.join(labels, "doc_id").select("url", "bad")
-    )
-    return url_filter.judge_urls(pages, URL_LIST, url_filter.mine_block_rules(examples))
+    examples = materialize(unlisted.join(labels, "doc_id"))
+    rules = materialize(url_filter.mine_block_rules(examples.where(~is_held_out())))
+    tested = url_filter.with_precision(rules, examples.where(is_held_out()))
+    return url_filter.judge_urls(pages, URL_LIST, tested)
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -178,17 +178,27 @@ def mine_block_rules(
     return confident.join(redundant.distinct(), "tokens", "left_anti")
 
 
+def with_precision(rules: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Add each rule's ``held_out_precision`` on other examples; null if it matches none of them."""
+    examples = held_out.select("url", "blocked").dropna().distinct()
+    matches = _with_matches(examples.withColumn("tokens", url_tokens(F.col("url"))), rules)
+    tested = _tally(matches, "mined").selectExpr("mined.tokens", "confidence AS held_out_precision")
+    return rules.join(tested, "tokens", "left")
+
+
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
     """For every row: page_id, host, path, rule, verdict, mined_rule and confidence.
 
     ``mined_rule`` is the most confident mined rule that matches, ties going to more support and
     then to later tokens. It blocks the page unless a listed ``rule`` fits. A URL that is null or
     has no ``://`` has an empty host and path and is allowed. A verdict depends on the URL alone,
-    so null ids and repeated rows need no care.
+    so null ids and repeated rows need no care. A URL of any length is matched whole, and no pages
+    give no rows. Columns that the rules have beyond those of ``RULES`` follow.
     """
     page = F.struct("page_id", "url").alias("page")
     rows = pages.select("page_id", "url", url_tokens(F.col("url")).alias("tokens"))
-    ranked = mined.select("confidence", "support", "tokens", "anchor")
+    extras = mined.drop(*StructType.fromDDL(RULES).names).columns
+    ranked = mined.select("confidence", "support", "tokens", "anchor", *extras)
     best = _with_matches(rows, ranked).groupBy(page).agg(F.max("mined").alias("mined"))
     learned = F.when(F.col("mined").isNull(), ALLOW).otherwise(BLOCK)
     return (
@@ -203,5 +213,6 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
             F.coalesce("verdict", learned).alias("verdict"),
             F.array_join(F.sort_array("mined.tokens"), " ").alias("mined_rule"),
             F.col("mined.confidence").alias("confidence"),
+            *(f"mined.{name}" for name in extras),
         )
     )

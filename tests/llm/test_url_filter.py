@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger.llm import queries, url_filter
+from clickledger.operators import skew
+from tests.llm.corpus import write_source
 
 EXAMPLES = "url string, blocked boolean"
 
@@ -97,6 +99,22 @@ def test_many_long_urls_do_not_explode(spark):
     assert {len(rule.tokens) for rule in url_filter.mine_block_rules(examples).collect()} == {1}
 
 
+def test_labels_block_unlisted_pages_and_the_list_does_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    hosts = ["blog.example.com"] * 400 + ["blog.example.org"] * 20 + ["casino.example.org"] * 40
+    pages = [(n, f"http://{host}/en/{n}") for n, host in enumerate(hosts)]
+    pages.append((len(hosts), "http://casino.example.org/" + "long/" * 20_000))
+    table = spark.createDataFrame(pages, "page_id long, url string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(n, int("casino" not in host), 0) for n, host in enumerate(hosts)]
+    found = queries.url_verdicts(spark, write_source(tmp_path, [], labels))
+    assert Counter(found.select("host", "verdict", "held_out_precision").collect()) == {
+        ("blog.example.com", "block", None): 400,
+        ("blog.example.org", "allow", None): 20,
+        ("casino.example.org", "block", 1.0): 41,
+    }
+
+
 def test_every_page_of_a_table_is_judged_once(spark, sample):
     rows = queries.url_verdicts(spark, sample).collect()
     pages = queries.read_table(spark, sample, "pages").select("page_id").collect()
