@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,28 +7,37 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from clickledger.llm import queries
 from clickledger.llm.bpe import decode_documents
+from tests.helpers import crash_in, stored_files
 from tests.llm.corpus import ODD_ROWS, prose, write_source
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_in_a_run_that_is_resumed(spark, tmp_path, monkeypatch):
     good = {n: prose(n, 100) for n in range(40)}
     junk = {100 + n: prose(n, 60).replace(" ", "### ") for n in range(20)}
+    article = "\n".join(prose(f"line{n}", 30) for n in range(20))
+    good[40] = article
     planted = {
         200: good[0],
         201: good[1].replace(" ", "\n", 60),
         202: f"{good[2]}\n{prose(202, 100)}",
         # The address is made up for the test.
         203: f"{prose(203, 100)} ann@mail.example",
+        204: f"{article}\n{prose(204, 30)}",
     }
     labels = [(n, int(n in good), 0) for n in good | junk]
     source = write_source(tmp_path, list((good | junk | planted).items()), labels)
-    pieces = corpus_pipeline.run(spark, source, f"{tmp_path}/out")
+    (tmp_path / "out" / "pii" / "_temporary").mkdir(parents=True)
+    run = partial(corpus_pipeline.run, spark, source, f"{tmp_path}/out")
+    crash_in(monkeypatch, corpus_pipeline, "sanitise", run)
+    finished = stored_files(tmp_path / "out")
+    pieces = run()
+    assert finished.items() <= stored_files(tmp_path / "out").items()
 
     def ids_after(stage):
         return {row.doc_id for row in spark.read.parquet(f"{tmp_path}/out/{stage}").collect()}
 
     assert ids_after("quality_classifier") == {*good, *planted}
-    assert ids_after("line_dedup") == {*good, 201, 202, 203}
+    assert ids_after("line_dedup") == {*good, 201, 202, 203, 204}
     assert ids_after("near_dedup") == {*good, 202, 203}
     parts = F.sort_array(F.collect_list(F.struct("start", "ids")))["ids"]
     ids = F.aggregate(parts, F.lit(b""), lambda so_far, more: F.concat(so_far, more))
@@ -38,7 +48,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_source(tmp_path, ODD_ROWS)).where("start = 0")
-    assert Counter(row.doc_id for row in pieces.collect()) == Counter(i for i, _ in ODD_ROWS)
+    assert Counter(row.doc_id for row in pieces.collect()) == Counter(i for i, _ in set(ODD_ROWS))
 
 
 @pytest.mark.parametrize(
