@@ -1,14 +1,16 @@
-import random
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from clickledger.llm import line_dedup
-from clickledger.llm.line_dedup import dedup_lines, line_fingerprints
-from tests.llm.corpus import ODD_ROWS, edited, frame_of, prose, smallest_reachable
+from clickledger.llm import line_dedup, queries
+from clickledger.llm.line_dedup import dedup_lines
+from clickledger.llm.simhash import BLOCKS, NO_VOTES, line_fingerprints
+from clickledger.operators import skew
+from clickledger.sources.scratch import materialize
+from tests.llm.corpus import ODD_ROWS, edited, frame_of, prose, read_texts, smallest_reachable
 
 
 def terms(line):
@@ -24,17 +26,23 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def fingerprints(docs):
-    rows = line_fingerprints(docs).collect()
-    return {(r.doc.id, r.number): r.left % 2**64 << 64 | r.right % 2**64 for r in rows}
+def is_similar(first, second):
+    allowed = max(len(first), len(second)) // 5
+    shared = (Counter(first) & Counter(second)).total()
+    close = shared >= max(len(first), len(second)) - allowed
+    return close and edit_distance(first, second) <= allowed
 
 
-def test_a_fingerprint_is_the_majority_of_its_terms_bits(spark):
-    words = terms(prose("vote", 300))
-    found = fingerprints(frame_of(spark, [(0, "\n".join(set(words))), (1, " ".join(words))]))
-    votes = [bits for (doc_id, _), bits in found.items() if doc_id == 0]
-    majority = (2 * sum(vote >> bit & 1 for vote in votes) > len(votes) for bit in range(128))
-    assert found[1, 0] == sum(wins << bit for bit, wins in enumerate(majority))
+@pytest.mark.parametrize("n_words", [7, 250, 20_000])
+def test_a_block_is_the_majority_of_its_terms_bits(spark, n_words):
+    words = set(terms(prose("vote", n_words, 10**6)))
+    docs = frame_of(spark, [(0, "\n".join(words)), *((n, " ".join(words)) for n in (1, 1, 1, 2))])
+    *alone, whole = sorted(line_fingerprints(docs).collect(), key=lambda line: line.n_terms)
+    assert len(alone) == len(words) and whole.copies == 2
+    for block, found in enumerate(whole.blocks):
+        votes = [line.blocks[block] for line in alone if line.blocks[block] != NO_VOTES]
+        majority = (2 * sum(vote >> bit & 1 for vote in votes) > len(votes) for bit in range(17))
+        assert found == (sum(won << bit for bit, won in enumerate(majority)) if votes else NO_VOTES)
 
 
 def test_the_kept_lines_are_those_of_comparing_all_pairs(spark):
@@ -45,60 +53,57 @@ def test_the_kept_lines_are_those_of_comparing_all_pairs(spark):
     rows = [(n, "\n".join(lines[n::30])) for n in range(30)]
     docs = frame_of(spark, rows)
     line_at = {(i, n): line for i, text in rows for n, line in enumerate(text.split("\n"))}
-    prints = fingerprints(docs)
-
-    def linked(a, b):
-        differing = prints[a] ^ prints[b]
-        first, second = terms(line_at[a]), terms(line_at[b])
-        close = 5 * edit_distance(first, second) <= max(len(first), len(second))
-        return differing.bit_count() <= 24 and close
-
-    links = [pair for pair in combinations(line_at, 2) if linked(*pair)]
+    words = {at: terms(line) for at, line in line_at.items()}
+    links = [(a, b) for a, b in combinations(words, 2) if is_similar(words[a], words[b])]
     kept = sorted(set(smallest_reachable(line_at, links).values()))
     assert 22 <= len(kept) < len(set(lines)) - 20
     expected = {i: "\n".join(line_at[at] for at in kept if at[0] == i) for i, _ in rows}
     assert dict(dedup_lines(docs).select("doc_id", "text").collect()) == expected
 
 
-def pairs_at_the_limit(percent):
-    """Made-up lines of many lengths, each with a copy edited as often as ``percent`` allows."""
-    rng, lines = random.Random(percent), []
-    for length in (*range(1, 22), 40, 60):
-        for kind in ("replace", "insert", "delete"):
-            words = prose(f"{kind}{length}", length, rng.choice([12, 5000])).split(" ")
-            lines.append(" ".join(words))
-            edits = length * (100 - percent) // (percent if kind == "insert" else 100)
-            # Evenly spread edits with long new words push the shared runs furthest back.
-            for n in reversed(range(edits)):
-                at = (2 * n + 1) * length // (2 * edits)
-                new = [] if kind == "delete" else [f"x{rng.randrange(10**15)}"]
-                words[at : at + (kind != "insert")] = new
-            lines.append(" ".join(words))
-    return lines
-
-
-@pytest.mark.parametrize(
-    "max_bits, percent, hot", [(24, 80, False), (128, 80, False), (128, 80, True), (128, 60, False)]
-)
-def test_no_similar_pair_is_missed(spark, monkeypatch, max_bits, percent, hot):
-    """With 128 bits the fingerprints rule out nothing, so edit similarity alone decides."""
-    if hot:
-        monkeypatch.setattr(line_dedup, "_SAMPLE_ONE_IN", 1)
-        monkeypatch.setattr(line_dedup, "_HOT_IN_SAMPLE", 2)
-    lines = pairs_at_the_limit(percent)
-    docs = frame_of(spark, list(enumerate(lines)))
-    prints, words = fingerprints(docs), [terms(line) for line in lines]
-
-    def linked(a, b):
-        allowed = max(len(words[a]), len(words[b])) * (100 - percent) // 100
-        near = (prints[a, 0] ^ prints[b, 0]).bit_count() <= max_bits
-        return near and edit_distance(words[a], words[b]) <= allowed
-
-    ids = range(len(lines))
-    kept = set(smallest_reachable(ids, (p for p in combinations(ids, 2) if linked(*p))).values())
-    assert len(kept) < len(set(lines)) - 20
-    found = dedup_lines(docs, max_bits, percent).where("n_removed = 0")
-    assert {row.doc_id for row in found.collect()} == kept
+def test_nine_in_ten_near_copies_of_a_table_go_and_nothing_else(spark, sample):
+    texts = sorted(read_texts(sample).items())
+    lines = dict.fromkeys(tuple(terms(line)) for _, text in texts for line in text.split("\n"))
+    lines = [line for line in lines if line]
+    # With at most one edit in five terms, two terms in a row are always left alone.
+    holders, links = defaultdict(list), []
+    for number, line in enumerate(lines):
+        met = Counter(other for pair in pairwise(line) for other in holders[pair])
+        near = (other for other, shared in met.items() if 2 * (shared + 1) >= len(line))
+        links += [(other, number) for other in near if is_similar(lines[other], line)]
+        for pair in set(pairwise(line)):
+            holders[pair].append(number)
+    expected = {lines[first] for first in smallest_reachable(range(len(lines)), links).values()}
+
+    found = queries.deduplicated_lines(spark, sample).collect()
+    kept = [tuple(terms(line)) for row in found for line in row.text.split("\n") if terms(line)]
+    assert len(kept) == len(set(kept)) and expected <= set(kept)
+    assert len(lines) - len(kept) >= 0.9 * (len(lines) - len(expected)) > 100
+
+
+CROWDS = {
+    "near copies": lambda n: edited(prose("crowd", 40), n, 2),
+    "one passage": lambda n: f"{prose('passage', 20)} {prose(n, 15)}",
+}
+
+
+@pytest.mark.parametrize("kind", CROWDS)
+def test_comparisons_grow_with_the_lines_and_not_their_pairs(spark, kind):
+    def compared(size):
+        docs = frame_of(spark, [(n, CROWDS[kind](n)) for n in range(size)])
+        return line_dedup.comparisons(materialize(line_fingerprints(docs))).count()
+
+    assert compared(8000) < min(2.5 * compared(4000), 8000 * BLOCKS * (line_dedup.NEIGHBOURS + 1))
+
+
+def test_hot_buckets_are_sliced_and_a_crowd_stays_one_group(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SAMPLE_ONE_IN", 1)
+    monkeypatch.setattr(line_dedup, "_HOT_IN_SAMPLE", 40)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    lines = [line(n) for line in CROWDS.values() for n in range(300)]
+    docs = frame_of(spark, list(enumerate(lines))).selectExpr("*", "1 n_lines", "'x' n_removed")
+    kept = dedup_lines(docs).where("n_removed = 0").collect()
+    assert sorted(row.doc_id for row in kept) == [0, *range(300, 600)]
 
 
 def test_odd_rows_and_spellings(spark):
