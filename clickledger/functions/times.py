@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -38,6 +39,11 @@ def day_literal(value: date | None) -> Column:
     return F.lit(value.isoformat() if value else None).cast("date")
 
 
+def is_one_of(day: Column, days: Iterable[date]) -> Column:
+    """Like ``isin``, which fails on the years before 1000 that a wrong clock can send."""
+    return day.isin([day_literal(each) for each in days])
+
+
 def seconds(count: int | Column) -> Column:
     """An interval of ``count`` seconds."""
     return F.expr("INTERVAL 1 SECOND") * count

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.times import parse_tracker_time
+from clickledger.functions.times import day_literal, parse_tracker_time
 from clickledger.operators.skew import join_lookup
 from clickledger.sources.schemas import USAGE_LOG
 from clickledger.sources.scratch import materialize
@@ -109,7 +109,7 @@ def mark_expired(parsed: DataFrame, horizon: date | None) -> DataFrame:
     """Reject as "expired" the sound lines of days that the log no longer holds."""
     if horizon is None:
         return parsed
-    is_old = F.to_date(F.coalesce("originaltimestamp", "receivedat")) < horizon
+    is_old = F.to_date(F.coalesce("originaltimestamp", "receivedat")) < day_literal(horizon)
     return parsed.withColumn("status", F.when(is_old, "expired").otherwise(F.col("status")))
 
 

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.times import time_literal
+from clickledger.functions.times import is_one_of, time_literal
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.frames import union_reports
 from clickledger.plans.daily import DailyJob, publish_days
@@ -112,7 +112,7 @@ def landing_to_reports(
     side_by_side(spark, (partial(bring_up_to_date, job) for job in checked))
     dated = schemas.empty_table(spark, schemas.schema_of(report_date=schemas.DATE))
     stored = reduce(lambda rows, job: rows.unionByName(job.stored_rows(), True), checked, dated)
-    rewritten = F.col("report_date").isNull() | F.col("report_date").isin(list(days))
+    rewritten = F.col("report_date").isNull() | is_one_of(F.col("report_date"), days)
     return (
         stored.groupBy("table_name", "report_date")
         .agg(F.count("*").alias("row_count"), *_contents())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.times import is_one_of
 from clickledger.operators import adoption, similarity, sketches, weeks
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.plans.job import Run, read_events
@@ -46,7 +47,7 @@ def approx_active_users(
         in_log = run.log.select(F.to_date("originaltimestamp")).distinct()
         days = [day for (day,) in in_log.collect() if day] if folder.latest() else []
         touched = set(map(week_of, days))
-        other_days = table.read(touched.__contains__).where(~F.col("day").isin(days))
+        other_days = table.read(touched.__contains__).where(~is_one_of(F.col("day"), days))
         with folder.writing("whole") as version:
             table.replace(version, arrived.union(other_days), touched)
     return sketches.users_per_period(table.read())

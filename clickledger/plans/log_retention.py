@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.times import day_literal
 from clickledger.operators.frames import zero_fill_ints
 from clickledger.plans.daily import DailyJob, read_daily_table
 from clickledger.plans.ingest import sift_landing
@@ -75,7 +76,7 @@ def log_retention_cycle(
 
 
 def _use_by_age(counts: DataFrame, unused: DataFrame, horizon: date) -> DataFrame:
-    is_expired, total = F.col("event_date") < horizon, F.col("total")
+    is_expired, total = F.col("event_date") < day_literal(horizon), F.col("total")
     listed = unused.selectExpr("company", "non_click_event AS event_name", "true AS unused")
     return (
         counts.dropna(subset="company")

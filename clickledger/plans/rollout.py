@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.text import matches_any
+from clickledger.functions.times import is_one_of
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.operators.frames import zero_fill_ints
 from clickledger.plans.daily import DailyJob, publish_days, read_daily_table
@@ -75,7 +76,7 @@ def _prepare(run: Run, version: Version) -> None:
     without_counts = [str(day) for day, _, _, remains in days if not remains]
     version.write_note("emptied", dict.fromkeys(APPENDED, without_counts) | {"daily": without_rows})
 
-    changed = F.col("report_date").isin([row.report_date for row in days])
+    changed = is_one_of(F.col("report_date"), (row.report_date for row in days))
     version.write("remaining", daily.where(changed & ~is_lost))
     stored = run.histories.users().select("company", F.lit(0))
     companies = tally.select(LOSSES.names).union(stored).dropna().groupBy("company")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.functions.times import day_literal
 from clickledger.sources import files
 from clickledger.sources.schemas import empty_table
 
@@ -65,7 +66,7 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataF
         return empty_table(spark, schema)
     rows = spark.read.schema(schema).parquet(path).select(schema.names)
     for column, day in withdrawn_days(spark, path):
-        rows = rows.where(~F.col(column).eqNullSafe(day))
+        rows = rows.where(~F.col(column).eqNullSafe(day_literal(day)))
     return rows
 
 

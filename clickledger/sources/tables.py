@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.times import day_literal
 from clickledger.sources import files, schemas
 
 CATALOG_PREFIX = "catalog:"
@@ -35,9 +36,9 @@ def retained(log: DataFrame, horizon: date | None) -> DataFrame:
     """The rows of a log stored by day from ``horizon`` on. One without a time goes by arrival."""
     if horizon is None:
         return log
-    day = F.col(DAY_PARTITION)
-    in_retained_folders = log.where(day.isNull() | (day >= horizon))
-    return in_retained_folders.where(F.coalesce(day, F.to_date("receivedat")) >= horizon)
+    day, first = F.col(DAY_PARTITION), day_literal(horizon)
+    in_retained_folders = log.where(day.isNull() | (day >= first))
+    return in_retained_folders.where(F.coalesce(day, F.to_date("receivedat")) >= first)
 
 
 def day_stamps(spark: SparkSession, source: str) -> dict[str, str]:
