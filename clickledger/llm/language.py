@@ -212,7 +212,9 @@ def _backed_off(unseen: DataFrame, model: LanguageModel) -> DataFrame:
     """Each word's mean gain per language, over the longest of its n-grams that are known."""
     # Language -1 has a gain of 1 for every known n-gram, so that its sum counts them.
     counter = model.grams.select("gram", F.lit(-1), F.lit(1)).distinct()
-    grams = _with_grams(unseen.withColumn("id", F.xxhash64("word")), model.longest_gram)
+    # Placed by word beforehand, the much larger sums below need no shuffle of their own.
+    unseen = unseen.withColumn("id", F.xxhash64("word")).repartition("id")
+    grams = _with_grams(unseen, model.longest_gram)
     sums = (
         join_lookup(grams.drop("word"), model.grams.union(counter), ["gram"])
         .groupBy("id", "n", "language")
