@@ -112,15 +112,17 @@ def build_manifest(
     spark = docs.sparkSession
     manifest = Manifest(spark, output_folder(spark, destination), block_height)
 
-    def plant(name: str, numbered: DataFrame) -> DataFrame:
-        _positioned(numbered).write.parquet(f"{manifest.path}/{name}")
+    def plant(name: str, leaves: DataFrame) -> DataFrame:
+        leaves.write.parquet(f"{manifest.path}/{name}")
         forest = manifest.forest(name)
         forest.write(manifest.table(name).select("tree", "size", "position", "digest"))
         return forest.roots()
 
     with scratch_tables(spark) as store:
-        subroots = plant("leaves", _leaves(docs, store)).withColumnRenamed("tree", "subtree")
-        top = plant("subroots", _numbered(subroots, store).withColumn("tree", F.lit("")))
+        roots = plant("leaves", _positioned(_leaves(docs, store)))
+        subroots = _numbered(roots, store).toDF("subtree", "digest", "position")
+        one_tree = {"tree": F.lit(""), "size": F.lit(roots.count()).cast("long")}
+        top = plant("subroots", subroots.withColumns(one_tree))
     summary = {"block_height": block_height, "root": top.agg(F.max(_hex("digest"))).first()[0]}
     files.write_text(spark, f"{manifest.path}/manifest.json", json.dumps(summary))
     return Manifest.load(spark, manifest.path)
