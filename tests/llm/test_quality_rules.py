@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickledger.llm import outliers, queries
 from clickledger.llm.quality_rules import judge_quality
+from clickledger.operators import skew
 from tests.llm.corpus import ODD_ROWS, frame_of, prose, read_texts
 
 
@@ -44,6 +46,22 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     assert 1000 <= (distances > outliers.chi_square_quantile(0.999, 2)).sum() < 1020
 
 
+def test_the_subset_is_the_best_of_all_subsets(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    points = np.random.default_rng(4).normal(0, 10, (12, 2))
+    points[:2] += 90
+    consistency = 0.75 / outliers.chi_square_cdf(outliers.chi_square_quantile(0.75, 2), 4)
+
+    def determinant(subset):
+        return np.linalg.det(consistency * np.cov(subset, rowvar=False, bias=True) + np.eye(2))
+
+    records = [(1, point) for point in points.tolist()]
+    rows = spark.createDataFrame(records, "group int, features array<double>")
+    fit = outliers.robust_estimates(rows, 2).first()
+    best = min(combinations(points, 9), key=determinant)
+    assert [fit.mean0, fit.mean1] == pytest.approx(np.mean(best, axis=0))
+
+
 def test_a_table_has_the_plain_statistics_and_loses_its_junk(spark, sample):
     verdicts = queries.quality_verdicts(spark, sample)
     expected = [(i, *plain_statistics(text)) for i, text in read_texts(sample).items()]
