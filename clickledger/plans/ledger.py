@@ -126,6 +126,7 @@ def weekly_run_ledger(
     """
     run = Run(spark, source, destination, settings)
     log = scan_events(spark, source, "receivedat")
+    # Opening the routes checks them before anything is written.
     read_table(spark, source, "champion_routes")
     histories = Histories(spark, None, run.destination)
     folder = VersionedFolder(spark, f"{run.destination}/weekly_ledger")

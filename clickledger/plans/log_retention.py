@@ -43,6 +43,7 @@ def log_retention_cycle(
     settings = settings_in_force(spark, destination, settings)
     destination = output_folder(spark, destination)
     lines, log = read_table(spark, source, "landing_lines"), StoredLog(spark, destination)
+    # Opening the catalog checks it before anything is written.
     current_catalog(spark, source, destination)
     log.seed(read_table(spark, source, "usage_log"))
     counts = ModuleUse(spark, destination)

@@ -126,6 +126,7 @@ def exclusion_list_rollout(
     """
     before = Run(spark, source, destination, settings)
     destination, patterns = before.destination, sorted(settings.purged_patterns)
+    # Creating the jobs checks their inputs before anything is written.
     for job in (DailyJob, CompanyJob):
         job(before)
     folder = VersionedFolder(spark, f"{destination}/exclusion_rollout")
