@@ -12,7 +12,7 @@ from clickledger.sources.scratch import materialize
 
 COMPANIES_PER_BLOCK = 8000
 MIN_HASHES = 4
-BUCKET = ["event_name", "size_class"]
+BUCKET = ["bucket"]
 # Keeps a bound that is a whole number from being rounded up by a floating-point error.
 _SLACK = 1e-9
 
@@ -27,6 +27,27 @@ def module_sets(used: DataFrame) -> DataFrame:
     return materialize(sets)
 
 
+def _by_next_module(rows: DataFrame) -> DataFrame:
+    """File each row under every module that can be the next one it shares with a peer.
+
+    A ``bucket`` stands for the rarest shared modules so far. The next comes after the ``place``
+    of the last, and leaves enough behind it for the overlap that is still ``needed``.
+    """
+    place, last = F.col("place"), F.size("modules") - F.col("needed") + 1
+    return (
+        rows.where(place < last)
+        .withColumn("place", F.explode(F.sequence(place + 1, last)))
+        .select(
+            "company",
+            "modules",
+            place,
+            (F.col("needed") - 1).alias("needed"),
+            F.col("bucket").alias("parent"),
+            F.xxhash64("bucket", F.element_at("modules", place)).alias("bucket"),
+        )
+    )
+
+
 def prefix_buckets(
     seekers: DataFrame, sets: DataFrame, threshold: float
 ) -> tuple[DataFrame, DataFrame]:
@@ -41,8 +62,9 @@ def prefix_buckets(
         return F.length(F.bin(modules)) - 1
 
     def filed(rows: DataFrame, shared: Column) -> DataFrame:
-        prefix = F.slice("modules", 1, (size - F.ceil(shared - _SLACK) + 1).cast("int"))
-        return rows.select("company", "modules", F.explode(prefix).alias(BUCKET[0]), BUCKET[1])
+        needed = F.ceil(shared - _SLACK).cast("int")
+        start = {"bucket": F.col("size_class").cast("long"), "place": F.lit(0), "needed": needed}
+        return _by_next_module(rows.withColumns(start))
 
     smallest, largest = F.ceil(size * threshold - _SLACK), F.floor(size / threshold + _SLACK)
     classes = F.explode(F.sequence(size_class(smallest), size_class(largest)))
@@ -54,13 +76,53 @@ def prefix_buckets(
     )
 
 
-def _tiled(visitors: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut both sides of each bucket into blocks, and number a ``tile`` for every two blocks."""
+def _bucket_sizes(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each bucket's ``visitors`` and ``hosts``, and the ``least_needed`` by any visitor."""
+    keys = ["parent", *BUCKET]
+    asking = visitors.groupBy(keys).agg(
+        F.count("*").alias("visitors"), F.min("needed").alias("least_needed")
+    )
+    return asking.join(hosts.groupBy(keys).agg(F.count("*").alias("hosts")), keys)
+
+
+def split_crowded(visitors: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split buckets with more than a block on both sides by one more shared module, repeatedly.
+
+    The catalog does not grow with the companies, so a single module's bucket does. Splitting loses
+    no peer, and is done where it at least halves the comparisons. It does not for companies that
+    each use much of the catalog, since any two of them would meet in several parts.
+    """
+    comparisons, can_move = F.col("visitors") * F.col("hosts"), F.col("needed") > 0
+    crowded = materialize(
+        _bucket_sizes(visitors.where(can_move), hosts)
+        .where(F.least("visitors", "hosts") > COMPANIES_PER_BLOCK)
+        .select(*BUCKET, "least_needed", comparisons.alias("before"))
+    )
+    if crowded.isEmpty():
+        return visitors, hosts
+
+    def parts(buckets: DataFrame) -> list[DataFrame]:
+        needed = F.greatest("needed", "least_needed")
+        sides = (join_lookup(side, buckets, BUCKET) for side in (visitors.where(can_move), hosts))
+        return [_by_next_module(side.withColumn("needed", needed)) for side in sides]
+
+    trial = _bucket_sizes(*parts(crowded)).groupBy(F.col("parent").alias("bucket"))
+    trial = crowded.join(trial.agg(F.sum(comparisons).alias("after")), BUCKET, "left")
+    chosen = materialize(trial.where(2 * F.zeroifnull("after") <= F.col("before")))
+    if chosen.isEmpty():
+        return visitors, hosts
+    moved_visitors, moved_hosts = split_crowded(*parts(chosen))
+    unmoved = join_lookup(visitors.where(can_move), chosen, BUCKET, "left_anti")
+    staying = visitors.where(~can_move).unionByName(unmoved)
+    # Hosts also stay behind, for the visitors that need no further module.
+    return staying.unionByName(moved_visitors), hosts.unionByName(moved_hosts)
 
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(BUCKET).agg(F.ceil(F.count("*") / COMPANIES_PER_BLOCK).alias(name))
 
-    shapes = materialize(blocks(visitors, "down").join(blocks(hosts, "across"), BUCKET))
+def _tiled(visitors: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut both sides of each bucket into blocks, and number a ``tile`` for every two blocks."""
+    down, across = (F.ceil(F.col(side) / COMPANIES_PER_BLOCK) for side in ("visitors", "hosts"))
+    sizes = _bucket_sizes(visitors, hosts)
+    shapes = materialize(sizes.select(*BUCKET, down.alias("down"), across.alias("across")))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -81,7 +143,8 @@ def similar_companies(used: DataFrame, threshold: float = 0.5, top: int = 5) ->
 
     First, companies are sorted by MinHash signature and search their own block. That takes
     linear time and serves every crowd of equal or alike companies. Those still short of peers
-    then search all companies of a fitting size that share one of their rarest modules.
+    then search all companies of a fitting size that share one of their rarest modules, or
+    several where one alone is shared by too many.
     """
 
     def search(*sides: DataFrame) -> DataFrame:
@@ -104,5 +167,6 @@ def similar_companies(used: DataFrame, threshold: float = 0.5, top: int = 5) ->
     peers = materialize(peers)
     served = peers.groupBy("company").count().where(F.col("count") >= top)
     seekers = materialize(sets.join(served, "company", "left_anti"))
-    found = peers.union(search(*_tiled(*prefix_buckets(seekers, sets, threshold)))).distinct()
+    buckets = split_crowded(*prefix_buckets(seekers, sets, threshold))
+    found = peers.union(search(*_tiled(*buckets))).distinct()
     return rank_within(found, "company", "jaccard", "peer", top).drop("position")

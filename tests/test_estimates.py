@@ -149,3 +149,45 @@ def test_candidates_grow_with_the_companies_where_peers_are_rare(spark):
         return seekers.select(similarity.BUCKET).join(hosts, similarity.BUCKET).count()
 
     assert candidate_pairs(4000) < 5 * candidate_pairs(1000) < 1000**2 / 4
+
+
+def random_use(spark, sizes, catalog):
+    """Companies that each use so many random modules, as sets by name and as a frame."""
+    random = np.random.default_rng(0)
+    sets = {
+        f"company {number}": {f"module {n}" for n in random.choice(catalog, size, replace=False)}
+        for number, size in enumerate(sizes)
+    }
+    used = [(company, module) for company, modules in sets.items() for module in modules]
+    return sets, frame(spark, used, "company string, event_name string")
+
+
+def test_candidates_grow_with_the_companies_on_a_fixed_catalog(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COMPANIES_PER_BLOCK", 8)
+
+    def candidate_pairs(companies):
+        sets = similarity.module_sets(random_use(spark, [6] * companies, 300)[1])
+        seekers, hosts = similarity.split_crowded(*similarity.prefix_buckets(sets, sets, 0.5))
+        return seekers.select(similarity.BUCKET).join(hosts, similarity.BUCKET).count()
+
+    assert candidate_pairs(4000) < 5 * candidate_pairs(1000) < 1000**2 / 4
+
+
+def test_splitting_crowded_buckets_loses_no_peer(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COMPANIES_PER_BLOCK", 4)
+    members, used = random_use(spark, [1, 2, 3, 4, 5, 6, 8] * 200, 40)
+    sets = similarity.module_sets(used)
+    buckets = similarity.prefix_buckets(sets, sets, 0.5)
+
+    def meetings(seekers, hosts):
+        met = seekers.join(hosts.selectExpr("company AS peer", "bucket"), "bucket")
+        return set(rows(met, "company", "peer"))
+
+    qualifying = {
+        (company, peer)
+        for company, own in members.items()
+        for peer, other in members.items()
+        if 2 * len(own & other) >= len(own | other)
+    }
+    after = meetings(*similarity.split_crowded(*buckets))
+    assert qualifying <= after and 3 * len(after) < len(meetings(*buckets))
