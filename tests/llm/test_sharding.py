@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickledger.llm import queries, sharding
+from clickledger.operators import skew
 from tests.llm.corpus import ODD_ROWS, read_texts, table_of, write_source
 
 
@@ -21,7 +22,12 @@ def test_no_assignment_of_single_units_is_cheaper_than_the_flow(seed):
     assert (flow * cost).sum() == min(cost[senders, p].sum() for p in permutations(receivers, 5))
 
 
-def test_only_the_surplus_moves_and_only_its_files_are_rewritten(spark, tmp_path):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_only_the_surplus_moves_and_only_its_files_are_rewritten(
+    spark, tmp_path, monkeypatch, broadcast
+):
+    if not broadcast:
+        monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     paths = [tmp_path / f"old {n}%[x].parquet" for n in range(5)]
     for n, path in enumerate(paths):
         pq.write_table(table_of([(600 * n + i, "123456789") for i in range(600)]), path)
