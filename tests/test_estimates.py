@@ -191,3 +191,16 @@ def test_splitting_crowded_buckets_loses_no_peer(spark, monkeypatch):
     }
     after = meetings(*similarity.split_crowded(*buckets))
     assert qualifying <= after and 3 * len(after) < len(meetings(*buckets))
+
+
+def test_the_search_finds_all_peers_through_split_buckets(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COMPANIES_PER_BLOCK", 12)
+    sets, used = random_use(spark, [1, 3, 4, 4] * 100, 30)
+    qualifying = [
+        (company, peer, len(own & other))
+        for company, own in sets.items()
+        for peer, other in sets.items()
+        if peer != company and 2 * len(own & other) >= len(own | other)
+    ]
+    found = similarity.similar_companies(used, top=len(sets))
+    assert Counter(rows(found, "company", "peer", "shared_modules")) == Counter(qualifying)
