@@ -8,6 +8,7 @@ everybody has. It needs only the co-use of modules, so training takes one distri
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,13 @@ _USED = -1e30
 
 def _module_weights(usage: SparseMatrix) -> SparseMatrix:
     """How much each module speaks for each other, fitted on the co-use of all modules."""
+    # The shape of a matrix is only an estimate, and the scores must not depend on one.
+    companies = usage.entries.select("row").distinct().count()
     names = usage.entries.select("column").distinct()
-    ridge = names.select("column", "column", F.lit(PENALTY * math.sqrt(usage.rows)))
-    precision = materialize((usage.transposed() @ usage).plus(ridge).inverse().entries)
+    identity = names.select("column", "column", F.lit(1.0)).toDF(*usage.entries.columns)
+    ridge = identity.withColumn("value", F.lit(PENALTY * math.sqrt(companies)))
+    co_use = (usage.transposed() @ usage).plus(ridge)
+    precision = materialize(co_use.solve(replace(co_use, entries=identity)).entries)
     own = precision.where("`row` = `column`").select("column", F.col("value").alias("own"))
     weight = (-F.col("value") / F.col("own")).alias("value")
     weights = precision.join(own, "column").select("row", "column", weight)

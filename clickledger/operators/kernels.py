@@ -55,22 +55,23 @@ def multiply_tiles(left: pa.Table, right: pa.Table) -> pa.Table:
     return _sparse(_dense(left, rows, inner) @ _dense(right, inner, columns), rows, columns)
 
 
-def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """Invert by halves. Without row exchanges, an entry that no path feeds stays exactly 0."""
+def _solution(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve by halves. Without row exchanges, an unknown that no path feeds stays exactly 0."""
     if len(matrix) == 1:
-        return 1 / matrix
+        return right / matrix
     half = len(matrix) // 2
-    first = _inverse(matrix[:half, :half])
-    across, down = first @ matrix[:half, half:], matrix[half:, :half] @ first
-    second = _inverse(matrix[half:, half:] - matrix[half:, :half] @ across)
-    corner = -across @ second
-    return np.block([[first - corner @ down, corner], [-second @ down, second]])
-
-
-def invert_tile(tile: pa.Table) -> pa.Table:
-    """The non-zero entries of the inverse of a square tile."""
-    names = pc.unique(tile["row"]).sort()
-    return _sparse(_inverse(_dense(tile, names, names)), names, names)
+    rest, below = np.hstack([matrix[:, half:], right]), matrix[half:, :half]
+    upper = _solution(matrix[:half, :half], rest[:half])
+    second = _solution(*np.hsplit(rest[half:] - below @ upper, [len(below)]))
+    across, first = np.hsplit(upper, [len(below)])
+    return np.vstack([first - across @ second, second])
+
+
+def solve_tile(tile: pa.Table, right: pa.Table) -> pa.Table:
+    """The non-zero entries of the tile whose product with a square ``tile`` is ``right``."""
+    names, columns = pc.unique(tile["row"]).sort(), pc.unique(right["column"]).sort()
+    solution = _solution(_dense(tile, names, names), _dense(right, names, columns))
+    return _sparse(solution, names, columns)
 
 
 def count_supersets(baskets: pa.Table, candidates: pa.Table) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Products and inverses of sparse matrices that are stored as rows of (row, column, value).
+"""Products and linear systems of sparse matrices that are stored as rows of (row, column, value).
 
 Counting co-use with a self-join would emit every pair of modules of every company. A product by
 tiles gets the same sums while only entries, never pairs, pass through a shuffle.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickledger.operators import kernels
@@ -48,55 +48,67 @@ class SparseMatrix:
         cells = self.entries.union(entries).groupBy("row", "column")
         return replace(self, entries=cells.agg(F.sum("value").alias("value")))
 
-    def inverse(self) -> SparseMatrix:
-        """Gauss-Jordan elimination with one step for each tile on the diagonal.
+    def solve(self, right: SparseMatrix) -> SparseMatrix:
+        """The ``x`` for which ``self @ x`` is ``right``, by Gauss-Jordan elimination in tiles.
 
         The matrix must need no row exchanges: it is positive definite or diagonally dominant.
+        Each step takes one tile of columns out of it, so no inverse is ever stored.
         """
-        tiles, matrix = buckets_for(self.rows, TILE_SIDE), self
+        tiles, rest = buckets_for(self.rows, TILE_SIDE), self
+        if tiles == 1:
+            return self._solve_tile(right)
         for tile in range(tiles):
             in_row, in_column = (hash_bucket(tiles, side) == tile for side in ("row", "column"))
-            matrix = matrix._eliminated(in_row, in_column, alone=tiles == 1)
-        return matrix
-
-    def _eliminated(self, in_row: Column, in_column: Column, alone: bool) -> SparseMatrix:
-        def times(left: DataFrame, right: DataFrame) -> DataFrame:
-            return (replace(self, entries=left) @ replace(self, entries=right)).entries
-
-        entries = materialize(self.entries)
-        pivot = entries.where(in_row & in_column).groupBy(F.lit("pivot"))
-        inverted = materialize(pivot.applyInArrow(kernels.invert_tile, entries.schema.toNullable()))
-        if alone:
-            return replace(self, entries=inverted)
-        solved = materialize(inverted.union(times(inverted, entries.where(in_row & ~in_column))))
-        factors = entries.where(~in_row & in_column).withColumn("value", -F.col("value"))
-        rest = replace(self, entries=entries.where(~in_row & ~in_column))
-        return rest.plus(solved.union(times(factors, solved)))
+            rest, right = rest._stored(), right._stored()
+            strip = rest._where(in_column)
+            right = strip._eliminate(right, in_row)
+            if tile + 1 < tiles:
+                rest = strip._eliminate(rest._where(~in_column), in_row)
+        return right
+
+    def _eliminate(self, other: SparseMatrix, is_pivot: Column) -> SparseMatrix:
+        """``other`` after the row operations that turn this strip of columns into unit vectors."""
+        solved = self._where(is_pivot)._solve_tile(other._where(is_pivot))._stored()
+        factors = self.entries.where(~is_pivot).withColumn("value", -F.col("value"))
+        changes = replace(self, entries=factors) @ solved
+        return other._where(~is_pivot).plus(solved.entries.union(changes.entries))
+
+    def _solve_tile(self, right: SparseMatrix) -> SparseMatrix:
+        """``solve`` for a single tile, which is copied to each tile of ``right``."""
+        across = buckets_for(right.columns, TILE_SIDE)
+        copies = self._tiled(across=every_bucket(across))
+        pairs = copies.cogroup(right._tiled(across=hash_bucket(across, "column")))
+        schema = right.entries.schema.toNullable()
+        return replace(right, entries=pairs.applyInArrow(kernels.solve_tile, schema))
+
+    def _where(self, condition: Column) -> SparseMatrix:
+        return replace(self, entries=self.entries.where(condition))
+
+    def _stored(self) -> SparseMatrix:
+        return replace(self, entries=materialize(self.entries))
+
+    def _tiled(self, **place: Column) -> GroupedData:
+        cell = {name: F.col(name) for name in ("row", "column", "value")}
+        columns = (column.alias(name) for name, column in (cell | place).items())
+        return self.entries.select(*columns).groupBy(*place)
 
     def __matmul__(self, other: SparseMatrix) -> SparseMatrix:
         """Multiply tile by tile and add up. A tile is bounded by its sides, however dense."""
         sides = (self.rows, max(self.columns, other.rows), other.columns)
         down, inner, across = (buckets_for(side, TILE_SIDE) for side in sides)
-        tile = ("down", "inner", "across")
-
-        def tiled(matrix: SparseMatrix, *place: Column) -> DataFrame:
-            cell = (F.col(name).alias(name) for name in ("row", "column", "value"))
-            return matrix.entries.select(*cell, *(c.alias(name) for c, name in zip(place, tile)))
-
-        left = tiled(
-            self, hash_bucket(down, "row"), hash_bucket(inner, "column"), every_bucket(across)
-        )
-        right = tiled(
-            other, every_bucket(down), hash_bucket(inner, "row"), hash_bucket(across, "column")
+        left = self._tiled(
+            down=hash_bucket(down, "row"),
+            inner=hash_bucket(inner, "column"),
+            across=every_bucket(across),
         )
-        row_type, column_type = dict(left.dtypes)["row"], dict(right.dtypes)["column"]
-        entries = (
-            left.groupBy(*tile)
-            .cogroup(right.groupBy(*tile))
-            .applyInArrow(
-                kernels.multiply_tiles, f"`row` {row_type}, `column` {column_type}, value double"
-            )
+        right = other._tiled(
+            down=every_bucket(down),
+            inner=hash_bucket(inner, "row"),
+            across=hash_bucket(across, "column"),
         )
+        row, column = dict(self.entries.dtypes)["row"], dict(other.entries.dtypes)["column"]
+        schema = f"`row` {row}, `column` {column}, value double"
+        entries = left.cogroup(right).applyInArrow(kernels.multiply_tiles, schema)
         if inner > 1:
             entries = entries.groupBy("row", "column").agg(F.sum("value").alias("value"))
         return SparseMatrix(entries, self.rows, other.columns)

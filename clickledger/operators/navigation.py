@@ -79,8 +79,8 @@ def reach_probability(steps: DataFrame, goal_pattern: str) -> DataFrame:
     """Per label and module, the chance that a walk meets a goal before its session ends.
 
     ``steps`` are transition probabilities by label, and goals are the names that match. With Q
-    the steps that do not start at a goal, the inverse of I - Q holds the expected visits to each
-    module, and a goal is visited at most once. The inverse exists because every session ends.
+    the steps that do not start at a goal, the chances x solve (I - Q) x = g, where g is 1 at each
+    goal. There is just one solution because every session ends.
     """
 
     def node(name: str) -> Column:
@@ -94,11 +94,11 @@ def reach_probability(steps: DataFrame, goal_pattern: str) -> DataFrame:
     identity = nodes.select("row", F.col("row").alias("column"), F.lit(1.0).alias("value"))
     onward = steps.where(~is_goal & F.col("to_event").isNotNull())
     moves = onward.select(node("from_event"), node("to_event"), -F.col("probability"))
-    visits = SparseMatrix(identity, size, size).plus(moves).inverse().entries
-    goals = nodes.where(is_goal).select(F.col("row").alias("column"))
-    reached = visits.join(goals, "column").groupBy("row").agg(F.sum("value").alias("chance"))
+    goals = nodes.where(is_goal).select("row", F.lit("goal"), F.lit(1.0)).toDF(*identity.columns)
+    system = SparseMatrix(identity, size, size).plus(moves)
+    reached = system.solve(SparseMatrix(goals, size, 1)).entries
     return nodes.join(reached, "row", "left").select(
         "label",
         F.col("from_event").alias("event_name"),
-        F.least(F.coalesce("chance", F.lit(0.0)), F.lit(1.0)).alias("probability"),
+        F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0)).alias("probability"),
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from clickledger import DEFAULTS, Settings
-from clickledger.models import forecast, lapse, logistic, lookalikes, segments
+from clickledger.models import forecast, lapse, logistic, lookalikes, recommendations, segments
 from clickledger.operators.cleanse import cleanse_events
 from clickledger.plans import predictions
 from clickledger.plans.common_sql import CLEAN, LATEST_DAY, THREE_COUNTS
@@ -123,6 +123,22 @@ def test_recommendations_hit_more_often_than_the_most_popular_modules(spark, sam
     assert hits > 1.5 * popular_hits
 
 
+def test_scores_are_those_of_a_ridge_regression_per_module(spark):
+    used = np.random.default_rng(1).random((700, 6)) < 0.4
+    used = used[used.any(axis=1)].astype(float)
+    ridge, expected = recommendations.PENALTY * len(used) ** 0.5 * np.eye(5), {}
+    for module, target in enumerate(used.T):
+        others = np.delete(used, module, axis=1)
+        scores = others @ np.linalg.solve(others.T @ others + ridge, others.T @ target)
+        expected |= {(f"c{n}", f"m{module}"): scores[n] for n in np.flatnonzero(target == 0)}
+
+    pairs = [(f"c{n}", f"m{m}", at("2024-01-01"), at("2024-03-01")) for n, m in np.argwhere(used)]
+    schema = "company string, event_name string, first_used timestamp_ntz, last_used timestamp_ntz"
+    found = recommendations.recommend_modules(frame(spark, pairs, schema)).collect()
+    scores = {(row.company, row.event_name): row.score for row in found}
+    assert scores == pytest.approx(expected, abs=10**-logistic.DECIMALS)
+
+
 @pytest.mark.parametrize(
     ("model", "test_days", "columns"),
     [
