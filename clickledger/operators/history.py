@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import COUNTS, SIZES
 from clickledger.operators.frames import zero_fill_ints
 from clickledger.operators.skew import join_lookup
-from clickledger.sources.scratch import materialize
 
 BY_COMPANY = ("company",)
 
@@ -94,14 +93,18 @@ def merge_history(history: DataFrame, current: DataFrame, order: Sequence[str] =
 
 
 def unstored_rows(history: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows that ``merge_history`` would add, of a ``current`` that has none twice.
+    """The rows that ``merge_history`` would add. Of a history, its ``rows_ahead`` are enough."""
+    return current.select(history.columns).subtract(history)
 
-    The history is narrowed to this run's company weeks as it is read, so it is not regrouped.
+
+def rows_ahead(history: DataFrame, stored_weeks: DataFrame) -> DataFrame:
+    """The company rows that a later run could repeat: those past their company's ``stored_week``.
+
+    Runs number their rows on from that week, so they never come back to an earlier one.
     """
-    current = materialize(current.select(history.columns))
-    keys, row = ["company", "week"], F.struct(*history.columns)
-    same_week = join_lookup(history, current.select(keys), keys, "left_semi")
-    return current.join(same_week.select(row.alias("stored")), row == F.col("stored"), "left_anti")
+    is_ahead = F.col("week") > F.coalesce("stored_week", F.lit(0))
+    rows = join_lookup(history, stored_weeks, BY_COMPANY, "left")
+    return rows.where(is_ahead).select(history.columns)
 
 
 def last_weeks(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""All that a weekly run needs to know of the user history: who was seen, and the last weeks.
+"""All that a weekly run needs of the histories: users seen, last weeks, and tier rows past those.
 
-Both tables are committed in the same versions as the history, so they never disagree with it. They
-grow with the users and not with the weeks, and spare each run a pass over the whole history. Where
-they are missing, as before the first run or after a rebuild, they are worked out from it.
+These tables are committed in the same versions as the histories, so they never disagree with them.
+They grow with the users and not with the weeks, and spare each run a pass over all stored rows.
+Where they are missing, as before the first run or after a rebuild, they are worked out anew.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from clickledger.operators import history, sizing
 from clickledger.sources.histories import COMPANY_FOLDER, Histories, Period
-from clickledger.sources.schemas import LAST_WEEKS, ROSTER
+from clickledger.sources.schemas import LAST_WEEKS, ROSTER, TIER_WEEKS
 from clickledger.sources.versions import Version
 
 
@@ -66,3 +66,15 @@ class Roster:
         """Write the last weeks once the user rows ``added`` have followed those ``before``."""
         weeks = added.select("company", "week").union(before.select(LAST_WEEKS.names))
         version.write("last_weeks", history.last_weeks(weeks))
+
+    def write_tiers_ahead(self, version: Version) -> DataFrame:
+        """Write the stored tier rows that this run or a later one could repeat, and return them.
+
+        They are among the last run's own rows and those that it found to lie ahead.
+        """
+        if last := self.histories.summary("tiers_ahead"):
+            rows = last.read("tiers_ahead", TIER_WEEKS)
+            rows = rows.unionByName(self.histories.tiers(last_run_only=True))
+        else:
+            rows = self.histories.tiers()
+        return version.write("tiers_ahead", history.rows_ahead(rows, self.last_weeks()))

@@ -112,7 +112,8 @@ class CompanyJob(WeeklyJob):
         new = reports.new_company_rows(activity, companies, settings)
         if stored.versions(self.name) and not settings.restate_sizes:
             mark_as_addition(version)
-            tables = new | {"reports": history.unstored_rows(stored.tiers(), new["reports"])}
+            ahead = roster.write_tiers_ahead(version)
+            tables = new | {"reports": history.unstored_rows(ahead, new["reports"])}
         else:
             tables = reports.extend_histories(*self._stored(), new, settings)
         writes = [

@@ -9,6 +9,7 @@ from clickledger.plans.all_reports import all_reports_run
 from clickledger.plans.job import Run
 from clickledger.plans.published import read_report_table
 from clickledger.plans.weekly import ChampionJob, CompanyJob
+from clickledger.sources.schemas import TIER_WEEKS
 from tests.helpers import click, garble, rows, stored_files
 
 ROUTES = [("birch", "metric_g2"), ("cedar", "metric_g3")]
@@ -109,6 +110,30 @@ def test_a_later_week_neither_reads_nor_writes_earlier_user_rows(spark, source_w
     assert stored_files(first.path) == files
 
 
+def test_a_repeated_tier_row_is_found_without_the_tier_history(spark, source_with, destination):
+    def run_on(day):
+        log = [click("u1@elm.example", f"2024-01-{day:02d}")]
+        run = Run(spark, source_with(usage_log=log, **seeds), destination)
+        CompanyJob(run).execute()
+        return run.histories
+
+    # The tier table already holds week 5 just as the fourth run will work it out.
+    seeds = {
+        "user_week_history": [("elm", "u1@elm.example", 0, 0, 1, 1, 1, 1)],
+        "tier_week_history": [("g1", "elm", week, 0, 0, 1, 1, 1) for week in (None, 1, 5)],
+    }
+    (first,) = run_on(1).versions(CompanyJob.name)
+    second, _ = run_on(8).versions(CompanyJob.name)
+    garble(f"{first.path}/reports")
+    assert rows(run_on(15).tiers(last_run_only=True), "week") == [(4,)]
+    garble(f"{second.path}/reports")
+    histories = run_on(22)
+    assert rows(histories.tiers(last_run_only=True)) == []
+    assert rows(histories.users(last_run_only=True), "week") == [(5,)]
+    carried = histories.summary("tiers_ahead").read("tiers_ahead", TIER_WEEKS)
+    assert rows(carried, "week") == [(5,)]
+
+
 def test_a_purge_also_takes_accounts_that_only_the_roster_has(spark, source_with, destination):
     place = spark, source_with(usage_log=[*WEEK_2, click("frontdesk@elm.example", "2024-01-08")])
     assert weekly.user_roster_upsert(*place, destination).count() == 2
