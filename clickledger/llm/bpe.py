@@ -144,8 +144,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = False) -> D
     """``doc_id``, ``ids`` and ``n_tokens`` for every row, without a shuffle.
 
     A null text is empty and has no ids. No special token is added, but one that is spelled out
-    in a text gets its id. Null ids and repeated rows pass through. With ``decode``, the same
-    task also turns the ids back into ``decoded``, the text as a model would see it.
+    in a text gets its id. Null ids and repeated rows pass through. Texts and words of any length
+    are encoded whole, other columns are ignored, and an empty table gives no rows. With ``decode``,
+    the same task also turns the ids back into ``decoded``, the text as a model would see it.
     """
     codec = per_worker(docs.sparkSession, read_tokenizer(tokenizer), Codec)
 

@@ -196,8 +196,9 @@ def pack_documents(
     Every id of every row lies in exactly one piece, sequences are numbered from 0, and none but
     the last lacks more than ``max_slack`` tokens. To keep that promise a remainder may be cut
     once more; ``max_slack=capacity`` forbids that. A null or empty text is just ``end_id``.
-    Rows with a null or repeated id are packed like any other. The result does not depend on how
-    the input is partitioned.
+    Rows with a null or repeated id are packed like any other, and a long text fills as many
+    sequences as it needs. Other columns are ignored, and an empty table gives no rows. The result
+    does not depend on how the input is partitioned.
     """
     spec = read_tokenizer(tokenizer)
     # Ids are stored and shuffled in as few bytes as the vocabulary allows.

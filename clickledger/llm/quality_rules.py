@@ -90,7 +90,8 @@ def judge_quality(
     texts of their language and source or, if those are fewer than ``min_peers``, of their language.
 
     A null text has no words. A null language or source is a value like any other. Ids play no
-    part, so null ids and repeated rows are each judged and each count as a peer.
+    part, so null ids and repeated rows are each judged and each count as a peer. Texts of any
+    length count whole, other columns are ignored, and an empty table gives no rows.
     """
     n_words, features = F.col("n_words"), _features()
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
