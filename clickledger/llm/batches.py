@@ -54,17 +54,20 @@ def as_list(values: pa.Array) -> list[bytes]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``SLICE_BYTES`` of ``column``, or of one longer row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``max_bytes`` of ``column``, or of one longer row."""
+    # The worker outlives its task, and Arrow's own allocator would keep much of what it has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         offsets, start = flat(batch[column])[1], 0
         while start < batch.num_rows:
-            fitting = np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right") - 1
+            fitting = np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1
             end = max(start + 1, int(fitting))
             yield batch.slice(start, end - start)
             start = end
-    # The worker outlives its task, and Arrow would keep what it has freed.
-    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_worker(
@@ -80,6 +83,7 @@ def per_worker(
         state = shared.value
         if "built" not in state:
             state["built"] = build(state["payload"])
+            pa.system_memory_pool().release_unused()
         return state["built"]
 
     return built

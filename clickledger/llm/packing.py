@@ -25,6 +25,8 @@ from clickledger.sources.scratch import materialize
 # The pieces of one length are numbered in slices, so that a common length is no hot key.
 MIN_SLICES = 256
 PIECES_PER_SLICE = 20_000
+# Tokenising takes some 25 bytes of working memory for each byte of text.
+TOKENISED_AT_ONCE = 2**20
 
 
 class Run(NamedTuple):
@@ -114,7 +116,7 @@ def _cut(docs: DataFrame, spec: str, capacity: int, end_id: int, narrow: np.dtyp
     encoder = per_worker(docs.sparkSession, spec, _library_encoder)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=TOKENISED_AT_ONCE):
             data, offsets = flat(encoder()(batch["text"]))
             offsets //= ID_TYPE.itemsize
             ids = np.insert(data.view(ID_TYPE).astype(narrow), offsets[1:], end_id)
