@@ -52,7 +52,17 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [corpus_pipeline.run, queries.balanced_shards, queries.quality_verdicts]
+    "query",
+    [
+        corpus_pipeline.run,
+        queries.balanced_shards,
+        queries.deduplicated_lines,
+        queries.near_copy_groups,
+        queries.packed_pieces,
+        queries.personal_data,
+        queries.quality_scores,
+        queries.quality_verdicts,
+    ],
 )
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_source(tmp_path, [])).collect() == []
