@@ -8,7 +8,7 @@ from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,22 @@ logger = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WITHDRAWN = "_WITHDRAWN"
+OPEN_FILES = 128
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Every open file buffers a row group and a page, so both are kept small.
+_BUFFERS = {"parquet.block.size": 8 * 2**20, "parquet.page.size": 128 * 2**10}
+
+
+def partitioned_writer(df: DataFrame, *partition_columns: str) -> DataFrameWriter:
+    """A writer whose tasks keep a file open per partition, and so need not sort and spill rows.
+
+    Only a task that meets more than ``OPEN_FILES`` partitions sorts its remaining rows. That
+    number becomes a setting of the session, unless the session has its own.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(_OPEN_FILES_SETTING, None) is None:
+        conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+    return df.write.options(**_BUFFERS).partitionBy(*partition_columns)
 
 
 def write_append(df: DataFrame, path: str, *partition_columns: str) -> None:
@@ -28,11 +44,8 @@ def write_append(df: DataFrame, path: str, *partition_columns: str) -> None:
     A partition that is stored already is replaced, so neither a rerun nor the one retry after a
     failed write can double rows.
     """
-    writer = (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_columns)
-    )
+    writer = partitioned_writer(df, *partition_columns).mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic")
     try:
         writer.parquet(path)
     except (Py4JJavaError, PySparkException) as error:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from clickledger.operators import landing
 from clickledger.operators.cleanse import cleanse_events
-from clickledger.operators.skew import join_lookup
+from clickledger.operators.skew import as_lookup, join_lookup
 from clickledger.sources import schemas
-from clickledger.sources.partitions import read_days, read_partitions, write_append, write_days
+from clickledger.sources.partitions import read_days, read_partitions, write_append
 from clickledger.sources.schemas import BIGINT, DATE, INT, TEXT, TIME
 from clickledger.sources.scratch import materialize
 from clickledger.streaming.job import StreamJob
@@ -37,7 +37,7 @@ STORED_MESSAGES = schemas.extended(MESSAGE, **_PARTITIONS)
 
 def _append_batch(rows: DataFrame, path: str, time_column: str, batch_id: int) -> None:
     placed = rows.withColumns({"event_date": F.to_date(time_column), "batch_id": F.lit(batch_id)})
-    write_days(placed, path, *_PARTITIONS)
+    write_append(placed, path, *_PARTITIONS)
 
 
 class LandingIngest(StreamJob):
@@ -64,12 +64,41 @@ class LandingIngest(StreamJob):
         return read_partitions(self.spark, f"{self.path}/quarantine", QUARANTINE)
 
 
+def _stacked(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    return arrived.withColumn("is_new", F.lit(True)).union(earlier.select("*", F.lit(False)))
+
+
+def _repeated_ids(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each ``id`` that has just arrived and is on more than one row of both tables."""
+    return (
+        _stacked(arrived, earlier)
+        .groupBy("id")
+        .agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("is_repeated"))
+        .where("is_repeated")
+        .select("id")
+    )
+
+
+def _unseen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each row that has arrived once, unless it came earlier, gathered by day into few files."""
+    return (
+        _stacked(arrived, earlier)
+        .groupBy(arrived.columns)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+        .withColumn("day", F.to_date("originaltimestamp"))
+        .hint("rebalance", "day")
+        .select(arrived.columns)
+    )
+
+
 class DropRedeliveries(StreamJob):
     """Appends each message once, however long after the first a second delivery comes.
 
     Spark's own deduplication would hold every message ever seen in executor state. But a
     redelivery has the time and id of its original, so it is enough to look into the stored days
-    of the batch, and to compare in full only the rows with one of its ids.
+    of the batch, and to compare in full only the rows whose id comes more than once. Of all other
+    rows just the id is shuffled.
     """
 
     name = "drop_redeliveries"
@@ -79,14 +108,17 @@ class DropRedeliveries(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         path = f"{self.path}/messages"
-        messages = materialize(batch.distinct())
-        days = messages.select(F.to_date("originaltimestamp")).distinct().collect()
+        days = batch.select(F.to_date("originaltimestamp")).distinct().collect()
         stored = read_days(self.spark, path, STORED_MESSAGES, (day for (day,) in days))
-        earlier = stored.where(F.col("batch_id") < batch_id).select(MESSAGE.names)
-        ids = messages.select("messageid").distinct()
-        seen = join_lookup(earlier, ids, ["messageid"], "left_semi")
-        same_message = [messages[name].eqNullSafe(seen[name]) for name in MESSAGE.names]
-        fresh = messages.join(seen, same_message, "left_anti")
+        columns = [F.zeroifnull("messageid").alias("id"), *MESSAGE.names]
+        arrived = batch.select(columns)
+        earlier = stored.where(F.col("batch_id") < batch_id).select(columns)
+        repeated = as_lookup(_repeated_ids(arrived, earlier))
+        doubtful, seen = (
+            join_lookup(rows, repeated, ["id"], "left_semi") for rows in (arrived, earlier)
+        )
+        single = join_lookup(arrived, repeated, ["id"], "left_anti")
+        fresh = single.unionByName(_unseen(doubtful, seen)).select(MESSAGE.names)
         _append_batch(fresh, path, "originaltimestamp", batch_id)
 
     def result(self) -> DataFrame:

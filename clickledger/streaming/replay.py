@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import files
+from clickledger.sources.partitions import partitioned_writer
 from clickledger.sources.tables import read_table
 from clickledger.streaming.companies import CompanySizes, IdleCompanies
 from clickledger.streaming.ingest import DropRedeliveries, LandingIngest
@@ -25,7 +26,7 @@ def _stage(rows: DataFrame, order: str, instalments: int, path: str) -> list[str
     starts = rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0]
     cuts = [F.lit(start).cast(rows.schema[order].dataType) for start in (starts or [])[1:]]
     number = sum((F.when(F.col(order) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    writer = rows.withColumn("instalment", number).write.partitionBy("instalment")
+    writer = partitioned_writer(rows.withColumn("instalment", number), "instalment")
     writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return [f"{path}/instalment={number}" for number in range(len(cuts) + 1)]
 

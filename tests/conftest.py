@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickledger.session import build_session
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import plan_of, write_tables
 
 # Tiny inputs spend their time compiling, so the quick compiler alone is faster.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -65,3 +66,16 @@ def destination(tmp_path):
 def source_with(tmp_path_factory):
     """Makes a new source folder that holds just the given tables."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("source"), **tables)
+
+
+@pytest.fixture
+def plans_written_to(monkeypatch):
+    """Gives the plans of the frames that the test has written to paths with a certain part."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, *args, **options):
+        written.append((path, plan_of(writer._df)))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return lambda part: [plan for path, plan in written if part in path]

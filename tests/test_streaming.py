@@ -143,3 +143,14 @@ def test_a_table_is_not_replayed_twice(spark, empty, destination):
     replay.stream_drop_redeliveries(spark, empty, destination)
     with pytest.raises(FileExistsError):
         replay.stream_drop_redeliveries(spark, empty, destination)
+
+
+def test_messages_that_come_once_are_stored_without_a_shuffle(spark, source_with, plans_written_to):
+    log = [click("u@elm.example", f"2024-01-0{n}", message=n) for n in range(1, 10)]
+    log.append(click("v@elm.example", "2024-01-01", received="2024-01-09"))
+    again = [log[4], click("u@elm.example", "2024-01-01", received="2024-01-09")]
+    found = replay.stream_drop_redeliveries(spark, source_with(usage_log=log + again))
+    assert_same_rows(found.collect(), [row[:-1] for row in log])
+    plans = plans_written_to("/messages")
+    assert len(plans) == 3
+    assert not any("Exchange" in plan.partition("Scan")[0] for plan in plans)
