@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import time_span
 from clickledger.operators import landing
 from clickledger.sources import schemas
-from clickledger.sources.partitions import read_partitions, write_days
+from clickledger.sources.partitions import read_partitions, write_append
 from clickledger.sources.scratch import materialize, output_folder
 from clickledger.sources.stored_log import StoredLog
 from clickledger.sources.tables import DAY_PARTITION, read_table
@@ -62,7 +62,7 @@ def partition_log_by_day(
     """
     path = f"{output_folder(spark, destination)}/usage_log.parquet"
     log = read_table(spark, source, "usage_log")
-    write_days(log.withColumn(DAY_PARTITION, F.to_date("originaltimestamp")), path, DAY_PARTITION)
+    write_append(log.withColumn(DAY_PARTITION, F.to_date("originaltimestamp")), path, DAY_PARTITION)
     return (
         read_partitions(spark, path, LOG_BY_DAY)
         .groupBy(DAY_PARTITION)

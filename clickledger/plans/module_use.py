@@ -44,7 +44,7 @@ class ModuleUse:
     @property
     def _table(self) -> PartitionedTable:
         folder = VersionedFolder(self.spark, f"{self.destination}/module_use")
-        return PartitionedTable(folder, "counts", _KEYS, DAILY_USE, "event_date")
+        return PartitionedTable(folder, "counts", _KEYS, DAILY_USE, "event_date", gathered=False)
 
     def read(self, days: Callable[[str], bool] = bool) -> DataFrame:
         """The committed counts of the days whose ISO date passes."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickledger.sources import files
+from clickledger.sources.partitions import in_few_tasks, partitioned_writer
 from clickledger.sources.schemas import empty_table
 from clickledger.sources.scratch import materialize
 from clickledger.sources.versions import Version, VersionedFolder
@@ -35,7 +36,8 @@ class PartitionedTable:
     """A table with one row per key, cut into parts by ``part``, a SQL expression of the keys.
 
     A version holds the parts that it changed, each whole and as plain Parquet, and notes which
-    versions hold the others. The expression that the first version used stays in force.
+    versions hold the others. The expression that the first version used stays in force. Unless
+    the table is ``gathered``, rows are not shuffled by part, which gives a part more files.
     """
 
     folder: VersionedFolder
@@ -43,6 +45,7 @@ class PartitionedTable:
     keys: tuple[str, ...]
     schema: StructType
     part: str = "0"
+    gathered: bool = True
 
     def read(self, parts: Callable[[str], bool] = bool) -> DataFrame:
         """The rows as of the latest committed version, of the parts whose name passes."""
@@ -76,7 +79,10 @@ class PartitionedTable:
         part, stored = self._stored()
         path = f"{version.path}/{self.name}"
         placed = rows.select(self.schema.names).withColumn("part", _named(part))
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        if self.gathered:
+            placed.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        else:
+            partitioned_writer(in_few_tasks(placed), "part").parquet(path)
         stored = {name: holder for name, holder in stored.items() if name not in parts}
         for name in files.list_names(version.spark, path):
             if name.startswith("part="):

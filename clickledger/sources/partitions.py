@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WITHDRAWN = "_WITHDRAWN"
 OPEN_FILES = 128
+TASK_BYTES = 32 * 2**20
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # Every open file buffers a row group and a page, so both are kept small.
 _BUFFERS = {"parquet.block.size": 8 * 2**20, "parquet.page.size": 128 * 2**10}
@@ -38,6 +39,16 @@ def partitioned_writer(df: DataFrame, *partition_columns: str) -> DataFrameWrite
     return df.write.options(**_BUFFERS).partitionBy(*partition_columns)
 
 
+def in_few_tasks(aggregate: DataFrame) -> DataFrame:
+    """Bound the files that an aggregate writes into a partition, without a second shuffle.
+
+    It gets a task for each ``TASK_BYTES`` of its estimated size, and at most one for each core.
+    """
+    size = int(str(aggregate._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = aggregate.sparkSession.sparkContext.defaultParallelism
+    return aggregate.coalesce(min(cores, 1 + size // TASK_BYTES))
+
+
 def write_append(df: DataFrame, path: str, *partition_columns: str) -> None:
     """Store the partitions that occur in ``df`` and leave all others as they are.
 

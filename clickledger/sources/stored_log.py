@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.sources import files, schemas
-from clickledger.sources.partitions import NULL_PARTITION, read_days, read_partitions, write_days
+from clickledger.sources.partitions import (
+    NULL_PARTITION,
+    partitioned_writer,
+    read_days,
+    read_partitions,
+    write_days,
+)
 from clickledger.sources.scratch import materialize
 from clickledger.sources.tables import DAY_PARTITION, HORIZONS, retained, retained_from
 
@@ -37,19 +43,22 @@ class StoredLog:
         return retained_from(self.spark, self.folder)
 
     def seed(self, log: DataFrame) -> None:
-        """Store ``log`` unless there is a stored one. It appears whole or not at all."""
+        """Store ``log`` unless there is a stored one. It appears whole or not at all.
+
+        The log is not shuffled: each task writes the rows that it has read, in one file per day.
+        """
         if not files.exists(self.spark, self.path):
             staged = f"{self.folder}/_staged-{uuid.uuid4().hex}"
             # A file without rows gives readers the columns even of an empty log.
             empty = schemas.empty_table(self.spark, _ROWS)
             empty.write.parquet(f"{staged}/{DAY_PARTITION}={NULL_PARTITION}")
-            _append(log, "log", staged)
+            _append(_placed(log, "log"), staged)
             written = files.list_names(self.spark, staged)
             files.move(self.spark, staged, self.path)
             self._seeded.extend(written)
 
     def append(self, messages: DataFrame) -> None:
-        _append(messages, "landing", self.path)
+        _append(_placed(messages, "landing").hint("rebalance", DAY_PARTITION), self.path)
 
     def expire(self, horizon: date) -> None:
         """Take the rows before a day out of the log, at one stroke for all its readers.
@@ -79,7 +88,10 @@ class StoredLog:
         return retained(read_days(self.spark, self.path, _BY_DAY, days), self.horizon)
 
 
-def _append(rows: DataFrame, origin: str, path: str) -> None:
+def _placed(rows: DataFrame, origin: str) -> DataFrame:
     day = F.to_date("originaltimestamp")
-    placed = rows.withColumns({"origin": F.lit(origin), DAY_PARTITION: day})
-    placed.hint("rebalance", DAY_PARTITION).write.partitionBy(DAY_PARTITION).parquet(path, "append")
+    return rows.withColumns({"origin": F.lit(origin), DAY_PARTITION: day})
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    partitioned_writer(rows, DAY_PARTITION).parquet(path, "append")

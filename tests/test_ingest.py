@@ -3,6 +3,8 @@ import pytest
 from clickledger.operators import landing
 from clickledger.plans import ingest, quality, upkeep
 from clickledger.plans.ingest_sql import MERGE_LANDING_INTO_LOG
+from clickledger.plans.module_use import ModuleUse
+from clickledger.settings import DEFAULTS
 from clickledger.sources import files, schemas
 from clickledger.sources.stored_log import StoredLog
 from clickledger.sources.tables import read_table
@@ -135,3 +137,12 @@ def test_the_repair_quarantines_copies_and_keeps_older_gaps(spark, source_with,
     assert rows(repaired, "old_week", "week") == [(1, 1), (5, 3), (6, 4), (7, 5)]
     quarantine = latest_table(spark, f"{destination}/weekly_company_report", "quarantine")
     assert rows(quarantine, "old_week") == [(2,), (3,)]
+
+
+def test_the_log_is_stored_by_day_without_a_shuffle(spark, awkward, destination, plans_written_to):
+    ingest.merge_landing_into_log(spark, awkward, destination)
+    ModuleUse(spark, destination).refresh(destination, DEFAULTS)
+    ingest.partition_log_by_day(spark, awkward, f"{destination}/copy")
+    plans = plans_written_to("/_staged-") + plans_written_to("/copy/")
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+    assert [plan.count("Exchange") for plan in plans_written_to("/module_use/")] == [1]
