@@ -17,7 +17,7 @@ from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
 from clickledger.sources.committed import current_catalog, settings_in_force
 from clickledger.sources.partitioned import PartitionedTable, by_week
-from clickledger.sources.partitions import read_partitions, write_append, write_days
+from clickledger.sources.partitions import in_few_tasks, read_partitions, write_append
 from clickledger.sources.schemas import APPENDED, REPLACED
 from clickledger.sources.scratch import materialize, output_folder
 from clickledger.sources.versions import VersionedFolder, read_replaced, write_replace
@@ -44,10 +44,14 @@ def _append(rows: DataFrame, destination: str, table: str) -> None:
 
 
 def publish_days(events: DataFrame, destination: str, settings: Settings) -> None:
-    """Write the three appended tables anew for every day that has one of the clean events."""
+    """Write the three appended tables anew for every day that has one of the clean events.
+
+    The detail is as large as the log, so each task writes the rows that it has read, in one file
+    per day. Only the counts are shuffled, and only to be summed.
+    """
 
     def write(table: str, rows: DataFrame) -> None:
-        write_days(rows.select(APPENDED[table].names), f"{destination}/{table}", "report_date")
+        _append(rows if table == "daily" else in_few_tasks(rows), destination, table)
 
     tables = reports.day_tables(periods.with_report_date(events), settings)
     side_by_side(events.sparkSession, (partial(write, *table) for table in tables.items()))

@@ -51,3 +51,11 @@ def test_every_table_and_later_run_forgets_the_account(
     users = rows(weekly.weekly_user_history(*later), "username")
     assert users == [(f"{name}@elm.example",) for name in "uvw"]
     assert rows(Roster(Histories(*later)).read(), "username") == users
+
+
+def test_publishing_shuffles_no_detail_and_each_count_once(spark, source_with, plans_written_to):
+    rollout.exclusion_list_rollout(spark, source_with(usage_log=LOG, user_week_history=HISTORY))
+    detail = [plan for plan in plans_written_to("/daily") if "username" in plan]
+    assert len(detail) == 3 and not any("Exchange" in plan for plan in detail)
+    for table in ("/top_event", "/p_values"):
+        assert [plan.count("Exchange") for plan in plans_written_to(table)] == [1, 1, 1]
