@@ -31,10 +31,15 @@ def sort_events(events: DataFrame, ascending: bool = True) -> DataFrame:
 
 
 def sort_report(
-    rows: DataFrame, keys: Sequence[str] = ("company", "week", "username")
+    rows: DataFrame, keys: Sequence[str] = ("company", "week", "username"), tasks: int | None = None
 ) -> DataFrame:
-    """Order report rows by company and numeric week. The username lets a large company be split."""
-    return rows.orderBy(*keys)
+    """Order report rows by company and numeric week. The username lets a large company be split.
+
+    A sort collects a sample of keys for each of its ``tasks``: by default, each shuffle partition.
+    """
+    if tasks is None:
+        return rows.orderBy(*keys)
+    return rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
 
 
 def rank_within(

@@ -49,17 +49,24 @@ def _renumber(rows: DataFrame, first_week: int) -> DataFrame:
     return rows.withColumn("week", week).drop("stored_week")
 
 
+def _beside_companies(company_rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Both sides grow with the companies and have no hot key, so neither is broadcast."""
+    return company_rows.join(companies.hint("merge"), "company", "left")
+
+
 def continue_user_weeks(current: DataFrame, companies: DataFrame, first_week: int) -> DataFrame:
     """Number this run's user rows on from the company's ``stored_week``, or from ``first_week``.
 
-    The other columns of ``companies`` are attached by the same join.
+    The other columns of ``companies`` are attached by the same join. A run has only a few users
+    for each company, so the join is a shuffle.
     """
-    return _renumber(join_lookup(current, companies, BY_COMPANY, "left"), first_week)
+    rows = join_lookup(current, companies, BY_COMPANY, "left", broadcast=False)
+    return _renumber(rows, first_week)
 
 
 def continue_company_weeks(current: DataFrame, companies: DataFrame) -> DataFrame:
     """The same for this run's company rows. New companies start at 1."""
-    return continue_user_weeks(current, companies, first_week=1)
+    return _renumber(_beside_companies(current, companies), first_week=1)
 
 
 def carry_forward_inactive(
@@ -103,8 +110,7 @@ def rows_ahead(history: DataFrame, stored_weeks: DataFrame) -> DataFrame:
     Runs number their rows on from that week, so they never come back to an earlier one.
     """
     is_ahead = F.col("week") > F.coalesce("stored_week", F.lit(0))
-    rows = join_lookup(history, stored_weeks, BY_COMPANY, "left")
-    return rows.where(is_ahead).select(history.columns)
+    return _beside_companies(history, stored_weeks).where(is_ahead).select(history.columns)
 
 
 def last_weeks(rows: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     counts: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key, however skewed the keys of ``facts`` are.
 
@@ -65,19 +66,28 @@ def join_lookup(
     broadcast and ``facts`` is not shuffled at all. A large one is joined by shuffle, with the hot
     keys of ``facts`` cut into slices. Pass only the columns of ``facts`` that are needed, and as
     ``counts`` any aggregate with the keys and a ``count`` of their rows, which saves a pass.
+
+    Switch ``broadcast`` off where ``facts`` is hardly larger than the lookup. Collecting the
+    lookup in one place then costs more than the shuffle that it saves.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    lookup = as_lookup(lookup)
-    if _IS_SMALL[lookup]:
-        return facts.join(F.broadcast(lookup), list(keys), how)
+    if broadcast:
+        lookup = as_lookup(lookup)
+        if _IS_SMALL[lookup]:
+            return facts.join(F.broadcast(lookup), list(keys), how)
     if counts is None:
         counts = facts.select(*keys, F.lit(1).alias("count"))
-    return _salted_join(facts, lookup, list(keys), how, counts)
+    return _salted_join(facts, lookup, list(keys), how, counts, broadcast)
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, counts: DataFrame
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    counts: DataFrame,
+    broadcast: bool,
 ) -> DataFrame:
     """Spread each hot key over slices of about ``SLICE_ROWS``, and copy its lookup rows to each.
 
@@ -103,6 +113,8 @@ def _salted_join(
     stable = [field.name for field in facts.schema if isinstance(field.dataType, T.AtomicType)]
     sliced_facts = salted(facts, F.pmod(F.xxhash64(*stable), slices))
     copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    if not broadcast:
+        copied_lookup = copied_lookup.hint("merge")
     return sliced_facts.join(copied_lookup, [*keys, "_slice"], how).drop("_slice")
 
 

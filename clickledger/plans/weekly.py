@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.measures import COUNTS, summed_counts
 from clickledger.operators import history, reports, sizing
 from clickledger.operators.frames import sort_report, union_reports
-from clickledger.operators.skew import as_lookup
+from clickledger.operators.skew import buckets_for
 from clickledger.plans.job import ReportJob, Run
 from clickledger.plans.roster import Roster
 from clickledger.session import side_by_side
@@ -22,12 +22,14 @@ from clickledger.settings import DEFAULTS, Settings
 from clickledger.sources import schemas
 from clickledger.sources.histories import CHAMPION_FOLDER, COMPANY_FOLDER, mark_as_addition
 from clickledger.sources.report_tables import write_reports
+from clickledger.sources.scratch import materialize
 from clickledger.sources.tables import read_table
 from clickledger.sources.versions import Version
 
 logger = logging.getLogger(__name__)
 
 CHAMPION_REPORTS = ("metric_g1", "metric_g2", "metric_g3", "metric_g4")
+ROWS_PER_TASK = 250_000
 
 
 def tier_reports(settings: Settings) -> list[str]:
@@ -35,12 +37,21 @@ def tier_reports(settings: Settings) -> list[str]:
     return [f"g{tier}" for tier in range(1, len(settings.tier_bounds) + 2)]
 
 
-def write_user_weeks(version: Version, rows: DataFrame) -> DataFrame:
-    return version.write("user_weeks", sort_report(rows.select(schemas.USER_WEEKS.names)))
+def write_user_weeks(version: Version, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    rows = rows.select(schemas.USER_WEEKS.names)
+    return version.write("user_weeks", sort_report(rows, tasks=tasks))
 
 
-def write_tier_weeks(version: Version, rows: DataFrame, settings: Settings) -> DataFrame:
-    return write_reports(version, rows.select(schemas.TIER_WEEKS.names), tier_reports(settings))
+def write_tier_weeks(
+    version: Version, rows: DataFrame, settings: Settings, tasks: int | None = None
+) -> DataFrame:
+    rows = rows.select(schemas.TIER_WEEKS.names)
+    return write_reports(version, rows, tier_reports(settings), tasks)
+
+
+def _sorting_tasks(rows: DataFrame) -> int:
+    """Tasks for one run's rows. The session's partitions are sized for the far larger log."""
+    return buckets_for(rows.count(), ROWS_PER_TASK)
 
 
 class WeeklyJob(ReportJob):
@@ -108,17 +119,18 @@ class CompanyJob(WeeklyJob):
         yield "roster"
 
         known = users.unionByName(roster.last_weeks(), allowMissingColumns=True)
-        companies = as_lookup(reports.company_standing(known, settings))
+        companies = materialize(reports.company_standing(known, settings))
         new = reports.new_company_rows(activity, companies, settings)
         if stored.versions(self.name) and not settings.restate_sizes:
             mark_as_addition(version)
             ahead = roster.write_tiers_ahead(version)
             tables = new | {"reports": history.unstored_rows(ahead, new["reports"])}
+            tasks = _sorting_tasks(activity)
         else:
-            tables = reports.extend_histories(*self._stored(), new, settings)
+            tables, tasks = reports.extend_histories(*self._stored(), new, settings), None
         writes = [
-            partial(write_user_weeks, version, tables["user_weeks"]),
-            partial(write_tier_weeks, version, tables["reports"], settings),
+            partial(write_user_weeks, version, tables["user_weeks"], tasks),
+            partial(write_tier_weeks, version, tables["reports"], settings, tasks),
             partial(roster.write_last_weeks, version, companies, new["user_weeks"]),
         ]
         side_by_side(run.spark, writes)
@@ -142,14 +154,15 @@ class ChampionJob(WeeklyJob):
 
     def _write_tables(self, version: Version) -> Iterator[str]:
         run, stored = self.run, self.run.histories
-        report = reports.weekly_engagement_report
-        if stored.versions(self.name):
-            mark_as_addition(version)
-            report = reports.new_champion_rows
         # Every run gives every stored company a row, so the last run's rows are the latest.
         latest = stored.champions(last_run_only=True)
-        rows = report(run.log, latest, self._routes, run.settings, run.end)
-        write_reports(version, rows, CHAMPION_REPORTS)
+        inputs = (run.log, latest, self._routes, run.settings, run.end)
+        if stored.versions(self.name):
+            mark_as_addition(version)
+            rows = materialize(reports.new_champion_rows(*inputs))
+            write_reports(version, rows, CHAMPION_REPORTS, _sorting_tasks(rows))
+        else:
+            write_reports(version, reports.weekly_engagement_report(*inputs), CHAMPION_REPORTS)
         yield "reports"
 
     def table_names(self) -> list[str]:

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.operators.frames import sort_report
 from clickledger.sources.schemas import empty_table
 from clickledger.sources.versions import Version
 
@@ -18,7 +19,9 @@ def report_folder(report: str) -> str:
     return f"reports/table={report}"
 
 
-def write_reports(version: Version, rows: DataFrame, expected: Iterable[str]) -> DataFrame:
+def write_reports(
+    version: Version, rows: DataFrame, expected: Iterable[str], tasks: int | None = None
+) -> DataFrame:
     """Store one table per report in a single pass, and return all of them as read back.
 
     Rows are ordered by company and week, and the ``expected`` tables exist even when empty. Report
@@ -27,7 +30,7 @@ def write_reports(version: Version, rows: DataFrame, expected: Iterable[str]) ->
     report = F.col("report")
     table = F.when(report.rlike(_PLAIN_NAME), report).otherwise(F.md5(report))
     (
-        rows.orderBy("report", "company", "week")
+        sort_report(rows, ("report", "company", "week"), tasks)
         .withColumn("table", table)
         .sortWithinPartitions("table", "company", "week")
         .write.partitionBy("table")

@@ -41,3 +41,13 @@ def test_a_ledger_that_is_paused_and_stopped_ends_the_same(
     files = stored_files(destination)
     assert entries() == ENTRIES and stored_files(destination) == files
     assert rows(read_report_table(spark, destination, "metric_g1"), "week") == [(1,), (2,)]
+
+
+def test_a_later_run_collects_neither_companies_nor_samples(spark, source_with, plans_written_to):
+    days = ("2024-01-01", "2024-01-09", "2024-01-09")
+    log = [click(f"u@c{n}.example", day) for n in range(5) for day in days]
+    found = ledger.weekly_run_ledger(spark, source_with(usage_log=log, champion_routes=[]))
+    assert rows(found, "status", "user_rows", "tier_rows") == [("ran", 5, 5)] * 2
+    plans = "\n".join(plans_written_to("_report/000002_"))
+    assert "rangepartitioning" not in plans
+    assert plans.count("SortMergeJoin [company") >= 4
