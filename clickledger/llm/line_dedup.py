@@ -10,10 +10,16 @@ of 16 blocks. Two lines are linked if
 Of each connected group only the first occurrence stays, by ``doc_id`` and then line number.
 
 By the pigeonhole principle, lines that differ in fewer than half of their blocks share a bucket;
-others mostly do. A crowded bucket is split on further bits by sorting it on the rest of the
-fingerprint, as in Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002). A
-line meets its neighbours in that order and the bucket's hub, so comparisons grow with the lines
-and not with their pairs. No link is false, but one near the thresholds can be missed.
+others mostly do. No link within a bucket is lost, however large it is:
+
+1. A line meets the bucket's hub, and its neighbours when the bucket is sorted on the rest of the
+   fingerprint, as in Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
+   That covers the smallest buckets, and gathers a crowd of near copies into one group.
+2. Lines that are then still in different groups are searched exactly: pair by pair in a bucket of
+   up to ``ALL_PAIRS_LINES``, and by a prefix filter on their terms in all larger ones.
+
+Lines of up to ``SHORT_TERMS`` terms go through that filter too, since a few edits can spoil all
+their buckets. Two lines that both go through it need not share a bucket to be linked.
 """
 
 from __future__ import annotations
@@ -26,17 +32,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.expressions import TERM_CHARACTER, let, row_key, terms_of, unused_name
+from clickledger.llm.line_crowds import across_groups, allowed_edits, rarest_grams
+from clickledger.llm.repeated_rows import drop_repeated_rows
 from clickledger.llm.simhash import BLOCK_BITS, BLOCKS, NO_VOTES, line_fingerprints
 from clickledger.operators.identity import connected_components
 from clickledger.operators.skew import MAX_HOT_KEYS, broadcast_if_small, join_lookup
 from clickledger.sources.scratch import Store, materialize, scratch_tables
 
 NEIGHBOURS = 2
+ALL_PAIRS_LINES = 128
+SHORT_TERMS = 20
+# Longer spellings are not copied into all their bins; their pairs are verified afterwards.
+_CARRIED_TERMS = 256
 _PIECE_TERMS = 1024
 # A bucket is hot, and spread over tasks, if one in so many lines gives it so many members.
 _SAMPLE_ONE_IN = 1024
 _HOT_IN_SAMPLE = 64
-_HALVES = ("left", "right")
+_HALVES = ("front", "back")
 _BITS_PER_EDIT = 16
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -52,29 +64,39 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def _members(lines: DataFrame) -> DataFrame:
-    """Each line in each of its buckets, with its 128 bits rotated to start at the bucket's own."""
+def _with_halves(lines: DataFrame) -> DataFrame:
+    """Add a line's 128 bits as two longs."""
 
     def packed(first: int) -> Column:
         parts = (F.greatest(F.col("blocks")[first + n], F.lit(0)).bitwiseAND(255) for n in range(8))
         return reduce(lambda bits, part: F.shiftleft(bits.cast("long"), 8).bitwiseOR(part), parts)
 
-    def rotated(own: str, other: str) -> Column:
-        index = f"shiftright(block, {BLOCK_BITS})"
-        high, low = f"if({index} < 8, {own}, {other})", f"if({index} < 8, {other}, {own})"
-        shift = f"{index} % 8 * 8"
-        carried = f"shiftrightunsigned(shiftrightunsigned({low}, 1), 63 - {shift})"
-        return F.expr(f"shiftleft({high}, {shift}) | {carried}")
+    return lines.withColumns({"front": packed(0), "back": packed(BLOCKS // 2)})
+
+
+def _rotated(own: str, other: str) -> Column:
+    """One half of a member's 128 bits, once they are rotated to start at its bucket's own."""
+    index = f"shiftright(bucket, {2 * BLOCK_BITS})"
+    high, low = f"if({index} < 8, {own}, {other})", f"if({index} < 8, {other}, {own})"
+    shift = f"{index} % 8 * 8"
+    carried = f"shiftrightunsigned(shiftrightunsigned({low}, 1), 63 - {shift})"
+    return F.expr(f"shiftleft({high}, {shift}) | {carried}")
+
+
+def _line(*more: Column) -> Column:
+    return F.struct("key", "n_terms", *_HALVES, *more).alias("line")
 
+
+def _members(lines: DataFrame) -> DataFrame:
+    """Each line in each of its buckets."""
     following = F.col("voted")[(F.col("place") + 1) % F.size("voted")]
     return (
-        lines.withColumns({"front": packed(0), "back": packed(BLOCKS // 2)})
+        _with_halves(lines)
         .withColumn("voted", F.array_remove("blocks", NO_VOTES))
         .select("*", F.posexplode_outer("voted").alias("place", "block"))
         .select(
             (F.shiftleft("block", BLOCK_BITS) + following % 2**BLOCK_BITS).alias("bucket"),
-            rotated("front", "back").alias("left"),
-            rotated("back", "front").alias("right"),
+            *_HALVES,
             "key",
             "n_terms",
             "copies",
@@ -84,13 +106,13 @@ def _members(lines: DataFrame) -> DataFrame:
 
 
 def _sliced(lines: DataFrame) -> DataFrame:
-    """The members with a ``slice``, which is null unless their bucket is too large for one task.
+    """The members with a ``slice``: their bucket, or a negative number for a part of a hot one.
 
     Such a bucket is cut by its next two blocks. What is then still too large is a crowd of lines
     that are much alike. It is dealt out differently in each of its buckets, which keeps it joined.
     """
     sample = _members(lines.where(F.col("key") % _SAMPLE_ONE_IN == 0))
-    finer = F.hash("bucket", F.shiftright("left", 32))
+    finer = F.hash("bucket", F.shiftright(_rotated(*_HALVES), 32))
 
     def hot(key: Column, *names: str) -> DataFrame:
         sizes = sample.groupBy(key).count().where(F.col("count") >= _HOT_IN_SAMPLE).toDF(*names)
@@ -98,70 +120,110 @@ def _sliced(lines: DataFrame) -> DataFrame:
         return F.broadcast(materialize(largest))
 
     salt = F.pmod(F.xxhash64("key", "bucket"), F.ceil(F.col("crowd") / _HOT_IN_SAMPLE))
+    part = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("bucket", finer, salt), 1))
     return (
         _members(lines)
         .join(hot(F.col("bucket"), "bucket", "size"), "bucket", "left")
         .join(hot(finer, "finer", "crowd"), finer == F.col("finer"), "left")
-        .withColumn("slice", F.when(F.col("size").isNotNull(), F.hash(finer, salt)))
+        .withColumn("slice", F.when(F.col("size").isNotNull(), part).otherwise(F.col("bucket")))
         .drop("size", "finer", "crowd")
     )
 
 
 def comparisons(lines: DataFrame) -> DataFrame:
-    """Each ``line`` of a bucket with every ``other`` that it meets there.
+    """Each ``line`` of a bucket with every ``other`` that it meets first: hub and neighbours.
 
-    The hub is the likeliest original: the line with the most copies, and then the earliest.
+    The hub is the likeliest original: the line with the most copies, and then the earliest. Where
+    a bucket has more pairs than these, one row of each member tells its ``slice`` and that slice's
+    ``size``, for ``_remaining_pairs``. On that row the hub meets itself.
     """
-    bucket = Window.partitionBy("bucket", "slice").orderBy(*_HALVES, "key")
+    bucket = Window.partitionBy("slice").orderBy("left", "right", "key")
     whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hub = F.max_by("line", F.struct("copies", F.bitwise_not("id"), "key")).over(whole)
     others = {f"before{n}": F.lag("line", n).over(bucket) for n in range(1, NEIGHBOURS + 1)}
+    is_unfinished = F.expr(f"turn = 0 AND (size > {NEIGHBOURS + 1} OR slice < 0)")
     return (
         _sliced(lines)
-        .repartition("bucket", "slice")
-        .withColumn("line", F.struct("key", "n_terms", *_HALVES))
+        .withColumn("size", F.count("*").over(Window.partitionBy("slice")))
+        .where("size > 1 OR slice < 0")
+        .withColumns({"left": _rotated("front", "back"), "right": _rotated("back", "front")})
+        .withColumn("line", _line())
         .withColumns({"hub": hub, **others})
-        .where(F.col("before1").isNotNull() | (F.col("hub.key") != F.col("key")))
-        .select("line", F.explode(F.array("hub", *others)).alias("other"))
-        .where("line.key != other.key")
+        .select("*", F.posexplode(F.array("hub", *others)).alias("turn", "other"))
+        .where(is_unfinished | F.expr("line.key != other.key"))
+        .withColumns({name: F.when(is_unfinished, F.col(name)) for name in ("slice", "size")})
+        .select("line", "other", "slice", "size")
     )
 
 
-def _near(compared: DataFrame, max_bits: int, percent: int) -> DataFrame:
-    """The distinct pairs whose lengths and fingerprints are close enough for the edits allowed."""
-    line, other = F.col("line"), F.col("other")
-    lengths, keys = (line["n_terms"], other["n_terms"]), (line["key"], other["key"])
-    edits = F.floor(F.greatest(*lengths).cast("long") * (100 - percent) / 100)
+def _edits(percent: int) -> Column:
+    return allowed_edits(F.greatest("line.n_terms", "other.n_terms"), percent)
+
+
+def _is_near(max_bits: int, percent: int) -> Column:
+    """Whether the lengths and fingerprints of a pair are close enough for the edits allowed."""
+    line, other, edits = F.col("line"), F.col("other"), _edits(percent)
     distance = sum(F.bit_count(line[half].bitwiseXOR(other[half])) for half in _HALVES)
-    return (
-        compared.where(F.abs(lengths[0] - lengths[1]) <= edits)
-        .where(distance <= F.least(edits * _BITS_PER_EDIT, F.lit(max_bits)))
-        .select(F.greatest(*keys).alias("high"), F.least(*keys).alias("low"))
-        .distinct()
+    fits = F.abs(line["n_terms"] - other["n_terms"]) <= edits
+    return (distance <= max_bits) & fits & (distance <= edits * _BITS_PER_EDIT)
+
+
+def _distinct_pairs(rows: DataFrame, *keys: str) -> DataFrame:
+    pairs = rows.select(F.greatest(*keys).alias("high"), F.least(*keys).alias("low"))
+    return pairs.where("high != low").distinct()
+
+
+def _remaining_pairs(
+    docs: DataFrame,
+    lines: DataFrame,
+    members: DataFrame,
+    links: DataFrame,
+    max_bits: int,
+    percent: int,
+    store: Store,
+) -> DataFrame:
+    """Every pair that could still join two of the groups that ``links`` have formed."""
+    is_crowded = (F.col("size") > ALL_PAIRS_LINES) | (F.col("slice") < 0)
+    crowded = members.where(is_crowded).select("key", F.lit(True).alias("crowded")).distinct()
+    filtered = lines.join(crowded, "key", "left").where(f"crowded OR n_terms <= {SHORT_TERMS}")
+    spellings = store(_spellings(docs, filtered))
+    by_bucket = members.where(~is_crowded).select(F.col("slice").alias("bin"), "key")
+    filed = store(
+        rarest_grams(spellings, percent, store)
+        .unionByName(by_bucket, allowMissingColumns=True)
+        .join(broadcast_if_small(links), F.col("key") == F.col("high"), "left")
+        .select("bin", "key", "rarer", F.coalesce("low", "key").alias("group"))
+    )
+    carried = spellings.where(F.length("line") <= _CARRIED_TERMS).toDF("key", "spelled")
+    described = (
+        _with_halves(lines)
+        .join(carried.hint("merge"), "key", "left")
+        .select("key", _line(F.col("spelled")))
     )
+    spelled = F.col("line.spelled"), F.col("other.spelled")
+    is_similar = F.call_function("levenshtein", *spelled, _edits(percent).cast("int")) >= 0
+    passes = _is_near(max_bits, percent) & F.coalesce(is_similar, F.lit(True))
+    return _distinct_pairs(across_groups(filed, described, passes, store), "line.key", "other.key")
 
 
 def _spellings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``wanted`` lines with one character for each term, so that edits count terms."""
-    places = wanted.groupBy("first.doc").agg(
-        F.collect_set(F.struct("first.number", "key")).alias("places")
-    )
+    places = wanted.groupBy("first.doc").agg(F.collect_set("first.number").alias("numbers"))
     found = docs.select(row_key().alias("doc"), "text").join(broadcast_if_small(places), "doc")
-
-    def spelled(line: Column) -> Column:
-        # A term's hash picks one of the million code points above the basic plane.
-        codes = F.transform(
-            terms_of(line), lambda term: F.lpad(F.hex(F.pmod(F.hash(term), 2**20) + 2**16), 8, "0")
-        )
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    # A term's hash picks one of the million code points above the basic plane.
+    codes = F.transform(
+        "terms", lambda term: F.lpad(F.hex(F.pmod(F.hash(term), 2**20) + 2**16), 8, "0")
+    )
+    spelled = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
     def picked(lines: Column) -> Column:
-        return F.transform(
-            "places",
-            lambda at: F.struct(at["key"].alias("key"), spelled(lines[at["number"]]).alias("line")),
-        )
+        return F.transform("numbers", lambda number: lines[number])
 
-    return found.select(F.inline(let(F.split("text", "\n"), picked)))
+    return (
+        found.select(F.explode(let(F.split("text", "\n"), picked)).alias("line"))
+        .select(terms_of(F.col("line")).alias("terms"))
+        .select(F.xxhash64("terms").alias("key"), spelled.alias("line"))
+    )
 
 
 def _verified(pairs: DataFrame, spellings: DataFrame, percent: int) -> DataFrame:
@@ -189,18 +251,28 @@ def _verified(pairs: DataFrame, spellings: DataFrame, percent: int) -> DataFrame
 def _fuzzy_links(
     docs: DataFrame, lines: DataFrame, max_bits: int, percent: int, store: Store
 ) -> DataFrame:
-    """Lead each linked key to the smallest of its group. Each pair is verified once."""
-    pairs = store(_near(comparisons(lines), max_bits, percent))
-    keys = pairs.select(F.explode(F.array("high", "low")).alias("key")).distinct()
-    spellings = store(_spellings(docs, lines.join(broadcast_if_small(keys), "key")))
-    return connected_components(_verified(pairs, spellings, percent))
+    """Lead each linked key to the smallest of its group."""
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        keys = pairs.select(F.explode(F.array("high", "low")).alias("key")).distinct()
+        spellings = store(_spellings(docs, lines.join(broadcast_if_small(keys), "key")))
+        return _verified(pairs, spellings, percent)
+
+    near = F.when(_is_near(max_bits, percent), F.col("other.key")).alias("near")
+    met = comparisons(lines).select("line.key", near, "slice", "size")
+    met = store(met.dropna(how="all", subset=["near", "slice"]))
+    first = store(_distinct_pairs(met, "key", "near"))
+    links = connected_components(confirmed(first))
+    remaining = _remaining_pairs(docs, lines, met, links, max_bits, percent, store)
+    further = store(confirmed(store(remaining.join(first, ["high", "low"], "left_anti"))))
+    return links if further.isEmpty() else connected_components(links.unionByName(further))
 
 
 def _first_occurrences(docs: DataFrame, max_bits: int, percent: int) -> DataFrame:
     """Each ``doc`` with the ``numbers`` of its lines that come first in their groups."""
     with scratch_tables(docs.sparkSession) as store, _freeing_shuffles(docs.sparkSession):
         lines = store(line_fingerprints(docs))
-        links = _fuzzy_links(docs, lines, max_bits, percent, store)
+        links = _fuzzy_links(drop_repeated_rows(docs), lines, max_bits, percent, store)
         groups = links.select(F.explode(F.array("high", "low")).alias("key"), "low").distinct()
         groups = broadcast_if_small(groups)
         leaders = lines.join(groups, "key").groupBy("low").agg(F.min("first").alias("first"))

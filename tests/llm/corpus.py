@@ -76,3 +76,10 @@ ODD_TEXTS = [
 ]
 # Also a null id, a wholly repeated row, and one id with two texts.
 ODD_ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice"), (3, "other")]
+
+
+def reordered_twins(seed, n_pairs):
+    """Unlike orders of the same 30 words, and then each again with two words swapped."""
+    rng, words = random.Random(seed), [f"{seed}w{n}" for n in range(30)]
+    orders = [rng.sample(words, len(words)) for _ in range(n_pairs)]
+    return [" ".join(order) for order in orders + [[b, a, *rest] for a, b, *rest in orders]]

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -5,12 +6,20 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from clickledger.llm import line_dedup, queries
+from clickledger.llm import line_crowds, line_dedup, queries
 from clickledger.llm.line_dedup import dedup_lines
 from clickledger.llm.simhash import BLOCKS, NO_VOTES, line_fingerprints
 from clickledger.operators import skew
-from clickledger.sources.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, edited, frame_of, prose, read_texts, smallest_reachable
+from clickledger.sources.scratch import materialize, scratch_tables
+from tests.llm.corpus import (
+    ODD_ROWS,
+    edited,
+    frame_of,
+    prose,
+    read_texts,
+    reordered_twins,
+    smallest_reachable,
+)
 
 
 def terms(line):
@@ -123,3 +132,38 @@ def test_odd_rows_and_spellings(spark):
     assert Counter(r[:2] for r in found) == Counter((i, changes.get(t, t)) for i, t in rows)
     counts = {r.doc_id: (r.n_lines, r.n_removed) for r in found}
     assert [counts[i] for i in (0, 1, 70, 71, 72)] == [(0, 0), (1, 0), (7, 1), (3, 2), (1, 1)]
+
+
+def test_no_partner_is_lost_in_large_crowded_or_sliced_buckets(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SAMPLE_ONE_IN", 1)
+    monkeypatch.setattr(line_dedup, "_HOT_IN_SAMPLE", 200)
+    crowds = [reordered_twins(n_pairs, n_pairs) for n_pairs in (20, 80, 250)]
+    rows = [(n, "\n".join(lines)) for n, lines in enumerate(crowds)] * 2
+    expected = [(n, "\n".join(lines[: len(lines) // 2])) for n, lines in enumerate(crowds)] * 2
+    found = dedup_lines(frame_of(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+@pytest.mark.parametrize("percent", [60, 75, 80])
+def test_the_prefix_filter_keeps_every_similar_pair(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_crowds, "TILE_LINES", 4)
+    rng, letters = random.Random(percent), [chr(2**16 + n) for n in range(9)]
+    lines = ["".join(rng.choices(letters, k=1 + n % 16)) for n in range(32)]
+    for _ in range(200):
+        line = rng.choice(lines)
+        at, added = rng.randrange(len(line)), rng.choice([*letters, *[""] * 5])
+        lines.append(line[:at] + added + line[at + rng.randrange(2) :] or line)
+    lines = list(enumerate(sorted(set(lines))))
+    similar = {
+        (i, j)
+        for (i, a), (j, b) in combinations(lines, 2)
+        if 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
+    }
+    spellings = spark.createDataFrame(lines, "key long, line string")
+    with scratch_tables(spark) as store:
+        spellings = store(spellings)
+        filed = line_crowds.rarest_grams(spellings, percent, store)
+        filed, keys = store(filed.withColumn("group", F.col("key"))), spellings.drop("line")
+        keys = keys.withColumn("line", F.col("key"))
+        met = line_crowds.across_groups(filed, keys, F.lit(True), store).collect()
+    assert len(similar) > 100 and similar <= {tuple(sorted(pair)) for pair in met}
