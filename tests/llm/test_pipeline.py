@@ -8,7 +8,7 @@ import corpus_pipeline
 from clickledger.llm import queries
 from clickledger.llm.bpe import decode_documents
 from tests.helpers import crash_in, stored_files
-from tests.llm.corpus import ODD_ROWS, prose, write_source
+from tests.llm.corpus import ODD_ROWS, frame_of, prose, reordered_twins, write_source
 
 
 def test_every_stage_takes_effect_in_a_run_that_is_resumed(spark, tmp_path, monkeypatch):
@@ -71,3 +71,9 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path, query):
 def test_no_pages_give_no_verdicts(spark, tmp_path):
     spark.createDataFrame([], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.url_verdicts(spark, write_source(tmp_path, [])).collect() == []
+
+
+def test_near_copies_of_lines_go_however_many_lines_look_alike(spark):
+    docs = frame_of(spark, list(enumerate(reordered_twins("stage", 100))))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, "unused").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(100))
