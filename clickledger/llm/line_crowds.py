@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.operators.skew import broadcast_if_small
 from clickledger.sources.scratch import Store
 
 TILE_LINES = 256
 # In a spelled line, each term is one character of this many bytes.
 _TERM_BYTES = 4
+_EDGE = chr(2**16)
+_RUN_TERMS = 3
 
 
 def allowed_edits(n_terms: Column, percent: int) -> Column:
@@ -17,6 +20,50 @@ def allowed_edits(n_terms: Column, percent: int) -> Column:
     return F.floor(n_terms.cast("long") * (100 - percent) / 100)
 
 
+def _grams(spellings: DataFrame, width: int) -> DataFrame:
+    """In place of each ``line``, its ``n_terms`` and a ``bin`` for any ``width`` terms in a row."""
+    length = F.col("n_terms")
+    gram = F.substring("line", F.col("place") * _TERM_BYTES + 1, width * _TERM_BYTES)
+    return (
+        spellings.withColumns({"n_terms": F.length("line"), "line": F.col("line").cast("binary")})
+        .where(length >= width)
+        .withColumn("place", F.explode_outer(F.sequence(F.lit(0), length - width)))
+        .withColumn("bin", F.xxhash64(gram))
+        .drop("line", "place")
+    )
+
+
+def _spoiled(n_terms: Column, width: int, percent: int) -> Column:
+    """How many of a line's grams a similar line may lack.
+
+    An edit spoils at most ``width``. A longer partner may allow more edits, but each term that it
+    has more is an insertion, which spoils one gram less.
+    """
+    bounds = (width * allowed_edits(n_terms + more, percent) - more for more in range(width + 1))
+    return F.greatest(*bounds)
+
+
+def possible_partners(spellings: DataFrame, percent: int, store: Store) -> DataFrame:
+    """The ``key`` and spelled ``line`` of all that may be similar to one of another ``group``.
+
+    A run of three terms that no other group has must be spoiled on the way to such a partner. A
+    line with more of them than its edits can spoil thus has none. That takes only counts, no pairs,
+    and rules out lines that merely share common words as well as groups that are complete.
+    """
+    # With a mark at both ends, the first and last two terms are runs as well.
+    marked = spellings.withColumn("line", F.concat(F.lit(_EDGE), "line", F.lit(_EDGE)))
+    runs = _grams(marked, _RUN_TERMS)
+    is_shared = (F.min("group") != F.max("group")).alias("shared")
+    shared = store(runs.groupBy("bin").agg(is_shared).where("shared"))
+    possible = (
+        runs.join(broadcast_if_small(shared), "bin", "left")
+        .groupBy("key", "n_terms")
+        .agg(F.count_if(F.col("shared").isNull()).alias("own"))
+        .where(F.col("own") <= _spoiled(F.col("n_terms") - 2, _RUN_TERMS, percent))
+    )
+    return spellings.join(broadcast_if_small(possible.select("key")), "key").select("key", "line")
+
+
 def rarest_grams(spellings: DataFrame, percent: int, store: Store) -> DataFrame:
     """File each ``key`` by its spelled ``line``, so that any two similar lines share a ``bin``.
 
@@ -26,23 +73,15 @@ def rarest_grams(spellings: DataFrame, percent: int, store: Store) -> DataFrame:
     Below 75 percent, similar lines may share no two terms in a row, and a gram is one term.
     Each row also names the line's next ``rarer`` bin, if it has one.
     """
-    length, reach = F.col("n_terms"), int(percent >= 75)
-    gram = F.substring("line", F.col("place") * _TERM_BYTES + 1, (1 + reach) * _TERM_BYTES)
-    grams = (
-        spellings.withColumns({"n_terms": F.length("line"), "line": F.col("line").cast("binary")})
-        .where(length > reach)
-        .withColumn("place", F.explode_outer(F.sequence(F.lit(0), length - 1 - reach)))
-        .select("key", "n_terms", F.xxhash64(gram).alias("bin"))
-    )
+    length, width = F.col("n_terms"), 2 if percent >= 75 else 1
+    grams = _grams(spellings, width)
     shared = store(grams.groupBy("bin").count().where("count > 1"))
-    # A longer partner may allow one more edit, but that is an insertion and spoils one gram.
-    spoiled = allowed_edits(length, percent) + reach * allowed_edits(length + 1, percent)
     commonest_first = Window.partitionBy("key").orderBy(F.desc("count"), "bin")
     return (
         grams.join(shared.hint("merge"), "bin")
         .withColumn("rank", F.row_number().over(commonest_first))
         .withColumn("rarer", F.lead("bin").over(commonest_first))
-        .where(F.col("rank") >= length - reach - spoiled)
+        .where(F.col("rank") > length - width - _spoiled(length, width, percent))
         .where("NOT rarer <=> bin")
         .select("bin", "key", "rarer")
     )

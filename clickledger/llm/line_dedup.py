@@ -16,7 +16,9 @@ others mostly do. No link within a bucket is lost, however large it is:
    fingerprint, as in Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
    That covers the smallest buckets, and gathers a crowd of near copies into one group.
 2. Lines that are then still in different groups are searched exactly: pair by pair in a bucket of
-   up to ``ALL_PAIRS_LINES``, and by a prefix filter on their terms in all larger ones.
+   up to ``ALL_PAIRS_LINES``, and by a prefix filter on their terms in all larger ones. Common words
+   bring ever more unrelated lines together as a corpus grows, so both searches first set aside the
+   lines that provably have no partner: by their fingerprints, and by their runs of three terms.
 
 Lines of up to ``SHORT_TERMS`` terms go through that filter too, since a few edits can spoil all
 their buckets. Two lines that both go through it need not share a bucket to be linked.
@@ -32,13 +34,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.expressions import TERM_CHARACTER, let, row_key, terms_of, unused_name
-from clickledger.llm.line_crowds import across_groups, allowed_edits, rarest_grams
+from clickledger.llm.line_crowds import (
+    across_groups,
+    allowed_edits,
+    possible_partners,
+    rarest_grams,
+)
 from clickledger.llm.repeated_rows import drop_repeated_rows
 from clickledger.llm.simhash import BLOCK_BITS, BLOCKS, NO_VOTES, line_fingerprints
 from clickledger.operators.identity import connected_components
 from clickledger.operators.skew import MAX_HOT_KEYS, broadcast_if_small, join_lookup
 from clickledger.sources.scratch import Store, materialize, scratch_tables
 
+MAX_BITS = 24
+PERCENT = 80
 NEIGHBOURS = 2
 ALL_PAIRS_LINES = 128
 SHORT_TERMS = 20
@@ -48,6 +57,8 @@ _PIECE_TERMS = 1024
 # A bucket is hot, and spread over tasks, if one in so many lines gives it so many members.
 _SAMPLE_ONE_IN = 1024
 _HOT_IN_SAMPLE = 64
+# The buckets take more disk than any other step, so they are worked off in parts.
+_BUCKET_PARTS = 2
 _HALVES = ("front", "back")
 _BITS_PER_EDIT = 16
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -105,13 +116,14 @@ def _members(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sliced(lines: DataFrame) -> DataFrame:
-    """The members with a ``slice``: their bucket, or a negative number for a part of a hot one.
+def _sliced(lines: DataFrame, part: int, parts: int) -> DataFrame:
+    """The members with a ``slice``: their bucket, or a negative number for a piece of a hot one.
 
     Such a bucket is cut by its next two blocks. What is then still too large is a crowd of lines
     that are much alike. It is dealt out differently in each of its buckets, which keeps it joined.
     """
-    sample = _members(lines.where(F.col("key") % _SAMPLE_ONE_IN == 0))
+    is_due = F.shiftright("bucket", 2 * BLOCK_BITS) % parts == part
+    sample = materialize(_members(lines.where(F.col("key") % _SAMPLE_ONE_IN == 0)).where(is_due))
     finer = F.hash("bucket", F.shiftright(_rotated(*_HALVES), 32))
 
     def hot(key: Column, *names: str) -> DataFrame:
@@ -120,35 +132,56 @@ def _sliced(lines: DataFrame) -> DataFrame:
         return F.broadcast(materialize(largest))
 
     salt = F.pmod(F.xxhash64("key", "bucket"), F.ceil(F.col("crowd") / _HOT_IN_SAMPLE))
-    part = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("bucket", finer, salt), 1))
+    piece = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("bucket", finer, salt), 1))
     return (
         _members(lines)
+        .where(is_due)
         .join(hot(F.col("bucket"), "bucket", "size"), "bucket", "left")
         .join(hot(finer, "finer", "crowd"), finer == F.col("finer"), "left")
-        .withColumn("slice", F.when(F.col("size").isNotNull(), part).otherwise(F.col("bucket")))
+        .withColumn("slice", F.when(F.col("size").isNotNull(), piece).otherwise(F.col("bucket")))
         .drop("size", "finer", "crowd")
     )
 
 
-def comparisons(lines: DataFrame) -> DataFrame:
+def _is_crowded() -> Column:
+    return (F.col("size") > ALL_PAIRS_LINES) | (F.col("slice") < 0)
+
+
+def comparisons(
+    lines: DataFrame,
+    max_bits: int = MAX_BITS,
+    percent: int = PERCENT,
+    part: int = 0,
+    parts: int = 1,
+) -> DataFrame:
     """Each ``line`` of a bucket with every ``other`` that it meets first: hub and neighbours.
 
-    The hub is the likeliest original: the line with the most copies, and then the earliest. Where
-    a bucket has more pairs than these, one row of each member tells its ``slice`` and that slice's
-    ``size``, for ``_remaining_pairs``. On that row the hub meets itself.
+    The hub is the likeliest original: the line with the most copies, and then the earliest. A
+    member may have further partners if its bucket is crowded, or if the bucket has more pairs than
+    these and any fingerprint in it is near. One of its rows then tells its ``slice`` and that
+    slice's ``size``, and ``_remaining_pairs`` finds them all. On that row the hub meets itself.
+
+    The buckets are dealt into ``parts``, and each call covers one ``part``.
     """
+    line, is_crowded = F.col("line"), _is_crowded()
     bucket = Window.partitionBy("slice").orderBy("left", "right", "key")
     whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hub = F.max_by("line", F.struct("copies", F.bitwise_not("id"), "key")).over(whole)
     others = {f"before{n}": F.lag("line", n).over(bucket) for n in range(1, NEIGHBOURS + 1)}
-    is_unfinished = F.expr(f"turn = 0 AND (size > {NEIGHBOURS + 1} OR slice < 0)")
+    peers = F.collect_list(F.when(~is_crowded & (F.col("size") > NEIGHBOURS + 1), line)).over(whole)
+
+    def is_partner(peer: Column) -> Column:
+        return _is_near(line, peer, max_bits, percent) & (line["key"] != peer["key"])
+
+    is_unfinished = F.expr("turn = 0 AND may_have_more")
     return (
-        _sliced(lines)
+        _sliced(lines, part, parts)
         .withColumn("size", F.count("*").over(Window.partitionBy("slice")))
         .where("size > 1 OR slice < 0")
         .withColumns({"left": _rotated("front", "back"), "right": _rotated("back", "front")})
         .withColumn("line", _line())
-        .withColumns({"hub": hub, **others})
+        .withColumns({"hub": hub, "peers": peers, **others})
+        .withColumn("may_have_more", is_crowded | F.exists("peers", is_partner))
         .select("*", F.posexplode(F.array("hub", *others)).alias("turn", "other"))
         .where(is_unfinished | F.expr("line.key != other.key"))
         .withColumns({name: F.when(is_unfinished, F.col(name)) for name in ("slice", "size")})
@@ -156,16 +189,16 @@ def comparisons(lines: DataFrame) -> DataFrame:
     )
 
 
-def _edits(percent: int) -> Column:
-    return allowed_edits(F.greatest("line.n_terms", "other.n_terms"), percent)
+def _edits(line: Column, other: Column, percent: int) -> Column:
+    return allowed_edits(F.greatest(line["n_terms"], other["n_terms"]), percent)
 
 
-def _is_near(max_bits: int, percent: int) -> Column:
+def _is_near(line: Column, other: Column, max_bits: int, percent: int) -> Column:
     """Whether the lengths and fingerprints of a pair are close enough for the edits allowed."""
-    line, other, edits = F.col("line"), F.col("other"), _edits(percent)
-    distance = sum(F.bit_count(line[half].bitwiseXOR(other[half])) for half in _HALVES)
+    edits = _edits(line, other, percent)
+    front, back = (F.bit_count(line[half].bitwiseXOR(other[half])) for half in _HALVES)
     fits = F.abs(line["n_terms"] - other["n_terms"]) <= edits
-    return (distance <= max_bits) & fits & (distance <= edits * _BITS_PER_EDIT)
+    return (front + back <= max_bits) & fits & (front + back <= edits * _BITS_PER_EDIT)
 
 
 def _distinct_pairs(rows: DataFrame, *keys: str) -> DataFrame:
@@ -174,35 +207,37 @@ def _distinct_pairs(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _remaining_pairs(
-    docs: DataFrame,
     lines: DataFrame,
     members: DataFrame,
+    filtered: DataFrame,
     links: DataFrame,
     max_bits: int,
     percent: int,
     store: Store,
 ) -> DataFrame:
-    """Every pair that could still join two of the groups that ``links`` have formed."""
-    is_crowded = (F.col("size") > ALL_PAIRS_LINES) | (F.col("slice") < 0)
-    crowded = members.where(is_crowded).select("key", F.lit(True).alias("crowded")).distinct()
-    filtered = lines.join(crowded, "key", "left").where(f"crowded OR n_terms <= {SHORT_TERMS}")
-    spellings = store(_spellings(docs, filtered))
-    by_bucket = members.where(~is_crowded).select(F.col("slice").alias("bin"), "key")
-    filed = store(
-        rarest_grams(spellings, percent, store)
-        .unionByName(by_bucket, allowMissingColumns=True)
-        .join(broadcast_if_small(links), F.col("key") == F.col("high"), "left")
-        .select("bin", "key", "rarer", F.coalesce("low", "key").alias("group"))
-    )
+    """Every pair that could still join two of the groups that ``links`` have formed.
+
+    Such a pair is among the ``members`` of a small bucket, or among the ``filtered`` spellings.
+    """
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        linked = rows.join(broadcast_if_small(links), F.col("key") == F.col("high"), "left")
+        return linked.select(*rows.columns, F.coalesce("low", "key").alias("group"))
+
+    spellings = store(possible_partners(store(grouped(filtered)), percent, store))
+    by_bucket = members.where(~_is_crowded()).select(F.col("slice").alias("bin"), "key")
+    by_gram = rarest_grams(spellings, percent, store)
+    filed = store(grouped(by_gram.unionByName(by_bucket, allowMissingColumns=True)))
     carried = spellings.where(F.length("line") <= _CARRIED_TERMS).toDF("key", "spelled")
     described = (
-        _with_halves(lines)
+        _with_halves(lines.join(broadcast_if_small(filed.select("key").distinct()), "key"))
         .join(carried.hint("merge"), "key", "left")
         .select("key", _line(F.col("spelled")))
     )
-    spelled = F.col("line.spelled"), F.col("other.spelled")
-    is_similar = F.call_function("levenshtein", *spelled, _edits(percent).cast("int")) >= 0
-    passes = _is_near(max_bits, percent) & F.coalesce(is_similar, F.lit(True))
+    pair = F.col("line"), F.col("other")
+    spelled, edits = (end["spelled"] for end in pair), _edits(*pair, percent).cast("int")
+    is_similar = F.call_function("levenshtein", *spelled, edits) >= 0
+    passes = _is_near(*pair, max_bits, percent) & F.coalesce(is_similar, F.lit(True))
     return _distinct_pairs(across_groups(filed, described, passes, store), "line.key", "other.key")
 
 
@@ -252,18 +287,30 @@ def _fuzzy_links(
     docs: DataFrame, lines: DataFrame, max_bits: int, percent: int, store: Store
 ) -> DataFrame:
     """Lead each linked key to the smallest of its group."""
+    is_near = _is_near(F.col("line"), F.col("other"), max_bits, percent)
+    near = F.when(is_near, F.col("other.key")).alias("near")
+
+    def met_in(part: int) -> DataFrame:
+        met = comparisons(lines, max_bits, percent, part, _BUCKET_PARTS)
+        met = met.select("line.key", near, "slice", "size")
+        return store(met.dropna(how="all", subset=["near", "slice"]))
+
+    met = reduce(lambda so_far, more: so_far.union(more), map(met_in, range(_BUCKET_PARTS)))
+    ends = met.select(F.explode(F.array("key", "near")).alias("key"), "slice", "size")
+    crowded = (F.count_if(_is_crowded()) > 0).alias("crowded")
+    involved = broadcast_if_small(ends.dropna(subset="key").groupBy("key").agg(crowded))
+    is_wanted = f"crowded IS NOT NULL OR n_terms <= {SHORT_TERMS}"
+    spellings = store(_spellings(docs, lines.join(involved, "key", "left").where(is_wanted)))
+    is_filtered = f"crowded OR length(line) <= {SHORT_TERMS}"
+    filtered = spellings.join(involved, "key", "left").where(is_filtered).drop("crowded")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         keys = pairs.select(F.explode(F.array("high", "low")).alias("key")).distinct()
-        spellings = store(_spellings(docs, lines.join(broadcast_if_small(keys), "key")))
-        return _verified(pairs, spellings, percent)
+        return _verified(pairs, store(spellings.join(broadcast_if_small(keys), "key")), percent)
 
-    near = F.when(_is_near(max_bits, percent), F.col("other.key")).alias("near")
-    met = comparisons(lines).select("line.key", near, "slice", "size")
-    met = store(met.dropna(how="all", subset=["near", "slice"]))
     first = store(_distinct_pairs(met, "key", "near"))
     links = connected_components(confirmed(first))
-    remaining = _remaining_pairs(docs, lines, met, links, max_bits, percent, store)
+    remaining = _remaining_pairs(lines, met, filtered, links, max_bits, percent, store)
     further = store(confirmed(store(remaining.join(first, ["high", "low"], "left_anti"))))
     return links if further.isEmpty() else connected_components(links.unionByName(further))
 
@@ -281,7 +328,7 @@ def _first_occurrences(docs: DataFrame, max_bits: int, percent: int) -> DataFram
         return materialize(kept.groupBy("first.doc").agg(numbers))
 
 
-def dedup_lines(docs: DataFrame, max_bits: int = 24, percent: int = 80) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_bits: int = MAX_BITS, percent: int = PERCENT) -> DataFrame:
     """Every row, with repeated lines cut from ``text`` and with ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed. Those without a term, such as blank lines and rules, always stay.

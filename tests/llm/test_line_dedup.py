@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, count, islice, pairwise
 
 import pytest
 import regex
@@ -167,3 +167,44 @@ def test_the_prefix_filter_keeps_every_similar_pair(spark, monkeypatch, percent)
         keys = keys.withColumn("line", F.col("key"))
         met = line_crowds.across_groups(filed, keys, F.lit(True), store).collect()
     assert len(similar) > 100 and similar <= {tuple(sorted(pair)) for pair in met}
+
+
+@pytest.mark.parametrize("percent", [50, 67, 75, 80, 90])
+def test_only_lines_without_a_partner_in_another_group_are_set_aside(spark, percent):
+    rng, letters, lines = random.Random(percent), map(chr, count(2**16)), []
+    for n in range(600):
+        line = other = "".join(islice(letters, 1 + n % 30))
+        for _ in range(len(line) * (100 - percent) // 100 + rng.randrange(3)):
+            at, added = rng.randrange(len(other) + 1), next(letters) * (rng.random() < 0.8)
+            other = other[:at] + added + other[at + rng.randrange(2) :] or other
+        lines += [line, other]
+    similar = {
+        key
+        for n, (a, b) in enumerate(zip(lines[::2], lines[1::2]))
+        for key in (2 * n, 2 * n + 1)
+        if 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
+    }
+    shared = "".join(islice(letters, 600))
+    complete = [(-n, shared + next(letters), -1) for n in (1, 2, 3)]
+    rows = [(key, line, key) for key, line in enumerate(lines)] + complete
+    spellings = spark.createDataFrame(rows, "key long, line string, group long")
+    with scratch_tables(spark) as store:
+        left = line_crowds.possible_partners(store(spellings), percent, store)
+        left = {row.key for row in left.collect()}
+    assert len(similar) > 300 and similar <= left
+    assert (min(left) >= 0) == (percent >= 67)
+
+
+def test_lines_that_only_share_common_words_are_not_filed_for_pairs(spark, monkeypatch):
+    n_filed = []
+
+    def counting(filed, *more):
+        n_filed.append(filed.count())
+        return line_crowds.across_groups(filed, *more)
+
+    monkeypatch.setattr(line_dedup, "across_groups", counting)
+    lines = [prose(n, 18, 100) for n in range(3000)]
+    docs = frame_of(spark, list(enumerate(lines + [edited(line, 0, 1) for line in lines[:20]])))
+    removed = dedup_lines(docs).where("n_removed > 0").collect()
+    assert sorted(row.doc_id for row in removed) == list(range(3000, 3020))
+    assert sum(n_filed) < len(lines)
