@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.skew import broadcast_if_small
@@ -43,25 +43,55 @@ def _spoiled(n_terms: Column, width: int, percent: int) -> Column:
     return F.greatest(*bounds)
 
 
+def _prefixes(
+    grams: DataFrame, is_shared: Column, width: int, percent: int, store: Store
+) -> DataFrame:
+    """Each ``key`` whose edits can spoil all its unshared grams, with the ``prefix`` of the others.
+
+    That holds the rarest, one more than the edits can still spoil, so the rarest gram that two
+    similar lines share is in the prefix of both. A line is ``loose`` if its edits can spoil all.
+    """
+    counts = grams.groupBy("bin").agg(is_shared.alias("is_shared"), F.count("*").alias("count"))
+    counts = broadcast_if_small(store(counts.where("is_shared").drop("is_shared")))
+    ranked = F.when(F.col("count").isNotNull(), F.struct("count", "bin"))
+    n_grams, spoiled = F.col("n_grams"), _spoiled(F.col("n_terms"), width, percent)
+    spare = (spoiled - (n_grams - F.size("shared"))).cast("int")
+    prefix = F.array_distinct(F.slice(F.sort_array("shared")["bin"], 1, spare + 1))
+    return store(
+        grams.join(counts, "bin", "left")
+        .groupBy("key")
+        .agg(
+            F.max("n_terms").alias("n_terms"),
+            F.count("*").alias("n_grams"),
+            F.collect_list(ranked).alias("shared"),
+        )
+        .where(spare >= 0)
+        .select("key", prefix.alias("prefix"), (spoiled >= n_grams).alias("loose"))
+    )
+
+
+def _filed(prefixes: DataFrame, *more: str) -> DataFrame:
+    """Each ``key`` under every ``bin`` of its prefix, with the next ``rarer`` one if it has any."""
+
+    def entry(gram: Column, place: Column) -> Column:
+        return F.struct(gram.alias("bin"), F.get("prefix", place - 1).alias("rarer"))
+
+    return prefixes.select("key", *more, F.inline(F.transform("prefix", entry)))
+
+
 def possible_partners(spellings: DataFrame, percent: int, store: Store) -> DataFrame:
-    """The ``key`` and spelled ``line`` of all that may be similar to one of another ``group``.
+    """The spellings that may be similar to one of another ``group``, each with its ``prefix``.
 
     A run of three terms that no other group has must be spoiled on the way to such a partner. A
     line with more of them than its edits can spoil thus has none. That takes only counts, no pairs,
     and rules out lines that merely share common words as well as groups that are complete.
+    The same counts rank the other runs, so a line need not be cut into grams again to be filed.
     """
     # With a mark at both ends, the first and last two terms are runs as well.
     marked = spellings.withColumn("line", F.concat(F.lit(_EDGE), "line", F.lit(_EDGE)))
-    runs = _grams(marked, _RUN_TERMS)
-    is_shared = (F.min("group") != F.max("group")).alias("shared")
-    shared = store(runs.groupBy("bin").agg(is_shared).where("shared"))
-    possible = (
-        runs.join(broadcast_if_small(shared), "bin", "left")
-        .groupBy("key", "n_terms")
-        .agg(F.count_if(F.col("shared").isNull()).alias("own"))
-        .where(F.col("own") <= _spoiled(F.col("n_terms") - 2, _RUN_TERMS, percent))
-    )
-    return spellings.join(broadcast_if_small(possible.select("key")), "key").select("key", "line")
+    runs = _grams(marked, _RUN_TERMS).withColumn("n_terms", F.col("n_terms") - 2)
+    possible = _prefixes(runs, F.min("group") != F.max("group"), _RUN_TERMS, percent, store)
+    return spellings.join(broadcast_if_small(possible), "key")
 
 
 def rarest_grams(spellings: DataFrame, percent: int, store: Store) -> DataFrame:
@@ -73,28 +103,16 @@ def rarest_grams(spellings: DataFrame, percent: int, store: Store) -> DataFrame:
     Below 75 percent, similar lines may share no two terms in a row, and a gram is one term.
     Each row also names the line's next ``rarer`` bin, if it has one.
     """
-    length, width = F.col("n_terms"), 2 if percent >= 75 else 1
-    grams = _grams(spellings, width)
-    shared = store(grams.groupBy("bin").count().where("count > 1"))
-    commonest_first = Window.partitionBy("key").orderBy(F.desc("count"), "bin")
-    return (
-        grams.join(shared.hint("merge"), "bin")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .withColumn("rarer", F.lead("bin").over(commonest_first))
-        .where(F.col("rank") > length - width - _spoiled(length, width, percent))
-        .where("NOT rarer <=> bin")
-        .select("bin", "key", "rarer")
-    )
+    width = 2 if percent >= 75 else 1
+    return _filed(_prefixes(_grams(spellings, width), F.count("*") > 1, width, percent, store))
 
 
-def across_groups(filed: DataFrame, lines: DataFrame, passes: Column, store: Store) -> DataFrame:
-    """Each ``line`` with every ``other`` of its ``bin`` and of another ``group`` that ``passes``.
+def _mixed_bins(filed: DataFrame) -> DataFrame:
+    """Each ``bin`` of several groups with its ``largest``, and its numbers of tiles.
 
-    The largest group of a bin is never joined to itself, so a crowd of known near copies makes no
-    pairs. The lines outside it meet the whole bin, in tiles of about ``TILE_LINES`` a side, and
-    only pairs that pass leave a tile. Two lines with the same ``rarer`` bin are left to that one.
+    The lines outside that group fill ``row`` tiles, and all lines fill ``column`` tiles.
     """
-    bins = store(
+    return (
         filed.groupBy("bin", "group")
         .count()
         .groupBy("bin")
@@ -105,6 +123,36 @@ def across_groups(filed: DataFrame, lines: DataFrame, passes: Column, store: Sto
         )
         .where(F.col("row") > 0)
     )
+
+
+def file_partners(partners: DataFrame, percent: int, store: Store) -> DataFrame:
+    """File the ``possible_partners``, so that any two similar ones of two groups share a ``bin``.
+
+    A line is filed under the runs of its prefix. With up to ``TILE_LINES`` lines outside its
+    largest group, a bin makes at most that many pairs for each of its lines. A fuller bin is a run
+    of boilerplate. Its lines are filed by ``rarest_grams`` in its place, which gets by with a
+    smaller part of each line, and so are the loose lines.
+    """
+    # The run of a single term is the whole line, which no other line has.
+    filed = store(_filed(partners.where(F.length("line") > 1), "group"))
+    overfull = store(_mixed_bins(filed).where(F.col("row") > 1).select("bin"))
+    filed, loose = filed.drop("group"), partners.where("loose").select("key")
+    if overfull.isEmpty() and loose.isEmpty():
+        return filed
+    overfull = broadcast_if_small(overfull)
+    keys = store(filed.join(overfull, "bin", "left_semi").select("key").union(loose).distinct())
+    again = store(partners.join(broadcast_if_small(keys), "key").select("key", "line"))
+    return filed.join(overfull, "bin", "left_anti").unionByName(rarest_grams(again, percent, store))
+
+
+def across_groups(filed: DataFrame, lines: DataFrame, passes: Column, store: Store) -> DataFrame:
+    """Each ``line`` with every ``other`` of its ``bin`` and of another ``group`` that ``passes``.
+
+    The largest group of a bin is never joined to itself, so a crowd of known near copies makes no
+    pairs. The lines outside it meet the whole bin, in tiles of about ``TILE_LINES`` a side, and
+    only pairs that pass leave a tile. Two lines with the same ``rarer`` bin are left to that one.
+    """
+    bins = store(_mixed_bins(filed))
     mixed = store(filed.join(bins.hint("merge"), "bin").join(lines.hint("merge"), "key"))
 
     def tiled(own: str, copied: str) -> DataFrame:

@@ -37,8 +37,8 @@ from clickledger.llm.expressions import TERM_CHARACTER, let, row_key, terms_of,
 from clickledger.llm.line_crowds import (
     across_groups,
     allowed_edits,
+    file_partners,
     possible_partners,
-    rarest_grams,
 )
 from clickledger.llm.repeated_rows import drop_repeated_rows
 from clickledger.llm.simhash import BLOCK_BITS, BLOCKS, NO_VOTES, line_fingerprints
@@ -226,9 +226,10 @@ def _remaining_pairs(
 
     spellings = store(possible_partners(store(grouped(filtered)), percent, store))
     by_bucket = members.where(~_is_crowded()).select(F.col("slice").alias("bin"), "key")
-    by_gram = rarest_grams(spellings, percent, store)
+    by_gram = file_partners(spellings, percent, store)
     filed = store(grouped(by_gram.unionByName(by_bucket, allowMissingColumns=True)))
-    carried = spellings.where(F.length("line") <= _CARRIED_TERMS).toDF("key", "spelled")
+    carried = spellings.select("key", F.col("line").alias("spelled"))
+    carried = carried.where(F.length("spelled") <= _CARRIED_TERMS)
     described = (
         _with_halves(lines.join(broadcast_if_small(filed.select("key").distinct()), "key"))
         .join(carried.hint("merge"), "key", "left")

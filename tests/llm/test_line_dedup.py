@@ -208,3 +208,43 @@ def test_lines_that_only_share_common_words_are_not_filed_for_pairs(spark, monke
     removed = dedup_lines(docs).where("n_removed > 0").collect()
     assert sorted(row.doc_id for row in removed) == list(range(3000, 3020))
     assert sum(n_filed) < len(lines)
+
+
+def filed_partners(spark, lines, percent, store):
+    rows = [(key, line, key) for key, line in enumerate(lines)]
+    spellings = store(spark.createDataFrame(rows, "key long, line string, group long"))
+    partners = store(line_crowds.possible_partners(spellings, percent, store))
+    filed = line_crowds.file_partners(partners, percent, store)
+    return store(filed.withColumn("group", F.col("key")))
+
+
+@pytest.mark.parametrize(("percent", "tile_lines"), [(50, 256), (67, 256), (80, 256), (80, 4)])
+def test_filing_by_runs_keeps_every_similar_pair(spark, monkeypatch, percent, tile_lines):
+    monkeypatch.setattr(line_crowds, "TILE_LINES", tile_lines)
+    rng, letters = random.Random(percent), [chr(2**16 + n) for n in range(1, 7)]
+    lines = ["".join(rng.choices(letters, k=1 + n % 20)) for n in range(40)]
+    lines += [letters[n] * 9 + letters[0] * 6 for n in range(6)]
+    for _ in range(250):
+        line = rng.choice(lines)
+        at, added = rng.randrange(len(line)), rng.choice([*letters, *[""] * 3])
+        lines.append(line[:at] + added + line[at + rng.randrange(2) :] or line)
+    lines = sorted(set(lines))
+    similar = {
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(lines), 2)
+        if 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
+    }
+    keys = spark.range(len(lines)).selectExpr("id key", "id line")
+    with scratch_tables(spark) as store:
+        filed = filed_partners(spark, lines, percent, store)
+        met = line_crowds.across_groups(filed, keys, F.lit(True), store).collect()
+    assert len(similar) > 100 and similar <= {tuple(sorted(pair)) for pair in met}
+
+
+def test_lines_that_are_half_boilerplate_share_no_bin_by_it(spark):
+    letters = map(chr, count(2**16 + 1))
+    passage = "".join(islice(letters, 20))
+    lines = [passage + "".join(islice(letters, 18)) for _ in range(600)]
+    lines.append(lines[0][:-1] + next(letters))
+    with scratch_tables(spark) as store:
+        assert {row.key for row in filed_partners(spark, lines, 80, store).collect()} == {0, 600}

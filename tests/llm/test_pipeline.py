@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickledger.llm import queries
+from clickledger.llm import line_crowds, queries
 from clickledger.llm.bpe import decode_documents
 from tests.helpers import crash_in, stored_files
-from tests.llm.corpus import ODD_ROWS, frame_of, prose, reordered_twins, write_source
+from tests.llm.corpus import ODD_ROWS, edited, frame_of, prose, reordered_twins, write_source
 
 
 def test_every_stage_takes_effect_in_a_run_that_is_resumed(spark, tmp_path, monkeypatch):
@@ -77,3 +77,21 @@ def test_near_copies_of_lines_go_however_many_lines_look_alike(spark):
     docs = frame_of(spark, list(enumerate(reordered_twins("stage", 100))))
     kept = corpus_pipeline.remove_repeated_lines(spark, docs, "unused").collect()
     assert sorted(row.doc_id for row in kept) == list(range(100))
+
+
+def test_common_words_and_a_crowd_with_a_stray_are_cut_into_grams_once(spark, monkeypatch):
+    grams, n_grams = line_crowds._grams, []
+
+    def counting(spellings, width):
+        n_grams.append(grams(spellings, width).count())
+        return grams(spellings, width)
+
+    monkeypatch.setattr(line_crowds, "_grams", counting)
+    original = prose("crowd", 20)
+    unlike = [prose(n, 18, 40) for n in range(3000)]
+    unlike += [original, " ".join(original.split(" ")[:12])]
+    copies = [edited(original, n, 1) for n in range(400)] + [edited(unlike[0], 0, 1)]
+    docs = frame_of(spark, list(enumerate(unlike + copies)))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, "unused").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(len(unlike)))
+    assert sum(n_grams) <= sum(len(line.split(" ")) for line in unlike + copies)
