@@ -43,7 +43,7 @@ from clickledger.llm.line_crowds import (
 from clickledger.llm.repeated_rows import drop_repeated_rows
 from clickledger.llm.simhash import BLOCK_BITS, BLOCKS, NO_VOTES, line_fingerprints
 from clickledger.operators.identity import connected_components
-from clickledger.operators.skew import MAX_HOT_KEYS, broadcast_if_small, join_lookup
+from clickledger.operators.skew import MAX_HOT_KEYS, broadcast_if_small, buckets_for, join_lookup
 from clickledger.sources.scratch import Store, materialize, scratch_tables
 
 MAX_BITS = 24
@@ -59,6 +59,7 @@ _SAMPLE_ONE_IN = 1024
 _HOT_IN_SAMPLE = 64
 # The buckets take more disk than any other step, so they are worked off in parts.
 _BUCKET_PARTS = 2
+_LINES_PER_TASK = 50_000
 _HALVES = ("front", "back")
 _BITS_PER_EDIT = 16
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -231,7 +232,7 @@ def _remaining_pairs(
     carried = spellings.select("key", F.col("line").alias("spelled"))
     carried = carried.where(F.length("spelled") <= _CARRIED_TERMS)
     described = (
-        _with_halves(lines.join(broadcast_if_small(filed.select("key").distinct()), "key"))
+        _with_halves(lines.join(broadcast_if_small(store(filed.select("key").distinct())), "key"))
         .join(carried.hint("merge"), "key", "left")
         .select("key", _line(F.col("spelled")))
     )
@@ -242,10 +243,11 @@ def _remaining_pairs(
     return _distinct_pairs(across_groups(filed, described, passes, store), "line.key", "other.key")
 
 
-def _spellings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _spellings(docs: DataFrame, wanted: DataFrame, store: Store) -> DataFrame:
     """The ``wanted`` lines with one character for each term, so that edits count terms."""
     places = wanted.groupBy("first.doc").agg(F.collect_set("first.number").alias("numbers"))
-    found = docs.select(row_key().alias("doc"), "text").join(broadcast_if_small(places), "doc")
+    places = broadcast_if_small(store(places))
+    found = docs.select(row_key().alias("doc"), "text").join(places, "doc")
     # A term's hash picks one of the million code points above the basic plane.
     codes = F.transform(
         "terms", lambda term: F.lpad(F.hex(F.pmod(F.hash(term), 2**20) + 2**16), 8, "0")
@@ -285,12 +287,18 @@ def _verified(pairs: DataFrame, spellings: DataFrame, percent: int) -> DataFrame
 
 
 def _fuzzy_links(
-    docs: DataFrame, lines: DataFrame, max_bits: int, percent: int, store: Store
+    docs: DataFrame, lines: DataFrame, max_bits: int, percent: int, write: Store, tasks: int
 ) -> DataFrame:
-    """Lead each linked key to the smallest of its group."""
+    """Lead each linked key to the smallest of its group.
+
+    Only the step that reads the texts keeps its own number of tasks; the others end in ``tasks``.
+    """
     is_near = _is_near(F.col("line"), F.col("other"), max_bits, percent)
     near = F.when(is_near, F.col("other.key")).alias("near")
 
+    def store(df: DataFrame) -> DataFrame:
+        return write(df.coalesce(tasks))
+
     def met_in(part: int) -> DataFrame:
         met = comparisons(lines, max_bits, percent, part, _BUCKET_PARTS)
         met = met.select("line.key", near, "slice", "size")
@@ -299,34 +307,45 @@ def _fuzzy_links(
     met = reduce(lambda so_far, more: so_far.union(more), map(met_in, range(_BUCKET_PARTS)))
     ends = met.select(F.explode(F.array("key", "near")).alias("key"), "slice", "size")
     crowded = (F.count_if(_is_crowded()) > 0).alias("crowded")
-    involved = broadcast_if_small(ends.dropna(subset="key").groupBy("key").agg(crowded))
+    involved = broadcast_if_small(store(ends.dropna(subset="key").groupBy("key").agg(crowded)))
     is_wanted = f"crowded IS NOT NULL OR n_terms <= {SHORT_TERMS}"
-    spellings = store(_spellings(docs, lines.join(involved, "key", "left").where(is_wanted)))
+    spellings = write(_spellings(docs, lines.join(involved, "key", "left").where(is_wanted), store))
     is_filtered = f"crowded OR length(line) <= {SHORT_TERMS}"
     filtered = spellings.join(involved, "key", "left").where(is_filtered).drop("crowded")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        keys = pairs.select(F.explode(F.array("high", "low")).alias("key")).distinct()
+        keys = store(pairs.select(F.explode(F.array("high", "low")).alias("key")).distinct())
         return _verified(pairs, store(spellings.join(broadcast_if_small(keys), "key")), percent)
 
     first = store(_distinct_pairs(met, "key", "near"))
-    links = connected_components(confirmed(first))
+    links = connected_components(confirmed(first), tasks)
     remaining = _remaining_pairs(lines, met, filtered, links, max_bits, percent, store)
     further = store(confirmed(store(remaining.join(first, ["high", "low"], "left_anti"))))
-    return links if further.isEmpty() else connected_components(links.unionByName(further))
+    return links if further.isEmpty() else connected_components(links.unionByName(further), tasks)
+
+
+def _tasks_for(lines: DataFrame) -> int:
+    """How many tasks the distinct lines are worth, in whole waves of the cluster's cores.
+
+    The search stores dozens of tables, most of them small. A task and a file for each of the
+    session's shuffle partitions would take far longer than their rows do.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return cores * buckets_for(lines.count(), cores * _LINES_PER_TASK)
 
 
 def _first_occurrences(docs: DataFrame, max_bits: int, percent: int) -> DataFrame:
     """Each ``doc`` with the ``numbers`` of its lines that come first in their groups."""
     with scratch_tables(docs.sparkSession) as store, _freeing_shuffles(docs.sparkSession):
         lines = store(line_fingerprints(docs))
-        links = _fuzzy_links(drop_repeated_rows(docs), lines, max_bits, percent, store)
+        tasks = _tasks_for(lines)
+        links = _fuzzy_links(drop_repeated_rows(docs), lines, max_bits, percent, store, tasks)
         groups = links.select(F.explode(F.array("high", "low")).alias("key"), "low").distinct()
-        groups = broadcast_if_small(groups)
+        groups = broadcast_if_small(groups.coalesce(tasks))
         leaders = lines.join(groups, "key").groupBy("low").agg(F.min("first").alias("first"))
         kept = lines.join(groups, "key", "left_anti").select("first").union(leaders.select("first"))
         numbers = F.collect_list("first.number").alias("numbers")
-        return materialize(kept.groupBy("first.doc").agg(numbers))
+        return materialize(kept.groupBy("first.doc").agg(numbers).coalesce(tasks))
 
 
 def dedup_lines(docs: DataFrame, max_bits: int = MAX_BITS, percent: int = PERCENT) -> DataFrame:

@@ -11,33 +11,39 @@ from clickledger.operators.skew import join_lookup
 from clickledger.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tasks: int | None = None) -> DataFrame:
     """Rewire links of ``high`` to a smaller ``low`` until each leads to its group's smallest name.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). They never add links and shorten chains geometrically.
+    If ``tasks`` is given, each step ends in at most that many tasks and files.
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
 
     def with_lowest_neighbour(of: str) -> DataFrame:
         neighbours = links.groupBy(high.alias(of)).agg(F.min(low).alias("lowest"))
-        return join_lookup(links, neighbours, [of], "left")
+        return join_lookup(links, _narrowed(neighbours, tasks), [of], "left")
 
-    links = materialize(links.distinct())
-    while not _is_settled(links):
+    links = materialize(_narrowed(links.distinct(), tasks))
+    while not _is_settled(links, tasks):
         skipped = with_lowest_neighbour("low").select(high, F.coalesce(lowest, low).alias("low"))
-        links = materialize(skipped.distinct())
+        links = materialize(_narrowed(skipped.distinct(), tasks))
         other_end = F.when(low == lowest, high).otherwise(low).alias("high")
         gathered = with_lowest_neighbour("high").select(other_end, lowest.alias("low"))
-        links = materialize(gathered.distinct())
+        links = materialize(_narrowed(gathered.distinct(), tasks))
     return links
 
 
-def _is_settled(links: DataFrame) -> bool:
+def _narrowed(df: DataFrame, tasks: int | None) -> DataFrame:
+    return df if tasks is None else df.coalesce(tasks)
+
+
+def _is_settled(links: DataFrame, tasks: int | None) -> bool:
     """Whether every name that links downwards has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "name"))
     names = ends.groupBy("name").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return names.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
+    unsettled = names.where((F.col("is_high") == 1) & (F.col("links") > 1))
+    return _narrowed(unsettled, tasks).isEmpty()
 
 
 def _browser_links(visits: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, count, islice, pairwise
+from pathlib import Path
 
 import pytest
 import regex
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickledger.llm import line_crowds, line_dedup, queries
@@ -248,3 +250,28 @@ def test_lines_that_are_half_boilerplate_share_no_bin_by_it(spark):
     lines.append(lines[0][:-1] + next(letters))
     with scratch_tables(spark) as store:
         assert {row.key for row in filed_partners(spark, lines, 80, store).collect()} == {0, 600}
+
+
+def test_a_small_corpus_is_not_stored_in_a_file_for_each_shuffle_partition(spark, monkeypatch):
+    session, partitions = spark.newSession(), 8 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lines = [prose(n, 18) for n in range(10 * partitions)]
+    docs = frame_of(session, list(enumerate(lines + [edited(line, 0, 1) for line in lines])))
+    write, checkpoint, n_files = DataFrameWriter.parquet, type(docs).checkpoint, []
+
+    def writing(writer, path):
+        write(writer, path)
+        n_files.append(len(list(Path(path).glob("*.parquet"))))
+
+    def checkpointing(df):
+        df = checkpoint(df)
+        n_files.append(df.rdd.getNumPartitions())
+        return df
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    monkeypatch.setattr(type(docs), "checkpoint", checkpointing)
+    kept = dedup_lines(docs).where("n_removed = 0").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(len(lines)))
+    # Only the fingerprints and the two lists of repeated ids are not sized by the distinct lines.
+    assert len(n_files) > 20 and sum(n > partitions / 2 for n in n_files) <= 3
