@@ -54,6 +54,15 @@ def as_list(values: pa.Array) -> list[bytes]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def release_memory() -> None:
+    """Give the system what this process has freed. Its allocator would keep that for good."""
+    # PyArrow releases the pool that is in use, whichever one it is asked for.
+    in_use = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+    pa.set_memory_pool(in_use)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -67,7 +76,7 @@ def slices(
             end = max(start + 1, int(fitting))
             yield batch.slice(start, end - start)
             start = end
-    pa.system_memory_pool().release_unused()
+    release_memory()
 
 
 def per_worker(
@@ -83,7 +92,7 @@ def per_worker(
         state = shared.value
         if "built" not in state:
             state["built"] = build(state["payload"])
-            pa.system_memory_pool().release_unused()
+            release_memory()
         return state["built"]
 
     return built

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickledger.llm.batches import cut, flat, per_worker, slices, text_bytes
-from clickledger.llm.tokens import ID_TYPE, WordwiseEncoder, read_tokenizer
+from clickledger.llm.tokens import ID_TYPE, WordwiseEncoder, highest_id, read_tokenizer
 from clickledger.operators.skew import buckets_for, hash_bucket
 from clickledger.sources.scratch import materialize
 
@@ -204,7 +204,7 @@ def pack_documents(
     """
     spec = read_tokenizer(tokenizer)
     # Ids are stored and shuffled in as few bytes as the vocabulary allows.
-    narrow = np.min_scalar_type(max(end_id, *Tokenizer.from_str(spec).get_vocab().values()))
+    narrow = np.min_scalar_type(max(end_id, highest_id(spec)))
 
     @F.arrow_udf("binary")
     def widened(ids: pa.Array) -> pa.Array:

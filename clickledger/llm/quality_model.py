@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.batches import flat, slices, text_bytes
+from clickledger.llm.batches import flat, release_memory, slices, text_bytes
 from clickledger.llm.byte_network import CHUNK, ByteNetwork, chunks_of, train
 from clickledger.operators.skew import buckets_for
 from clickledger.sources.scratch import materialize
@@ -30,15 +30,10 @@ def draw_chunks(chunks: np.ndarray, draws: int, doc_id: int) -> np.ndarray:
     return chunks[np.stack([random.choice(len(chunks), size, replace=False) for _ in range(draws)])]
 
 
-def fit_quality_network(docs: DataFrame, labels: DataFrame, sample_rows: int = 4096) -> ByteNetwork:
-    """Train on documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
-
-    The sample is the ``sample_rows`` such documents with the lowest hash of their id. The random
-    chunks for each training step are drawn from the whole texts by the tasks that hold them, so
-    about 30 MB are collected however long the texts are. Other labels are ignored, and those of
-    one id are averaged. Without any label or document the network scores every text 0.5. The same
-    rows give the same network.
-    """
+def _labelled_draws(
+    docs: DataFrame, labels: DataFrame, sample_rows: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The chunks of every training draw, and the label of the document that each is from."""
     docs, order = text_bytes(docs), [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = materialize(
         labels.select("doc_id", F.col("quality").cast("double"))
@@ -65,7 +60,21 @@ def fit_quality_network(docs: DataFrame, labels: DataFrame, sample_rows: int = 4
     )
     rows = sorted(sample.collect())
     by_row = (np.frombuffer(row.chunks, np.uint16).reshape(each, -1, CHUNK) for row in rows)
-    return train(list(chain(*by_row)), np.repeat([row.quality for row in rows], each))
+    return list(chain(*by_row)), np.repeat([row.quality for row in rows], each)
+
+
+def fit_quality_network(docs: DataFrame, labels: DataFrame, sample_rows: int = 4096) -> ByteNetwork:
+    """Train on documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
+
+    The sample is the ``sample_rows`` such documents with the lowest hash of their id. The random
+    chunks for each training step are drawn from the whole texts by the tasks that hold them, so
+    about 30 MB are collected however long the texts are. Other labels are ignored, and those of
+    one id are averaged. Without any label or document the network scores every text 0.5. The same
+    rows give the same network.
+    """
+    network = train(*_labelled_draws(docs, labels, sample_rows))
+    release_memory()
+    return network
 
 
 def quality_score(text: Column, network: ByteNetwork) -> Column:

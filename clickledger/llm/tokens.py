@@ -40,6 +40,15 @@ def read_tokenizer(path: str) -> str:
     return text
 
 
+def highest_id(tokenizer_json: str) -> int:
+    """An id that no token exceeds, found without the tens of MB that a built tokenizer takes."""
+    spec = json.loads(tokenizer_json)
+    vocabulary = spec["model"]["vocab"]
+    # Added tokens that the vocabulary lacks are numbered on from its end.
+    added = sum(token["content"] not in vocabulary for token in spec.get("added_tokens", []))
+    return max([len(vocabulary) - 1, *vocabulary.values()]) + added
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Places that no token spans: before white space, and between a letter and a stop or comma."""
     spaces = np.flatnonzero((data == 0x20) | (data == 0x0A) | (data == 0x09))
