@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.skew import broadcast_if_small
+from clickledger.operators.skew import broadcast_if_small, fits_broadcast, hash_bucket
 from clickledger.sources.scratch import Store
 
 TILE_LINES = 256
@@ -20,16 +22,29 @@ def allowed_edits(n_terms: Column, percent: int) -> Column:
     return F.floor(n_terms.cast("long") * (100 - percent) / 100)
 
 
+def stored_in_parts(df: DataFrame, parts: int, store: Store) -> DataFrame:
+    """``df``, computed and stored one ``part`` after the other.
+
+    Where that column follows from a shuffle's key, Spark leaves the other parts out of the shuffle,
+    which then takes only its share of the disk.
+    """
+    # A bare number would be written into the generated code, and each part be compiled anew.
+    conditions = (F.array_contains(F.lit([part]), F.col("part")) for part in range(parts))
+    stored = (store(df.where(is_due).drop("part")) for is_due in conditions)
+    return reduce(lambda so_far, more: so_far.union(more), stored)
+
+
 def _grams(spellings: DataFrame, width: int) -> DataFrame:
-    """In place of each ``line``, its ``n_terms`` and a ``bin`` for any ``width`` terms in a row."""
+    """Each ``line`` as its ``n_terms`` and a ``bin`` for the ``width`` terms at each ``place``."""
     length = F.col("n_terms")
     gram = F.substring("line", F.col("place") * _TERM_BYTES + 1, width * _TERM_BYTES)
     return (
         spellings.withColumns({"n_terms": F.length("line"), "line": F.col("line").cast("binary")})
         .where(length >= width)
+        .withColumn("n_grams", length - width + 1)
         .withColumn("place", F.explode_outer(F.sequence(F.lit(0), length - width)))
         .withColumn("bin", F.xxhash64(gram))
-        .drop("line", "place")
+        .drop("line")
     )
 
 
@@ -43,8 +58,14 @@ def _spoiled(n_terms: Column, width: int, percent: int) -> Column:
     return F.greatest(*bounds)
 
 
+def _as_side(stored: DataFrame) -> tuple[DataFrame, bool]:
+    """Stored parts as one side of a join, not copied again, and whether they are broadcast."""
+    is_small = fits_broadcast(stored)
+    return F.broadcast(stored) if is_small else stored, is_small
+
+
 def _prefixes(
-    grams: DataFrame, is_shared: Column, width: int, percent: int, store: Store
+    grams: DataFrame, is_shared: Column, width: int, percent: int, store: Store, parts: int
 ) -> DataFrame:
     """Each ``key`` whose edits can spoil all its unshared grams, with the ``prefix`` of the others.
 
@@ -52,22 +73,28 @@ def _prefixes(
     similar lines share is in the prefix of both. A line is ``loose`` if its edits can spoil all.
     """
     counts = grams.groupBy("bin").agg(is_shared.alias("is_shared"), F.count("*").alias("count"))
-    counts = broadcast_if_small(store(counts.where("is_shared").drop("is_shared")))
-    ranked = F.when(F.col("count").isNotNull(), F.struct("count", "bin"))
+    counts = counts.where("is_shared").drop("is_shared")
+    counts = stored_in_parts(counts.withColumn("part", hash_bucket(parts, "bin")), parts, store)
+    counts, is_broadcast = _as_side(counts)
+    parts = 1 if is_broadcast else parts
+    is_counted = F.col("count").isNotNull()
     n_grams, spoiled = F.col("n_grams"), _spoiled(F.col("n_terms"), width, percent)
     spare = (spoiled - (n_grams - F.size("shared"))).cast("int")
     prefix = F.array_distinct(F.slice(F.sort_array("shared")["bin"], 1, spare + 1))
-    return store(
+    # Unshared grams are not gathered, except a line's first: a loose line may share none at all.
+    prefixes = (
         grams.join(counts, "bin", "left")
+        .where(is_counted | ((F.col("place") == 0) & (spoiled >= n_grams)))
         .groupBy("key")
         .agg(
             F.max("n_terms").alias("n_terms"),
-            F.count("*").alias("n_grams"),
-            F.collect_list(ranked).alias("shared"),
+            F.max("n_grams").alias("n_grams"),
+            F.collect_list(F.when(is_counted, F.struct("count", "bin"))).alias("shared"),
         )
         .where(spare >= 0)
         .select("key", prefix.alias("prefix"), (spoiled >= n_grams).alias("loose"))
     )
+    return stored_in_parts(prefixes.withColumn("part", hash_bucket(parts, "key")), parts, store)
 
 
 def _filed(prefixes: DataFrame, *more: str) -> DataFrame:
@@ -79,22 +106,29 @@ def _filed(prefixes: DataFrame, *more: str) -> DataFrame:
     return prefixes.select("key", *more, F.inline(F.transform("prefix", entry)))
 
 
-def possible_partners(spellings: DataFrame, percent: int, store: Store) -> DataFrame:
+def possible_partners(
+    spellings: DataFrame, percent: int, store: Store, parts: int = 1
+) -> DataFrame:
     """The spellings that may be similar to one of another ``group``, each with its ``prefix``.
 
     A run of three terms that no other group has must be spoiled on the way to such a partner. A
     line with more of them than its edits can spoil thus has none. That takes only counts, no pairs,
     and rules out lines that merely share common words as well as groups that are complete.
     The same counts rank the other runs, so a line need not be cut into grams again to be filed.
+
+    A line that is alone may have a null ``group``, which halves what its runs take in the shuffle.
+    The runs are counted in so many ``parts``.
     """
     # With a mark at both ends, the first and last two terms are runs as well.
     marked = spellings.withColumn("line", F.concat(F.lit(_EDGE), "line", F.lit(_EDGE)))
     runs = _grams(marked, _RUN_TERMS).withColumn("n_terms", F.col("n_terms") - 2)
-    possible = _prefixes(runs, F.min("group") != F.max("group"), _RUN_TERMS, percent, store)
-    return spellings.join(broadcast_if_small(possible), "key")
+    has_loner = F.count("*") > F.greatest(F.count("group"), F.lit(1))
+    is_shared = has_loner | (F.min("group") != F.max("group"))
+    possible, _ = _as_side(_prefixes(runs, is_shared, _RUN_TERMS, percent, store, parts))
+    return spellings.join(possible, "key").withColumn("group", F.coalesce("group", "key"))
 
 
-def rarest_grams(spellings: DataFrame, percent: int, store: Store) -> DataFrame:
+def rarest_grams(spellings: DataFrame, percent: int, store: Store, parts: int = 1) -> DataFrame:
     """File each ``key`` by its spelled ``line``, so that any two similar lines share a ``bin``.
 
     This is the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in
@@ -104,7 +138,8 @@ def rarest_grams(spellings: DataFrame, percent: int, store: Store) -> DataFrame:
     Each row also names the line's next ``rarer`` bin, if it has one.
     """
     width = 2 if percent >= 75 else 1
-    return _filed(_prefixes(_grams(spellings, width), F.count("*") > 1, width, percent, store))
+    grams = _grams(spellings, width)
+    return _filed(_prefixes(grams, F.count("*") > 1, width, percent, store, parts))
 
 
 def _mixed_bins(filed: DataFrame) -> DataFrame:
@@ -125,7 +160,7 @@ def _mixed_bins(filed: DataFrame) -> DataFrame:
     )
 
 
-def file_partners(partners: DataFrame, percent: int, store: Store) -> DataFrame:
+def file_partners(partners: DataFrame, percent: int, store: Store, parts: int = 1) -> DataFrame:
     """File the ``possible_partners``, so that any two similar ones of two groups share a ``bin``.
 
     A line is filed under the runs of its prefix. With up to ``TILE_LINES`` lines outside its
@@ -142,7 +177,8 @@ def file_partners(partners: DataFrame, percent: int, store: Store) -> DataFrame:
     overfull = broadcast_if_small(overfull)
     keys = store(filed.join(overfull, "bin", "left_semi").select("key").union(loose).distinct())
     again = store(partners.join(broadcast_if_small(keys), "key").select("key", "line"))
-    return filed.join(overfull, "bin", "left_anti").unionByName(rarest_grams(again, percent, store))
+    refiled = rarest_grams(again, percent, store, parts)
+    return filed.join(overfull, "bin", "left_anti").unionByName(refiled)
 
 
 def across_groups(filed: DataFrame, lines: DataFrame, passes: Column, store: Store) -> DataFrame:

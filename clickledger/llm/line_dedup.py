@@ -39,11 +39,18 @@ from clickledger.llm.line_crowds import (
     allowed_edits,
     file_partners,
     possible_partners,
+    stored_in_parts,
 )
 from clickledger.llm.repeated_rows import drop_repeated_rows
 from clickledger.llm.simhash import BLOCK_BITS, BLOCKS, NO_VOTES, line_fingerprints
 from clickledger.operators.identity import connected_components
-from clickledger.operators.skew import MAX_HOT_KEYS, broadcast_if_small, buckets_for, join_lookup
+from clickledger.operators.skew import (
+    MAX_HOT_KEYS,
+    broadcast_if_small,
+    buckets_for,
+    hash_bucket,
+    join_lookup,
+)
 from clickledger.sources.scratch import Store, materialize, scratch_tables
 
 MAX_BITS = 24
@@ -57,8 +64,9 @@ _PIECE_TERMS = 1024
 # A bucket is hot, and spread over tasks, if one in so many lines gives it so many members.
 _SAMPLE_ONE_IN = 1024
 _HOT_IN_SAMPLE = 64
-# The buckets take more disk than any other step, so they are worked off in parts.
-_BUCKET_PARTS = 2
+# Buckets and runs of terms take the most disk, so those of many lines are worked off in parts.
+_MAX_PARTS = 4
+_LINES_PER_PART = 250_000
 _LINES_PER_TASK = 50_000
 _HALVES = ("front", "back")
 _BITS_PER_EDIT = 16
@@ -117,28 +125,28 @@ def _members(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sliced(lines: DataFrame, part: int, parts: int) -> DataFrame:
+def _sliced(lines: DataFrame) -> DataFrame:
     """The members with a ``slice``: their bucket, or a negative number for a piece of a hot one.
 
     Such a bucket is cut by its next two blocks. What is then still too large is a crowd of lines
     that are much alike. It is dealt out differently in each of its buckets, which keeps it joined.
     """
-    is_due = F.shiftright("bucket", 2 * BLOCK_BITS) % parts == part
-    sample = materialize(_members(lines.where(F.col("key") % _SAMPLE_ONE_IN == 0)).where(is_due))
+    sample = _members(lines.where(F.col("key") % _SAMPLE_ONE_IN == 0))
     finer = F.hash("bucket", F.shiftright(_rotated(*_HALVES), 32))
 
     def hot(key: Column, *names: str) -> DataFrame:
         sizes = sample.groupBy(key).count().where(F.col("count") >= _HOT_IN_SAMPLE).toDF(*names)
-        largest = sizes.orderBy(F.desc(names[1]), names[0]).limit(MAX_HOT_KEYS)
-        return F.broadcast(materialize(largest))
+        return materialize(sizes.orderBy(F.desc(names[1]), names[0]).limit(MAX_HOT_KEYS))
 
+    buckets = hot(F.col("bucket"), "bucket", "size")
+    if buckets.isEmpty():
+        return _members(lines).withColumn("slice", F.col("bucket").cast("long"))
     salt = F.pmod(F.xxhash64("key", "bucket"), F.ceil(F.col("crowd") / _HOT_IN_SAMPLE))
     piece = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("bucket", finer, salt), 1))
     return (
         _members(lines)
-        .where(is_due)
-        .join(hot(F.col("bucket"), "bucket", "size"), "bucket", "left")
-        .join(hot(finer, "finer", "crowd"), finer == F.col("finer"), "left")
+        .join(F.broadcast(buckets), "bucket", "left")
+        .join(F.broadcast(hot(finer, "finer", "crowd")), finer == F.col("finer"), "left")
         .withColumn("slice", F.when(F.col("size").isNotNull(), piece).otherwise(F.col("bucket")))
         .drop("size", "finer", "crowd")
     )
@@ -148,45 +156,54 @@ def _is_crowded() -> Column:
     return (F.col("size") > ALL_PAIRS_LINES) | (F.col("slice") < 0)
 
 
+def _candidates(members: DataFrame, max_bits: int, percent: int) -> DataFrame:
+    """The members of crowded slices, and all others that have a near fingerprint in their bucket.
+
+    Few are left, so only those are sorted and given neighbours. A generator goes through the peers
+    in compiled code, where ``exists`` would interpret its condition for each of them.
+    """
+    line, peer, whole = F.col("line"), F.col("peer"), Window.partitionBy("slice")
+    is_partner = _is_near(line, peer, max_bits, percent) & (line["key"] != peer["key"])
+    return (
+        members.withColumn("size", F.count("*").over(whole))
+        .where("size > 1 OR slice < 0")
+        .withColumn("line", _line())
+        .withColumn("peers", F.collect_list(F.when(~_is_crowded(), line)).over(whole))
+        .withColumn("peer", F.explode_outer("peers"))
+        .where(peer.isNull() | is_partner)
+        .select(*members.columns, "size")
+        .distinct()
+    )
+
+
 def comparisons(
-    lines: DataFrame,
-    max_bits: int = MAX_BITS,
-    percent: int = PERCENT,
-    part: int = 0,
-    parts: int = 1,
+    lines: DataFrame, max_bits: int = MAX_BITS, percent: int = PERCENT, parts: int = 1
 ) -> DataFrame:
-    """Each ``line`` of a bucket with every ``other`` that it meets first: hub and neighbours.
+    """Each candidate ``line`` of a bucket with every ``other`` it meets first: hub and neighbours.
 
     The hub is the likeliest original: the line with the most copies, and then the earliest. A
-    member may have further partners if its bucket is crowded, or if the bucket has more pairs than
-    these and any fingerprint in it is near. One of its rows then tells its ``slice`` and that
-    slice's ``size``, and ``_remaining_pairs`` finds them all. On that row the hub meets itself.
+    candidate may have further partners if its bucket is crowded, or if its candidates make more
+    pairs than these. One of its rows then tells its ``slice`` and that slice's ``size``, and
+    ``_remaining_pairs`` finds them all. On that row the hub meets itself.
 
-    The buckets are dealt into ``parts``, and each call covers one ``part``.
+    The slices are dealt into ``parts``, and each row tells its ``part``.
     """
-    line, is_crowded = F.col("line"), _is_crowded()
     bucket = Window.partitionBy("slice").orderBy("left", "right", "key")
     whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hub = F.max_by("line", F.struct("copies", F.bitwise_not("id"), "key")).over(whole)
     others = {f"before{n}": F.lag("line", n).over(bucket) for n in range(1, NEIGHBOURS + 1)}
-    peers = F.collect_list(F.when(~is_crowded & (F.col("size") > NEIGHBOURS + 1), line)).over(whole)
-
-    def is_partner(peer: Column) -> Column:
-        return _is_near(line, peer, max_bits, percent) & (line["key"] != peer["key"])
-
-    is_unfinished = F.expr("turn = 0 AND may_have_more")
+    may_have_more = _is_crowded() | (F.col("candidates") > NEIGHBOURS + 1)
+    is_unfinished = (F.col("turn") == 0) & may_have_more
     return (
-        _sliced(lines, part, parts)
-        .withColumn("size", F.count("*").over(Window.partitionBy("slice")))
-        .where("size > 1 OR slice < 0")
+        _candidates(_sliced(lines), max_bits, percent)
         .withColumns({"left": _rotated("front", "back"), "right": _rotated("back", "front")})
         .withColumn("line", _line())
-        .withColumns({"hub": hub, "peers": peers, **others})
-        .withColumn("may_have_more", is_crowded | F.exists("peers", is_partner))
+        .withColumns({"hub": hub, "candidates": F.count("*").over(whole), **others})
         .select("*", F.posexplode(F.array("hub", *others)).alias("turn", "other"))
         .where(is_unfinished | F.expr("line.key != other.key"))
+        .withColumn("part", hash_bucket(parts, "slice"))
         .withColumns({name: F.when(is_unfinished, F.col(name)) for name in ("slice", "size")})
-        .select("line", "other", "slice", "size")
+        .select("line", "other", "slice", "size", "part")
     )
 
 
@@ -207,6 +224,12 @@ def _distinct_pairs(rows: DataFrame, *keys: str) -> DataFrame:
     return pairs.where("high != low").distinct()
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """Each ``key`` at either end of a link, with the smallest of its ``group``."""
+    key = F.explode(F.array("high", "low")).alias("key")
+    return links.select(key, F.col("low").alias("group")).distinct()
+
+
 def _remaining_pairs(
     lines: DataFrame,
     members: DataFrame,
@@ -215,20 +238,26 @@ def _remaining_pairs(
     max_bits: int,
     percent: int,
     store: Store,
+    parts: int,
 ) -> DataFrame:
     """Every pair that could still join two of the groups that ``links`` have formed.
 
     Such a pair is among the ``members`` of a small bucket, or among the ``filtered`` spellings.
     """
+    groups = broadcast_if_small(store(_groups(links)))
 
     def grouped(rows: DataFrame) -> DataFrame:
-        linked = rows.join(broadcast_if_small(links), F.col("key") == F.col("high"), "left")
-        return linked.select(*rows.columns, F.coalesce("low", "key").alias("group"))
+        return rows.join(groups, "key", "left")
 
-    spellings = store(possible_partners(store(grouped(filtered)), percent, store))
+    filtered = store(grouped(filtered))
+    if parts > 1:
+        # Every part cuts all these lines into runs anew, so they get only their share of the parts.
+        parts = buckets_for(parts * filtered.count(), lines.count())
+    spellings = store(possible_partners(filtered, percent, store, parts))
     by_bucket = members.where(~_is_crowded()).select(F.col("slice").alias("bin"), "key")
-    by_gram = file_partners(spellings, percent, store)
-    filed = store(grouped(by_gram.unionByName(by_bucket, allowMissingColumns=True)))
+    by_gram = file_partners(spellings, percent, store, parts)
+    filed = grouped(by_gram.unionByName(by_bucket, allowMissingColumns=True))
+    filed = store(filed.withColumn("group", F.coalesce("group", "key")))
     carried = spellings.select("key", F.col("line").alias("spelled"))
     carried = carried.where(F.length("spelled") <= _CARRIED_TERMS)
     described = (
@@ -243,10 +272,23 @@ def _remaining_pairs(
     return _distinct_pairs(across_groups(filed, described, passes, store), "line.key", "other.key")
 
 
+def _places(lines: DataFrame) -> DataFrame:
+    """Each ``doc`` with the ``numbers`` of the lines that come ``first`` in it.
+
+    One task holds hardly two lines of a document, so they are gathered only after the shuffle.
+    """
+    return (
+        lines.select("first.doc.*", "first.number")
+        .repartition("digest", "id")
+        .groupBy("digest", "id")
+        .agg(F.collect_list("number").alias("numbers"))
+        .select(F.struct("id", "digest").alias("doc"), "numbers")
+    )
+
+
 def _spellings(docs: DataFrame, wanted: DataFrame, store: Store) -> DataFrame:
     """The ``wanted`` lines with one character for each term, so that edits count terms."""
-    places = wanted.groupBy("first.doc").agg(F.collect_set("first.number").alias("numbers"))
-    places = broadcast_if_small(store(places))
+    places = broadcast_if_small(store(_places(wanted)))
     found = docs.select(row_key().alias("doc"), "text").join(places, "doc")
     # A term's hash picks one of the million code points above the basic plane.
     codes = F.transform(
@@ -287,7 +329,13 @@ def _verified(pairs: DataFrame, spellings: DataFrame, percent: int) -> DataFrame
 
 
 def _fuzzy_links(
-    docs: DataFrame, lines: DataFrame, max_bits: int, percent: int, write: Store, tasks: int
+    docs: DataFrame,
+    lines: DataFrame,
+    max_bits: int,
+    percent: int,
+    write: Store,
+    tasks: int,
+    parts: int,
 ) -> DataFrame:
     """Lead each linked key to the smallest of its group.
 
@@ -299,12 +347,9 @@ def _fuzzy_links(
     def store(df: DataFrame) -> DataFrame:
         return write(df.coalesce(tasks))
 
-    def met_in(part: int) -> DataFrame:
-        met = comparisons(lines, max_bits, percent, part, _BUCKET_PARTS)
-        met = met.select("line.key", near, "slice", "size")
-        return store(met.dropna(how="all", subset=["near", "slice"]))
-
-    met = reduce(lambda so_far, more: so_far.union(more), map(met_in, range(_BUCKET_PARTS)))
+    met = comparisons(lines, max_bits, percent, parts)
+    met = met.select("line.key", near, "slice", "size", "part")
+    met = stored_in_parts(met.dropna(how="all", subset=["near", "slice"]), parts, store)
     ends = met.select(F.explode(F.array("key", "near")).alias("key"), "slice", "size")
     crowded = (F.count_if(_is_crowded()) > 0).alias("crowded")
     involved = broadcast_if_small(store(ends.dropna(subset="key").groupBy("key").agg(crowded)))
@@ -319,33 +364,34 @@ def _fuzzy_links(
 
     first = store(_distinct_pairs(met, "key", "near"))
     links = connected_components(confirmed(first), tasks)
-    remaining = _remaining_pairs(lines, met, filtered, links, max_bits, percent, store)
+    remaining = _remaining_pairs(lines, met, filtered, links, max_bits, percent, store, parts)
     further = store(confirmed(store(remaining.join(first, ["high", "low"], "left_anti"))))
     return links if further.isEmpty() else connected_components(links.unionByName(further), tasks)
 
 
-def _tasks_for(lines: DataFrame) -> int:
+def _tasks_for(spark: SparkSession, n_lines: int) -> int:
     """How many tasks the distinct lines are worth, in whole waves of the cluster's cores.
 
     The search stores dozens of tables, most of them small. A task and a file for each of the
     session's shuffle partitions would take far longer than their rows do.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return cores * buckets_for(lines.count(), cores * _LINES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    return cores * buckets_for(n_lines, cores * _LINES_PER_TASK)
 
 
 def _first_occurrences(docs: DataFrame, max_bits: int, percent: int) -> DataFrame:
     """Each ``doc`` with the ``numbers`` of its lines that come first in their groups."""
-    with scratch_tables(docs.sparkSession) as store, _freeing_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    with scratch_tables(spark) as store, _freeing_shuffles(spark):
         lines = store(line_fingerprints(docs))
-        tasks = _tasks_for(lines)
-        links = _fuzzy_links(drop_repeated_rows(docs), lines, max_bits, percent, store, tasks)
-        groups = links.select(F.explode(F.array("high", "low")).alias("key"), "low").distinct()
-        groups = broadcast_if_small(groups.coalesce(tasks))
-        leaders = lines.join(groups, "key").groupBy("low").agg(F.min("first").alias("first"))
+        n_lines, once = lines.count(), drop_repeated_rows(docs)
+        tasks = _tasks_for(spark, n_lines)
+        parts = min(_MAX_PARTS, buckets_for(n_lines, _LINES_PER_PART))
+        links = _fuzzy_links(once, lines, max_bits, percent, store, tasks, parts)
+        groups = broadcast_if_small(_groups(links).coalesce(tasks))
+        leaders = lines.join(groups, "key").groupBy("group").agg(F.min("first").alias("first"))
         kept = lines.join(groups, "key", "left_anti").select("first").union(leaders.select("first"))
-        numbers = F.collect_list("first.number").alias("numbers")
-        return materialize(kept.groupBy("first.doc").agg(numbers).coalesce(tasks))
+        return materialize(_places(kept).coalesce(tasks))
 
 
 def dedup_lines(docs: DataFrame, max_bits: int = MAX_BITS, percent: int = PERCENT) -> DataFrame:

@@ -17,42 +17,62 @@ BLOCKS = 16
 BLOCK_BITS = 13
 NO_VOTES = -1
 
-# A block's votes are summed in two longs of seven 9-bit lanes each. The first lane counts voters.
+# A hash's top four bits are its block. These are the lowest hashes, as signed longs, of each.
+_FENCES = [(block if block < BLOCKS // 2 else block - BLOCKS) << 60 for block in range(BLOCKS)]
+# A hash has seven 9-bit lanes, and votes with the two lowest bits of each, but for its very lowest.
 _LANES = 7
 _LANE_BITS = 9
 _LANE_ONES = sum(1 << _LANE_BITS * lane for lane in range(_LANES))
-# Longer lines are counted in stretches of this many terms, so that no lane overflows.
-_STRETCH_TERMS = 255
+# More voters than these would overflow a lane.
+_LANE_VOTERS = 255
 
+_VOTERS = [f"voters{block}" for block in range(BLOCKS)]
+_BLOCKS_BIT_BY_BIT = f"""
+transform(
+    array({", ".join(_VOTERS)}),
+    (voters, block) -> if(size(voters) = 0, {NO_VOTES}, aggregate(
+        sequence({BLOCK_BITS}, 1), block,
+        (bits, bit) -> 2 * bits + int(size(voters) < 2 * size(filter(
+            voters, v -> getbit(v, int(bit % {_LANES} * {_LANE_BITS} + bit div {_LANES})) = 1))))))
+"""
 
-def _stretch_votes(lane: str) -> str:
-    tally = f"s.tally[int(2 * block + {lane} div {_LANES})]"
-    votes = f"shiftright({tally}, {lane} % {_LANES} * {_LANE_BITS}) % {2**_LANE_BITS}"
-    return f"aggregate(stretches, 0L, (votes, s) -> votes + {votes})"
 
+def _with_voters(lines: DataFrame) -> DataFrame:
+    """Add each block's distinct hashes: once all are sorted, those between two fences."""
+    fences = [f"{fence}L" for fence in _FENCES]
+    hashes = f"array_union(transform(terms, term -> xxhash64(term)), array({', '.join(fences)}))"
+    places = {f"fence{n}": f"int(array_position(hashes, {at}))" for n, at in enumerate(fences)}
 
-_BLOCKS_OF_STRETCHES = f"""
-transform(
-    transform(sequence(0, {BLOCKS - 1}), block -> {_stretch_votes("0")}),
-    (voters, block) -> if(voters = 0, {NO_VOTES}, aggregate(
-        sequence({BLOCK_BITS}, 1), block,
-        (bits, lane) -> 2 * bits + int(2 * {_stretch_votes("lane")} > voters))))"""
+    def voters(block: int) -> Column:
+        is_last = _FENCES[block] == max(_FENCES)
+        end = "size(hashes)" if is_last else f"fence{(block + 1) % BLOCKS} - 1"
+        return F.expr(f"slice(hashes, fence{block} + 1, {end} - fence{block})")
 
+    return (
+        lines.withColumn("hashes", F.sort_array(F.expr(hashes)))
+        .withColumns({name: F.expr(place) for name, place in places.items()})
+        .withColumns({name: voters(block) for block, name in enumerate(_VOTERS)})
+    )
 
-def _block_of_one_stretch(block: int) -> Column:
+
+def _block(block: int) -> Column:
     """A block's number, followed by the bits for which most of its terms vote.
 
-    Each lane is raised so that a majority just carries into its top bit. The remainder then packs
-    those bits together, because 2**9 leaves 2.
+    One or two voters must agree. The votes of more are summed in lanes, raised so that a majority
+    just carries into the top bit. The remainder packs those bits together, because 2**9 leaves 2.
     """
-    voters = f"(low{block} & {_STRETCH_TERMS})"
-    raised = f"({_STRETCH_TERMS} - shiftright({voters}, 1)) * {_LANE_ONES}"
-    low, high = (
-        f"(shiftright({half}{block} + {raised}, 8) & {_LANE_ONES}) % {2**_LANE_BITS - 2}"
-        for half in ("low", "high")
-    )
+    voters, size = _VOTERS[block], f"size({_VOTERS[block]})"
+    raised = f"({_LANE_VOTERS} - shiftright({size}, 1)) * {_LANE_ONES}"
+
+    def won(vote: str) -> str:
+        agreed = vote.format(f"{voters}[0] & {voters}[{size} - 1]")
+        added = f"(votes, v) -> votes + ({vote.format('v')} & {_LANE_ONES})"
+        carried = f"shiftright(aggregate({voters}, {raised}, {added}), 8)"
+        return f"(if({size} <= 2, {agreed}, {carried}) & {_LANE_ONES}) % {2**_LANE_BITS - 2}"
+
+    low, high = won("{}"), won("shiftright({}, 1)")
     bits = f"shiftright(shiftleft({high}, {_LANES}) | ({low}), 1)"
-    return F.expr(f"if(low{block} = 0, {NO_VOTES}, int({block << BLOCK_BITS} | {bits}))")
+    return F.expr(f"if({size} = 0, {NO_VOTES}, int({block << BLOCK_BITS} | {bits}))")
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
@@ -60,44 +80,27 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
 
     It has their hash ``key``, ``n_terms``, the number of ``copies``, the ``doc`` and ``number`` of
     the ``first``, and the fingerprint as an array of ``blocks``. Each distinct term votes once.
+    The votes are counted within a line's row, so only finished fingerprints are shuffled.
     """
-    # Repeated rows would pool their votes, and overflow the lanes.
     docs = drop_repeated_rows(docs.select("doc_id", "text"))
-    lines = docs.select(row_key().alias("doc"), "text").select(
-        "doc.*", F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
-    place, hashed = ["id", "digest", "number", "key", "n_terms"], F.col("hashed")
-    terms = (
-        lines.withColumn("terms", terms_of(F.col("line")))
+    lines = (
+        docs.select(row_key().alias("doc"), "text")
+        .select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(F.col("line") != "")
+        .withColumn("terms", terms_of(F.col("line")))
         .withColumns({"key": F.xxhash64("terms"), "n_terms": F.size("terms")})
-        .select(*place, F.posexplode(F.array_distinct("terms")).alias("position", "term"))
-        .withColumn("hashed", F.xxhash64("term"))
-        .select(
-            *place,
-            F.expr(f"position div {_STRETCH_TERMS}").alias("stretch"),
-            F.shiftrightunsigned(hashed, 60).alias("block"),
-            hashed.bitwiseAND(_LANE_ONES).bitwiseOR(1).alias("low"),
-            F.shiftright(hashed, 1).bitwiseAND(_LANE_ONES).alias("high"),
-        )
     )
-    sums = {
-        f"{half}{block}": F.expr(f"sum(if(block = {block}, {half}, 0))")
-        for block in range(BLOCKS)
-        for half in ("low", "high")
-    }
-    is_short = F.col("n_terms") <= _STRETCH_TERMS
-    blocks = F.when(is_short, F.array(*map(_block_of_one_stretch, range(BLOCKS))))
-    stretch = F.when(~is_short, F.struct("stretch", F.array(*sums).alias("tally")))
+    fits_lanes = F.greatest(*map(F.size, _VOTERS)) <= _LANE_VOTERS
+    blocks = F.when(fits_lanes, F.array(*map(_block, range(BLOCKS))))
     return (
-        terms.groupBy(*place, "stretch")
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .groupBy("key", "n_terms")
+        _with_voters(lines)
+        .withColumn("blocks", blocks.otherwise(F.expr(_BLOCKS_BIT_BY_BIT)))
+        .groupBy("key")
         .agg(
-            F.count_if(F.col("stretch") == 0).alias("copies"),
-            F.min(F.struct(F.struct("id", "digest").alias("doc"), "number")).alias("first"),
-            F.any_value(blocks).alias("blocks"),
-            F.collect_set(stretch).alias("stretches"),
+            F.max("n_terms").alias("n_terms"),
+            F.count("*").alias("copies"),
+            F.min(F.struct("doc", "number")).alias("first"),
+            F.any_value("blocks").alias("blocks"),
         )
-        .withColumn("blocks", F.coalesce("blocks", F.expr(_BLOCKS_OF_STRETCHES)))
-        .drop("stretches")
+        .where(F.col("n_terms") > 0)
     )

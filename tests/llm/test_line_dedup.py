@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, count, islice, pairwise
 from pathlib import Path
@@ -275,3 +276,51 @@ def test_a_small_corpus_is_not_stored_in_a_file_for_each_shuffle_partition(spark
     assert sorted(row.doc_id for row in kept) == list(range(len(lines)))
     # Only the fingerprints and the two lists of repeated ids are not sized by the distinct lines.
     assert len(n_files) > 20 and sum(n > partitions / 2 for n in n_files) <= 3
+
+
+def test_only_finished_fingerprints_are_shuffled(spark):
+    lines = line_fingerprints(frame_of(spark, [(0, prose("once", 30))]))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*\bkey#", plan)) == 1
+
+
+def test_a_small_bucket_without_near_fingerprints_gives_no_comparisons(spark):
+    lines = [" ".join([prose("bucket", 30)] * 2**n) for n in range(6)]
+    lines = materialize(line_fingerprints(frame_of(spark, list(enumerate(lines)))))
+    assert lines.count() == 6 and lines.select("blocks").distinct().count() == 1
+    assert line_dedup.comparisons(lines).count() == 0
+
+
+def test_each_part_shuffles_only_its_own_buckets(spark):
+    docs = frame_of(spark, [(n, CROWDS["near copies"](n)) for n in range(30)])
+    met = line_dedup.comparisons(materialize(line_fingerprints(docs)), parts=3)
+    assert {row.part for row in met.collect()} == {0, 1, 2}
+
+    def store(part):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert "pmod(xxhash64" in plan.rpartition("Window")[2]
+        return part
+
+    assert line_crowds.stored_in_parts(met, 3, store).count() == met.count()
+
+
+def test_a_search_in_parts_and_without_broadcasts_loses_no_partner(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PART", 100)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    short = [prose(n, 10) for n in range(20)]
+    crowds = [reordered_twins(n_pairs, n_pairs) for n_pairs in (20, 80)]
+    crowds.append(short + [f"{line} {line.split(' ')[0]}" for line in short])
+    rows = [(n, "\n".join(lines)) for n, lines in enumerate(crowds)]
+    expected = {n: "\n".join(lines[: len(lines) // 2]) for n, lines in enumerate(crowds)}
+    assert dict(dedup_lines(frame_of(spark, rows)).select("doc_id", "text").collect()) == expected
+
+
+def test_lines_without_a_group_find_each_other_and_the_groups(spark):
+    letters = map(chr, count(2**16 + 1))
+    a, b, c, d = ("".join(islice(letters, 30)) for _ in range(4))
+    starts = [(a, None), (a, None), (b, None), (b, 3), (b, 3), (c, None), (d, 6), (d, 6)]
+    rows = [(key, start + next(letters), group) for key, (start, group) in enumerate(starts)]
+    spellings = spark.createDataFrame(rows, "key long, line string, group long")
+    with scratch_tables(spark) as store:
+        left = line_crowds.possible_partners(store(spellings), 80, store)
+        assert dict(left.select("key", "group").collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
